@@ -51,7 +51,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
     return cond
 
 
-def running(df: DataFrame, order_col: str, keys=(), aggs: dict | None = None,
+def running(df: DataFrame, order_col, keys=(), aggs: dict | None = None,
             exclusive: bool = False, block_width: int | None = None,
             rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Add running aggregates per ``keys`` in ascending ``order_col``.
@@ -60,10 +60,14 @@ def running(df: DataFrame, order_col: str, keys=(), aggs: dict | None = None,
     of ``sum``, ``count``, ``max``, ``min`` and value a column name or
     expression.  With ``exclusive`` the current row is left out (rows before
     it only); sums and counts are then 0, and maxima/minima null, for the
-    first row of a key.  ``order_col`` must be unique within a key.
+    first row of a key.  ``order_col`` (a name, or a list of names ordered
+    lexicographically) must be unique within a key; blocks are cut on its
+    first column, which must be a whole number.
     """
     keys = list(keys)
     aggs = aggs or {}
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    order_col = order_cols[0]
     if block_width is None:
         block_width = block_width_for(df, order_col, rows_per_block)
     order = F.col(order_col)
@@ -71,7 +75,7 @@ def running(df: DataFrame, order_col: str, keys=(), aggs: dict | None = None,
     tagged = df.withColumn(_BLK, blk.cast("bigint"))
 
     frame_end = -1 if exclusive else 0
-    inner = (Window.partitionBy(*keys, _BLK).orderBy(order_col)
+    inner = (Window.partitionBy(*keys, _BLK).orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, frame_end))
     value_cols = {}
     for i, (name, (kind, value)) in enumerate(aggs.items()):

@@ -101,3 +101,197 @@ SELECT log_seq, device, deviceType, os, event, net, channel, uid, nu, nu2, ip, t
 DISTINCT_APP_LINES = r"""
 SELECT line, MIN(log_seq) AS first_log_seq, COUNT(*) AS copies FROM app_event_log GROUP BY line
 """
+
+# ---------------------------------------------------------------------------- traffic
+# A line parses with >= 3 comma fields, each trimmed of chars <= U+0020; field 1
+# a whole number, field 3 a decimal (NaN allowed).
+_TRAFFIC = r"""
+WITH f AS (
+  SELECT log_seq, file_name, string_split(line, ',') AS p FROM traffic_log
+), t AS (
+  SELECT log_seq, file_name,
+         trim(p[1], chr(0)||chr(1)||chr(2)||chr(3)||chr(4)||chr(5)||chr(6)||chr(7)||chr(8)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(14)||chr(15)||chr(16)||chr(17)||chr(18)||chr(19)||chr(20)||chr(21)||chr(22)||chr(23)||chr(24)||chr(25)||chr(26)||chr(27)||chr(28)||chr(29)||chr(30)||chr(31)||' ') AS t1,
+         trim(p[2], chr(0)||chr(1)||chr(2)||chr(3)||chr(4)||chr(5)||chr(6)||chr(7)||chr(8)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(14)||chr(15)||chr(16)||chr(17)||chr(18)||chr(19)||chr(20)||chr(21)||chr(22)||chr(23)||chr(24)||chr(25)||chr(26)||chr(27)||chr(28)||chr(29)||chr(30)||chr(31)||' ') AS t2,
+         trim(p[3], chr(0)||chr(1)||chr(2)||chr(3)||chr(4)||chr(5)||chr(6)||chr(7)||chr(8)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(14)||chr(15)||chr(16)||chr(17)||chr(18)||chr(19)||chr(20)||chr(21)||chr(22)||chr(23)||chr(24)||chr(25)||chr(26)||chr(27)||chr(28)||chr(29)||chr(30)||chr(31)||' ') AS t3
+  FROM f WHERE len(p) >= 3
+), tr AS (
+  SELECT log_seq, file_name, CAST(t1 AS BIGINT) AS time, t2 AS domain,
+         CASE WHEN t3 = 'NaN' THEN 'NaN'::DOUBLE ELSE TRY_CAST(t3 AS DOUBLE) END AS traffic
+  FROM t
+  WHERE regexp_full_match(t1, '[+-]?[0-9]+')
+    AND (regexp_full_match(t3, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR t3 IN ('NaN', 'Infinity', '-Infinity', '+Infinity', '+NaN', '-NaN'))
+)
+"""
+
+TRAFFIC_BY_DOMAIN = _TRAFFIC + r"""
+SELECT domain, arg_max(time, log_seq) AS time, SUM(traffic) AS traffic
+FROM tr WHERE traffic > 0 AND NOT isnan(traffic) GROUP BY domain
+"""
+
+TRAFFIC_SUM_KEEP_FIRST = _TRAFFIC + r"""
+SELECT domain, arg_min(time, log_seq) AS time, SUM(traffic) AS traffic
+FROM tr WHERE traffic > 0 AND NOT isnan(traffic) GROUP BY domain
+"""
+
+RUNNING_TRAFFIC_PER_DOMAIN = _TRAFFIC + r"""
+SELECT log_seq, domain,
+       SUM(traffic) OVER (PARTITION BY domain ORDER BY log_seq ROWS UNBOUNDED PRECEDING) AS running_traffic
+FROM tr WHERE traffic > 0 AND NOT isnan(traffic)
+"""
+
+TRAFFIC_CHANGELOG_UPSERTS = _TRAFFIC + r"""
+SELECT log_seq, domain,
+       SUM(traffic) OVER (PARTITION BY domain ORDER BY log_seq ROWS UNBOUNDED PRECEDING) AS traffics
+FROM tr
+"""
+
+TRAFFIC_CHANGELOG = _TRAFFIC + r"""
+, r AS (
+  SELECT log_seq, domain,
+         SUM(traffic) OVER (PARTITION BY domain ORDER BY log_seq ROWS UNBOUNDED PRECEDING) AS new_sum,
+         SUM(traffic) OVER (PARTITION BY domain ORDER BY log_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old_sum,
+         COUNT(*) OVER (PARTITION BY domain ORDER BY log_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_before
+  FROM tr
+)
+SELECT log_seq, CAST(1 AS INTEGER) AS step, false AS is_add, domain, old_sum AS traffics FROM r WHERE n_before > 0
+UNION ALL
+SELECT log_seq, CAST(2 AS INTEGER) AS step, true AS is_add, domain, new_sum AS traffics FROM r WHERE n_before > 0
+UNION ALL
+SELECT log_seq, CAST(1 AS INTEGER) AS step, true AS is_add, domain, new_sum AS traffics FROM r WHERE n_before = 0
+"""
+
+TRAFFIC_SQL_SUM = _TRAFFIC + r"""
+SELECT domain, SUM(traffic) AS traffics FROM tr GROUP BY domain
+"""
+
+TRAFFIC_CSV_TABLE_REPORT = TRAFFIC_SQL_SUM
+
+PARSE_TRAFFIC_LENIENT = _TRAFFIC + r"""
+SELECT log_seq, time, domain, traffic FROM tr
+"""
+
+POSITIVE_TRAFFIC = _TRAFFIC + r"""
+SELECT log_seq, time, domain, traffic FROM tr WHERE traffic > 0 AND NOT isnan(traffic)
+"""
+
+TRAFFIC_PARTITION_BY_RULE = _TRAFFIC + r"""
+SELECT log_seq, domain,
+       CAST(CASE domain WHEN 'a' THEN 0 WHEN 'b' THEN 1 WHEN 'c' THEN 2 WHEN 'd' THEN 3 ELSE 4 END AS INTEGER) AS partition_id
+FROM tr
+"""
+
+UNION_TRAFFIC_LOGS = _TRAFFIC + r"""
+SELECT log_seq, regexp_extract(file_name, '([^/]+)/[^/]*$', 1) AS folder, time, domain, traffic
+FROM tr WHERE regexp_extract(file_name, '([^/]+)/[^/]*$', 1) IN ('access1', 'access2')
+"""
+
+TRAFFIC_SQL_SELECT = _TRAFFIC + r"""
+SELECT log_seq, domain, traffic FROM tr WHERE domain = 'cdn.hub.example'
+"""
+
+CONNECT_TRAFFIC_AND_WORDS = _TRAFFIC + r"""
+SELECT 'traffic' AS source, log_seq AS id, domain AS text FROM tr
+UNION ALL
+SELECT 'words' AS source, line_id AS id, line AS text FROM word_lines
+"""
+
+# ---------------------------------------------------------------------------- words
+# Characters U+0000..U+0020, the set a JVM String.trim removes.
+_WS = "||".join(f"chr({i})" for i in range(1, 33))
+
+
+def _tokens(table: str, id_col: str, line_col: str, delim: str, lower: bool, trim: bool,
+            drop: str | None) -> str:
+    """SQL yielding (id, pos, tok): JVM split (trailing empties dropped, '' -> [''])."""
+    d = "\\ " if delim == " " else delim
+    tok = "tok0"
+    if lower:
+        tok = f"lower({tok})"
+    if trim:
+        tok = f"trim({tok}, chr(0)||{_WS})"
+    where = ""
+    if drop == "empty":
+        where = "WHERE tok <> ''"
+    elif drop == "blank":
+        where = r"WHERE NOT regexp_full_match(tok, '[\s\x0B]*')"
+    return f"""
+  SELECT {id_col} AS id, pos, tok FROM (
+    SELECT {id_col}, pos, {tok} AS tok FROM (
+      SELECT {id_col}, unnest(toks) AS tok0, unnest(generate_series(1, len(toks))) AS pos FROM (
+        SELECT {id_col},
+               CASE WHEN {line_col} = '' THEN ['']
+                    WHEN regexp_replace({line_col}, '[{d}]+$', '') = '' THEN []::VARCHAR[]
+                    ELSE string_split(regexp_replace({line_col}, '[{d}]+$', ''), '{delim}') END AS toks
+        FROM {table} WHERE {line_col} IS NOT NULL)))
+  {where}"""
+
+
+WORD_COUNT = f"""
+SELECT tok AS word, COUNT(*) AS cnt FROM ({_tokens('word_lines', 'line_id', 'line', ',', True, True, None)}) GROUP BY tok
+"""
+
+TOKENIZE_LINES = f"""
+SELECT id AS line_id, CAST(pos AS INTEGER) AS pos, tok AS token
+FROM ({_tokens('word_lines', 'line_id', 'line', ',', True, True, None)})
+"""
+
+DISTINCT_WORDS = f"""
+SELECT DISTINCT tok AS word FROM ({_tokens('word_lines', 'line_id', 'line', ',', False, False, None)})
+"""
+
+PRESENT_WORDS = f"""
+SELECT id AS line_id, CAST(pos AS INTEGER) AS pos, tok AS token
+FROM ({_tokens('word_lines', 'line_id', 'line', ' ', False, False, 'blank')})
+"""
+
+RUNNING_WORD_COUNTS = f"""
+SELECT id AS line_id, CAST(pos AS INTEGER) AS pos, tok AS word,
+       COUNT(*) OVER (PARTITION BY tok ORDER BY id, pos ROWS UNBOUNDED PRECEDING) AS running_cnt
+FROM ({_tokens('word_lines', 'line_id', 'line', ' ', False, True, None)})
+"""
+
+FIRST_TWO_PER_FILE = r"""
+SELECT path, line_no, line FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY line_no) AS rn FROM word_lines)
+WHERE rn <= 2
+"""
+
+WORD_COUNT_STREAM = f"""
+SELECT tok AS word, COUNT(*) AS cnt FROM ({_tokens('word_lines', 'line_id', 'line', ' ', True, True, 'empty')}) GROUP BY tok
+"""
+
+WORD_COUNT_TOPIC = f"""
+SELECT tok AS word, COUNT(*) AS cnt, '(' || tok || ' ' || CAST(COUNT(*) AS VARCHAR) || ')' AS message
+FROM ({_tokens('word_topic', 'msg_offset', 'value', ' ', True, True, 'empty')}) GROUP BY tok
+"""
+
+TOPIC_PUBLISH = f"""
+SELECT '(' || tok || ' ' || CAST(COUNT(*) AS VARCHAR) || ')' AS value
+FROM ({_tokens('word_topic', 'msg_offset', 'value', ' ', True, True, 'empty')}) GROUP BY tok
+"""
+
+WORD_COUNT_FANOUT = f"""
+SELECT tok AS word, COUNT(*) AS cnt FROM ({_tokens('word_lines', 'line_id', 'line', ',', True, True, 'blank')}) GROUP BY tok
+"""
+
+WORD_COUNT_KV_SET = f"""
+SELECT tok AS key, CAST(COUNT(*) AS VARCHAR) AS value
+FROM ({_tokens('word_lines', 'line_id', 'line', ',', True, True, 'blank')}) GROUP BY tok
+"""
+
+WORD_COUNT_UPSERT = f"""
+WITH c AS (SELECT tok AS word, COUNT(*) AS cnt
+           FROM ({_tokens('word_lines', 'line_id', 'line', ',', True, True, 'blank')}) GROUP BY tok)
+SELECT COALESCE(c.word, s.word) AS word, CAST(COALESCE(c.cnt, s.count) AS BIGINT) AS count
+FROM c FULL OUTER JOIN word_count_store s ON c.word = s.word
+"""
+
+SIDE_FILE_LOOKUP = f"""
+WITH c AS (SELECT tok AS word, COUNT(*) AS cnt
+           FROM ({_tokens('word_lines', 'line_id', 'line', ',', True, True, None)}) GROUP BY tok)
+SELECT c.word, c.cnt, c.word IN (SELECT word FROM word_count_store) AS known FROM c
+"""
+
+EXTERNAL_TABLE_SCAN = r"""
+SELECT word, count FROM word_count_store
+"""
