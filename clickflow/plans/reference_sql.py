@@ -295,3 +295,149 @@ SELECT c.word, c.cnt, c.word IN (SELECT word FROM word_count_store) AS known FRO
 EXTERNAL_TABLE_SCAN = r"""
 SELECT word, count FROM word_count_store
 """
+
+# ---------------------------------------------------------------------------- timed keys
+_TICKS = f"""
+WITH f AS (SELECT tick_seq, string_split(line, ',') AS p FROM tick_lines),
+g AS (SELECT tick_seq, trim(p[1], chr(0)||{_WS}) AS key, trim(p[2], chr(0)||{_WS}) AS tt
+      FROM f WHERE len(p) >= 2),
+tk AS (SELECT tick_seq, key, epoch_ms(try_strptime(tt, '%Y-%m-%d %H:%M:%S')) AS t
+       FROM g WHERE regexp_full_match(tt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         AND try_strptime(tt, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+"""
+
+SLIDING_KEY_COUNTS = _TICKS + r"""
+SELECT make_timestamp(ws * 1000) AS win_start, make_timestamp((ws + 10000) * 1000) AS win_end, key, COUNT(*) AS cnt
+FROM (SELECT key, (t - t % 5000) - i * 5000 AS ws FROM tk CROSS JOIN range(2) r(i)) GROUP BY ALL
+"""
+
+TRENDING_KEYS = r"""
+WITH c AS (""" + SLIDING_KEY_COUNTS + r""")
+SELECT win_start, win_end, key, cnt, CAST(rnk AS INTEGER) AS rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY win_start ORDER BY cnt DESC, key) AS rnk FROM c)
+WHERE rnk <= 2
+"""
+
+TRENDING_KEYS_STREAM = _TICKS + r"""
+, m AS (SELECT *, MAX(t) OVER (ORDER BY tick_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM tk),
+w AS (SELECT key, (t - t % 5000) - i * 5000 AS ws, m FROM m CROSS JOIN range(2) r(i)),
+c AS (SELECT make_timestamp(ws * 1000) AS win_start, make_timestamp((ws + 10000) * 1000) AS win_end, key, COUNT(*) AS cnt
+      FROM w WHERE m IS NULL OR ws + 10000 > m GROUP BY ALL)
+SELECT win_start, win_end, key, cnt, CAST(rnk AS INTEGER) AS rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY win_start ORDER BY cnt DESC, key) AS rnk FROM c)
+WHERE rnk <= 2
+"""
+
+PARSE_TICK_TIMES = f"""
+SELECT tick_seq,
+       CASE WHEN instr(line, ',') > 0 THEN trim(split_part(line, ',', 1), chr(0)||{_WS}) END AS key,
+       CASE WHEN instr(line, ',') > 0
+             AND regexp_full_match(trim(substr(line, instr(line, ',') + 1), chr(0)||{_WS}),
+                                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN try_strptime(trim(substr(line, instr(line, ',') + 1), chr(0)||{_WS}), '%Y-%m-%d %H:%M:%S') END AS ts
+FROM tick_lines
+"""
+
+# ---------------------------------------------------------------------------- timed words
+_WORD_EVENTS = f"""
+WITH f AS (SELECT arrival_seq, string_split(line, ',') AS p FROM word_events),
+we AS (SELECT arrival_seq, trim(p[1], chr(0)||{_WS}) AS word, trim(p[3], chr(0)||{_WS}) AS time_text,
+              CAST(trim(p[3], chr(0)||{_WS}) AS BIGINT) AS time
+       FROM f WHERE len(p) >= 3 AND regexp_full_match(trim(p[3], chr(0)||{_WS}), '[+-]?[0-9]+')),
+wm AS (SELECT *, MAX(time) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+       FROM we)
+"""
+
+TUMBLING_WORD_COUNT = _WORD_EVENTS + r"""
+SELECT word, time - time % 5000 AS win_start, time - time % 5000 + 5000 AS win_end, COUNT(*) AS cnt,
+       arg_min(time_text, arrival_seq) AS first_time
+FROM we GROUP BY ALL
+"""
+
+LATE_WORD_COUNTS = _WORD_EVENTS + r"""
+SELECT word, time - time % 5000 AS win_start, time - time % 5000 + 5000 AS win_end, COUNT(*) AS cnt
+FROM wm WHERE m IS NULL OR time - time % 5000 + 5000 > m + 1 GROUP BY ALL
+"""
+
+LATE_WORD_ROWS = _WORD_EVENTS + r"""
+SELECT arrival_seq, word, time FROM wm WHERE m IS NOT NULL AND time - time % 5000 + 5000 <= m + 1
+"""
+
+FORMAT_WINDOW_COUNTS = r"""
+WITH c AS (""" + LATE_WORD_COUNTS + r""")
+SELECT '[' || strftime(make_timestamp(win_start * 1000), '%Y-%m-%d %H:%M:%S') || '==>'
+       || strftime(make_timestamp(win_end * 1000), '%Y-%m-%d %H:%M:%S') || '], ' || word || '==>'
+       || CAST(cnt AS VARCHAR) AS line
+FROM c
+"""
+
+LABELLED_CONSOLE_OUTPUT = _WORD_EVENTS + r"""
+SELECT CAST(NULL AS VARCHAR) AS label, arrival_seq, word, time
+FROM wm WHERE m IS NOT NULL AND time - time % 5000 + 5000 <= m + 1
+"""
+
+WINDOW_EARLY_FIRE = _WORD_EVENTS + r"""
+SELECT arrival_seq, word, time - time % 5000 AS win_start,
+       COUNT(*) OVER (PARTITION BY word, time - time % 5000 ORDER BY arrival_seq ROWS UNBOUNDED PRECEDING) AS running_cnt,
+       time AS last_time
+FROM wm WHERE m IS NULL OR time - time % 5000 + 5000 > m - 2000
+"""
+
+LATENESS_CLASSIFICATION = _WORD_EVENTS + r"""
+SELECT arrival_seq, time - time % 10000 AS win_start,
+       CASE WHEN m IS NULL THEN 'on_time'
+            WHEN time - time % 10000 + 10000 + 4000 <= m THEN 'dropped'
+            WHEN time - time % 10000 + 10000 <= m THEN 'allowed'
+            ELSE 'on_time' END AS status
+FROM wm
+"""
+
+ALLOWED_LATENESS_FIRINGS = r"""
+WITH s AS (""" + LATENESS_CLASSIFICATION + r"""),
+n AS (SELECT win_start, COUNT(*) AS n_on FROM s WHERE status = 'on_time' GROUP BY win_start),
+l AS (SELECT s.win_start, row_number() OVER (PARTITION BY s.win_start ORDER BY arrival_seq) AS j,
+             COALESCE(n.n_on, 0) AS n_on
+      FROM s LEFT JOIN n USING (win_start) WHERE status = 'allowed')
+SELECT win_start, CAST(1 AS INTEGER) AS firing, n_on AS n_rows FROM n
+UNION ALL
+SELECT win_start, CAST(j + CASE WHEN n_on > 0 THEN 1 ELSE 0 END AS INTEGER) AS firing, n_on + j AS n_rows FROM l
+"""
+
+WINDOW_CONTENTS = _WORD_EVENTS + r"""
+SELECT arrival_seq, word, time, time - time % 10000 AS win_start, time - time % 10000 + 10000 AS win_end FROM we
+"""
+
+# ---------------------------------------------------------------------------- numbers
+_NUMBERS = f"""
+WITH v AS (SELECT epoch_us(arrived_at) // 1000 AS c, TRY_CAST(trim(line, chr(0)||{_WS}) AS INTEGER) AS value
+           FROM number_lines
+           WHERE regexp_full_match(trim(line, chr(0)||{_WS}), '[+-]?[0-9]+')
+             AND TRY_CAST(trim(line, chr(0)||{_WS}) AS INTEGER) IS NOT NULL)
+"""
+
+PROCTIME_WINDOW_MAX = _NUMBERS + r"""
+SELECT make_timestamp((c - c % 5000) * 1000) AS win_start, make_timestamp((c - c % 5000 + 5000) * 1000) AS win_end,
+       MAX(value) AS max_value FROM v GROUP BY ALL
+"""
+
+PROCTIME_WINDOW_SUM = _NUMBERS + r"""
+SELECT make_timestamp((c - c % 5000) * 1000) AS win_start, make_timestamp((c - c % 5000 + 5000) * 1000) AS win_end,
+       CAST(SUM(value) AS BIGINT) AS total FROM v GROUP BY ALL
+"""
+
+PROCTIME_SLIDING_SUM = _NUMBERS + r"""
+SELECT make_timestamp(ws * 1000) AS win_start, make_timestamp((ws + 10000) * 1000) AS win_end,
+       CAST(SUM(value) AS BIGINT) AS total
+FROM (SELECT value, (c - c % 1000) - i * 1000 AS ws FROM v CROSS JOIN range(10) r(i)) GROUP BY ALL
+"""
+
+# ---------------------------------------------------------------------------- purchases
+SPEND_PER_USER_TUMBLING = f"""
+WITH f AS (SELECT string_split(line, ',') AS p FROM purchase_log),
+pu AS (SELECT CAST(p[1] AS BIGINT) AS t, p[2] AS user_id, CAST(trim(p[4], chr(0)||{_WS}) AS DOUBLE) AS money
+       FROM f WHERE len(p) >= 4 AND regexp_full_match(p[1], '[+-]?[0-9]+')
+         AND regexp_full_match(trim(p[4], chr(0)||{_WS}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'))
+SELECT user_id, make_timestamp((t - t % 10000) * 1000) AS win_start,
+       make_timestamp((t - t % 10000 + 10000) * 1000) AS win_end, SUM(money) AS total
+FROM pu GROUP BY ALL
+"""
