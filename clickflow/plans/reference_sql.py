@@ -441,3 +441,33 @@ SELECT user_id, make_timestamp((t - t % 10000) * 1000) AS win_start,
        make_timestamp((t - t % 10000 + 10000) * 1000) AS win_end, SUM(money) AS total
 FROM pu GROUP BY ALL
 """
+
+# ---------------------------------------------------------------------------- keyed readings, members, people
+RUNNING_AVG_PER_KEY = r"""
+SELECT reading_seq, key,
+       CAST(SUM(CAST(value AS HUGEINT)) OVER w AS DOUBLE) / CAST(COUNT(*) OVER w AS DOUBLE) AS avg
+FROM keyed_readings WHERE value IS NOT NULL
+WINDOW w AS (PARTITION BY key ORDER BY reading_seq ROWS UNBOUNDED PRECEDING)
+"""
+
+FINAL_AVG_PER_KEY = r"""
+SELECT key, COUNT(*) AS cnt, CAST(SUM(CAST(value AS HUGEINT)) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS avg
+FROM keyed_readings WHERE value IS NOT NULL GROUP BY key
+"""
+
+LATEST_MEMBER_PER_ID = r"""
+SELECT member_id, name, inserted_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY insert_seq DESC) AS rn FROM member_inserts)
+WHERE rn = 1
+"""
+
+MEMBER_TABLE_BULK_LOAD = r"""
+SELECT member_id, name, inserted_at, insert_seq FROM member_inserts
+"""
+
+PEOPLE_CSV_SCAN = r"""
+SELECT file_name, line_no, p[1] AS name, CAST(p[2] AS INTEGER) AS age, p[3] AS job FROM (
+  SELECT file_name, line_no, string_split(line, ';') AS p FROM people_lines
+  WHERE line_no <> 1 AND line <> '')
+WHERE len(p) = 3 AND regexp_full_match(p[2], '[+-]?[0-9]+') AND TRY_CAST(p[2] AS INTEGER) IS NOT NULL
+"""
