@@ -471,3 +471,23 @@ SELECT file_name, line_no, p[1] AS name, CAST(p[2] AS INTEGER) AS age, p[3] AS j
   WHERE line_no <> 1 AND line <> '')
 WHERE len(p) = 3 AND regexp_full_match(p[2], '[+-]?[0-9]+') AND TRY_CAST(p[2] AS INTEGER) IS NOT NULL
 """
+
+# A row counts in a window only while win_end > m - 20 s + 1 ms, m being the greatest
+# event time among earlier-arriving events (startup events included).
+TOP_PRODUCTS_STREAM = r"""
+WITH c AS (""" + _APP_EVENTS + r"""
+, mm AS (SELECT *, MAX(time) OVER (ORDER BY log_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+         FROM ev WHERE time IS NOT NULL),
+pe AS (SELECT event, category, product, time, m FROM mm
+       WHERE event IS DISTINCT FROM 'startup' AND product IS NOT NULL),
+w AS (SELECT event, category, product, (time - (time % 60000)) - i * 60000 AS win_start, m
+      FROM pe CROSS JOIN range(5) r(i))
+SELECT event, category, product, COUNT(*) AS cnt, win_start, win_start + 300000 AS win_end
+FROM w WHERE m IS NULL OR win_start + 300000 > m - 20000 + 1
+GROUP BY ALL)
+SELECT event, category, product, cnt, win_start, win_end, CAST(rnk AS INTEGER) AS rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY event, category, win_start ORDER BY cnt DESC, product) AS rnk
+  FROM c) WHERE rnk <= 3
+"""
+
+WORD_COUNT_STREAM_FINAL = WORD_COUNT_STREAM

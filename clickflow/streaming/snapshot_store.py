@@ -1,0 +1,66 @@
+"""A keyed table kept as committed snapshots on shared storage.
+
+``upsert`` merges absolute values by key (the new row replaces the stored one,
+other keys keep theirs) and writes a new snapshot; a small commit file names
+the snapshot that is current.  Re-applying the same batch gives the same
+table, and a batch id that was already committed is skipped, so it is safe
+under ``foreachBatch`` replays.  Old snapshots are kept (never deleted), so a
+reader always sees a complete version.
+
+This is the copy-on-write merge a table format performs; with a relational
+database the same contract is met by ``sinks.jdbc.upsert_jdbc``.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickflow import fsutil
+
+
+class KeyedSnapshotStore:
+    def __init__(self, root: str, key_cols):
+        self.root = root.rstrip("/")
+        self.key_cols = [key_cols] if isinstance(key_cols, str) else list(key_cols)
+
+    def _commits(self, spark: SparkSession) -> list[int]:
+        return sorted(int(n) for n in fsutil.list_children(spark, f"{self.root}/commits"))
+
+    def current_path(self, spark: SparkSession) -> str | None:
+        commits = self._commits(spark)
+        if not commits:
+            return None
+        return json.loads(fsutil.read_text(spark, f"{self.root}/commits/{commits[-1]}"))["path"]
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        path = self.current_path(spark)
+        return spark.read.parquet(path) if path else None
+
+    def initialise(self, rows: DataFrame) -> None:
+        """Load the starting contents as version 0 (only if the store is empty)."""
+        spark = rows.sparkSession
+        if self._commits(spark):
+            return
+        self._commit(spark, rows, 0)
+
+    def upsert(self, updates: DataFrame, batch_id: int) -> None:
+        """Merge ``updates`` (absolute values, one row per key) as version ``batch_id + 1``."""
+        spark = updates.sparkSession
+        version = batch_id + 1
+        if fsutil.exists(spark, f"{self.root}/commits/{version}"):
+            return
+        current = self.read(spark)
+        if current is None:
+            merged = updates
+        else:
+            kept = current.join(updates.select(*self.key_cols), self.key_cols, "left_anti")
+            merged = kept.unionByName(updates.select(*current.columns))
+        self._commit(spark, merged, version)
+
+    def _commit(self, spark: SparkSession, rows: DataFrame, version: int) -> None:
+        path = f"{self.root}/data/{version}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        fsutil.write_text_once(spark, f"{self.root}/commits/{version}", json.dumps({"path": path}))

@@ -1,0 +1,164 @@
+"""Windowed top-N over a stream, with per-row lateness that does not depend on
+how arrivals are cut into micro-batches.
+
+Spark's built-in watermark advances once per micro-batch, so whether a row is
+late depends on the batch it lands in.  This processor runs inside
+``foreachBatch`` and decides lateness per row instead: the greatest event time
+seen in earlier batches is carried in state, and inside a batch the greatest
+earlier event time of each row comes from ``operators.prefix.previous_max``
+(blocked, no single task sees the batch).  A row counts in a window only while
+``win_end - close_early > m - delay``.
+
+State between batches lives on shared storage under ``root``:
+
+* ``state/<epoch>-<attempt>/counts``: counts of windows not yet emitted;
+* ``out/<epoch>-<attempt>``: rankings of the windows closed by that batch;
+* ``commits/<epoch>``: names the attempt that completed, plus the carried
+  maximum event time.  Written last and only once, so a replayed epoch after a
+  failure is either skipped (committed) or recomputed from the previous
+  committed state (not committed): exactly-once results with at-least-once
+  batch delivery.  Nothing is ever deleted.
+
+Each window is emitted once, in the batch whose watermark passes its end; its
+state is dropped then.  ``finish`` emits the windows still open at the end of
+a finite input.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickflow import fsutil
+from clickflow.functions.windows import duration_ms
+from clickflow.operators.lateness import window_closed
+from clickflow.operators.prefix import DEFAULT_ROWS_PER_BLOCK, previous_max
+from clickflow.operators.ranking import top_n
+from clickflow.operators.windows import assign_windows
+
+FINAL = "final"
+
+
+@dataclass
+class WindowTopN:
+    root: str
+    group_cols: list
+    item_col: str
+    time_col: str
+    seq_col: str
+    size: object
+    slide: object
+    n: int
+    delay_ms: int = 0
+    close_early_ms: int = 0
+    counted_col: str | None = None
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+    _size_ms: int = field(init=False)
+    _slide_ms: int = field(init=False)
+
+    def __post_init__(self):
+        self._size_ms = duration_ms(self.size)
+        self._slide_ms = duration_ms(self.slide) if self.slide else self._size_ms
+
+    # ----------------------------------------------------------------- commits
+    def _commit_path(self, epoch) -> str:
+        return f"{self.root}/commits/{epoch}"
+
+    def _committed(self, spark: SparkSession) -> dict:
+        out = {}
+        for name in fsutil.list_children(spark, f"{self.root}/commits"):
+            text = fsutil.read_text(spark, f"{self.root}/commits/{name}")
+            if text:
+                out[name] = json.loads(text)
+        return out
+
+    def _previous(self, spark: SparkSession, epoch: int):
+        epochs = [int(e) for e in self._committed(spark) if e != FINAL and int(e) < epoch]
+        if not epochs:
+            return None
+        last = max(epochs)
+        return json.loads(fsutil.read_text(spark, self._commit_path(last)))
+
+    # ----------------------------------------------------------------- batches
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        """``foreachBatch`` body: count on-time rows, emit closed windows."""
+        spark = batch.sparkSession
+        if fsutil.exists(spark, self._commit_path(epoch_id)):
+            return
+        attempt = uuid.uuid4().hex[:12]
+        prev = self._previous(spark, epoch_id)
+        prev_m = prev["m"] if prev else None
+
+        keys = list(self.group_cols) + [self.item_col]
+        cols = [self.seq_col, self.time_col, *keys]
+        if self.counted_col:
+            cols.append(self.counted_col)
+        timed = batch.select(*cols).where(F.col(self.time_col).isNotNull())
+
+        with_m = previous_max(timed, self.seq_col, self.time_col, "__m",
+                              rows_per_block=self.rows_per_block)
+        m = F.col("__m") if prev_m is None else F.greatest(F.col("__m"), F.lit(prev_m))
+        counted = with_m.withColumn("__m", m)
+        if self.counted_col:
+            counted = counted.where(F.col(self.counted_col))
+        win = assign_windows(counted, self.time_col, self._size_ms, self._slide_ms)
+        on_time = win.where(~window_closed(F.col("win_end") - F.lit(self.close_early_ms),
+                                           F.col("__m"), self.delay_ms))
+        fresh = on_time.groupBy(*keys, "win_start").agg(F.count(F.lit(1)).alias("cnt"))
+        if prev and prev.get("state"):
+            carried = spark.read.parquet(prev["state"])
+            fresh = carried.unionByName(fresh).groupBy(*keys, "win_start").agg(F.sum("cnt").alias("cnt"))
+
+        batch_max = timed.agg(F.max(self.time_col)).first()[0]
+        known = [v for v in (prev_m, batch_max) if v is not None]
+        new_m = max(known) if known else None
+        if new_m is None:
+            closed_flag = F.lit(False)
+        else:
+            closed_flag = (F.col("win_start") + F.lit(self._size_ms - self.close_early_ms)
+                           <= F.lit(new_m - self.delay_ms))
+        all_path = f"{self.root}/state/{epoch_id}-{attempt}"
+        fresh.withColumn("closed", closed_flag).write.partitionBy("closed").parquet(all_path)
+
+        out_path = f"{self.root}/out/{epoch_id}-{attempt}"
+        state_path = f"{all_path}/closed=false"
+        closed_path = f"{all_path}/closed=true"
+        emitted = None
+        if fsutil.exists(spark, closed_path):
+            self._rank(spark.read.parquet(closed_path)).write.parquet(out_path)
+            emitted = out_path
+        fsutil.write_text_once(spark, self._commit_path(epoch_id), json.dumps({
+            "attempt": attempt, "m": new_m,
+            "state": state_path if fsutil.exists(spark, state_path) else None,
+            "out": emitted}))
+
+    def _rank(self, counts: DataFrame) -> DataFrame:
+        ranked = top_n(counts, [*self.group_cols, "win_start"],
+                       [F.col("cnt").desc(), F.col(self.item_col).asc()], self.n)
+        return ranked.select(*self.group_cols, self.item_col, "cnt", "win_start",
+                             (F.col("win_start") + F.lit(self._size_ms)).alias("win_end"),
+                             F.col("rnk").cast("int").alias("rnk"))
+
+    def finish(self, spark: SparkSession) -> None:
+        """End of a finite input: emit every window still open."""
+        if fsutil.exists(spark, self._commit_path(FINAL)):
+            return
+        commits = {k: v for k, v in self._committed(spark).items() if k != FINAL}
+        out = None
+        if commits:
+            last = commits[str(max(int(e) for e in commits))]
+            if last.get("state"):
+                out = f"{self.root}/out/{FINAL}-{uuid.uuid4().hex[:12]}"
+                self._rank(spark.read.parquet(last["state"])).write.parquet(out)
+        fsutil.write_text_once(spark, self._commit_path(FINAL), json.dumps({"out": out}))
+
+    def result(self, spark: SparkSession) -> DataFrame | None:
+        """Union of every committed emission."""
+        paths = [c["out"] for c in self._committed(spark).values() if c.get("out")]
+        if not paths:
+            return None
+        return spark.read.parquet(*paths)
