@@ -30,17 +30,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def fail_on_reject(parsed: DataFrame, columns, label: str = "line") -> DataFrame:
     """Keep ``columns`` but make the job fail when any row was rejected.
 
-    The failure is tied to a column that is read, so column pruning cannot
-    remove the check.
+    The check is a filter, which column pruning never removes, so even a
+    bare ``count()`` fails on a bad line.
     """
     msg = F.concat(F.lit(f"unparsable {label}: "), F.col(REASON))
-    out = []
-    for i, c in enumerate(columns):
-        col = F.col(c)
-        if i == 0:
-            col = F.when(F.col(REASON).isNull(), col).otherwise(F.raise_error(msg))
-        out.append(col.alias(c))
-    return parsed.select(*out)
+    guard = F.when(F.col(REASON).isNull(), F.lit(True)).otherwise(F.raise_error(msg).cast("boolean"))
+    return parsed.where(guard).select(*columns)
 
 
 def _first_reason(*pairs) -> Column:

@@ -491,3 +491,49 @@ SELECT event, category, product, cnt, win_start, win_end, CAST(rnk AS INTEGER) A
 """
 
 WORD_COUNT_STREAM_FINAL = WORD_COUNT_STREAM
+
+# ---------------------------------------------------------------------------- sinks read back
+PARALLEL_TEXT_SINK = r"""
+SELECT CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line FROM word_lines
+"""
+
+COUNT_ROWS_IN_FLIGHT = r"""
+SELECT COUNT(*) AS rows_written,
+       COUNT(*) FILTER (WHERE regexp_full_match(line, '[\s\x0B]*')) AS blank_lines
+FROM word_lines
+"""
+
+WORD_COUNT_KV_HASH = f"""
+SELECT 'word_counts' AS hash_name, tok AS field, CAST(COUNT(*) AS VARCHAR) AS value
+FROM ({_tokens('word_lines', 'line_id', 'line', ',', True, True, 'blank')}) GROUP BY tok
+"""
+
+# The quarantine: every line that is not an event, with the first failing rule.
+APP_EVENT_QUARANTINE_LINES = r"""
+WITH bad_json AS (
+  SELECT log_seq, source_file, line,
+         CASE WHEN line = '' THEN 'empty line' ELSE 'not one JSON object' END AS reason
+  FROM app_event_log WHERE NOT json_valid(line) OR line = ''
+  UNION ALL
+  SELECT log_seq, source_file, line, 'not one JSON object' AS reason
+  FROM (SELECT * FROM app_event_log WHERE json_valid(line) AND line <> '') WHERE json_type(line) <> 'OBJECT'
+), objs AS (
+  SELECT log_seq, source_file, line,
+         json_type(line, '$.nu') AS nu_t, json_extract_string(line, '$.nu') AS nu_s,
+         json_type(line, '$.nu2') AS nu2_t, json_extract_string(line, '$.nu2') AS nu2_s
+  FROM (SELECT * FROM app_event_log WHERE json_valid(line) AND line <> '') WHERE json_type(line) = 'OBJECT'
+), bad_nu AS (
+  SELECT log_seq, source_file, line,
+    CASE WHEN NOT (nu_t IS NULL OR nu_t IN ('NULL', 'BIGINT', 'UBIGINT')
+                   OR (nu_t = 'VARCHAR' AND regexp_full_match(nu_s, '[+-]?[0-9]+') AND TRY_CAST(nu_s AS INTEGER) IS NOT NULL))
+              THEN 'nu is not a whole number'
+         WHEN NOT (nu2_t IS NULL OR nu2_t IN ('NULL', 'BIGINT', 'UBIGINT')
+                   OR (nu2_t = 'VARCHAR' AND regexp_full_match(nu2_s, '[+-]?[0-9]+') AND TRY_CAST(nu2_s AS INTEGER) IS NOT NULL))
+              THEN 'nu2 is not a whole number'
+    END AS reason
+  FROM objs
+)
+SELECT log_seq, source_file, line, reason FROM bad_json
+UNION ALL
+SELECT log_seq, source_file, line, reason FROM bad_nu WHERE reason IS NOT NULL
+"""

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickflow.operators.parsing import accepted, app_events, parse_ticks
 from clickflow.functions.windows import millis_to_ts, ts_to_millis
 from clickflow.plans.app_events import not_startup
-from clickflow.plans.words import STORE_RULES, STREAM_RULES, BATCH_RULES
+from clickflow.plans.words import BATCH_RULES, STREAM_RULES
 from clickflow.operators.text import count_tokens, explode_tokens
 from clickflow.streaming.snapshot_store import KeyedSnapshotStore
 from clickflow.streaming.windowed_topn import WindowTopN
@@ -35,7 +35,7 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: in
     return query
 
 
-def _persisted(fn):
+def persisted_batch(fn):
     """Wrap a ``foreachBatch`` body so the batch is computed once and reused."""
     def body(batch: DataFrame, epoch_id: int):
         batch = batch.persist()
@@ -62,7 +62,7 @@ def top_products_stream(stream: DataFrame, root: str, size="5 minutes", slide="1
         (not_startup() & F.col("product").isNotNull()).alias("__counted"))
     proc = WindowTopN(root, ["event", "category"], "product", "time", "log_seq", size, slide, n,
                       delay_ms=delay_ms, close_early_ms=1, counted_col="__counted")
-    run_until_caught_up(events.writeStream.foreachBatch(_persisted(proc.process)), f"{root}/checkpoint")
+    run_until_caught_up(events.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
     if finish:
         proc.finish(spark)
     out = proc.result(spark)
@@ -77,7 +77,7 @@ def trending_keys_stream(stream: DataFrame, root: str, size="10 seconds", slide=
     spark = stream.sparkSession
     ticks = accepted(parse_ticks(stream)).select("tick_seq", "key", ts_to_millis("ts").alias("t_ms"))
     proc = WindowTopN(root, [], "key", "t_ms", "tick_seq", size, slide, n, delay_ms=delay_ms)
-    run_until_caught_up(ticks.writeStream.foreachBatch(_persisted(proc.process)), f"{root}/checkpoint")
+    run_until_caught_up(ticks.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
     if finish:
         proc.finish(spark)
     out = proc.result(spark)
@@ -106,7 +106,7 @@ def running_word_count_stream(lines: DataFrame, root: str, line_col: str = "line
                               .otherwise(line).alias(line_col))
     counts = count_tokens(explode_tokens(source, line_col, **rules))
     store = KeyedSnapshotStore(f"{root}/store", ["word"])
-    writer = counts.writeStream.outputMode("update").foreachBatch(_persisted(store.upsert))
+    writer = counts.writeStream.outputMode("update").foreachBatch(persisted_batch(store.upsert))
     run_until_caught_up(writer, f"{root}/checkpoint")
     return store
 
@@ -123,5 +123,5 @@ def checkpointed_word_count(lines: DataFrame, root: str, mark: str = "A") -> Dat
     return store.read(lines.sparkSession)
 
 
-__all__ = ["run_until_caught_up", "top_products_stream", "trending_keys_stream",
-           "running_word_count_stream", "word_count_stream", "checkpointed_word_count", "STORE_RULES"]
+__all__ = ["run_until_caught_up", "persisted_batch", "top_products_stream", "trending_keys_stream",
+           "running_word_count_stream", "word_count_stream", "checkpointed_word_count"]
