@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 JAVA_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
 # Blank: only white space (the inputs carry space, tab, vertical tab, CR, LF, FF).
-BLANK_PATTERN = r"^[\s\x0B\p{javaWhitespace}\p{IsWhite_Space}]*$"
+BLANK_PATTERN = r"^[\s\x0B\p{javaWhitespace}\p{IsWhite_Space}]*\z"
 
 
 def col_of(c) -> Column:
@@ -52,7 +52,7 @@ def java_split(c, delimiter: str) -> Column:
     """
     c = col_of(c)
     pattern = re.escape(delimiter)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

@@ -196,7 +196,7 @@ def parse_numbers(raw: DataFrame, line_col: str = "line") -> DataFrame:
 
 # --------------------------------------------------------------------------- purchases
 
-MONEY = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
+MONEY = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def parse_purchases(raw: DataFrame, line_col: str = "line") -> DataFrame:
