@@ -2,58 +2,67 @@
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to one
 task; with a key holding a third of the data, or with no key at all, that task
-is the whole job.  Here rows are cut into blocks of consecutive ``seq`` values
-(at most ``block_width`` rows each, because ``seq`` is unique):
-
-1. inside each ``(key, block)`` a window computes the running value;
-2. a partial-then-final aggregation gives one total per ``(key, block)``;
-3. a window over those totals (one row per block, about a millionth of the
-   input) gives the offset contributed by earlier blocks;
-4. the offsets are joined back on ``(key, block)``.
-
-Sums, counts, maxima and minima are associative, so the result equals the
-sequential one.  (For floating-point sums the association differs, so values
-can differ from a left-to-right loop in the last bits.)
+is the whole job.  Here the order column is cut into a two-level hierarchy of
+fixed-width ranges:
+
+* blocks of ``block_width`` consecutive ``seq`` values (at most that many rows,
+  because ``seq`` is unique), and
+* groups of ``fanout`` consecutive blocks.
+
+The rows are shuffled once, by (key, block):
+
+1. a window per ``(key, block)`` gives each row its running value inside the
+   block;
+2. an aggregation by the same keys gives one total per ``(key, block)`` (this
+   branch reads only the key, order and value columns of the input);
+3. totals per ``(key, group)`` and an exclusive running total over groups per
+   key run on a table ``block_width * fanout`` times smaller than the ``seq``
+   span; a window per ``(key, group)`` turns them into one offset per block;
+4. the block offsets (one row per block) are joined back on (key, block),
+   which is how the rows are already partitioned, so the rows stay put.
+
+Keys are wrapped in a struct, which is never null and compares nulls as
+equal, so the join is null-safe and still matches the rows' partitioning.  The
+plan is lazy (no statistics pass).  Sums, counts, maxima and minima are
+associative, so the result equals the sequential one (floating-point sums may
+differ from a left-to-right loop in the last bits).
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BLOCK = 1_000_000
-_BLK = "__blk"
+DEFAULT_BLOCK_WIDTH = 1 << 20
+DEFAULT_FANOUT = 1 << 10
 
-_AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+_K, _B1, _B2 = "__key", "__b1", "__b2"
 
 
-def block_width_for(df: DataFrame, order_col: str,
-                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
-    """Width of ``order_col`` ranges holding about ``rows_per_block`` rows.
+def _floor_div(c, width: int):
+    return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("bigint")
 
-    Reads only min, max and count of one column (a cheap aggregate).
-    """
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                 F.count(order_col).alias("n")).first()
-    if row is None or not row["n"]:
-        return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, math.ceil(span * rows_per_block / int(row["n"])))
+
+def _contribution(kind: str, value):
+    """Per-row value whose running sum/max/min is the requested aggregate."""
+    if kind == "count":
+        return F.when(value.isNotNull(), F.lit(1).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return value
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def _merge(kind: str):
+    return {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}[kind]
+
+
+def _combine(kind: str, offset, within):
+    if kind in ("sum", "count"):
+        return F.coalesce(offset, F.lit(0)) + F.coalesce(within, F.lit(0))
+    return F.greatest(offset, within) if kind == "max" else F.least(offset, within)
 
 
 def running(df: DataFrame, order_col, keys=(), aggs: dict | None = None,
             exclusive: bool = False, block_width: int | None = None,
-            rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+            fanout: int = DEFAULT_FANOUT) -> DataFrame:
     """Add running aggregates per ``keys`` in ascending ``order_col``.
 
     ``aggs`` maps an output column name to ``(kind, value)`` where kind is one
@@ -67,57 +76,51 @@ def running(df: DataFrame, order_col, keys=(), aggs: dict | None = None,
     keys = list(keys)
     aggs = aggs or {}
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
-    order_col = order_cols[0]
-    if block_width is None:
-        block_width = block_width_for(df, order_col, rows_per_block)
-    order = F.col(order_col)
-    blk = (order - F.pmod(order, F.lit(block_width))) / F.lit(block_width)
-    tagged = df.withColumn(_BLK, blk.cast("bigint"))
+    width = block_width or DEFAULT_BLOCK_WIDTH
+    specs = [(name, kind, f"__c{i}") for i, (name, (kind, _v)) in enumerate(aggs.items())]
+    contribs = [_contribution(kind, F.col(v) if isinstance(v, str) else v).alias(tmp)
+                for (_name, kind, tmp), (_n, (_k, v)) in zip(specs, aggs.items())]
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0))
+
+    tagged = df.select("*", key.alias(_K), _floor_div(F.col(order_cols[0]), width).alias(_B1), *contribs)
+    shuffled = tagged.repartition(_K, _B1)
 
+    # 1. running value inside each (key, block)
     frame_end = -1 if exclusive else 0
-    inner = (Window.partitionBy(*keys, _BLK).orderBy(*order_cols)
+    inner = (Window.partitionBy(_K, _B1).orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, frame_end))
-    value_cols = {}
-    for i, (name, (kind, value)) in enumerate(aggs.items()):
-        value_cols[name] = (kind, F.col(value) if isinstance(value, str) else value, f"__v{i}")
-
-    rows = tagged
-    for name, (kind, value, tmp) in value_cols.items():
-        rows = rows.withColumn(f"{tmp}_in", _AGG[kind](value).over(inner))
-
-    totals = tagged.groupBy(*keys, _BLK).agg(
-        *[_AGG[kind](value).alias(f"{tmp}_tot") for _, (kind, value, tmp) in value_cols.items()])
-    outer = (Window.partitionBy(*keys).orderBy(_BLK)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offset_exprs = []
-    for _, (kind, _value, tmp) in value_cols.items():
-        combine = F.sum if kind in ("sum", "count") else _AGG[kind]
-        offset_exprs.append(combine(F.col(f"{tmp}_tot")).over(outer).alias(f"{tmp}_off"))
-    offsets = totals.select(*keys, _BLK, *offset_exprs)
-
-    o = offsets.alias("o")
-    joined = rows.alias("r").join(
-        o, _null_safe_on(rows.alias("r"), o, keys + [_BLK]), "left")
-    out_cols = [F.col(f"r.{c}") for c in df.columns]
-    for name, (kind, _value, tmp) in value_cols.items():
-        within, off = F.col(f"r.{tmp}_in"), F.col(f"o.{tmp}_off")
-        if kind in ("sum", "count"):
-            val = F.coalesce(off, F.lit(0)) + F.coalesce(within, F.lit(0))
-        elif kind == "max":
-            val = F.greatest(off, within)
-        else:
-            val = F.least(off, within)
-        out_cols.append(val.alias(name))
-    return joined.select(*out_cols)
+    rows = shuffled.select(*df.columns, _K, _B1,
+                           *[_merge(kind)(F.col(tmp)).over(inner).alias(tmp) for _, kind, tmp in specs])
+
+    # 2. one total per (key, block), aggregated by the same keys
+    blocks = (shuffled.groupBy(_K, _B1)
+              .agg(*[_merge(kind)(F.col(tmp)).alias(tmp) for _, kind, tmp in specs])
+              .withColumn(_B2, _floor_div(F.col(_B1), fanout)))
+
+    # 3. offsets: earlier groups of the key, then earlier blocks of the group
+    groups = blocks.groupBy(_K, _B2).agg(*[_merge(kind)(F.col(tmp)).alias(tmp) for _, kind, tmp in specs])
+    over_groups = Window.partitionBy(_K).orderBy(_B2).rowsBetween(Window.unboundedPreceding, -1)
+    group_off = groups.select(_K, _B2, *[_merge(kind)(F.col(tmp)).over(over_groups).alias(f"{tmp}_g")
+                                         for _, kind, tmp in specs])
+    over_blocks = Window.partitionBy(_K, _B2).orderBy(_B1).rowsBetween(Window.unboundedPreceding, -1)
+    in_group = blocks.select(_K, _B1, _B2, *[_merge(kind)(F.col(tmp)).over(over_blocks).alias(f"{tmp}_b")
+                                            for _, kind, tmp in specs])
+    block_off = in_group.join(group_off, [_K, _B2], "left").select(
+        _K, _B1, *[_combine(kind, F.col(f"{tmp}_g"), F.col(f"{tmp}_b")).alias(f"{tmp}_off")
+                   for _, kind, tmp in specs])
+
+    # 4. join the block offsets back to the rows (already partitioned by key and block)
+    joined = rows.join(block_off, [_K, _B1], "left")
+    return joined.select(*df.columns, *[_combine(kind, F.col(f"{tmp}_off"), F.col(tmp)).alias(name)
+                                        for name, kind, tmp in specs])
 
 
 def previous_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prev_max",
-                 block_width: int | None = None,
-                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                 block_width: int | None = None, fanout: int = DEFAULT_FANOUT) -> DataFrame:
     """Add the greatest ``value_col`` among rows with smaller ``order_col``.
 
     Null for the first row and while no earlier row has a value.  This is the
     per-row event-time watermark of a stream replayed in arrival order.
     """
     return running(df, order_col, (), {out_col: ("max", value_col)}, exclusive=True,
-                   block_width=block_width, rows_per_block=rows_per_block)
+                   block_width=block_width, fanout=fanout)

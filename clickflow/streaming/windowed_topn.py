@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from clickflow import fsutil
 from clickflow.functions.windows import duration_ms
 from clickflow.operators.lateness import window_closed
-from clickflow.operators.prefix import DEFAULT_ROWS_PER_BLOCK, previous_max
+from clickflow.operators.prefix import DEFAULT_BLOCK_WIDTH, previous_max
 from clickflow.operators.ranking import top_n
 from clickflow.operators.windows import assign_windows
 
@@ -56,7 +56,7 @@ class WindowTopN:
     delay_ms: int = 0
     close_early_ms: int = 0
     counted_col: str | None = None
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+    block_width: int = DEFAULT_BLOCK_WIDTH
     _size_ms: int = field(init=False)
     _slide_ms: int = field(init=False)
 
@@ -100,7 +100,7 @@ class WindowTopN:
         timed = batch.select(*cols).where(F.col(self.time_col).isNotNull())
 
         with_m = previous_max(timed, self.seq_col, self.time_col, "__m",
-                              rows_per_block=self.rows_per_block)
+                              block_width=self.block_width)
         m = F.col("__m") if prev_m is None else F.greatest(F.col("__m"), F.lit(prev_m))
         counted = with_m.withColumn("__m", m)
         if self.counted_col:

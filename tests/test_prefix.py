@@ -33,11 +33,12 @@ def sequential(rows, exclusive=False):
     return out
 
 
-@pytest.mark.parametrize("width", [1, 7, 64, 100_000])
-def test_running_sum_count(spark, width):
+@pytest.mark.parametrize("width,fanout", [(1, 2), (7, 3), (64, 1024), (100_000, 4)])
+def test_running_sum_count(spark, width, fanout):
     rows = make_rows()
     df = spark.createDataFrame(rows, "seq long, key string, v long")
-    got = running(df, "seq", ["key"], {"s": ("sum", "v"), "n": ("count", "v")}, block_width=width)
+    got = running(df, "seq", ["key"], {"s": ("sum", "v"), "n": ("count", "v")}, block_width=width,
+                  fanout=fanout)
     expect = sequential(rows)
     assert {r.seq: (r.s, r.n, None) for r in got.collect()} == expect
 
@@ -47,10 +48,10 @@ def test_exclusive_and_previous_max(spark, width):
     rows = make_rows(200, seed=3)
     df = spark.createDataFrame(rows, "seq long, key string, v long")
     got = running(df, "seq", ["key"], {"s": ("sum", "v"), "n": ("count", "v")}, exclusive=True,
-                  block_width=width)
+                  block_width=width, fanout=2)
     expect = sequential(rows, exclusive=True)
     assert {r.seq: (r.s, r.n) for r in got.collect()} == {k: v[:2] for k, v in expect.items()}
-    pm = previous_max(df, "seq", "v", "m", block_width=width)
+    pm = previous_max(df, "seq", "v", "m", block_width=width, fanout=3)
     assert {r.seq: r.m for r in pm.collect()} == {k: v[2] for k, v in expect.items()}
 
 
@@ -67,4 +68,4 @@ def test_only_block_totals_are_gathered(spark):
     df = spark.createDataFrame(make_rows(50), "seq long, key string, v long")
     plan = previous_max(df, "seq", "v", "m", block_width=10)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SinglePartition") <= 1
-    assert "__blk" in plan
+    assert "__b1" in plan and "__b2" in plan
