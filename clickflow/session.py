@@ -75,9 +75,29 @@ def stable_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               min_partitions: int | None = None) -> DataFrame:
+    """Read one Parquet table ``<data_dir>/<name>.parquet``.
+
+    See ``ensure_parallelism`` for ``min_partitions``.
+    """
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return ensure_parallelism(df, min_partitions)
+
+
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A Parquet row group is read by one task, so a small table stored as one
+    row group would be parsed by a single task.  Only then are rows dealt
+    round-robin to ``min_partitions`` tasks (default: the default
+    parallelism); a large input already has at least that many splits and is
+    left untouched, so no extra shuffle happens at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
