@@ -121,3 +121,41 @@ def labelled_console_output_job(spark, data_dir, label=None):
 
 
 __all__ = ["read_folder_store"]
+
+
+# --------------------------------------------------------------------------- keyed state per row
+
+def _run_to_table(out, root: str):
+    spark = out.sparkSession
+    writer = out.writeStream.format("parquet").option("path", f"{root}/table")
+    jobs.run_until_caught_up(writer, f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/table")
+
+
+def running_avg_per_key_stream(readings, root: str):
+    """Running mean per key from a keyed state processor, one row per non-null reading."""
+    from clickflow.streaming.keyed_state import running_per_key
+    rows = readings.where(F.col("value").isNotNull()).select("reading_seq", "key", "value")
+    out = running_per_key(rows, ["key"], ["reading_seq"], ["reading_seq", "key"], "value",
+                          "reading_seq long, key long, running_cnt long, avg double")
+    return _run_to_table(out, root).select("reading_seq", "key", "avg")
+
+
+def running_word_counts_stream(lines, root: str):
+    """Running count per word (space, case kept, trimmed) from a keyed state processor."""
+    from clickflow.plans.words import KEYED_RULES
+    from clickflow.streaming.keyed_state import running_per_key
+    tokens = explode_tokens(lines, keep=["line_id"], pos_col="pos", token_col="word", **KEYED_RULES)
+    out = running_per_key(tokens, ["word"], ["line_id", "pos"], ["line_id", "pos", "word"], None,
+                          "line_id long, pos int, word string, running_cnt long")
+    return _run_to_table(out, root)
+
+
+def running_avg_per_key_stream_job(spark, data_dir):
+    root = scratch_path(spark, "running_avg_stream")
+    return running_avg_per_key_stream(table_stream(spark, data_dir, "keyed_readings"), root)
+
+
+def running_word_counts_stream_job(spark, data_dir):
+    root = scratch_path(spark, "running_word_counts_stream")
+    return running_word_counts_stream(table_stream(spark, data_dir, "word_lines"), root)

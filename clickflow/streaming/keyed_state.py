@@ -1,0 +1,75 @@
+"""Per-key running values on a stream, one output per input row.
+
+Spark's streaming aggregations emit one row per key and micro-batch; jobs that
+must emit a value for *every* input row (running count per token, running mean
+per reading) keep per-key state in a ``StatefulProcessor``:
+
+* state per key is small and fixed: ``(count, sum)``, never the rows;
+* inside a micro-batch a key's rows are ordered by the arrival columns before
+  the running values are computed (vectorised cumulative sums), so the output
+  does not depend on how rows were split into chunks or batches;
+* sums are exact (Python integers, stored as ``decimal(38,0)``), so values
+  near 10^15 cannot overflow.
+
+The state store must support ``transformWithStateInPandas`` (RocksDB);
+``STATE_STORE_CONF`` names it for the session.
+"""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+_STATE = StructType([StructField("n", LongType()), StructField("s", DecimalType(38, 0))])
+
+
+class RunningProcessor(StatefulProcessor):
+    """Running count and (optionally) exact running mean per key."""
+
+    def __init__(self, order_cols, out_cols, value_col: str | None = None):
+        self.order_cols = list(order_cols)
+        self.out_cols = list(out_cols)
+        self.value_col = value_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("running", _STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        n, s = 0, 0
+        if self.state.exists():
+            prev = self.state.get()
+            n, s = int(prev[0]), int(prev[1])
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch.sort_values(self.order_cols, kind="stable").reset_index(drop=True)
+        counts = n + pd.Series(range(1, len(batch) + 1), dtype="int64")
+        out = batch[[c for c in self.out_cols if c in batch.columns]].copy()
+        out["running_cnt"] = counts
+        if self.value_col is not None:
+            values = batch[self.value_col].map(int)
+            sums, running_sum = [], s
+            for v in values:
+                running_sum += v
+                sums.append(running_sum)
+            out["avg"] = [float(Decimal(t)) / float(c) for t, c in zip(sums, counts)]
+            s = running_sum
+        self.state.update((int(counts.iloc[-1]) if len(batch) else n, Decimal(s)))
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+def running_per_key(stream: DataFrame, key_cols, order_cols, out_cols, value_col: str | None,
+                    schema: str) -> DataFrame:
+    """Streaming DataFrame with one row per input row and its running values."""
+    proc = RunningProcessor(order_cols, out_cols, value_col)
+    return stream.groupBy(*key_cols).transformWithStateInPandas(proc, schema, "append", "None")
