@@ -5,13 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from clickflow.plans.events import late_word_rows
 from clickflow.operators.text import count_tokens, explode_tokens
 from clickflow.plans.words import STORE_RULES, STREAM_RULES, paren_message
-from clickflow.session import read_table, scratch_path
+from clickflow.session import scratch_path
 from clickflow.sinks.keyvalue import folder_client_factory, read_folder_store, write_kv
-from clickflow.sinks.topic import labelled_console, publish, read_topic
-from clickflow.sources.streams import parquet_stream, table_stream
+from clickflow.sinks.topic import publish, read_topic
+from clickflow.sources.streams import table_stream
 from clickflow.streaming import ingest, jobs
 from clickflow.streaming.snapshot_store import KeyedSnapshotStore
 
@@ -108,16 +107,36 @@ def word_count_fanout_job(spark, data_dir):
 
 # --------------------------------------------------------------------------- console
 
+def print_labelled(label: str | None, num_rows: int = 20, to_stderr: bool = True):
+    """A per-batch callback printing at most ``num_rows`` rows prefixed by ``label``."""
+    import sys
+
+    def show(rows, epoch_id):
+        stream = sys.stderr if to_stderr else sys.stdout
+        for r in rows.limit(num_rows).collect():
+            prefix = f"{label} " if label else ""
+            print(f"{prefix}{tuple(r)}", file=stream)
+    return show
+
+
+def late_word_counts_stream_job(spark, data_dir):
+    counts, _ = jobs.late_word_counts_stream(table_stream(spark, data_dir, "word_events"),
+                                             scratch_path(spark, "late_word_counts_stream"))
+    return counts
+
+
+def late_word_rows_stream_job(spark, data_dir):
+    _, late = jobs.late_word_counts_stream(table_stream(spark, data_dir, "word_events"),
+                                           scratch_path(spark, "late_word_rows_stream"))
+    return late
+
+
 def labelled_console_output_job(spark, data_dir, label=None):
-    root = scratch_path(spark, "labelled_console_output")
-    late = late_word_rows(read_table(spark, data_dir, "word_events"))
-    late.write.parquet(f"{root}/late_rows")
-    stream = parquet_stream(spark, f"{root}/late_rows", late.schema)
-    writer, _ = labelled_console(stream, label, f"{root}/checkpoint", to_stderr=True)
-    q = writer.trigger(availableNow=True).start()
-    q.awaitTermination(jobs.CHECK_TIMEOUT_S)
-    rows = spark.read.parquet(f"{root}/late_rows")
-    return rows.select(F.lit(label).cast("string").alias("label"), "arrival_seq", "word", "time")
+    """Late rows of the word-window stream, printed per micro-batch with a label."""
+    _, late = jobs.late_word_counts_stream(table_stream(spark, data_dir, "word_events"),
+                                           scratch_path(spark, "labelled_console_output"),
+                                           on_late=print_labelled(label))
+    return late.select(F.lit(label).cast("string").alias("label"), "arrival_seq", "word", "time")
 
 
 __all__ = ["read_folder_store"]

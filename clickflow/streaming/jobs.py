@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickflow.operators.parsing import accepted, app_events, parse_ticks
+from clickflow.operators.parsing import accepted, app_events, parse_ticks, parse_word_events
 from clickflow.functions.windows import millis_to_ts, ts_to_millis
 from clickflow.plans.app_events import not_startup
 from clickflow.plans.words import BATCH_RULES, STREAM_RULES
@@ -49,7 +49,7 @@ def persisted_batch(fn):
 # --------------------------------------------------------------------------- windowed top-N
 
 def top_products_stream(stream: DataFrame, root: str, size="5 minutes", slide="1 minute", n: int = 3,
-                        delay_ms: int = 20_000, finish: bool = True) -> DataFrame | None:
+                        delay_ms: int = 20_000, finish: bool = True) -> DataFrame:
     """Top products per (event, category, window) over a stream of log lines.
 
     Rows arrive in ``log_seq`` order; every event with a time advances the
@@ -67,12 +67,13 @@ def top_products_stream(stream: DataFrame, root: str, size="5 minutes", slide="1
         proc.finish(spark)
     out = proc.result(spark)
     if out is None:
-        return None
+        return spark.createDataFrame([], "event string, category string, product string, cnt bigint, "
+                                         "win_start bigint, win_end bigint, rnk int")
     return out.select("event", "category", "product", "cnt", "win_start", "win_end", "rnk")
 
 
 def trending_keys_stream(stream: DataFrame, root: str, size="10 seconds", slide="5 seconds", n: int = 2,
-                         delay_ms: int = 0, finish: bool = True) -> DataFrame | None:
+                         delay_ms: int = 0, finish: bool = True) -> DataFrame:
     """Top keys per sliding window over a stream of tick lines, zero delay."""
     spark = stream.sparkSession
     ticks = accepted(parse_ticks(stream)).select("tick_seq", "key", ts_to_millis("ts").alias("t_ms"))
@@ -82,11 +83,34 @@ def trending_keys_stream(stream: DataFrame, root: str, size="10 seconds", slide=
         proc.finish(spark)
     out = proc.result(spark)
     if out is None:
-        return None
+        return spark.createDataFrame([], "win_start timestamp, win_end timestamp, key string, cnt bigint, rnk int")
     return out.select(millis_to_ts("win_start").alias("win_start"), millis_to_ts("win_end").alias("win_end"),
                       "key", "cnt", "rnk")
 
 
+def late_word_counts_stream(stream: DataFrame, root: str, size=5_000, on_late=None):
+    """Per-word counts in tumbling windows over a stream of ``word,n,epoch_ms`` lines.
+
+    Windows close 1 ms early with zero delay; rows whose window had closed go
+    to the late side output.  Returns ``(counts, late_rows)``; ``on_late`` is
+    called with each micro-batch's late rows (for example to print them).
+    """
+    spark = stream.sparkSession
+    rows = accepted(parse_word_events(stream)).select("arrival_seq", "word", "time")
+    proc = WindowTopN(root, [], "word", "time", "arrival_seq", size, None, None, delay_ms=0,
+                      close_early_ms=1, keep_late=True, late_cols=["arrival_seq", "word", "time"],
+                      on_late=on_late)
+    run_until_caught_up(rows.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
+    proc.finish(spark)
+    counts = proc.result(spark)
+    late = proc.late_rows(spark)
+    counts = (counts.select("word", "win_start", "win_end", "cnt") if counts is not None else
+              spark.createDataFrame([], "word string, win_start bigint, win_end bigint, cnt bigint"))
+    late = (late.select("arrival_seq", "word", "time") if late is not None else
+            spark.createDataFrame([], "arrival_seq bigint, word string, time bigint"))
+    return counts, late
+
+
 # --------------------------------------------------------------------------- running word counts
 
 def running_word_count_stream(lines: DataFrame, root: str, line_col: str = "line", rules=None,
@@ -124,4 +148,5 @@ def checkpointed_word_count(lines: DataFrame, root: str, mark: str = "A") -> Dat
 
 
 __all__ = ["run_until_caught_up", "persisted_batch", "top_products_stream", "trending_keys_stream",
+           "late_word_counts_stream",
            "running_word_count_stream", "word_count_stream", "checkpointed_word_count"]

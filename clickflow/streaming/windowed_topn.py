@@ -1,5 +1,5 @@
-"""Windowed top-N over a stream, with per-row lateness that does not depend on
-how arrivals are cut into micro-batches.
+"""Windowed counts and top-N over a stream, with per-row lateness that does not
+depend on how arrivals are cut into micro-batches.
 
 Spark's built-in watermark advances once per micro-batch, so whether a row is
 late depends on the batch it lands in.  This processor runs inside
@@ -12,7 +12,10 @@ earlier event time of each row comes from ``operators.prefix.previous_max``
 State between batches lives on shared storage under ``root``:
 
 * ``state/<epoch>-<attempt>/counts``: counts of windows not yet emitted;
-* ``out/<epoch>-<attempt>``: rankings of the windows closed by that batch;
+* ``out/<epoch>-<attempt>``: counts (or rankings) of the windows closed by
+  that batch;
+* ``late/<epoch>-<attempt>``: with ``keep_late``, the rows of that batch that
+  arrived after their window had closed (the late side output);
 * ``commits/<epoch>``: names the attempt that completed, plus the carried
   maximum event time.  Written last and only once, so a replayed epoch after a
   failure is either skipped (committed) or recomputed from the previous
@@ -52,10 +55,13 @@ class WindowTopN:
     seq_col: str
     size: object
     slide: object
-    n: int
+    n: int | None
     delay_ms: int = 0
     close_early_ms: int = 0
     counted_col: str | None = None
+    keep_late: bool = False
+    late_cols: list | None = None
+    on_late: object = None
     block_width: int = DEFAULT_BLOCK_WIDTH
     _size_ms: int = field(init=False)
     _slide_ms: int = field(init=False)
@@ -97,7 +103,8 @@ class WindowTopN:
         cols = [self.seq_col, self.time_col, *keys]
         if self.counted_col:
             cols.append(self.counted_col)
-        timed = batch.select(*cols).where(F.col(self.time_col).isNotNull())
+        extra = [c for c in (self.late_cols or []) if c not in cols]
+        timed = batch.select(*cols, *extra).where(F.col(self.time_col).isNotNull())
 
         with_m = previous_max(timed, self.seq_col, self.time_col, "__m",
                               block_width=self.block_width)
@@ -106,9 +113,16 @@ class WindowTopN:
         if self.counted_col:
             counted = counted.where(F.col(self.counted_col))
         win = assign_windows(counted, self.time_col, self._size_ms, self._slide_ms)
-        on_time = win.where(~window_closed(F.col("win_end") - F.lit(self.close_early_ms),
-                                           F.col("__m"), self.delay_ms))
+        closed_for_row = window_closed(F.col("win_end") - F.lit(self.close_early_ms), F.col("__m"), self.delay_ms)
+        on_time = win.where(~closed_for_row)
         fresh = on_time.groupBy(*keys, "win_start").agg(F.count(F.lit(1)).alias("cnt"))
+        late_path = None
+        if self.keep_late:
+            late_path = f"{self.root}/late/{epoch_id}-{attempt}"
+            late_cols = self.late_cols or [self.seq_col, self.time_col, *keys]
+            win.where(closed_for_row).select(*late_cols, "win_start", "win_end").write.parquet(late_path)
+            if self.on_late is not None:
+                self.on_late(spark.read.parquet(late_path), epoch_id)
         if prev and prev.get("state"):
             carried = spark.read.parquet(prev["state"])
             fresh = carried.unionByName(fresh).groupBy(*keys, "win_start").agg(F.sum("cnt").alias("cnt"))
@@ -134,9 +148,12 @@ class WindowTopN:
         fsutil.write_text_once(spark, self._commit_path(epoch_id), json.dumps({
             "attempt": attempt, "m": new_m,
             "state": state_path if fsutil.exists(spark, state_path) else None,
-            "out": emitted}))
+            "out": emitted, "late": late_path}))
 
     def _rank(self, counts: DataFrame) -> DataFrame:
+        if self.n is None:
+            return counts.select(*self.group_cols, self.item_col, "cnt", "win_start",
+                                 (F.col("win_start") + F.lit(self._size_ms)).alias("win_end"))
         ranked = top_n(counts, [*self.group_cols, "win_start"],
                        [F.col("cnt").desc(), F.col(self.item_col).asc()], self.n)
         return ranked.select(*self.group_cols, self.item_col, "cnt", "win_start",
@@ -162,3 +179,10 @@ class WindowTopN:
         if not paths:
             return None
         return spark.read.parquet(*paths)
+
+    def late_rows(self, spark: SparkSession) -> DataFrame | None:
+        """Union of every committed late side output (one row per late row and window)."""
+        paths = [c["late"] for c in self._committed(spark).values() if c.get("late")]
+        if not paths:
+            return None
+        return spark.read.parquet(*paths)

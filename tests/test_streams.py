@@ -94,3 +94,28 @@ def test_ingest_stream_splits_every_line_once(spark, scratch):
     ev = sorted(r.log_seq for r in ingest.ingested_events(spark, table).collect())
     bad = sorted(r.log_seq for r in ingest.ingested_quarantine(spark, table).collect())
     assert ev == [0, 4] and bad == [1, 2, 3]
+
+
+def test_late_side_output_stream_matches_batch(spark, scratch):
+    from clickflow.plans import events as E
+    times = [1000, 5000, 3000, 7000, 4000, 12000, 9000, 6000, 15000, 2000]
+    rows = [(i, None, f"w{i % 2},1,{t}") for i, t in enumerate(times)] + [(99, None, "bad")]
+    df = spark.createDataFrame(rows, "arrival_seq long, arrived_at timestamp, line string")
+    folder = split_into_files(df, "arrival_seq", scratch("we"), 4)
+    printed = []
+    counts, late = jobs.late_word_counts_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1),
+                                                scratch("lwc"), on_late=lambda d, e: printed.append(d.count()))
+    assert sorted(tuple(r) for r in counts.collect()) == sorted(tuple(r) for r in E.late_word_counts(df).collect())
+    assert sorted(tuple(r) for r in late.collect()) == sorted(tuple(r) for r in E.late_word_rows(df).collect())
+    assert sum(printed) == late.count()
+
+
+def test_keyed_state_running_mean_stream(spark, scratch):
+    from clickflow.plans import records
+    from clickflow.plans.streams import running_avg_per_key_stream
+    vals = [(1, 3), (1, 7), (2, 4), (1, 8), (2, 2), (2, 5), (1, None), (3, 10 ** 15)]
+    df = spark.createDataFrame([(i, None, k, v) for i, (k, v) in enumerate(vals)],
+                               "reading_seq long, arrived_at timestamp, key long, value long")
+    folder = split_into_files(df, "reading_seq", scratch("kr"), 3)
+    got = running_avg_per_key_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), scratch("ra"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in records.running_avg_per_key(df).collect())
