@@ -152,22 +152,36 @@ def _run_to_table(out, root: str):
 
 
 def running_avg_per_key_stream(readings, root: str):
-    """Running mean per key from a keyed state processor, one row per non-null reading."""
-    from clickflow.streaming.keyed_state import running_per_key
-    rows = readings.where(F.col("value").isNotNull()).select("reading_seq", "key", "value")
-    out = running_per_key(rows, ["key"], ["reading_seq"], ["reading_seq", "key"], "value",
-                          "reading_seq long, key long, running_cnt long, avg double")
-    return _run_to_table(out, root).select("reading_seq", "key", "avg")
+    """Running mean per key over a stream, one row per non-null reading (exact sums)."""
+    from clickflow.streaming.running_state import RunningTotals
+    rows = readings.where(F.col("value").isNotNull()) \
+        .select("reading_seq", "key", F.col("value").cast("decimal(38,0)").alias("v"))
+    proc = RunningTotals(root, ["key"], ["reading_seq"], {"s": ("sum", "v"), "n": ("count", "v")})
+    jobs.run_until_caught_up(rows.writeStream.foreachBatch(jobs.persisted_batch(proc.process)),
+                             f"{root}/checkpoint")
+    out = proc.result(rows.sparkSession)
+    return out.select("reading_seq", "key",
+                      (F.col("s").cast("double") / F.col("n").cast("double")).alias("avg"))
 
 
 def running_word_counts_stream(lines, root: str):
-    """Running count per word (space, case kept, trimmed) from a keyed state processor."""
+    """Running count per word (space, case kept, trimmed) over a stream of lines."""
     from clickflow.plans.words import KEYED_RULES
-    from clickflow.streaming.keyed_state import running_per_key
+    from clickflow.streaming.running_state import RunningTotals
     tokens = explode_tokens(lines, keep=["line_id"], pos_col="pos", token_col="word", **KEYED_RULES)
-    out = running_per_key(tokens, ["word"], ["line_id", "pos"], ["line_id", "pos", "word"], None,
-                          "line_id long, pos int, word string, running_cnt long")
-    return _run_to_table(out, root)
+    proc = RunningTotals(root, ["word"], ["line_id", "pos"], {"running_cnt": ("count", F.lit(1))})
+    jobs.run_until_caught_up(tokens.writeStream.foreachBatch(jobs.persisted_batch(proc.process)),
+                             f"{root}/checkpoint")
+    return proc.result(lines.sparkSession).select("line_id", "pos", "word", "running_cnt")
+
+
+def running_per_row_with_state_processor(readings, root: str):
+    """The running mean through a Python keyed state processor (per-key round trips)."""
+    from clickflow.streaming.keyed_state import running_per_key
+    rows = readings.where(F.col("value").isNotNull()).select("reading_seq", "key", "value")
+    out = running_per_key(rows, ["key"], ["reading_seq"], ["reading_seq", "key"], "value",
+                          "reading_seq long, key long, running_cnt long, avg double")
+    return _run_to_table(out, root).select("reading_seq", "key", "avg")
 
 
 def running_avg_per_key_stream_job(spark, data_dir):

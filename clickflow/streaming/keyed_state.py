@@ -70,6 +70,12 @@ class RunningProcessor(StatefulProcessor):
 
 def running_per_key(stream: DataFrame, key_cols, order_cols, out_cols, value_col: str | None,
                     schema: str) -> DataFrame:
-    """Streaming DataFrame with one row per input row and its running values."""
+    """Streaming DataFrame with one row per input row and its running values.
+
+    Selects the RocksDB state store for queries started from this session,
+    which per-row state requires.
+    """
+    for key, value in STATE_STORE_CONF.items():
+        stream.sparkSession.conf.set(key, value)
     proc = RunningProcessor(order_cols, out_cols, value_col)
     return stream.groupBy(*key_cols).transformWithStateInPandas(proc, schema, "append", "None")

@@ -1,0 +1,86 @@
+"""Per-row running aggregates on a stream, computed on the JVM.
+
+Each micro-batch (``foreachBatch``):
+
+1. reads the per-key totals carried from earlier batches (a committed
+   snapshot, one row per key seen so far);
+2. computes running values inside the batch with ``operators.prefix.running``
+   (blocked, so a hot key is spread over all tasks);
+3. adds the carried totals by key (a join on the small per-key table);
+4. writes the rows to ``out/<epoch>-<attempt>`` and the new per-key totals as
+   the next snapshot version, then a write-once commit file for the epoch.
+
+A replayed epoch is skipped when committed, otherwise recomputed from the
+totals as of the epoch before it, so outputs are exactly-once.  Compared with
+a Python state processor this has no per-key round trips and no Python worker.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickflow import fsutil
+from clickflow.operators.prefix import running
+from clickflow.streaming.snapshot_store import KeyedSnapshotStore
+
+_K = "__key"
+
+
+def _combine(kind: str, carried, within):
+    if kind in ("sum", "count"):
+        return F.coalesce(carried, F.lit(0)) + F.coalesce(within, F.lit(0))
+    return F.greatest(carried, within) if kind == "max" else F.least(carried, within)
+
+
+class RunningTotals:
+    def __init__(self, root: str, keys, order_cols, aggs: dict):
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.order_cols = list(order_cols)
+        self.aggs = dict(aggs)
+        self.totals = KeyedSnapshotStore(f"{self.root}/totals", [_K])
+
+    def _commit_path(self, epoch) -> str:
+        return f"{self.root}/commits/{epoch}"
+
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        if fsutil.exists(spark, self._commit_path(epoch_id)):
+            return
+        key = F.struct(*[F.col(k) for k in self.keys])
+        names = list(self.aggs)
+        within = running(batch, self.order_cols, self.keys, self.aggs).withColumn(_K, key)
+        carried = self.totals.read_as_of(spark, epoch_id)
+        if carried is not None:
+            c = carried.select(_K, *[F.col(n).alias(f"__carried_{n}") for n in names])
+            joined = within.join(c, _K, "left")
+        else:
+            joined = within.select("*", *[F.lit(None).alias(f"__carried_{n}") for n in names])
+        out = joined.select(*batch.columns, *[
+            _combine(kind, F.col(f"__carried_{n}"), F.col(n)).alias(n)
+            for n, (kind, _v) in self.aggs.items()])
+        out_path = f"{self.root}/out/{epoch_id}-{uuid.uuid4().hex[:12]}"
+        out.write.parquet(out_path)
+
+        batch_totals = batch.groupBy(key.alias(_K)).agg(*[
+            {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](
+                F.col(v) if isinstance(v, str) else v).alias(n)
+            for n, (kind, v) in self.aggs.items()])
+        if carried is not None:
+            merged = batch_totals.alias("b").join(carried.alias("c"), _K, "left").select(
+                _K, *[_combine(kind, F.col(f"c.{n}"), F.col(f"b.{n}")).alias(n)
+                      for n, (kind, _v) in self.aggs.items()])
+        else:
+            merged = batch_totals
+        self.totals.upsert(merged, epoch_id)
+        fsutil.write_text_once(spark, self._commit_path(epoch_id), json.dumps({"out": out_path}))
+
+    def result(self, spark: SparkSession) -> DataFrame | None:
+        paths = []
+        for name in fsutil.list_children(spark, f"{self.root}/commits"):
+            paths.append(json.loads(fsutil.read_text(spark, f"{self.root}/commits/{name}"))["out"])
+        return spark.read.parquet(*paths) if paths else None

@@ -39,6 +39,14 @@ class KeyedSnapshotStore:
         path = self.current_path(spark)
         return spark.read.parquet(path) if path else None
 
+    def read_as_of(self, spark: SparkSession, version: int) -> DataFrame | None:
+        """The table as committed at the latest version not above ``version``."""
+        commits = [v for v in self._commits(spark) if v <= version]
+        if not commits:
+            return None
+        path = json.loads(fsutil.read_text(spark, f"{self.root}/commits/{commits[-1]}"))["path"]
+        return spark.read.parquet(path)
+
     def initialise(self, rows: DataFrame) -> None:
         """Load the starting contents as version 0 (only if the store is empty)."""
         spark = rows.sparkSession
@@ -52,7 +60,7 @@ class KeyedSnapshotStore:
         version = batch_id + 1
         if fsutil.exists(spark, f"{self.root}/commits/{version}"):
             return
-        current = self.read(spark)
+        current = self.read_as_of(spark, batch_id)
         if current is None:
             merged = updates
         else:

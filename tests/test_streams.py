@@ -112,10 +112,14 @@ def test_late_side_output_stream_matches_batch(spark, scratch):
 
 def test_keyed_state_running_mean_stream(spark, scratch):
     from clickflow.plans import records
-    from clickflow.plans.streams import running_avg_per_key_stream
+    from clickflow.plans.streams import running_avg_per_key_stream, running_per_row_with_state_processor
     vals = [(1, 3), (1, 7), (2, 4), (1, 8), (2, 2), (2, 5), (1, None), (3, 10 ** 15)]
     df = spark.createDataFrame([(i, None, k, v) for i, (k, v) in enumerate(vals)],
                                "reading_seq long, arrived_at timestamp, key long, value long")
     folder = split_into_files(df, "reading_seq", scratch("kr"), 3)
+    expect = sorted(tuple(r) for r in records.running_avg_per_key(df).collect())
     got = running_avg_per_key_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), scratch("ra"))
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in records.running_avg_per_key(df).collect())
+    assert sorted(tuple(r) for r in got.collect()) == expect
+    py = running_per_row_with_state_processor(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1),
+                                              scratch("rp"))
+    assert sorted(tuple(r) for r in py.collect()) == expect
