@@ -38,6 +38,20 @@ def fail_on_reject(parsed: DataFrame, columns, label: str = "line") -> DataFrame
     return parsed.where(guard).select(*columns)
 
 
+def evaluate_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns computed exactly once per row, whatever filters follow.
+
+    The columns come out of a one-row generator, and filters on generator
+    output are not pushed below it, so the optimizer cannot copy the
+    expressions into every later predicate (it otherwise inlines them, and a
+    parse used by three filters runs three times).
+    """
+    packed = F.struct(*[e.alias(n) for n, e in exprs.items()])
+    out = df.select("*", F.inline(F.array(F.struct(packed.alias("__once")))))
+    return out.select(*[F.col(c) for c in df.columns],
+                      *[F.col(f"__once.{n}").alias(n) for n in exprs])
+
+
 def _first_reason(*pairs) -> Column:
     expr = None
     for cond, text in reversed(pairs):
@@ -78,10 +92,9 @@ def parse_app_events(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """
     j = F.from_json(F.col(line_col), APP_EVENT_JSON_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    # Parse through a one-row generator: filters on the parsed fields cannot be
-    # pushed below it, so the optimizer does not copy the JSON parse into every
-    # predicate (measured 5x faster than a plain projection followed by filters).
-    with_json = raw.select("*", F.inline(F.array(F.struct(j.alias("__j")))))
+    # Parsed once per line (see evaluate_once): measured 5x faster than letting
+    # the optimizer copy the parse into every later filter.
+    with_json = evaluate_once(raw, __j=j)
     nu_raw, nu2_raw = F.col("__j.nu"), F.col("__j.nu2")
     nu_i, nu2_i = whole_number(nu_raw, 32), whole_number(nu2_raw, 32)
     reason = _first_reason(
@@ -119,18 +132,16 @@ def parse_traffic(raw: DataFrame, line_col: str = "line") -> DataFrame:
     allowed); domain kept as written; further fields ignored.
     """
     parts = split_all(F.col(line_col), ",")
-    time_txt = java_trim(F.get(parts, 0))
-    domain = java_trim(F.get(parts, 1))
-    traffic_txt = java_trim(F.get(parts, 2))
-    time = whole_number(time_txt)
-    traffic = decimal_number(traffic_txt)
+    parsed = evaluate_once(raw, __n=F.size(parts),
+                           time=whole_number(java_trim(F.get(parts, 0))),
+                           domain=java_trim(F.get(parts, 1)),
+                           traffic=decimal_number(java_trim(F.get(parts, 2))))
     reason = _first_reason(
-        (F.size(parts) < 3, "fewer than 3 fields"),
-        (time.isNull(), "time is not a whole number"),
-        (traffic.isNull(), "traffic is not a number"),
+        (F.col("__n") < 3, "fewer than 3 fields"),
+        (F.col("time").isNull(), "time is not a whole number"),
+        (F.col("traffic").isNull(), "traffic is not a number"),
     )
-    return raw.select("*", time.alias("time"), domain.alias("domain"),
-                      traffic.alias("traffic"), reason.alias(REASON))
+    return parsed.select(*raw.columns, "time", "domain", "traffic", reason.alias(REASON))
 
 
 def traffic_records(raw: DataFrame, line_col: str = "line") -> DataFrame:
@@ -147,13 +158,13 @@ def positive(traffic: Column) -> Column:
 def parse_ticks(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """``key,yyyy-MM-dd HH:mm:ss`` lines: key trimmed (case kept), time strict UTC."""
     parts = split_all(F.col(line_col), ",")
-    key = java_trim(F.get(parts, 0))
-    ts = text_time_utc(java_trim(F.get(parts, 1)))
+    parsed = evaluate_once(raw, __n=F.size(parts), key=java_trim(F.get(parts, 0)),
+                           ts=text_time_utc(java_trim(F.get(parts, 1))))
     reason = _first_reason(
-        (F.size(parts) < 2, "fewer than 2 fields"),
-        (ts.isNull(), "time is not yyyy-MM-dd HH:mm:ss"),
+        (F.col("__n") < 2, "fewer than 2 fields"),
+        (F.col("ts").isNull(), "time is not yyyy-MM-dd HH:mm:ss"),
     )
-    return raw.select("*", key.alias("key"), ts.alias("ts"), reason.alias(REASON))
+    return parsed.select(*raw.columns, "key", "ts", reason.alias(REASON))
 
 
 def tick_times(raw: DataFrame, line_col: str = "line") -> DataFrame:
@@ -174,24 +185,23 @@ def tick_times(raw: DataFrame, line_col: str = "line") -> DataFrame:
 def parse_word_events(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """``word,n,epoch_ms`` lines; ``n`` is ignored, word trimmed (case kept)."""
     parts = split_all(F.col(line_col), ",")
-    word = java_trim(F.get(parts, 0))
     time_text = java_trim(F.get(parts, 2))
-    time = whole_number(time_text)
+    parsed = evaluate_once(raw, __n=F.size(parts), word=java_trim(F.get(parts, 0)),
+                           time=whole_number(time_text), time_text=time_text)
     reason = _first_reason(
-        (F.size(parts) < 3, "fewer than 3 fields"),
-        (time.isNull(), "time is not a whole number"),
+        (F.col("__n") < 3, "fewer than 3 fields"),
+        (F.col("time").isNull(), "time is not a whole number"),
     )
-    return raw.select("*", word.alias("word"), time.alias("time"),
-                      time_text.alias("time_text"), reason.alias(REASON))
+    return parsed.select(*raw.columns, "word", "time", "time_text", reason.alias(REASON))
 
 
 # --------------------------------------------------------------------------- numbers
 
 def parse_numbers(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """One 32-bit signed whole number per line, trimmed of characters up to U+0020."""
-    value = whole_number(java_trim(F.col(line_col)), 32)
-    reason = F.when(value.isNull(), F.lit("not a 32-bit whole number"))
-    return raw.select("*", value.alias("value"), reason.alias(REASON))
+    parsed = evaluate_once(raw, value=whole_number(java_trim(F.col(line_col)), 32))
+    reason = F.when(F.col("value").isNull(), F.lit("not a 32-bit whole number"))
+    return parsed.select(*raw.columns, "value", reason.alias(REASON))
 
 
 # --------------------------------------------------------------------------- purchases
@@ -206,17 +216,16 @@ def parse_purchases(raw: DataFrame, line_col: str = "line") -> DataFrame:
     money is a decimal after trimming; field 3 and later fields are ignored.
     """
     parts = split_all(F.col(line_col), ",")
-    time = whole_number(F.get(parts, 0))
-    user = F.get(parts, 1)
     money_txt = java_trim(F.get(parts, 3))
-    money = F.when(money_txt.rlike(MONEY), money_txt.try_cast("double"))
+    parsed = evaluate_once(raw, __n=F.size(parts), time=whole_number(F.get(parts, 0)),
+                           user_id=F.get(parts, 1),
+                           money=F.when(money_txt.rlike(MONEY), money_txt.try_cast("double")))
     reason = _first_reason(
-        (F.size(parts) < 4, "fewer than 4 fields"),
-        (time.isNull(), "time is not a whole number"),
-        (money.isNull(), "money is not a decimal"),
+        (F.col("__n") < 4, "fewer than 4 fields"),
+        (F.col("time").isNull(), "time is not a whole number"),
+        (F.col("money").isNull(), "money is not a decimal"),
     )
-    return raw.select("*", time.alias("time"), user.alias("user_id"), money.alias("money"),
-                      reason.alias(REASON))
+    return parsed.select(*raw.columns, "time", "user_id", "money", reason.alias(REASON))
 
 
 # --------------------------------------------------------------------------- people
@@ -231,13 +240,13 @@ def parse_people(raw: DataFrame, line_col: str = "line", line_no_col: str = "lin
     line = F.col(line_col)
     body = raw.where((F.col(line_no_col) != 1) & (line != ""))
     parts = split_all(line, ";")
-    age = whole_number(F.get(parts, 1), 32)
+    parsed = evaluate_once(body, __n=F.size(parts), name=F.get(parts, 0),
+                           age=whole_number(F.get(parts, 1), 32), job=F.get(parts, 2))
     reason = _first_reason(
-        (F.size(parts) != 3, "not exactly 3 fields"),
-        (age.isNull(), "age is not a 32-bit whole number"),
+        (F.col("__n") != 3, "not exactly 3 fields"),
+        (F.col("age").isNull(), "age is not a 32-bit whole number"),
     )
-    return body.select("*", F.get(parts, 0).alias("name"), age.alias("age"),
-                       F.get(parts, 2).alias("job"), reason.alias(REASON))
+    return parsed.select(*raw.columns, "name", "age", "job", reason.alias(REASON))
 
 
 __all__ = [
