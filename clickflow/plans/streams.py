@@ -131,6 +131,11 @@ def late_word_rows_stream_job(spark, data_dir):
     return late
 
 
+def allowed_lateness_firings_stream_job(spark, data_dir):
+    return jobs.allowed_lateness_firings_stream(table_stream(spark, data_dir, "word_events"),
+                                                scratch_path(spark, "allowed_lateness_stream"))
+
+
 def labelled_console_output_job(spark, data_dir, label=None):
     """Late rows of the word-window stream, printed per micro-batch with a label."""
     _, late = jobs.late_word_counts_stream(table_stream(spark, data_dir, "word_events"),

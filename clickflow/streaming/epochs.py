@@ -1,0 +1,59 @@
+"""Write-once commit log for ``foreachBatch`` jobs that keep their own state.
+
+Each epoch writes its outputs to fresh folders (named with a random attempt
+id) and then creates ``commits/<epoch>`` holding a small JSON payload naming
+them.  The commit file is created only if absent, so:
+
+* an epoch replayed after it committed is skipped;
+* an epoch that failed before committing is recomputed from the previous
+  committed epoch, and the abandoned attempt's folders are never read.
+
+Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+from clickflow import fsutil
+
+FINAL = "final"
+
+
+class EpochLog:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def path(self, epoch) -> str:
+        return f"{self.root}/commits/{epoch}"
+
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex[:12]
+
+    def is_committed(self, spark: SparkSession, epoch) -> bool:
+        return fsutil.exists(spark, self.path(epoch))
+
+    def commit(self, spark: SparkSession, epoch, payload: dict) -> bool:
+        return fsutil.write_text_once(spark, self.path(epoch), json.dumps(payload))
+
+    def committed(self, spark: SparkSession) -> dict:
+        out = {}
+        for name in fsutil.list_children(spark, f"{self.root}/commits"):
+            text = fsutil.read_text(spark, self.path(name))
+            if text:
+                out[name] = json.loads(text)
+        return out
+
+    def previous(self, spark: SparkSession, epoch: int) -> dict | None:
+        """Payload of the latest numbered epoch before ``epoch`` (None if none)."""
+        commits = self.committed(spark)
+        numbered = [int(e) for e in commits if e != FINAL and int(e) < epoch]
+        return commits[str(max(numbered))] if numbered else None
+
+    def last(self, spark: SparkSession) -> dict | None:
+        commits = self.committed(spark)
+        numbered = [int(e) for e in commits if e != FINAL]
+        return commits[str(max(numbered))] if numbered else None

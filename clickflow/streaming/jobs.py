@@ -111,6 +111,17 @@ def late_word_counts_stream(stream: DataFrame, root: str, size=5_000, on_late=No
     return counts, late
 
 
+def allowed_lateness_firings_stream(stream: DataFrame, root: str, size=10_000, lateness_ms: int = 4_000):
+    """Firings of global windows kept open for late rows, over a word-event stream."""
+    from clickflow.streaming.lateness_stream import AllowedLatenessFirings
+    spark = stream.sparkSession
+    rows = accepted(parse_word_events(stream)).select("arrival_seq", "time")
+    proc = AllowedLatenessFirings(root, "time", "arrival_seq", size, lateness_ms)
+    run_until_caught_up(rows.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
+    proc.finish(spark)
+    return proc.result(spark)
+
+
 # --------------------------------------------------------------------------- running word counts
 
 def running_word_count_stream(lines: DataFrame, root: str, line_col: str = "line", rules=None,
@@ -148,5 +159,5 @@ def checkpointed_word_count(lines: DataFrame, root: str, mark: str = "A") -> Dat
 
 
 __all__ = ["run_until_caught_up", "persisted_batch", "top_products_stream", "trending_keys_stream",
-           "late_word_counts_stream",
+           "late_word_counts_stream", "allowed_lateness_firings_stream",
            "running_word_count_stream", "word_count_stream", "checkpointed_word_count"]

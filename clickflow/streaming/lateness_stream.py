@@ -1,0 +1,125 @@
+"""Window firings with allowed lateness on a stream.
+
+Global event-time windows (no key) are kept open ``lateness_ms`` after the
+watermark passes their end.  A window fires once when it closes, with its
+on-time rows (only if it has any), and once more for each allowed late row,
+with all its rows so far; rows later than that are dropped.  Lateness is
+decided per row in arrival order (``operators.lateness``), so the firings do
+not depend on how the input is cut into micro-batches.
+
+State per window is three numbers: on-time rows, allowed rows so far, and
+whether the closing firing was emitted.  A window leaves the state once no
+later row can reach it (its end plus the lateness is behind the watermark).
+Each epoch is committed through ``streaming.epochs.EpochLog``; ``finish``
+emits the closing firings still pending at the end of a finite input.
+
+Because the watermark only grows, all on-time rows of a window arrive before
+its first allowed row, so an allowed row's firing is ``1 + allowed so far``
+(or just ``allowed so far`` for a window without on-time rows) and it covers
+``on-time + allowed so far`` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickflow.functions.windows import duration_ms
+from clickflow.operators.lateness import ALLOWED, ON_TIME, lateness_status
+from clickflow.operators.prefix import previous_max, running
+from clickflow.operators.windows import assign_windows
+from clickflow.streaming.epochs import FINAL, EpochLog
+
+_STATE_SCHEMA = "win_start bigint, n_on bigint, n_allowed bigint, closed boolean"
+
+
+class AllowedLatenessFirings:
+    def __init__(self, root: str, time_col: str, seq_col: str, size, lateness_ms: int,
+                 delay_ms: int = 0):
+        self.root = root.rstrip("/")
+        self.time_col, self.seq_col = time_col, seq_col
+        self.size_ms = duration_ms(size)
+        self.lateness_ms, self.delay_ms = lateness_ms, delay_ms
+        self.log = EpochLog(self.root)
+
+    def _state(self, spark: SparkSession, prev: dict | None) -> DataFrame:
+        if prev and prev.get("state"):
+            return spark.read.parquet(prev["state"])
+        return spark.createDataFrame([], _STATE_SCHEMA)
+
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.log.is_committed(spark, epoch_id):
+            return
+        attempt = self.log.new_attempt()
+        prev = self.log.previous(spark, epoch_id)
+        prev_m = prev["m"] if prev else None
+
+        rows = batch.select(self.seq_col, self.time_col).where(F.col(self.time_col).isNotNull())
+        with_m = previous_max(rows, self.seq_col, self.time_col, "__m")
+        if prev_m is not None:
+            with_m = with_m.withColumn("__m", F.greatest(F.col("__m"), F.lit(prev_m)))
+        win = assign_windows(with_m, self.time_col, self.size_ms)
+        status = lateness_status(F.col("win_end"), F.col("__m"), self.delay_ms, self.lateness_ms)
+        win = win.withColumn("status", status)
+
+        state = self._state(spark, prev)
+        on_time = (win.where(F.col("status") == ON_TIME).groupBy("win_start")
+                   .agg(F.count(F.lit(1)).alias("n_on_b")))
+        allowed = win.where(F.col("status") == ALLOWED).select(self.seq_col, "win_start")
+        allowed = running(allowed, self.seq_col, ["win_start"], {"j": ("count", F.lit(1))})
+        allowed_tot = allowed.groupBy("win_start").agg(F.max("j").alias("n_allowed_b"))
+
+        merged = (state.join(on_time, "win_start", "full").join(allowed_tot, "win_start", "full")
+                  .select("win_start",
+                          (F.coalesce("n_on", F.lit(0)) + F.coalesce("n_on_b", F.lit(0))).alias("n_on"),
+                          F.coalesce("n_allowed", F.lit(0)).alias("prev_allowed"),
+                          (F.coalesce("n_allowed", F.lit(0)) + F.coalesce("n_allowed_b", F.lit(0))).alias("n_allowed"),
+                          F.coalesce("closed", F.lit(False)).alias("closed")))
+        merged_path = f"{self.root}/merged/{epoch_id}-{attempt}"
+        merged.write.parquet(merged_path)
+        merged = spark.read.parquet(merged_path)
+
+        refires = allowed.join(merged.select("win_start", "n_on", "prev_allowed"), "win_start").select(
+            "win_start",
+            (F.col("prev_allowed") + F.col("j") + F.when(F.col("n_on") > 0, 1).otherwise(0)).cast("int").alias("firing"),
+            (F.col("n_on") + F.col("prev_allowed") + F.col("j")).cast("bigint").alias("n_rows"))
+
+        batch_max = rows.agg(F.max(self.time_col)).first()[0]
+        known = [v for v in (prev_m, batch_max) if v is not None]
+        new_m = max(known) if known else None
+        end = F.col("win_start") + F.lit(self.size_ms)
+        if new_m is None:
+            closes, gone = F.lit(False), F.lit(False)
+        else:
+            wm = F.lit(new_m - self.delay_ms)
+            closes = (end <= wm) & ~F.col("closed") & (F.col("n_on") > 0)
+            gone = end + F.lit(self.lateness_ms) <= wm
+        closing = merged.where(closes).select("win_start", F.lit(1).alias("firing"),
+                                              F.col("n_on").cast("bigint").alias("n_rows"))
+        out_path = f"{self.root}/out/{epoch_id}-{attempt}"
+        closing.select("win_start", F.col("firing").cast("int"), "n_rows").unionByName(refires) \
+            .write.parquet(out_path)
+        state_path = f"{self.root}/state/{epoch_id}-{attempt}"
+        (merged.withColumn("closed", F.col("closed") | closes).where(~gone)
+         .select("win_start", "n_on", "n_allowed", "closed").write.parquet(state_path))
+        self.log.commit(spark, epoch_id, {"m": new_m, "state": state_path, "out": out_path})
+
+    def finish(self, spark: SparkSession) -> None:
+        """End of input: every window with on-time rows that has not closed fires now."""
+        if self.log.is_committed(spark, FINAL):
+            return
+        last = self.log.last(spark)
+        out = None
+        if last and last.get("state"):
+            out = f"{self.root}/out/{FINAL}-{self.log.new_attempt()}"
+            (spark.read.parquet(last["state"]).where(~F.col("closed") & (F.col("n_on") > 0))
+             .select("win_start", F.lit(1).cast("int").alias("firing"), F.col("n_on").cast("bigint").alias("n_rows"))
+             .write.parquet(out))
+        self.log.commit(spark, FINAL, {"out": out})
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        paths = [c["out"] for c in self.log.committed(spark).values() if c.get("out")]
+        if not paths:
+            return spark.createDataFrame([], "win_start bigint, firing int, n_rows bigint")
+        return spark.read.parquet(*paths).select("win_start", "firing", "n_rows")

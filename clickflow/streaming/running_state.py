@@ -17,14 +17,11 @@ a Python state processor this has no per-key round trips and no Python worker.
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow import fsutil
 from clickflow.operators.prefix import running
+from clickflow.streaming.epochs import EpochLog
 from clickflow.streaming.snapshot_store import KeyedSnapshotStore
 
 _K = "__key"
@@ -43,13 +40,11 @@ class RunningTotals:
         self.order_cols = list(order_cols)
         self.aggs = dict(aggs)
         self.totals = KeyedSnapshotStore(f"{self.root}/totals", [_K])
-
-    def _commit_path(self, epoch) -> str:
-        return f"{self.root}/commits/{epoch}"
+        self.log = EpochLog(self.root)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        if fsutil.exists(spark, self._commit_path(epoch_id)):
+        if self.log.is_committed(spark, epoch_id):
             return
         key = F.struct(*[F.col(k) for k in self.keys])
         names = list(self.aggs)
@@ -63,7 +58,7 @@ class RunningTotals:
         out = joined.select(*batch.columns, *[
             _combine(kind, F.col(f"__carried_{n}"), F.col(n)).alias(n)
             for n, (kind, _v) in self.aggs.items()])
-        out_path = f"{self.root}/out/{epoch_id}-{uuid.uuid4().hex[:12]}"
+        out_path = f"{self.root}/out/{epoch_id}-{self.log.new_attempt()}"
         out.write.parquet(out_path)
 
         batch_totals = batch.groupBy(key.alias(_K)).agg(*[
@@ -77,10 +72,8 @@ class RunningTotals:
         else:
             merged = batch_totals
         self.totals.upsert(merged, epoch_id)
-        fsutil.write_text_once(spark, self._commit_path(epoch_id), json.dumps({"out": out_path}))
+        self.log.commit(spark, epoch_id, {"out": out_path})
 
     def result(self, spark: SparkSession) -> DataFrame | None:
-        paths = []
-        for name in fsutil.list_children(spark, f"{self.root}/commits"):
-            paths.append(json.loads(fsutil.read_text(spark, f"{self.root}/commits/{name}"))["out"])
+        paths = [c["out"] for c in self.log.committed(spark).values() if c.get("out")]
         return spark.read.parquet(*paths) if paths else None

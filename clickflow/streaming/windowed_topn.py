@@ -29,8 +29,6 @@ a finite input.
 
 from __future__ import annotations
 
-import json
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +40,7 @@ from clickflow.operators.lateness import window_closed
 from clickflow.operators.prefix import DEFAULT_BLOCK_WIDTH, previous_max
 from clickflow.operators.ranking import top_n
 from clickflow.operators.windows import assign_windows
-
-FINAL = "final"
+from clickflow.streaming.epochs import FINAL, EpochLog
 
 
 @dataclass
@@ -70,33 +67,19 @@ class WindowTopN:
         self._size_ms = duration_ms(self.size)
         self._slide_ms = duration_ms(self.slide) if self.slide else self._size_ms
 
-    # ----------------------------------------------------------------- commits
-    def _commit_path(self, epoch) -> str:
-        return f"{self.root}/commits/{epoch}"
-
-    def _committed(self, spark: SparkSession) -> dict:
-        out = {}
-        for name in fsutil.list_children(spark, f"{self.root}/commits"):
-            text = fsutil.read_text(spark, f"{self.root}/commits/{name}")
-            if text:
-                out[name] = json.loads(text)
-        return out
-
-    def _previous(self, spark: SparkSession, epoch: int):
-        epochs = [int(e) for e in self._committed(spark) if e != FINAL and int(e) < epoch]
-        if not epochs:
-            return None
-        last = max(epochs)
-        return json.loads(fsutil.read_text(spark, self._commit_path(last)))
+    @property
+    def log(self) -> EpochLog:
+        return EpochLog(self.root)
 
     # ----------------------------------------------------------------- batches
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` body: count on-time rows, emit closed windows."""
         spark = batch.sparkSession
-        if fsutil.exists(spark, self._commit_path(epoch_id)):
+        log = self.log
+        if log.is_committed(spark, epoch_id):
             return
-        attempt = uuid.uuid4().hex[:12]
-        prev = self._previous(spark, epoch_id)
+        attempt = log.new_attempt()
+        prev = log.previous(spark, epoch_id)
         prev_m = prev["m"] if prev else None
 
         keys = list(self.group_cols) + [self.item_col]
@@ -145,10 +128,10 @@ class WindowTopN:
         if fsutil.exists(spark, closed_path):
             self._rank(spark.read.parquet(closed_path)).write.parquet(out_path)
             emitted = out_path
-        fsutil.write_text_once(spark, self._commit_path(epoch_id), json.dumps({
+        log.commit(spark, epoch_id, {
             "attempt": attempt, "m": new_m,
             "state": state_path if fsutil.exists(spark, state_path) else None,
-            "out": emitted, "late": late_path}))
+            "out": emitted, "late": late_path})
 
     def _rank(self, counts: DataFrame) -> DataFrame:
         if self.n is None:
@@ -162,27 +145,26 @@ class WindowTopN:
 
     def finish(self, spark: SparkSession) -> None:
         """End of a finite input: emit every window still open."""
-        if fsutil.exists(spark, self._commit_path(FINAL)):
+        log = self.log
+        if log.is_committed(spark, FINAL):
             return
-        commits = {k: v for k, v in self._committed(spark).items() if k != FINAL}
+        last = log.last(spark)
         out = None
-        if commits:
-            last = commits[str(max(int(e) for e in commits))]
-            if last.get("state"):
-                out = f"{self.root}/out/{FINAL}-{uuid.uuid4().hex[:12]}"
-                self._rank(spark.read.parquet(last["state"])).write.parquet(out)
-        fsutil.write_text_once(spark, self._commit_path(FINAL), json.dumps({"out": out}))
+        if last and last.get("state"):
+            out = f"{self.root}/out/{FINAL}-{log.new_attempt()}"
+            self._rank(spark.read.parquet(last["state"])).write.parquet(out)
+        log.commit(spark, FINAL, {"out": out})
 
     def result(self, spark: SparkSession) -> DataFrame | None:
         """Union of every committed emission."""
-        paths = [c["out"] for c in self._committed(spark).values() if c.get("out")]
+        paths = [c["out"] for c in self.log.committed(spark).values() if c.get("out")]
         if not paths:
             return None
         return spark.read.parquet(*paths)
 
     def late_rows(self, spark: SparkSession) -> DataFrame | None:
         """Union of every committed late side output (one row per late row and window)."""
-        paths = [c["late"] for c in self._committed(spark).values() if c.get("late")]
+        paths = [c["late"] for c in self.log.committed(spark).values() if c.get("late")]
         if not paths:
             return None
         return spark.read.parquet(*paths)

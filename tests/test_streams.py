@@ -123,3 +123,17 @@ def test_keyed_state_running_mean_stream(spark, scratch):
     py = running_per_row_with_state_processor(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1),
                                               scratch("rp"))
     assert sorted(tuple(r) for r in py.collect()) == expect
+
+
+def test_allowed_lateness_stream_fixture(spark, scratch):
+    from clickflow.plans import events as E
+    # Seconds 1, 10, 2, 14, 3 with 10 s windows and 4 s lateness, then more rows.
+    times = [1000, 10000, 2000, 14000, 3000, 21000, 12000, 25000, 19000, 30000]
+    rows = [(i, None, f"w,1,{t}") for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "arrival_seq long, arrived_at timestamp, line string")
+    expect = sorted(tuple(r) for r in E.allowed_lateness_firings(df).collect())
+    for parts in (1, 4):
+        folder = split_into_files(df, "arrival_seq", scratch("al"), parts)
+        got = jobs.allowed_lateness_firings_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1),
+                                                   scratch("als"))
+        assert sorted(tuple(r) for r in got.collect()) == expect
