@@ -42,8 +42,8 @@ def external_table_scan_job(spark, data_dir):
 # --------------------------------------------------------------------------- text files
 
 def parallel_text_sink(lines: DataFrame, folder: str, num_files: int = 2) -> DataFrame:
-    """Write lines as ``num_files`` parallel files (replacing the folder) and read them back."""
-    write_text_files(lines, folder, num_files, replace=True)
+    """Write lines as ``num_files`` parallel files into a new folder and read them back."""
+    write_text_files(lines, folder, num_files)
     spark = lines.sparkSession
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
@@ -76,7 +76,7 @@ def traffic_csv_table_report(spark, csv_path: str, out_path: str) -> DataFrame:
                        extra_options={"ignoreLeadingWhiteSpace": "true",
                                       "ignoreTrailingWhiteSpace": "true"})
     report = spark.sql(SQL_SUM_BY_DOMAIN.format(view="traffic_csv"))
-    write_csv_snapshot(report, out_path, replace=True)
+    write_csv_snapshot(report, out_path)
     back = register_csv_table(spark, "traffic_report_csv", out_path, "domain STRING, traffics DOUBLE")
     return back
 

@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 from clickflow.functions.text import is_blank
 
 
-def write_text_files(lines: DataFrame, path: str, num_files: int = 2, line_col: str = "line",
-                     replace: bool = False) -> None:
-    """Write lines as ``num_files`` text files written in parallel.
+def write_text_files(lines: DataFrame, path: str, num_files: int = 2, line_col: str = "line") -> None:
+    """Write lines as ``num_files`` text files written in parallel into a new folder.
 
-    ``replace`` overwrites the folder; otherwise writing into an existing
-    folder fails.  The round-robin repartition gives files of equal size.
+    Each run writes a fresh folder (an existing one is an error), so the
+    folder holds exactly this run's files and nothing is ever deleted; readers
+    take the newest folder.  The round-robin repartition gives files of equal
+    size.
     """
-    mode = "overwrite" if replace else "errorifexists"
-    lines.select(F.col(line_col)).repartition(num_files).write.mode(mode).text(path)
+    lines.select(F.col(line_col)).repartition(num_files).write.mode("errorifexists").text(path)
 
 
-def write_csv_snapshot(df: DataFrame, path: str, replace: bool = False, header: bool = False) -> None:
-    """Write the current result as one CSV snapshot folder (an updating result is
-    written whole each time instead of appended)."""
-    mode = "overwrite" if replace else "errorifexists"
-    df.write.mode(mode).option("header", header).csv(path)
+def write_csv_snapshot(df: DataFrame, path: str, header: bool = False) -> None:
+    """Write the current result as one CSV snapshot in a new folder.
+
+    An updating result is written whole, as a new snapshot, each time instead
+    of being appended to; the newest snapshot is the table's contents.
+    """
+    df.write.mode("errorifexists").option("header", header).csv(path)
 
 
 def write_counting_rows(lines: DataFrame, path: str, line_col: str = "line") -> dict:

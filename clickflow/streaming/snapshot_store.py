@@ -8,7 +8,7 @@ under ``foreachBatch`` replays.  Old snapshots are kept (never deleted), so a
 reader always sees a complete version.
 
 This is the copy-on-write merge a table format performs; with a relational
-database the same contract is met by ``sinks.jdbc.upsert_jdbc``.
+database the same guarantees come from ``sinks.jdbc.upsert``.
 """
 
 from __future__ import annotations

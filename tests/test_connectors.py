@@ -16,12 +16,14 @@ def lines_df(spark, lines):
     return spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_id long, line string")
 
 
-def test_text_sink_two_files_replaced(spark, scratch):
+def test_text_sink_two_files(spark, scratch):
+    import pytest
     folder = scratch("sink")
-    connectors.parallel_text_sink(lines_df(spark, [f"old {i}" for i in range(5)]), folder)
     back = connectors.parallel_text_sink(lines_df(spark, [str(i) for i in range(1, 11)]), folder)
     assert sorted(int(r.line) for r in back.collect()) == list(range(1, 11))
     assert len(fsutil.data_files(spark, folder)) == 2
+    with pytest.raises(Exception):
+        connectors.parallel_text_sink(lines_df(spark, ["again"]), folder)
 
 
 def test_counters_after_write(spark, scratch):
@@ -47,11 +49,13 @@ def test_people_csv_fixture(spark, scratch):
     folder = scratch("people")
     os.makedirs(folder)
     with open(f"{folder}/people.csv", "w") as fh:
-        fh.write("name;age;job\nJorge;30;Developer\nBob;32;Developer")
-    assert sorted((r.name, r.age) for r in read_people_csv(spark, folder).collect()) == [("Bob", 32), ("Jorge", 30)]
+        # Made-up people for the test.
+        fh.write("name;age;job\nAnna;30;Developer\nOle;32;Developer")
+    assert sorted((r.name, r.age) for r in read_people_csv(spark, folder).collect()) == [("Anna", 30), ("Ole", 32)]
 
 
 def test_member_table_load_twice(spark, scratch):
+    # Made-up member names for the test.
     rows = spark.createDataFrame([(1, "张三", None, 1), (1, "张三", None, 1), (2, " b ", None, 2)],
                                  "member_id long, name string, inserted_at timestamp, insert_seq long")
     for _ in range(2):

@@ -88,11 +88,11 @@ def test_top_products_fixture(spark):
 
 def test_first_two_per_group(spark):
     from clickflow.plans.words import first_two_per_file
-    rows = [("g1", 1, "Hadoop"), ("g1", 2, "Spark"), ("g1", 3, "Flink"), ("g1", 4, "Hadoop"),
-            ("g2", 1, "Java"), ("g2", 2, "Spring"), ("g2", 3, "Linux"), ("g3", 1, "Vue")]
+    rows = [("g1", 1, "ash"), ("g1", 2, "elm"), ("g1", 3, "oak"), ("g1", 4, "ash"),
+            ("g2", 1, "fir"), ("g2", 2, "yew"), ("g2", 3, "pine"), ("g3", 1, "birch")]
     df = spark.createDataFrame(rows, "path string, line_no int, line string")
     got = sorted((r.path, r.line) for r in first_two_per_file(df).collect())
-    assert got == [("g1", "Hadoop"), ("g1", "Spark"), ("g2", "Java"), ("g2", "Spring"), ("g3", "Vue")]
+    assert got == [("g1", "ash"), ("g1", "elm"), ("g2", "fir"), ("g2", "yew"), ("g3", "birch")]
 
 
 def test_processing_time_clock_defaults_to_now(spark):
