@@ -1,9 +1,11 @@
 """Reports over the mobile-app JSON event log.
 
-Every function takes the raw log (``log_seq``, ``line`` and, for ingestion,
-``source_file``) and returns a DataFrame.  Events are parsed once with a fixed
-schema (``operators.parsing.parse_app_events``); malformed lines are left out
-or, for ingestion, quarantined.
+Every report takes either the raw log (``log_seq``, ``line``, ...) or the typed
+event table that ingestion writes (``streaming.ingest``: one column per field,
+partitioned by event date).  Raw lines are parsed with a fixed schema
+(``operators.parsing.parse_app_events``) and malformed lines are left out; the
+typed table is used as it is, so a deployment that ingests once reads only
+the columns each report needs instead of parsing JSON again per report.
 """
 
 from __future__ import annotations
@@ -12,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.windows import floor_to, millis_to_ts
-from clickflow.operators.parsing import (APP_EVENT_COLUMNS, REASON, accepted, app_events,
-                                         parse_app_events, rejected)
+from clickflow.operators.parsing import APP_EVENT_COLUMNS, REASON, accepted, parse_app_events, rejected
 from clickflow.operators.prefix import running
 from clickflow.operators.ranking import top_n
 from clickflow.operators.windows import windowed_count
@@ -21,6 +22,13 @@ from clickflow.operators.windows import windowed_count
 STARTUP = "startup"
 
 
+def app_events(log: DataFrame) -> DataFrame:
+    """Typed events of a raw log (parsed) or of an ingested event table (as is)."""
+    if "event" in log.columns:
+        return log
+    return accepted(parse_app_events(log))
+
+
 def is_startup():
     """``event`` exactly ``startup``; null never matches."""
     return F.col("event") == F.lit(STARTUP)

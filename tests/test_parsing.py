@@ -89,3 +89,16 @@ def test_tick_times_strict(spark):
     got = {r.tick_seq: (r.key, r.ts is not None) for r in events.parse_tick_times(df).collect()}
     assert got == {0: ("A", True), 1: ("B", False), 2: ("C", False), 3: ("D", False), 4: ("E", False),
                    5: (None, False), 6: ("a", True)}
+
+
+def test_reports_accept_ingested_table(spark, scratch):
+    from clickflow.plans import app_events as A
+    from clickflow.streaming import ingest
+    # Made-up event lines.
+    t = 1_740_960_000_000
+    lines = ['{"event":"startup","os":"iOS","nu":1,"time":%d}' % t, '{"event":"browse","time":%d,'
+             '"product":{"category":"c","name":"p"}}' % t, "{bad"]
+    df = raw(spark, lines)
+    typed = ingest.ingest_rows(df).where("kind = 'event'")
+    assert sorted(A.launches_by_os_and_newness(typed).collect()) == sorted(A.launches_by_os_and_newness(df).collect())
+    assert sorted(A.top_products(typed).collect()) == sorted(A.top_products(df).collect())
