@@ -1,14 +1,18 @@
-"""A keyed table kept as committed snapshots on shared storage.
+"""A keyed table on shared storage, upserted batch by batch (merge on read).
 
-``upsert`` merges absolute values by key (the new row replaces the stored one,
-other keys keep theirs) and writes a new snapshot; a small commit file names
-the snapshot that is current.  Re-applying the same batch gives the same
-table, and a batch id that was already committed is skipped, so it is safe
-under ``foreachBatch`` replays.  Old snapshots are kept (never deleted), so a
-reader always sees a complete version.
+``upsert`` writes only the batch's rows (absolute values, one row per key) as
+a new delta; the table as of a version is its last compacted base plus the
+deltas after it, resolved to the newest row per key.  Every
+``compact_every`` versions the deltas are folded into a new base, so a batch
+costs time proportional to its own size and reads stay bounded.
 
-This is the copy-on-write merge a table format performs; with a relational
-database the same guarantees come from ``sinks.jdbc.upsert``.
+Each version is made visible by a write-once commit file naming its base and
+deltas: re-applying a committed batch id is skipped, and a batch that failed
+before committing is recomputed from the previous version, so the store is
+safe under ``foreachBatch`` replays.  Files are never deleted.
+
+This is the merge a table format performs; with a relational database the
+same guarantees come from ``sinks.jdbc.upsert``.
 """
 
 from __future__ import annotations
@@ -17,58 +21,81 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow import fsutil
 
+_VERSION = "__version"
+
 
 class KeyedSnapshotStore:
-    def __init__(self, root: str, key_cols):
+    def __init__(self, root: str, key_cols, compact_every: int = 16):
         self.root = root.rstrip("/")
         self.key_cols = [key_cols] if isinstance(key_cols, str) else list(key_cols)
+        self.compact_every = compact_every
 
-    def _commits(self, spark: SparkSession) -> list[int]:
+    # ----------------------------------------------------------------- versions
+    def _versions(self, spark: SparkSession) -> list[int]:
         return sorted(int(n) for n in fsutil.list_children(spark, f"{self.root}/commits"))
 
-    def current_path(self, spark: SparkSession) -> str | None:
-        commits = self._commits(spark)
-        if not commits:
+    def _payload(self, spark: SparkSession, version: int) -> dict:
+        return json.loads(fsutil.read_text(spark, f"{self.root}/commits/{version}"))
+
+    def _payload_as_of(self, spark: SparkSession, version: int) -> dict | None:
+        versions = [v for v in self._versions(spark) if v <= version]
+        return self._payload(spark, versions[-1]) if versions else None
+
+    def _materialise(self, spark: SparkSession, payload: dict | None) -> DataFrame | None:
+        if payload is None:
             return None
-        return json.loads(fsutil.read_text(spark, f"{self.root}/commits/{commits[-1]}"))["path"]
+        paths = ([payload["base"]] if payload.get("base") else []) + list(payload.get("deltas", []))
+        if not paths:
+            return None
+        parts = spark.read.parquet(*paths)
+        values = [c for c in parts.columns if c not in self.key_cols and c != _VERSION]
+        if not payload.get("deltas"):
+            return parts.select(*self.key_cols, *values)
+        newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(_VERSION)).alias("__row")
+        return (parts.groupBy(*self.key_cols).agg(newest)
+                .select(*self.key_cols, *[F.col(f"__row.{c}").alias(c) for c in values]))
 
+    # ----------------------------------------------------------------- reading
     def read(self, spark: SparkSession) -> DataFrame | None:
-        path = self.current_path(spark)
-        return spark.read.parquet(path) if path else None
+        versions = self._versions(spark)
+        return self._materialise(spark, self._payload(spark, versions[-1])) if versions else None
 
     def read_as_of(self, spark: SparkSession, version: int) -> DataFrame | None:
         """The table as committed at the latest version not above ``version``."""
-        commits = [v for v in self._commits(spark) if v <= version]
-        if not commits:
-            return None
-        path = json.loads(fsutil.read_text(spark, f"{self.root}/commits/{commits[-1]}"))["path"]
-        return spark.read.parquet(path)
+        return self._materialise(spark, self._payload_as_of(spark, version))
 
+    # ----------------------------------------------------------------- writing
     def initialise(self, rows: DataFrame) -> None:
         """Load the starting contents as version 0 (only if the store is empty)."""
         spark = rows.sparkSession
-        if self._commits(spark):
+        if self._versions(spark):
             return
-        self._commit(spark, rows, 0)
+        base = self._write(rows.withColumn(_VERSION, F.lit(0).cast("bigint")), "base", 0)
+        self._commit(spark, 0, {"base": base, "deltas": []})
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge ``updates`` (absolute values, one row per key) as version ``batch_id + 1``."""
+        """Apply ``updates`` (absolute values, one row per key) as version ``batch_id + 1``."""
         spark = updates.sparkSession
         version = batch_id + 1
         if fsutil.exists(spark, f"{self.root}/commits/{version}"):
             return
-        current = self.read_as_of(spark, batch_id)
-        if current is None:
-            merged = updates
-        else:
-            kept = current.join(updates.select(*self.key_cols), self.key_cols, "left_anti")
-            merged = kept.unionByName(updates.select(*current.columns))
-        self._commit(spark, merged, version)
-
-    def _commit(self, spark: SparkSession, rows: DataFrame, version: int) -> None:
-        path = f"{self.root}/data/{version}-{uuid.uuid4().hex[:12]}"
+        prev = self._payload_as_of(spark, batch_id) or {"base": None, "deltas": []}
+        delta = self._write(updates.withColumn(_VERSION, F.lit(version).cast("bigint")), "delta", version)
+        payload = {"base": prev.get("base"), "deltas": list(prev.get("deltas", [])) + [delta]}
+        if len(payload["deltas"]) >= self.compact_every:
+            merged = self._materialise(spark, payload)
+            base = self._write(merged.withColumn(_VERSION, F.lit(version).cast("bigint")), "base", version)
+            payload = {"base": base, "deltas": []}
+        self._commit(spark, version, payload)
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> str:
+        path = f"{self.root}/{kind}/{version}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(path)
-        fsutil.write_text_once(spark, f"{self.root}/commits/{version}", json.dumps({"path": path}))
+        return path
+
+    def _commit(self, spark: SparkSession, version: int, payload: dict) -> None:
+        fsutil.write_text_once(spark, f"{self.root}/commits/{version}", json.dumps(payload))

@@ -137,3 +137,14 @@ def test_allowed_lateness_stream_fixture(spark, scratch):
         got = jobs.allowed_lateness_firings_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1),
                                                    scratch("als"))
         assert sorted(tuple(r) for r in got.collect()) == expect
+
+
+def test_snapshot_store_compaction_and_as_of(spark, scratch):
+    store = KeyedSnapshotStore(scratch("store2"), ["k"], compact_every=3)
+    for b in range(7):
+        rows = [(f"k{i}", b * 10 + i) for i in range(b % 3 + 1)] + ([(None, b)] if b % 2 else [])
+        store.upsert(spark.createDataFrame(rows, "k string, v long"), b)
+    final = {r.k: r.v for r in store.read(spark).collect()}
+    assert final == {"k0": 60, "k1": 51, "k2": 52, None: 5}
+    as_of_3 = {r.k: r.v for r in store.read_as_of(spark, 3).collect()}
+    assert as_of_3 == {"k0": 20, "k1": 21, "k2": 22, None: 1}
