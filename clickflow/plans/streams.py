@@ -33,7 +33,8 @@ def word_count_stream_job(spark, data_dir):
 
 def checkpointed_word_count_job(spark, data_dir):
     root = scratch_path(spark, "checkpointed_word_count")
-    out = jobs.checkpointed_word_count(table_stream(spark, data_dir, "word_lines"), root)
+    out = jobs.checkpointed_word_count(table_stream(spark, data_dir, "word_lines"), root,
+                                       restarts=3, restart_delay_s=5.0)
     return out.select("word", "cnt")
 
 

@@ -1,0 +1,45 @@
+"""Seeded, distributed row generators for load tests of the pipelines.
+
+Every column is a pure function of ``(seed, row id)`` (``xxhash64``), so a
+generated table is the same on every run and partitioning, and any slice of
+it can be produced by any task without coordination.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Domains of the synthetic traffic records.
+TRAFFIC_DOMAINS = ["a", "b", "c", "d"]
+# Keys A-D weighted 3:2:1:1.
+WEIGHTED_KEYS = ["A", "A", "A", "B", "B", "C", "D"]
+
+
+def sequence(spark: SparkSession, lo: int, hi: int, partitions: int | None = None) -> DataFrame:
+    """Whole numbers ``lo..hi`` (both included) as column ``value``."""
+    return spark.range(lo, hi + 1, numPartitions=partitions).select(F.col("id").alias("value"))
+
+
+def _draw(seed: int, salt: int, modulus: int):
+    return F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(salt)), F.lit(modulus))
+
+
+def traffic_records(spark: SparkSession, n: int, seed: int = 0, partitions: int | None = None,
+                    time_ms: int = 123456) -> DataFrame:
+    """``n`` records (time, domain, traffic): constant time, domain uniform in
+    a-d, traffic uniform in [0, 1000) with three decimals."""
+    domains = F.array(*[F.lit(d) for d in TRAFFIC_DOMAINS])
+    return spark.range(n, numPartitions=partitions).select(
+        F.lit(time_ms).cast("bigint").alias("time"),
+        F.element_at(domains, (_draw(seed, 1, len(TRAFFIC_DOMAINS)) + 1).cast("int")).alias("domain"),
+        (_draw(seed, 2, 1_000_000) / F.lit(1000.0)).alias("traffic"))
+
+
+def weighted_keys(spark: SparkSession, n: int, seed: int = 0, start_ms: int = 0, step_ms: int = 10,
+                  partitions: int | None = None) -> DataFrame:
+    """``n`` timed keys: A-D weighted 3:2:1:1, one every ``step_ms`` from ``start_ms``."""
+    keys = F.array(*[F.lit(k) for k in WEIGHTED_KEYS])
+    return spark.range(n, numPartitions=partitions).select(
+        F.element_at(keys, (_draw(seed, 3, len(WEIGHTED_KEYS)) + 1).cast("int")).alias("key"),
+        F.timestamp_millis(F.lit(start_ms) + F.col("id") * F.lit(step_ms)).alias("ts"))

@@ -23,15 +23,28 @@ from clickflow.streaming.windowed_topn import WindowTopN
 CHECK_TIMEOUT_S = 3600
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: int = CHECK_TIMEOUT_S):
-    """Start ``writer`` with an ``availableNow`` trigger and wait for it to finish."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: int = CHECK_TIMEOUT_S,
+                        restarts: int = 0, restart_delay_s: float = 5.0):
+    """Start ``writer`` with an ``availableNow`` trigger and wait for it to finish.
+
+    A failed query is started again from its checkpoint up to ``restarts``
+    times, ``restart_delay_s`` apart (a fixed-delay restart policy); the
+    checkpoint is kept, so each restart resumes after the last committed
+    batch.  The last failure is raised when the attempts are used up.
+    """
+    import time
+
+    for attempt in range(restarts + 1):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        finished = query.awaitTermination(timeout_s)
+        if not finished:
+            query.stop()
+            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        if query.exception() is None:
+            return query
+        if attempt == restarts:
+            raise RuntimeError(str(query.exception()))
+        time.sleep(restart_delay_s)
     return query
 
 
@@ -125,7 +138,8 @@ def allowed_lateness_firings_stream(stream: DataFrame, root: str, size=10_000, l
 # --------------------------------------------------------------------------- running word counts
 
 def running_word_count_stream(lines: DataFrame, root: str, line_col: str = "line", rules=None,
-                              guard_mark: str | None = None) -> KeyedSnapshotStore:
+                              guard_mark: str | None = None, restarts: int = 0,
+                              restart_delay_s: float = 5.0) -> KeyedSnapshotStore:
     """Running word counts in update mode, upserted by word into a snapshot store.
 
     Spark's state store keeps the running count per word; every micro-batch
@@ -142,7 +156,7 @@ def running_word_count_stream(lines: DataFrame, root: str, line_col: str = "line
     counts = count_tokens(explode_tokens(source, line_col, **rules))
     store = KeyedSnapshotStore(f"{root}/store", ["word"])
     writer = counts.writeStream.outputMode("update").foreachBatch(persisted_batch(store.upsert))
-    run_until_caught_up(writer, f"{root}/checkpoint")
+    run_until_caught_up(writer, f"{root}/checkpoint", restarts=restarts, restart_delay_s=restart_delay_s)
     return store
 
 
@@ -152,9 +166,16 @@ def word_count_stream(lines: DataFrame, root: str) -> DataFrame:
     return store.read(lines.sparkSession)
 
 
-def checkpointed_word_count(lines: DataFrame, root: str, mark: str = "A") -> DataFrame:
-    """Restartable word count (batch rules) that fails on a line containing ``mark``."""
-    store = running_word_count_stream(lines, root, rules=BATCH_RULES, guard_mark=mark)
+def checkpointed_word_count(lines: DataFrame, root: str, mark: str = "A", restarts: int = 3,
+                            restart_delay_s: float = 5.0) -> DataFrame:
+    """Restartable word count (batch rules) that fails on a line containing ``mark``.
+
+    Progress is checkpointed every batch (exactly once through the keyed
+    store's commits); a failure restarts the query from its checkpoint up to
+    ``restarts`` times, ``restart_delay_s`` apart, before the job fails.
+    """
+    store = running_word_count_stream(lines, root, rules=BATCH_RULES, guard_mark=mark,
+                                      restarts=restarts, restart_delay_s=restart_delay_s)
     return store.read(lines.sparkSession)
 
 

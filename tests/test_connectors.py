@@ -86,3 +86,20 @@ def test_map_partitions_enrich(spark):
     df = lines_df(spark, ["a b,c", "", None]).repartition(2)
     got = {r.line_id: (r.n_chars, r.n_tokens) for r in line_stats(df).collect()}
     assert got == {0: (5, 3), 1: (0, 0), 2: (0, 0)}
+
+
+def test_generators_are_seeded_and_distributed(spark, scratch):
+    from clickflow.sources import generators as G
+    seq = G.sequence(spark, 1, 10, partitions=2)
+    folder = scratch("seq")
+    from clickflow.sinks.files import write_text_files
+    write_text_files(seq.selectExpr("CAST(value AS STRING) AS line"), folder, 2)
+    assert sorted(int(r.value) for r in spark.read.text(folder).collect()) == list(range(1, 11))
+    assert len(fsutil.data_files(spark, folder)) == 2
+    a = G.traffic_records(spark, 2000, seed=7, partitions=4).collect()
+    b = G.traffic_records(spark, 2000, seed=7, partitions=3).collect()
+    assert a == b and {r.domain for r in a} == {"a", "b", "c", "d"}
+    assert all(0 <= r.traffic < 1000 and r.time == 123456 for r in a)
+    keys = [r.key for r in G.weighted_keys(spark, 7000, seed=1).collect()]
+    share = keys.count("A") / len(keys)
+    assert set(keys) == {"A", "B", "C", "D"} and 0.38 < share < 0.48

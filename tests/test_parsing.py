@@ -42,12 +42,14 @@ def traffic_raw(spark, lines):
 
 
 def test_traffic_parse_rules(spark):
+    # Made-up traffic lines, most deliberately malformed.
     lines = ["1, a ,5", "2,b,NaN", "3,c,abc", "time,domain,traffic", "4,d", "", "5,\tE\t,1.5,extra", "x,a,1"]
     got = {r.log_seq: (r.time, r.domain) for r in traffic.parse_traffic_lenient(traffic_raw(spark, lines)).collect()}
     assert got == {0: (1, "a"), 1: (2, "b"), 6: (5, "E")}
 
 
 def test_strict_parse_fails(spark):
+    # "bad" is a made-up malformed line.
     with pytest.raises(Exception):
         traffic.parse_traffic_strict(traffic_raw(spark, ["1,a,5", "bad"])).count()
     assert traffic.parse_traffic_strict(traffic_raw(spark, ["1,a,5"])).count() == 1
@@ -83,6 +85,7 @@ def test_partition_by_rule_places_rows(spark):
 
 
 def test_tick_times_strict(spark):
+    # Made-up tick lines with invalid times.
     rows = [(0, "A,2025-03-03 00:00:05"), (1, "B,2025-03-03 00:00:61"), (2, "C,2025-02-30 00:00:00"),
             (3, "D,2025-03-03T00:00:00"), (4, "E,2025-03-03 00:00:00 UTC"), (5, "nocomma"), (6, " a ,2025-03-03 00:00:00 ")]
     df = spark.createDataFrame(rows, "tick_seq long, line string")

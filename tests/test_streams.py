@@ -28,7 +28,7 @@ def tick_rows(spark):
     for i in range(60):
         sec = (i * 7) % 50 + (30 if i % 11 == 0 else 0) - (25 if i % 13 == 0 else 0)
         rows.append((i * 10, f"{keys[i % len(keys)]},2025-03-03 00:00:{max(sec, 0) % 60:02d}"))
-    rows.append((999, "junk line"))
+    rows.append((999, "junk line"))  # made-up malformed line
     return spark.createDataFrame(rows, "tick_seq long, line string")
 
 
@@ -84,6 +84,7 @@ def test_snapshot_store_upsert_fixture(spark, scratch):
 
 def test_ingest_stream_splits_every_line_once(spark, scratch):
     from clickflow.streaming import ingest
+    # Made-up event lines, some deliberately malformed.
     lines = ['{"event":"a","time":1740960000000}', "{bad", "", '{"nu":"yes"}', '{"event":"b"}']
     df = spark.createDataFrame([(i, "f", l) for i, l in enumerate(lines)], "log_seq long, source_file string, line string")
     folder = split_into_files(df, "log_seq", scratch("ingest_in"), 2)
@@ -99,6 +100,7 @@ def test_ingest_stream_splits_every_line_once(spark, scratch):
 def test_late_side_output_stream_matches_batch(spark, scratch):
     from clickflow.plans import events as E
     times = [1000, 5000, 3000, 7000, 4000, 12000, 9000, 6000, 15000, 2000]
+    # Made-up word events, plus one malformed line.
     rows = [(i, None, f"w{i % 2},1,{t}") for i, t in enumerate(times)] + [(99, None, "bad")]
     df = spark.createDataFrame(rows, "arrival_seq long, arrived_at timestamp, line string")
     folder = split_into_files(df, "arrival_seq", scratch("we"), 4)
@@ -148,3 +150,18 @@ def test_snapshot_store_compaction_and_as_of(spark, scratch):
     assert final == {"k0": 60, "k1": 51, "k2": 52, None: 5}
     as_of_3 = {r.k: r.v for r in store.read_as_of(spark, 3).collect()}
     assert as_of_3 == {"k0": 20, "k1": 21, "k2": 22, None: 1}
+
+
+def test_checkpointed_word_count_restarts_then_fails(spark, scratch):
+    import pytest
+    # Made-up lines; the second one holds the forbidden capital letter.
+    lines = spark.createDataFrame([("x, y",), ("An entry",)], "line string")
+    folder = scratch("guard")
+    lines.coalesce(1).write.parquet(folder)
+    with pytest.raises(Exception):
+        jobs.checkpointed_word_count(parquet_stream(spark, folder, lines.schema), scratch("cw"),
+                                     restarts=2, restart_delay_s=0.1)
+    ok = scratch("ok")
+    lines.where("line NOT LIKE '%A%'").coalesce(1).write.parquet(ok)
+    got = jobs.checkpointed_word_count(parquet_stream(spark, ok, lines.schema), scratch("cw2"))
+    assert sorted((r.word, r.cnt) for r in got.collect()) == [("x", 1), ("y", 1)]
