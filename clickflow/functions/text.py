@@ -40,11 +40,6 @@ def is_blank(c) -> Column:
     return c.isNull() | c.rlike(BLANK_PATTERN)
 
 
-def is_present(c) -> Column:
-    """Not null, not empty and not blank."""
-    return ~is_blank(c)
-
-
 def java_split(c, delimiter: str) -> Column:
     """Split like the JVM: trailing empty fields dropped, an empty input gives [""].
 

@@ -22,15 +22,3 @@ def first_n_per_group(df: DataFrame, group_cols, order_col: str, n: int = 2) ->
     """The ``n`` rows with the smallest ``order_col`` in each group."""
     ranked = top_n(df, group_cols, [F.col(order_col).asc()], n, "__rn")
     return ranked.drop("__rn")
-
-
-def ranked_list(df: DataFrame, group_cols, value_cols, rank_col: str = "rnk",
-                list_col: str = "ranking") -> DataFrame:
-    """Gather already-cut top-N rows of each group into one ordered list.
-
-    Only for results of ``top_n`` (at most ``n`` rows per group), so each list
-    is bounded.
-    """
-    entry = F.struct(F.col(rank_col).alias(rank_col), *[F.col(c) for c in value_cols])
-    return (df.groupBy(*group_cols)
-            .agg(F.array_sort(F.collect_list(entry)).alias(list_col)))

@@ -135,11 +135,6 @@ def quarantine(raw: DataFrame) -> DataFrame:
         "log_seq", "source_file", "line", F.col(REASON).alias("reason"))
 
 
-def with_event_date(events: DataFrame) -> DataFrame:
-    """Add the UTC event date used to partition the ingested table."""
-    return events.withColumn("event_date", F.to_date(F.from_utc_timestamp(millis_to_ts("time"), "UTC")))
-
-
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per distinct line text: first log_seq and number of copies."""
     return raw.groupBy("line").agg(F.min("log_seq").alias("first_log_seq"),

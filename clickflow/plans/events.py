@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.windows import duration_ms, floor_to, millis_to_ts, ts_to_millis, utc_text
+from clickflow.functions.windows import millis_to_ts, ts_to_millis, utc_text
 from clickflow.operators.lateness import (ALLOWED, DROPPED, ON_TIME, lateness_status, window_closed,
                                           with_watermark_before)
 from clickflow.operators.parsing import (accepted, parse_numbers, parse_purchases, parse_ticks,
@@ -130,11 +130,6 @@ def format_window_counts(counts: DataFrame) -> DataFrame:
     return counts.select(line.alias("line"))
 
 
-def labelled(rows: DataFrame, label: str | None = None) -> DataFrame:
-    """Prefix every row with a label column (null when none is given)."""
-    return rows.select(F.lit(label).cast("string").alias("label"), *rows.columns)
-
-
 def window_early_fire(raw: DataFrame, size=WORD_WINDOW, delay_ms: int = 2_000,
                       **prefix_kwargs) -> DataFrame:
     """Per kept row, the running count of its (word, window), emitted on every row."""
@@ -290,5 +285,3 @@ def proctime_sliding_sum_job(spark, data_dir):
 def spend_per_user_tumbling_job(spark, data_dir):
     return spend_per_user_tumbling(read_table(spark, data_dir, "purchase_log"))
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["duration_ms", "floor_to", "DROPPED"]

@@ -70,5 +70,10 @@ def latest_member_per_id_job(spark, data_dir):
     return latest_member_per_id(read_table(spark, data_dir, "member_inserts"))
 
 
-def people_csv_scan_job(spark, data_dir):
-    return people_rows(read_table(spark, data_dir, "people_lines"))
+def people_csv_scan_job(spark, data_dir, quarantine_dir: str | None = None):
+    """Typed people rows; malformed lines are written to a quarantine folder first."""
+    from clickflow.session import scratch_path
+    lines = read_table(spark, data_dir, "people_lines")
+    people_quarantine(lines).write.mode("errorifexists").parquet(
+        quarantine_dir or scratch_path(spark, "people_quarantine"))
+    return people_rows(lines)

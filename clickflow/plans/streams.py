@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickflow.operators.text import count_tokens, explode_tokens
 from clickflow.plans.words import STORE_RULES, STREAM_RULES, paren_message
 from clickflow.session import scratch_path
+from clickflow.sinks.console import print_labelled
 from clickflow.sinks.keyvalue import folder_client_factory, read_folder_store, write_kv
 from clickflow.sinks.topic import publish, read_topic
 from clickflow.sources.streams import table_stream
@@ -108,18 +109,6 @@ def word_count_fanout_job(spark, data_dir):
 
 # --------------------------------------------------------------------------- console
 
-def print_labelled(label: str | None, num_rows: int = 20, to_stderr: bool = True):
-    """A per-batch callback printing at most ``num_rows`` rows prefixed by ``label``."""
-    import sys
-
-    def show(rows, epoch_id):
-        stream = sys.stderr if to_stderr else sys.stdout
-        for r in rows.limit(num_rows).collect():
-            prefix = f"{label} " if label else ""
-            print(f"{prefix}{tuple(r)}", file=stream)
-    return show
-
-
 def late_word_counts_stream_job(spark, data_dir):
     counts, _ = jobs.late_word_counts_stream(table_stream(spark, data_dir, "word_events"),
                                              scratch_path(spark, "late_word_counts_stream"))
@@ -141,7 +130,7 @@ def labelled_console_output_job(spark, data_dir, label=None):
     """Late rows of the word-window stream, printed per micro-batch with a label."""
     _, late = jobs.late_word_counts_stream(table_stream(spark, data_dir, "word_events"),
                                            scratch_path(spark, "labelled_console_output"),
-                                           on_late=print_labelled(label))
+                                           on_late=print_labelled(label, to_stderr=True))
     return late.select(F.lit(label).cast("string").alias("label"), "arrival_seq", "word", "time")
 
 

@@ -1,4 +1,4 @@
-"""Publishing text messages to a topic, and the labelled console sink."""
+"""Publishing text messages to a topic, and reading a file-layout topic back."""
 
 from __future__ import annotations
 
@@ -39,17 +39,3 @@ def read_topic(spark, options: dict, topic: str) -> DataFrame:
     """All records of a file-layout topic (batch read)."""
     return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(options["path"]) \
         .where(F.col("topic") == topic)
-
-
-def labelled_console(stream: DataFrame, label: str | None, checkpoint: str, to_stderr: bool = False,
-                     num_rows: int = 20):
-    """Print each micro-batch to the console, prefixed by ``label``.
-
-    Spark's console sink prints the first ``num_rows`` rows of each batch (to
-    the driver's standard output); the label is an ordinary column, so the
-    rows themselves stay available to other sinks.
-    """
-    labelled = stream.select(F.lit(label).cast("string").alias("label"), *stream.columns)
-    writer = labelled.writeStream.format("console").option("numRows", num_rows) \
-        .option("truncate", False).option("checkpointLocation", checkpoint)
-    return writer, labelled

@@ -105,3 +105,22 @@ def test_reports_accept_ingested_table(spark, scratch):
     typed = ingest.ingest_rows(df).where("kind = 'event'")
     assert sorted(A.launches_by_os_and_newness(typed).collect()) == sorted(A.launches_by_os_and_newness(df).collect())
     assert sorted(A.top_products(typed).collect()) == sorted(A.top_products(df).collect())
+
+
+def test_quarantine_and_rows_cover_every_line(spark, scratch):
+    from clickflow.plans import records
+    # Made-up traffic lines in two folders, some deliberately malformed.
+    rows = [(0, "logs/access1/a.log", "1,a,5"), (1, "logs/access1/a.log", "bad"),
+            (2, "logs/access2/b.log", "2,b,-1"), (3, "logs/access2/b.log", ""), (4, "logs/access2/b.log", "3,a,2")]
+    df = spark.createDataFrame(rows, "log_seq long, file_name string, line string")
+    parsed = {r.log_seq for r in traffic.union_traffic_logs(df).collect()}
+    bad = {r.log_seq for r in traffic.traffic_quarantine(df).collect()}
+    assert parsed == {0, 2, 4} and bad == {1, 3}
+    totals = {r.domain: (r.time, r.traffic) for r in traffic.traffic_by_domain(df).collect()}
+    assert totals == {"a": (3, 7.0)}
+    # Made-up people lines: header, good, bad age, too few fields, empty.
+    people = [(0, "p.csv", 1, "﻿name;age;job"), (1, "p.csv", 2, "Ana;30;Dev"), (2, "p.csv", 3, "Bo;x;Dev"),
+              (3, "p.csv", 4, "Cy;3"), (4, "p.csv", 5, "")]
+    pdf = spark.createDataFrame(people, "line_id long, file_name string, line_no int, line string")
+    assert [r.name for r in records.people_rows(pdf).collect()] == ["Ana"]
+    assert sorted(r.line_no for r in records.people_quarantine(pdf).collect()) == [3, 4]

@@ -1,7 +1,5 @@
 """Windows, rankings and lateness on small made-up inputs."""
 
-from pyspark.sql import functions as F
-
 from clickflow.plans import app_events, events, records
 
 
