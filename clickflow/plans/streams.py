@@ -121,6 +121,20 @@ def late_word_rows_stream_job(spark, data_dir):
     return late
 
 
+def sliding_key_counts_stream(stream, root: str, size="10 seconds", slide="5 seconds"):
+    """Per-key counts in sliding windows over a stream of tick lines, with
+    Spark's native watermark (zero delay) and state store."""
+    from clickflow.operators.parsing import accepted, parse_ticks
+    ticks = accepted(parse_ticks(stream)).select("key", "ts")
+    store = jobs.windowed_counts_native(ticks, root, "ts", ["key"], size, slide, "0 seconds")
+    return store.read(stream.sparkSession).select("win_start", "win_end", "key", "cnt")
+
+
+def sliding_key_counts_stream_job(spark, data_dir):
+    return sliding_key_counts_stream(table_stream(spark, data_dir, "tick_lines"),
+                                     scratch_path(spark, "sliding_key_counts_stream"))
+
+
 def allowed_lateness_firings_stream_job(spark, data_dir):
     return jobs.allowed_lateness_firings_stream(table_stream(spark, data_dir, "word_events"),
                                                 scratch_path(spark, "allowed_lateness_stream"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow import fsutil
@@ -32,8 +33,10 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -76,4 +79,6 @@ def topic_stream(spark: SparkSession, topic: str, options: dict) -> DataFrame:
         df = reader.load()
         return df.selectExpr("key", "CAST(value AS STRING) AS value", "topic", "partition",
                              "offset", "timestamp")
-    return parquet_stream(spark, options["path"], TOPIC_SCHEMA, options.get("maxFilesPerTrigger"))
+    records = parquet_stream(spark, options["path"], TOPIC_SCHEMA, options.get("maxFilesPerTrigger"),
+                             recursive=True)
+    return records.where(F.col("topic") == topic)

@@ -135,6 +135,28 @@ def allowed_lateness_firings_stream(stream: DataFrame, root: str, size=10_000, l
     return proc.result(spark)
 
 
+def windowed_counts_native(stream: DataFrame, root: str, time_col: str, keys, size: str,
+                           slide: str | None = None, delay: str = "0 seconds") -> KeyedSnapshotStore:
+    """Windowed counts with Spark's own event-time watermark and state store.
+
+    ``withWatermark`` lets Spark drop rows whose window closed in an earlier
+    micro-batch and evict finished windows from its state; update mode emits
+    the windows each batch changed, upserted by (keys, window) into a keyed
+    store.  Lateness is decided per micro-batch (rows of the batch in which
+    the watermark passes a window still count), which is Spark's model; the
+    per-row processors above decide it per row.
+    """
+    keys = list(keys)
+    win = F.window(F.col(time_col), size, slide) if slide else F.window(F.col(time_col), size)
+    counts = (stream.withWatermark(time_col, delay)
+              .groupBy(win.alias("w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+              .select(F.col("w.start").alias("win_start"), F.col("w.end").alias("win_end"), *keys, "cnt"))
+    store = KeyedSnapshotStore(f"{root}/store", ["win_start", *keys])
+    writer = counts.writeStream.outputMode("update").foreachBatch(persisted_batch(store.upsert))
+    run_until_caught_up(writer, f"{root}/checkpoint")
+    return store
+
+
 # --------------------------------------------------------------------------- running word counts
 
 def running_word_count_stream(lines: DataFrame, root: str, line_col: str = "line", rules=None,
@@ -180,5 +202,5 @@ def checkpointed_word_count(lines: DataFrame, root: str, mark: str = "A", restar
 
 
 __all__ = ["run_until_caught_up", "persisted_batch", "top_products_stream", "trending_keys_stream",
-           "late_word_counts_stream", "allowed_lateness_firings_stream",
+           "late_word_counts_stream", "allowed_lateness_firings_stream", "windowed_counts_native",
            "running_word_count_stream", "word_count_stream", "checkpointed_word_count"]

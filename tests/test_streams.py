@@ -165,3 +165,37 @@ def test_checkpointed_word_count_restarts_then_fails(spark, scratch):
     lines.where("line NOT LIKE '%A%'").coalesce(1).write.parquet(ok)
     got = jobs.checkpointed_word_count(parquet_stream(spark, ok, lines.schema), scratch("cw2"))
     assert sorted((r.word, r.cnt) for r in got.collect()) == [("x", 1), ("y", 1)]
+
+
+def test_native_watermark_counts_and_text_stream(spark, scratch):
+    from clickflow.sources.streams import text_stream
+    folder = scratch("txt")
+    import os
+    os.makedirs(f"{folder}/a")
+    with open(f"{folder}/a/one.txt", "w") as fh:
+        fh.write("b a\nA  c\n")
+    with open(f"{folder}/two.txt", "w") as fh:
+        fh.write("a\n")
+    counts = jobs.word_count_stream(text_stream(spark, folder, max_files_per_trigger=1), scratch("tw"))
+    assert {r.word: r.cnt for r in counts.collect()} == {"a": 3, "b": 1, "c": 1}
+    from clickflow.plans.streams import sliding_key_counts_stream
+    rows = [(0, "A,2025-03-03 00:00:01"), (1, "B,2025-03-03 00:00:07"), (2, "A,2025-03-03 00:00:08")]
+    df = spark.createDataFrame(rows, "tick_seq long, line string")
+    tf = split_into_files(df, "tick_seq", scratch("tk"), 1)
+    got = sorted((str(r.win_start), r.key, r.cnt) for r in
+                 sliding_key_counts_stream(parquet_stream(spark, tf, df.schema), scratch("nk")).collect())
+    assert got == [("2025-03-02 23:59:55", "A", 1), ("2025-03-03 00:00:00", "A", 2), ("2025-03-03 00:00:00", "B", 1),
+                   ("2025-03-03 00:00:05", "A", 1), ("2025-03-03 00:00:05", "B", 1)]
+
+
+def test_topic_round_trip(spark, scratch):
+    from clickflow.plans.streams import word_count_topic
+    from clickflow.sinks.topic import publish, read_topic
+    from clickflow.sources.streams import topic_stream
+    src = {"path": scratch("topic_in")}
+    # Made-up messages.
+    publish(spark.createDataFrame([("x y",), ("y",), (None,)], "value string"), "lines", src)
+    out_opts = {"path": scratch("topic_out")}
+    got = word_count_topic(topic_stream(spark, "lines", src), scratch("wct"), out_opts)
+    assert sorted((r.word, r.cnt, r.message) for r in got.collect()) == [("x", 1, "(x 1)"), ("y", 2, "(y 2)")]
+    assert sorted(r.value for r in read_topic(spark, out_opts, "word-counts").collect()) == ["(x 1)", "(y 2)"]
