@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 from clickflow.functions.text import col_of
 
 
+# Milliseconds per duration unit, by the names and abbreviations accepted.
+_UNIT_MS = {
+    "ms": 1, "milli": 1, "millis": 1, "millisecond": 1, "milliseconds": 1,
+    "s": 1_000, "sec": 1_000, "secs": 1_000, "second": 1_000, "seconds": 1_000,
+    "m": 60_000, "min": 60_000, "mins": 60_000, "minute": 60_000, "minutes": 60_000,
+    "h": 3_600_000, "hour": 3_600_000, "hours": 3_600_000,
+    "d": 86_400_000, "day": 86_400_000, "days": 86_400_000,
+}
+
+
 def duration_ms(value) -> int:
-    """Accept ``int`` milliseconds or text such as ``'5 minutes'``, ``'10 s'``."""
+    """Accept ``int`` milliseconds or text such as ``'5 minutes'``, ``'10 s'``, ``'250 ms'``."""
     if isinstance(value, int):
         return value
     amount, unit = str(value).strip().split(None, 1)
-    unit = unit.lower().rstrip("s") or "s"
-    scale = {"ms": 1, "millisecond": 1, "": 1000, "second": 1000, "sec": 1000,
-             "minute": 60_000, "min": 60_000, "m": 60_000, "hour": 3_600_000,
-             "h": 3_600_000, "day": 86_400_000, "d": 86_400_000}
-    if unit == "":
-        unit = "second"
-    return int(float(amount) * scale[unit])
+    unit = unit.strip().lower()
+    if unit not in _UNIT_MS:
+        raise ValueError(f"unknown duration unit in {value!r}")
+    return int(float(amount) * _UNIT_MS[unit])
 
 
 def floor_to(t_ms, step_ms: int) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +23,10 @@ def read_text_tree(spark: SparkSession, root: str, glob: str | None = None,
     base = root.rstrip("/") + "/"
     full = F.col("_metadata.file_path")
     # file_path is a URI; keep what follows the root folder.
-    rel = F.regexp_replace(full, r"^.*?" + _regex_escape(base.split("://")[-1].lstrip("/")), "")
+    rel = F.regexp_replace(full, r"^.*?" + re.escape(base.split("://")[-1].lstrip("/")), "")
     return df.select(rel.alias("path"), F.col("value").alias("line"))
 
 
-def _regex_escape(text: str) -> str:
-    import re
-    return re.escape(text)
-
-
 def register_csv_table(spark: SparkSession, name: str, path: str, schema_ddl: str, sep: str = ",",
                        header: bool = False, mode: str = "DROPMALFORMED",
                        extra_options: dict | None = None) -> DataFrame:

@@ -97,3 +97,12 @@ def test_processing_time_clock_defaults_to_now(spark):
     df = spark.createDataFrame([(0, None, " 5 "), (1, None, "n/a")], "arrival_seq long, arrived_at timestamp, line string")
     out = events.proctime_window_sum(df).collect()
     assert [r.total for r in out] == [5]
+
+
+def test_duration_units():
+    import pytest
+    from clickflow.functions.windows import duration_ms
+    assert [duration_ms(v) for v in ["5 minutes", "1 minute", "10 seconds", "5 s", "250 ms", "2 hours", "1 day", 7]] == \
+        [300_000, 60_000, 10_000, 5_000, 250, 7_200_000, 86_400_000, 7]
+    with pytest.raises(ValueError):
+        duration_ms("3 fortnights")
