@@ -9,7 +9,7 @@ from clickflow.operators.text import count_tokens, explode_tokens
 from clickflow.plans.words import STORE_RULES, STREAM_RULES, paren_message
 from clickflow.session import scratch_path
 from clickflow.sinks.console import print_labelled
-from clickflow.sinks.keyvalue import folder_client_factory, read_folder_store, write_kv
+from clickflow.sinks.keyvalue import folder_client_factory, write_kv
 from clickflow.sinks.topic import publish, read_topic
 from clickflow.sources.streams import table_stream
 from clickflow.streaming import ingest, jobs
@@ -148,8 +148,6 @@ def labelled_console_output_job(spark, data_dir, label=None):
     return late.select(F.lit(label).cast("string").alias("label"), "arrival_seq", "word", "time")
 
 
-__all__ = ["read_folder_store"]
-
 
 # --------------------------------------------------------------------------- keyed state per row
 

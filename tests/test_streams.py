@@ -199,3 +199,17 @@ def test_topic_round_trip(spark, scratch):
     got = word_count_topic(topic_stream(spark, "lines", src), scratch("wct"), out_opts)
     assert sorted((r.word, r.cnt, r.message) for r in got.collect()) == [("x", 1, "(x 1)"), ("y", 2, "(y 2)")]
     assert sorted(r.value for r in read_topic(spark, out_opts, "word-counts").collect()) == ["(x 1)", "(y 2)"]
+
+
+def test_fanout_stores_agree_and_replay_safe(spark, scratch):
+    from clickflow.plans.streams import word_count_fanout
+    from clickflow.sinks.keyvalue import read_folder_store
+    # Made-up lines.
+    lines = spark.createDataFrame([("a, B,,",), ("b,  ,c",), ("",), ("a",)], "line string")
+    folder = split_into_files(lines, "line", scratch("fan"), 2)
+    root, kv = scratch("fanout"), scratch("kvstore")
+    table = word_count_fanout(parquet_stream(spark, folder, lines.schema, max_files_per_trigger=1), root, kv)
+    word_count_fanout(parquet_stream(spark, folder, lines.schema, max_files_per_trigger=1), root, kv)
+    expect = {"a": 2, "b": 2, "c": 1}
+    assert {r.word: r.cnt for r in table.read(spark).collect()} == expect
+    assert {r.key: int(r.value) for r in read_folder_store(spark, kv).collect()} == expect
