@@ -2,7 +2,7 @@
 
 Each parser returns null for text that is not exactly a value of the type, so a
 caller can either drop those rows (lenient), route them to a quarantine, or
-fail the job (strict, see ``require``).
+fail the job (strict, see ``operators.parsing.fail_on_reject``).
 """
 
 from __future__ import annotations
@@ -42,8 +42,3 @@ def text_time_utc(c, pattern_regex: str = TEXT_TIME) -> Column:
     c = col_of(c)
     parsed = F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
     return F.when(c.rlike(pattern_regex), parsed)
-
-
-def require(value: Column, ok: Column, message: str) -> Column:
-    """``value`` where ``ok`` holds; otherwise fail the job with ``message``."""
-    return F.when(ok, value).otherwise(F.raise_error(F.lit(message)))

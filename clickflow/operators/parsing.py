@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.functions.parse import decimal_number, require, text_time_utc, whole_number
+from clickflow.functions.parse import decimal_number, text_time_utc, whole_number
 from clickflow.functions.text import java_trim, split_all
 
 REASON = "reject_reason"
@@ -252,5 +252,5 @@ def parse_people(raw: DataFrame, line_col: str = "line", line_no_col: str = "lin
 __all__ = [
     "REASON", "accepted", "rejected", "fail_on_reject", "parse_app_events", "app_events",
     "parse_traffic", "traffic_records", "positive", "parse_ticks", "tick_times",
-    "parse_word_events", "parse_numbers", "parse_purchases", "parse_people", "require",
+    "parse_word_events", "parse_numbers", "parse_purchases", "parse_people", "evaluate_once",
 ]
