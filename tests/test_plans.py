@@ -25,3 +25,27 @@ def test_word_count_partial_aggregation(spark, data_dir):
 def test_traffic_reads_only_needed_columns(spark, data_dir):
     text = formatted(traffic.traffic_sum_keep_first(read_table(spark, data_dir, "traffic_log")))
     assert "ReadSchema: struct<log_seq:bigint,line:string>" in text
+
+
+def test_batch_jobs_stay_on_the_jvm(spark, data_dir):
+    """Only the per-partition enrichment (mapInPandas) may run Python."""
+    from clickflow.plans import connectors, events, records, traffic as T, words as W, app_events as A
+    jobs = [A.top_products_job, A.launch_running_counts_job, A.startups_by_os_hourly_job,
+            T.traffic_changelog_job, T.traffic_by_domain_job, T.traffic_partition_by_rule_job,
+            W.word_count_job, W.running_word_counts_job, W.side_file_lookup_job,
+            events.trending_keys_job, events.window_early_fire_job, events.allowed_lateness_firings_job,
+            events.proctime_sliding_sum_job, events.spend_per_user_tumbling_job,
+            records.running_avg_per_key_job, records.latest_member_per_id_job, connectors.random_suffix_udf_job]
+    for job in jobs:
+        text = formatted(job(spark, data_dir))
+        for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert node not in text, (job.__name__, node)
+    assert "MapInPandas" in formatted(connectors.map_partitions_enrich_job(spark, data_dir))
+
+
+def test_filters_reach_the_scan(spark, data_dir):
+    from pyspark.sql import functions as F
+    df = read_table(spark, data_dir, "keyed_readings").where(F.col("key") == 1).select("reading_seq", "value")
+    text = formatted(df)
+    assert "PushedFilters: [IsNotNull(key), EqualTo(key,1)]" in text
+    assert "ReadSchema: struct<reading_seq:bigint,key:bigint,value:bigint>" in text

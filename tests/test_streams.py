@@ -213,3 +213,22 @@ def test_fanout_stores_agree_and_replay_safe(spark, scratch):
     expect = {"a": 2, "b": 2, "c": 1}
     assert {r.word: r.cnt for r in table.read(spark).collect()} == expect
     assert {r.key: int(r.value) for r in read_folder_store(spark, kv).collect()} == expect
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cuts=st.lists(st.integers(min_value=1, max_value=59), min_size=1, max_size=4, unique=True))
+def test_trending_stream_independent_of_batch_cuts(spark, scratch, cuts):
+    df = tick_rows(spark)
+    expect = sorted(tuple(r) for r in events.trending_keys_watermarked(df).collect())
+    folder = scratch("cuts")
+    edges = [-1] + sorted(c * 10 for c in cuts) + [10 ** 9]
+    for lo, hi in zip(edges, edges[1:]):
+        part = df.where((F.col("tick_seq") > lo) & (F.col("tick_seq") <= hi))
+        part.coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.02)
+    got = jobs.trending_keys_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), scratch("tkc"))
+    assert sorted(tuple(r) for r in got.collect()) == expect
