@@ -9,12 +9,13 @@ fixed-width ranges:
   because ``seq`` is unique), and
 * groups of ``fanout`` consecutive blocks.
 
-The rows are shuffled once, by (key, block):
+The input is read once and shuffled once, by (key, block):
 
 1. a window per ``(key, block)`` gives each row its running value inside the
    block;
-2. an aggregation by the same keys gives one total per ``(key, block)`` (this
-   branch reads only the key, order and value columns of the input);
+2. an aggregation of those same windowed rows gives one total per
+   ``(key, block)`` (Spark reuses the shuffle of step 1, see the comment
+   there);
 3. totals per ``(key, group)`` and an exclusive running total over groups per
    key run on a table ``block_width * fanout`` times smaller than the ``seq``
    span; a window per ``(key, group)`` turns them into one offset per block;
@@ -32,6 +33,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BLOCK_WIDTH = 1 << 20
 DEFAULT_FANOUT = 1 << 10
@@ -85,16 +87,23 @@ def running(df: DataFrame, order_col, keys=(), aggs: dict | None = None,
     tagged = df.select("*", key.alias(_K), _floor_div(F.col(order_cols[0]), width).alias(_B1), *contribs)
     shuffled = tagged.repartition(_K, _B1)
 
-    # 1. running value inside each (key, block)
+    # 1. running value inside each (key, block).  The remaining orderable
+    # columns follow the (unique) order columns in the sort: that changes no
+    # order, but makes both uses of these rows (here and the block totals
+    # below) need the same shuffled columns, so Spark reuses the one shuffle
+    # instead of reading and parsing the input a second time.
+    orderable = (T.AtomicType,)
+    tie_breakers = [f.name for f in df.schema.fields
+                    if f.name not in order_cols and isinstance(f.dataType, orderable)]
     frame_end = -1 if exclusive else 0
-    inner = (Window.partitionBy(_K, _B1).orderBy(*order_cols)
+    inner = (Window.partitionBy(_K, _B1).orderBy(*order_cols, *tie_breakers)
              .rowsBetween(Window.unboundedPreceding, frame_end))
-    rows = shuffled.select(*df.columns, _K, _B1,
+    rows = shuffled.select(*df.columns, _K, _B1, *[F.col(tmp).alias(f"{tmp}_c") for _, _k, tmp in specs],
                            *[_merge(kind)(F.col(tmp)).over(inner).alias(tmp) for _, kind, tmp in specs])
 
-    # 2. one total per (key, block), aggregated by the same keys
-    blocks = (shuffled.groupBy(_K, _B1)
-              .agg(*[_merge(kind)(F.col(tmp)).alias(tmp) for _, kind, tmp in specs])
+    # 2. one total per (key, block), from the same windowed rows
+    blocks = (rows.groupBy(_K, _B1)
+              .agg(*[_merge(kind)(F.col(f"{tmp}_c")).alias(tmp) for _, kind, tmp in specs])
               .withColumn(_B2, _floor_div(F.col(_B1), fanout)))
 
     # 3. offsets: earlier groups of the key, then earlier blocks of the group
