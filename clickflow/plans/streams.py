@@ -45,6 +45,15 @@ def app_events_ingest_job(spark, data_dir):
     return ingest.ingested_events(spark, table)
 
 
+def traffic_by_domain_stream_job(spark, data_dir):
+    """The two traffic log folders read as one stream; totals per domain."""
+    from clickflow.plans.traffic import folder_of
+    log = table_stream(spark, data_dir, "traffic_log")
+    folders = [log.where(folder_of("file_name") == name) for name in ("access1", "access2")]
+    totals, _ = jobs.traffic_by_domain_stream(folders, scratch_path(spark, "traffic_by_domain_stream"))
+    return totals
+
+
 # --------------------------------------------------------------------------- topic jobs
 
 OUTPUT_TOPIC = "word-counts"

@@ -157,6 +157,57 @@ def windowed_counts_native(stream: DataFrame, root: str, time_col: str, keys, si
     return store
 
 
+def traffic_by_domain_stream(logs, root: str):
+    """Union the log streams into one, quarantine unparsable lines, and keep
+    per domain the total positive traffic and the latest row's time.
+
+    Each micro-batch writes its rejected lines to ``quarantine/`` and merges
+    its per-domain partial totals (sum, and the time of its greatest
+    ``log_seq``) into the carried totals; the epoch commit makes both
+    exactly-once.  Returns ``(totals, quarantine)``.
+    """
+    from functools import reduce
+
+    from clickflow.operators.parsing import REASON, parse_traffic, positive
+    from clickflow.streaming.epochs import EpochLog
+
+    stream = reduce(lambda a, b: a.unionByName(b), logs)
+    spark = stream.sparkSession
+    totals = KeyedSnapshotStore(f"{root}/totals", ["domain"])
+    log = EpochLog(root)
+
+    def each_batch(batch, epoch_id):
+        if log.is_committed(spark, epoch_id):
+            return
+        parsed = parse_traffic(batch)
+        bad_path = f"{root}/quarantine/{epoch_id}-{log.new_attempt()}"
+        (parsed.where(F.col(REASON).isNotNull())
+         .select("log_seq", "file_name", "line", F.col(REASON).alias("reason")).write.parquet(bad_path))
+        kept = parsed.where(F.col(REASON).isNull() & positive(F.col("traffic")))
+        part = kept.groupBy("domain").agg(F.sum("traffic").alias("traffic"),
+                                          F.max_by("time", "log_seq").alias("time"),
+                                          F.max("log_seq").alias("last_seq"))
+        carried = totals.read_as_of(spark, epoch_id)
+        if carried is not None:
+            b, c = part.alias("b"), carried.alias("c")
+            newer = F.col("b.last_seq") > F.coalesce(F.col("c.last_seq"), F.lit(-1))
+            part = b.join(c, "domain", "left").select(
+                "domain",
+                (F.col("b.traffic") + F.coalesce(F.col("c.traffic"), F.lit(0.0))).alias("traffic"),
+                F.when(newer, F.col("b.time")).otherwise(F.col("c.time")).alias("time"),
+                F.greatest(F.col("b.last_seq"), F.col("c.last_seq")).alias("last_seq"))
+        totals.upsert(part, epoch_id)
+        log.commit(spark, epoch_id, {"quarantine": bad_path})
+
+    run_until_caught_up(stream.writeStream.foreachBatch(persisted_batch(each_batch)), f"{root}/checkpoint")
+    out = totals.read(spark)
+    out = (out.select("domain", "time", "traffic") if out is not None else
+           spark.createDataFrame([], "domain string, time bigint, traffic double"))
+    paths = [c["quarantine"] for c in log.committed(spark).values()]
+    bad = spark.read.parquet(*paths) if paths else None
+    return out, bad
+
+
 # --------------------------------------------------------------------------- running word counts
 
 def running_word_count_stream(lines: DataFrame, root: str, line_col: str = "line", rules=None,
@@ -203,4 +254,5 @@ def checkpointed_word_count(lines: DataFrame, root: str, mark: str = "A", restar
 
 __all__ = ["run_until_caught_up", "persisted_batch", "top_products_stream", "trending_keys_stream",
            "late_word_counts_stream", "allowed_lateness_firings_stream", "windowed_counts_native",
+           "traffic_by_domain_stream",
            "running_word_count_stream", "word_count_stream", "checkpointed_word_count"]

@@ -232,3 +232,17 @@ def test_trending_stream_independent_of_batch_cuts(spark, scratch, cuts):
         time.sleep(0.02)
     got = jobs.trending_keys_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), scratch("tkc"))
     assert sorted(tuple(r) for r in got.collect()) == expect
+
+
+def test_traffic_stream_two_folders(spark, scratch):
+    from clickflow.plans import traffic as T
+    # Made-up traffic lines in two folders, two of them malformed.
+    rows = [(i, f"logs/access{1 + i % 2}/x.log", l) for i, l in enumerate(
+        ["1,a,5", "2,b,3", "bad", "4,a,-1", "5,a,2", "", "7,b,NaN", "8,b,4"])]
+    df = spark.createDataFrame(rows, "log_seq long, file_name string, line string")
+    f1 = split_into_files(df.where("file_name LIKE '%access1%'"), "log_seq", scratch("a1"), 2)
+    f2 = split_into_files(df.where("file_name LIKE '%access2%'"), "log_seq", scratch("a2"), 2)
+    streams = [parquet_stream(spark, f, df.schema, max_files_per_trigger=1) for f in (f1, f2)]
+    totals, bad = jobs.traffic_by_domain_stream(streams, scratch("tbd"))
+    assert sorted(tuple(r) for r in totals.collect()) == sorted(tuple(r) for r in T.traffic_by_domain(df).collect())
+    assert sorted(r.log_seq for r in bad.collect()) == [2, 5]
