@@ -54,6 +54,26 @@ def traffic_by_domain_stream_job(spark, data_dir):
     return totals
 
 
+def traffic_sql_sum_stream(stream, root: str, view: str = "traffic_stream"):
+    """The grouped-sum SQL run continuously over the traffic stream registered
+    as a view; each micro-batch upserts the changed domains' totals."""
+    from clickflow.plans.traffic import SQL_SUM_BY_DOMAIN, register_traffic_view
+    spark = stream.sparkSession
+    register_traffic_view(stream, view)
+    sums = spark.sql(SQL_SUM_BY_DOMAIN.format(view=view))
+    store = KeyedSnapshotStore(f"{root}/store", ["domain"])
+    writer = sums.writeStream.outputMode("update").foreachBatch(jobs.persisted_batch(store.upsert))
+    jobs.run_until_caught_up(writer, f"{root}/checkpoint")
+    out = store.read(spark)
+    return out.select("domain", "traffics") if out is not None else \
+        spark.createDataFrame([], "domain string, traffics double")
+
+
+def traffic_sql_sum_stream_job(spark, data_dir):
+    return traffic_sql_sum_stream(table_stream(spark, data_dir, "traffic_log"),
+                                  scratch_path(spark, "traffic_sql_sum"))
+
+
 # --------------------------------------------------------------------------- topic jobs
 
 OUTPUT_TOPIC = "word-counts"

@@ -246,3 +246,16 @@ def test_traffic_stream_two_folders(spark, scratch):
     totals, bad = jobs.traffic_by_domain_stream(streams, scratch("tbd"))
     assert sorted(tuple(r) for r in totals.collect()) == sorted(tuple(r) for r in T.traffic_by_domain(df).collect())
     assert sorted(r.log_seq for r in bad.collect()) == [2, 5]
+
+
+def test_sql_sum_over_stream_view(spark, scratch):
+    from clickflow.plans import traffic as T
+    from clickflow.plans.streams import traffic_sql_sum_stream
+    # The sample traffic lines, plus one with unequal totals and a malformed one.
+    lines = ["10001,a,2000", "10002,b,6000", "10003,c,5000", "10004,a,4000", "10005,c,1000", "10006,d,-5", "x"]
+    df = spark.createDataFrame([(i, "logs/access1/a.log", l) for i, l in enumerate(lines)],
+                               "log_seq long, file_name string, line string")
+    folder = split_into_files(df, "log_seq", scratch("sq"), 3)
+    got = traffic_sql_sum_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), scratch("sqs"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in T.traffic_sql_sum(df).collect()) == [
+        ("a", 6000.0), ("b", 6000.0), ("c", 6000.0), ("d", -5.0)]
