@@ -13,13 +13,13 @@ The join follows the token-group matrix, with shingles as tokens:
    many tokens in common, so a set that shares too few of its first tokens
    with any other set is done.  Only these tokens are shuffled.
 2. *Groups.*  The remaining sets, ordered by their least token, are cut into
-   blocks of bounded size; links inside a block form groups.  Further rounds
-   put only one set per group into blocks under other orders and so merge the
-   groups of thousands of copies without comparing all pairs.
+   blocks of bounded size, in which all links are found.  A few rounds under
+   different orders join even thousands of copies without comparing all pairs.
+   The first round's blocks are the groups.
 3. *Matrix.*  A row (token, group) says that the union of the group's tokens
-   has the token.  A set looks up its rarest tokens that other components have
-   as well; a group it meets is opened only if the overlap of the set with the
-   group's union could reach the limit, and only then are members compared.
+   has the token.  Groups meet at the rarest tokens of sets that other components
+   have as well; a set then opens a group only if its overlap with the group's
+   union could reach the limit, and only then are members compared.
 
 Tokens are 64-bit hashes, so a wrong link or a missed one needs a collision.
 """
@@ -27,6 +27,7 @@ Tokens are 64-bit hashes, so a wrong link or a missed one needs a collision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Sets and tokens in one block; a larger single set has a block of its own.
 BLOCK_SETS, BLOCK_TOKENS = 256, 500_000
-#: Orders under which groups are merged before the matrix is built.
-ROUNDS = 3
+#: Orders under which sets are put into blocks.
+ROUNDS = 4
 #: Sets compared with one copy of a group.
 QUERIES = 256
 
@@ -140,11 +141,12 @@ def block_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _grouped_blocks(batches, percent):
-    """Cut sorted sets into blocks and yield each set with the first set of its group."""
+    """Cut sorted sets into blocks; yield each with the first set linked to it and the first of its block."""
     def flush():
         leader = block_groups([np.frombuffer(t, U64) for _, t in rows], percent)
         ids = np.array([r[0] for r in rows], np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[leader])], ["set_id", "leader"])
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[leader]), pa.array(np.full(len(ids), ids[0]))],
+                                          ["set_id", "leader", "unit"])
 
     rows, held = [], 0
     for batch in batches:
@@ -166,12 +168,12 @@ def _least_token(batches, seed):
 
 
 def _neighbour_groups(sets: DataFrame, seed: int, percent: int) -> DataFrame:
-    """Link sets that are close under one order: (set_id, leader), stored."""
+    """Link sets that are close under one order: (set_id, leader, unit), stored."""
     ordered = (sets.select("set_id", "tokens")
                .mapInArrow(lambda b: _least_token(b, seed), "set_id long, tokens binary, least long")
                .repartitionByRange("least", "set_id").sortWithinPartitions("least", "set_id"))
     return stored(ordered.select("set_id", "tokens").mapInArrow(
-        lambda b: _grouped_blocks(b, percent), "set_id long, leader long"), "groups")
+        lambda b: _grouped_blocks(b, percent), "set_id long, leader long, unit long"), "groups")
 
 
 def _exploded(batches):
@@ -187,61 +189,70 @@ def _exploded(batches):
 def _opened(batches, percent):
     """Compare waiting sets with a group's members where the union's overlap allows a link."""
     for batch in batches:
-        found = []
+        found = set()
         for row in batch.to_pylist():
-            members = [np.frombuffer(t, U64) for t in row["members"]]
-            union = np.unique(np.concatenate(members))
+            members = [np.frombuffer(m["tokens"], U64) for m in row["members"]]
+            parts = np.array([m["part"] for m in row["members"]])
+            sizes = np.array([len(m) for m in members])
+            union, index = np.unique(np.concatenate(members), return_inverse=True)
+            starts, present = np.cumsum(sizes) - sizes, np.zeros(len(union), np.int64)
             for query in row["queries"]:
                 tokens = np.frombuffer(query["tokens"], U64)
-                if 100 * np.isin(tokens, union, assume_unique=True).sum() < percent * len(tokens):
+                place = np.searchsorted(union, tokens)
+                place = place[union[np.minimum(place, len(union) - 1)] == tokens]
+                if 100 * len(place) < percent * len(tokens):
                     continue
-                if any(_links(np.isin(tokens, m, assume_unique=True).sum(), len(tokens), len(m), percent)
-                       for m in members):
-                    found.append((query["part"], row["part"]))
+                present[place] = 1
+                near = _links(np.add.reduceat(present[index], starts), len(tokens), sizes, percent)
+                found.update((query["part"], part) for part in parts[near].tolist() if part != query["part"])
+                present[place] = 0
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)],
                                          ["a", "b"])
 
 
 def _links_between_parts(sets: DataFrame, percent: int) -> DataFrame:
-    """All links (a, b) between components ``part`` that the merge rounds left apart.
+    """All links (a, b) between components ``part`` that the rounds left apart.
 
     ``sets`` has set_id, n, tokens, unit (its group) and part (its component so far).
     """
     rows = sets.mapInArrow(_exploded, "set_id long, n long, part long, unit long, token long")
-    matrix = stored(rows.groupBy("token").agg(F.count("*").alias("df"), F.min("part").alias("low"),
+    shared = stored(rows.groupBy("token").agg(F.count("*").alias("df"), F.min("part").alias("low"),
                                               F.max("part").alias("high"))
-                    .where("low <> high").select("token", "df"), "matrix")
+                    .where("low <> high").select("token", "df"), "shared")
     # Tokens of one component alone come first in the order, then the rarest.
     # A set whose share that may differ is used up by the former has no partner.
-    probes = (rows.join(matrix, "token").groupBy("set_id", "n", "part", "unit")
+    probes = (rows.join(shared, "token").groupBy("set_id", "n", "part", "unit")
               .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared"))
               .withColumn("take", F.expr(f"n * {100 - percent} div 100 + 1 - (n - size(shared))")).where("take > 0")
               .select("set_id", "n", "part", "unit",
                       F.explode(F.expr("slice(shared, 1, cast(take as int)).token")).alias("token")))
-    probes = stored(probes, "probes")
-    columns = probes.groupBy("token", "part", "unit").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    meets = (probes.select("set_id", "n", "token", F.col("part").alias("from_part"))
-             .join(columns, "token")
-             .where(f"from_part < part and 100 * n >= {percent} * least and {percent} * n <= 100 * most")
-             .select("set_id", "unit", "part").distinct())
-    meets = stored(meets, "meets")
+    matrix = stored(probes.groupBy("token", "unit").agg(
+        F.collect_set("set_id").alias("sets"), F.min("part").alias("low"), F.max("part").alias("high"),
+        F.min("n").alias("least"), F.max("n").alias("most")), "matrix")
+    # All links inside a group are known, and each two groups need to meet only once.
+    other = matrix.select("token", *(F.col(c).alias(f"to_{c}") for c in ("unit", "low", "high", "least", "most")))
+    meets = stored(matrix.join(other, "token")
+                   .where(f"""unit < to_unit and least(low, to_low) < greatest(high, to_high)
+                              and {percent} * least <= 100 * to_most and {percent} * to_least <= 100 * most""")
+                   .groupBy("unit", "to_unit").agg(F.array_distinct(F.flatten(F.collect_list("sets"))).alias("sets"))
+                   .select(F.col("to_unit").alias("unit"), F.explode("sets").alias("set_id")), "meets")
     copies = meets.groupBy("unit").agg(F.ceil(F.count("*") / QUERIES).alias("copies"))
-    queries = (meets.join(sets.select("set_id", "tokens", F.col("part").alias("from_part")), "set_id")
+    queries = (meets.join(sets.select("set_id", "tokens", "part"), "set_id")
                .join(copies, "unit").withColumn("copy", F.expr("pmod(hash(set_id), copies)"))
-               .groupBy("unit", "copy")
-               .agg(F.collect_list(F.struct(F.col("from_part").alias("part"), "tokens")).alias("queries")))
-    members = (sets.join(meets.select("unit").distinct(), "unit", "left_semi")
-               .groupBy("unit", "part").agg(F.collect_list("tokens").alias("members")))
-    return queries.join(members, "unit").select("part", "members", "queries").mapInArrow(
+               .groupBy("unit", "copy").agg(F.collect_list(F.struct("part", "tokens")).alias("queries")))
+    members = (sets.join(copies, "unit", "left_semi")
+               .groupBy("unit").agg(F.collect_list(F.struct("part", "tokens")).alias("members")))
+    return queries.join(members, "unit").select("members", "queries").mapInArrow(
         lambda b: _opened(b, percent), "a long, b long").distinct()
 
 
 def connected(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b); the root is the component's least node."""
-    links = stored(edges.select("a", "b").union(edges.select("b", "a")), "links")
+    edges = stored(edges.select("a", "b"), "edges")
+    links = stored(edges.union(edges.select("b", "a")), "links")
     roots = stored(links.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
                    .select(F.col("a").alias("node"), "root"), "roots")
-    while True:
+    while not edges.isEmpty():
         near = (links.join(roots, links.b == roots.node).groupBy("a").agg(F.min("root").alias("other")))
         step = (roots.join(near, roots.node == near.a).select("node", "root", F.least("root", "other").alias("new")))
         # Jump to the root's own root, which halves the distance left.
@@ -250,7 +261,8 @@ def connected(edges: DataFrame) -> DataFrame:
                       .select("node", "root", F.least("new", F.coalesce("up", "new")).alias("new")), "roots")
         roots = step.select("node", F.col("new").alias("root"))
         if step.where("root <> new").isEmpty():
-            return roots
+            break
+    return roots
 
 
 def _possible_sets(documents: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -272,18 +284,13 @@ def _possible_sets(documents: DataFrame, texts: DataFrame, size: int, percent: i
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """(set_id, part): the component of each set, named by one of its sets."""
-    units = _neighbour_groups(sets, 0, percent)
-    parts = units.withColumnRenamed("leader", "part")
-    for seed in range(1, ROUNDS):
-        leaders = sets.join(parts.select(F.col("part").alias("set_id")).distinct(), "set_id", "left_semi")
-        above = _neighbour_groups(leaders, seed, percent).toDF("part", "above")
-        parts = stored(parts.join(above, "part").select("set_id", F.col("above").alias("part")), "parts")
-    members = stored(sets.join(units.withColumnRenamed("leader", "unit"), "set_id").join(parts, "set_id"), "members")
-    edges = stored(_links_between_parts(members, percent), "edges")
-    if edges.isEmpty():
-        return parts
-    return (parts.join(connected(edges).withColumnRenamed("node", "part"), "part", "left")
-            .select("set_id", F.coalesce("root", "part").alias("part")))
+    rounds = [_neighbour_groups(sets, seed, percent) for seed in range(ROUNDS)]
+    near = reduce(DataFrame.union, rounds).where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
+    parts = stored(sets.select("set_id").join(connected(near.distinct()).toDF("set_id", "root"), "set_id", "left")
+                   .select("set_id", F.coalesce("root", "set_id").alias("part")), "parts")
+    members = stored(sets.join(parts, "set_id").join(rounds[0].select("set_id", "unit"), "set_id"), "members")
+    edges = connected(_links_between_parts(members, percent)).toDF("part", "root")
+    return parts.join(edges, "part", "left").select("set_id", F.coalesce("root", "part").alias("part"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from clickflow.llm.shingle_join import near_duplicates
+from clickflow.llm.shingle_join import _links_between_parts, _whole_sets, near_duplicates
 
 SCHEMA = "doc_id long, text string, set_id string, n string"
 
@@ -80,3 +80,14 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(map(str, got)) == sorted(
         f"Row(doc_id={i}, n_shingles={n}, component_id={c})"
         for i, n, c in [(7, 3, 7), (7, 3, 7), (None, 3, 7), (None, 1, None), (9, 0, 9)])
+
+
+def test_matrix_alone_finds_every_link(spark):
+    texts = corpus(5, 300)
+    sets = (spark.createDataFrame([(t,) for t in texts], "text string")
+            .mapInArrow(lambda b: _whole_sets(b, 5), "set_id long, n long, tokens binary").dropDuplicates(["set_id"]))
+    apart = sets.selectExpr("*", "set_id as part", "set_id as unit").cache()
+    rows = [(r.set_id, set(zip(*[iter(r.tokens)] * 8))) for r in apart.collect()]
+    want = {frozenset((a, b)) for i, (a, s) in enumerate(rows) for b, t in rows[:i] if 100 * len(s & t) >= 80 * len(s | t)}
+    got = [tuple(r) for r in _links_between_parts(apart, 80).collect()]
+    assert len(want) > 50 and {frozenset(e) for e in got} == want
