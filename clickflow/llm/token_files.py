@@ -21,6 +21,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.words import located_words
+
 U64 = np.uint64
 LANES, STEPS = 256, 256
 #: A segment ends with the document that fills it.
@@ -35,8 +38,8 @@ SEGMENT = 1 << 22
 #: Shares of a frequency table add up to 2 to this power.
 BITS = 20
 LOWEST = 1 << 31
-#: Words whose ids a task remembers, and the longest word worth remembering.
-REMEMBERED, LONGEST = 400_000, 48
+#: Words whose ids a Python worker remembers (about 40 bytes each).
+REMEMBERED = 2_000_000
 END_ID = 1
 
 SCHEMA = ("part int, start long, doc_ids array<{id}>, lengths array<long>, symbols binary, shares binary, "
@@ -53,10 +56,12 @@ def frequency_shares(counts: np.ndarray) -> np.ndarray:
 
 def compress(ids: np.ndarray) -> dict[str, bytes]:
     """Code one segment's ids; all blocks take each step together."""
-    symbols, index, counts = np.unique(ids, return_inverse=True, return_counts=True)
     if not len(ids):
         return dict.fromkeys(("symbols", "shares", "states", "words", "ends", "checks"), b"")
-    shares = frequency_shares(counts)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    index = (np.cumsum(counts > 0) - 1)[ids]
+    shares = frequency_shares(counts[symbols])
     below = np.cumsum(shares) - shares
     steps = min(STEPS, -(-len(ids) // LANES))
     blocks = -(-len(ids) // (steps * LANES))
@@ -112,10 +117,11 @@ def expand(segment: dict[str, bytes], count: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts by the tokenizers library, remembering the ids of frequent words.
+    """Encodes texts by the tokenizers library, each different word once.
 
-    The tokenizer drops white space and treats what stands between two spaces on
-    its own, so a text's ids are those of its parts between spaces in order.
+    The tokenizer folds case, drops white space and treats what stands between
+    two spaces on its own, so a text's ids are those of its words in order.
+    Words are looked up by hash; their ids lie in one flat array.
     """
 
     def __init__(self, definition: str):
@@ -123,23 +129,46 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        ids = b"".join(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > LONGEST:
-                del self.known[word]
-        return ids
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.starts, self.lengths = np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.held = np.zeros(1 << 16, "<u4"), 0
+
+    def _learn(self, hashes, words) -> None:
+        """Encode new words; ``hashes`` are sorted."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.array([len(f) for f in found])
+        new = np.fromiter(chain.from_iterable(found), "<u4", int(lengths.sum()))
+        while self.held + len(new) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.held:self.held + len(new)] = new
+        place = np.searchsorted(self.hashes, hashes)
+        self.starts = np.insert(self.starts, place, self.held + np.cumsum(lengths) - lengths)
+        self.lengths = np.insert(self.lengths, place, lengths)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.held += len(new)
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        for _, hashes, bounds, data, starts, ends in located_words(texts):
+            kinds, first, index = np.unique(hashes, return_index=True, return_inverse=True)
+            if len(self.hashes) + len(kinds) > REMEMBERED:
+                self.forget()
+            place = np.searchsorted(self.hashes, kinds)
+            new = place == len(self.hashes)
+            new[~new] = self.hashes[place[~new]] != kinds[~new]
+            if new.any():
+                raw = data.tobytes()
+                self._learn(kinds[new], [raw[starts[i]:ends[i]].decode() for i in first[new].tolist()])
+                place = np.searchsorted(self.hashes, kinds)
+            place = place[index]
+            lengths = self.lengths[place]
+            after = np.cumsum(lengths)
+            before = after - lengths
+            ids = self.ids[np.repeat(self.starts[place] - before, lengths) + np.arange(after[-1] if len(after) else 0)]
+            cuts = np.append(0, after)[bounds]
+            yield from (ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -149,19 +178,19 @@ def _encoder(definition: str) -> WordEncoder:
 
 def _segments(batches, definition, end_id) -> Iterator[pa.RecordBatch]:
     encode = _encoder(definition.value)
-    end, part, start = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
+    end, part, start = np.array([end_id], "<u4"), TaskContext.get().partitionId(), 0
     docs, parts, held = [], [], 0
 
     def segment(id_type):
-        ids = np.frombuffer(b"".join(parts), "<u4")
-        row = {"part": part, "start": start, "doc_ids": docs, "lengths": [len(p) // 4 for p in parts]}
+        ids = np.concatenate([x for p in parts for x in (p, end)])
+        row = {"part": part, "start": start, "doc_ids": docs, "lengths": [len(p) + 1 for p in parts]}
         return pa.RecordBatch.from_pylist([row | compress(ids)], _arrow_schema(id_type))
 
     for batch in batches:
-        for doc_id, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
             docs.append(doc_id)
-            parts.append(encode(body.as_py() or "") + end)
-            held += len(parts[-1]) // 4
+            parts.append(ids)
+            held += len(ids) + 1
             if held >= SEGMENT:
                 yield segment(batch.schema.field(0).type)
                 start += held

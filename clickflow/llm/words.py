@@ -55,8 +55,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
-def _hash_bytes(data: np.ndarray, row_starts: np.ndarray, plain: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of ``data`` and, for each row start, the index of its first word."""
+def _hash_bytes(data: np.ndarray, row_starts: np.ndarray, plain: bool) -> tuple[np.ndarray, ...]:
+    """Word hashes of ``data``, their starts and ends, and for each row start the index of its first word."""
     values, space = _byte_tables(plain)
     size = CHUNK * 2
     while size < len(data):
@@ -71,11 +71,11 @@ def _hash_bytes(data: np.ndarray, row_starts: np.ndarray, plain: bool) -> tuple[
     start, end = np.flatnonzero(opens & ~gap), np.flatnonzero(closes & ~gap) + 1
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum(values[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start]), np.searchsorted(start, row_starts)
+    return mix((sums[end] - sums[start]) * down[start]), start, end, np.searchsorted(start, row_starts)
 
 
-def _long_text(data: np.ndarray, plain: bool) -> np.ndarray:
-    """Word hashes of one long text, in pieces that end between words."""
+def _long_text(data: np.ndarray, plain: bool) -> tuple[np.ndarray, ...]:
+    """Word hashes of one long text, their starts and ends, taken in pieces that end between words."""
     _, space = _byte_tables(plain)
     parts, at = [], 0
     while at < len(data):
@@ -83,16 +83,18 @@ def _long_text(data: np.ndarray, plain: bool) -> np.ndarray:
         while end < len(data) and not space[data[end]]:
             gaps = np.flatnonzero(space[data[end:end + CHUNK]])
             end = end + int(gaps[0]) if len(gaps) else min(end + CHUNK, len(data))
-        parts.append(_hash_bytes(data[at:end], np.zeros(1, np.int64), plain)[0])
+        hashes, starts, ends, _ = _hash_bytes(data[at:end], np.zeros(1, np.int64), plain)
+        parts.append((hashes, starts + at, ends + at))
         at = end
-    return np.concatenate(parts)
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
-def hashed_words(texts: pa.Array, plain: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, word hashes, bounds) for runs of rows of a text column.
+def located_words(texts: pa.Array, plain: bool = False) -> Iterator[tuple]:
+    """Yield (first row, word hashes, bounds, bytes, starts, ends) for runs of rows of a text column.
 
     ``bounds`` has one entry more than the run has rows: row ``first + i`` has
-    the hashes from ``bounds[i]`` to ``bounds[i + 1]``.  Null texts have no words.
+    the words from ``bounds[i]`` to ``bounds[i + 1]``, each of which stands in the
+    bytes from its start to its end.  Null texts have no words.
     """
     texts = texts.cast(pa.large_string())
     if not len(texts):
@@ -105,11 +107,18 @@ def hashed_words(texts: pa.Array, plain: bool = False) -> Iterator[tuple[int, np
         last = min(max(last, row + 1), len(texts))
         piece = data[offsets[row]:offsets[last]]
         if last == row + 1 and len(piece) > CHUNK:
-            hashes = _long_text(piece, plain)
-            yield row, hashes, np.array([0, len(hashes)])
+            hashes, starts, ends = _long_text(piece, plain)
+            bounds = np.array([0, len(hashes)])
         elif len(piece):
-            hashes, bounds = _hash_bytes(piece, offsets[row:last + 1] - offsets[row], plain)
-            yield row, hashes, bounds
+            hashes, starts, ends, bounds = _hash_bytes(piece, offsets[row:last + 1] - offsets[row], plain)
         else:
-            yield row, np.zeros(0, U64), np.zeros(last - row + 1, np.int64)
+            hashes, bounds = np.zeros(0, U64), np.zeros(last - row + 1, np.int64)
+            starts = ends = bounds[:0]
+        yield row, hashes, bounds, piece, starts, ends
         row = last
+
+
+def hashed_words(texts: pa.Array, plain: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, word hashes, bounds) as ``located_words`` does."""
+    for row, hashes, bounds, *_ in located_words(texts, plain):
+        yield row, hashes, bounds
