@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +20,10 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.words import PIECES, Lookup
+
 #: Split pattern of the rank files: contractions, then runs of letters, digits, signs and spaces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces whose ids a task remembers, and the longest piece worth remembering.
-REMEMBERED, LONGEST = 400_000, 48
 _NEVER = 1 << 62
 
 
@@ -74,29 +73,28 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Codec(dict):
-    """Ids of the pieces met so far, by piece; at most ``REMEMBERED`` of them."""
+class Codec:
+    """Ranks and split pattern of one vocabulary, with the ids of the text pieces met so far."""
 
     def __init__(self, rank_file: bytes, pattern: str):
-        super().__init__()
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in (line.split() for line in rank_file.splitlines() if line)}
-        self.pieces = regex.compile(pattern).findall
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-
-    def __missing__(self, piece: str) -> list[int]:
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        ids = merged(data, self.ranks) if whole is None else [whole]
-        if len(piece) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = ids
+        self.split = regex.compile(pattern).findall
+        self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
+        # A space before a sign that is none always starts a match of the split
+        # pattern, so the text between two such places can be encoded on its own.
+        self.encode = Lookup(lambda pieces: list(map(self.encode_piece, pieces)), PIECES)
+
+    def encode_piece(self, text: str) -> list[int]:
+        ids = []
+        for match in self.split(text):
+            data = match.encode()
+            whole = self.ranks.get(data)
+            ids += merged(data, self.ranks) if whole is None else [whole]
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.pieces(text))))
-
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -108,7 +106,10 @@ def codec(rank_file: bytes, pattern: str) -> Codec:
 
 
 class ByteBpe:
-    """Column functions for one rank file; the file reaches the executors as a broadcast."""
+    """Column functions for one rank file; the file reaches the executors as a broadcast.
+
+    ``pattern`` must start a new match at every space before a sign that is none.
+    """
 
     def __init__(self, spark: SparkSession, rank_path: str, pattern: str = PATTERN):
         with open(rank_path, "rb") as file:
@@ -129,7 +130,7 @@ def _encoder(file, pattern) -> Callable:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = codec(file.value, pattern)
         for texts in batches:
-            rows = [np.array(known.encode(t.as_py() or ""), np.int32) for t in texts]
+            rows = [ids.astype(np.int32) for ids in known.encode(texts)]
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
     return encode

@@ -21,7 +21,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import located_words
+from clickflow.llm.words import U64, WORDS, Lookup
 
-U64 = np.uint64
 LANES, STEPS = 256, 256
 #: A segment ends with the document that fills it.
 SEGMENT = 1 << 22
 #: Shares of a frequency table add up to 2 to this power.
 BITS = 20
 LOWEST = 1 << 31
-#: Words whose ids a Python worker remembers (about 40 bytes each).
-REMEMBERED = 2_000_000
 END_ID = 1
 
 SCHEMA = ("part int, start long, doc_ids array<{id}>, lengths array<long>, symbols binary, shares binary, "
@@ -116,68 +112,22 @@ def expand(segment: dict[str, bytes], count: int) -> np.ndarray:
     return ids
 
 
-class WordEncoder:
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> Lookup:
     """Encodes texts by the tokenizers library, each different word once.
 
     The tokenizer folds case, drops white space and treats what stands between
     two spaces on its own, so a text's ids are those of its words in order.
-    Words are looked up by hash; their ids lie in one flat array.
     """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.hashes, self.starts, self.lengths = np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids, self.held = np.zeros(1 << 16, "<u4"), 0
-
-    def _learn(self, hashes, words) -> None:
-        """Encode new words; ``hashes`` are sorted."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.array([len(f) for f in found])
-        new = np.fromiter(chain.from_iterable(found), "<u4", int(lengths.sum()))
-        while self.held + len(new) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.held:self.held + len(new)] = new
-        place = np.searchsorted(self.hashes, hashes)
-        self.starts = np.insert(self.starts, place, self.held + np.cumsum(lengths) - lengths)
-        self.lengths = np.insert(self.lengths, place, lengths)
-        self.hashes = np.insert(self.hashes, place, hashes)
-        self.held += len(new)
-
-    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        for _, hashes, bounds, data, starts, ends in located_words(texts):
-            kinds, first, index = np.unique(hashes, return_index=True, return_inverse=True)
-            if len(self.hashes) + len(kinds) > REMEMBERED:
-                self.forget()
-            place = np.searchsorted(self.hashes, kinds)
-            new = place == len(self.hashes)
-            new[~new] = self.hashes[place[~new]] != kinds[~new]
-            if new.any():
-                raw = data.tobytes()
-                self._learn(kinds[new], [raw[starts[i]:ends[i]].decode() for i in first[new].tolist()])
-                place = np.searchsorted(self.hashes, kinds)
-            place = place[index]
-            lengths = self.lengths[place]
-            after = np.cumsum(lengths)
-            before = after - lengths
-            ids = self.ids[np.repeat(self.starts[place] - before, lengths) + np.arange(after[-1] if len(after) else 0)]
-            cuts = np.append(0, after)[bounds]
-            yield from (ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    return Lookup(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], WORDS)
 
 
 def _segments(batches, definition, end_id) -> Iterator[pa.RecordBatch]:
-    encode = _encoder(definition.value)
+    encode = word_encoder(definition.value)
     end, part, start = np.array([end_id], "<u4"), TaskContext.get().partitionId(), 0
     docs, parts, held = [], [], 0
 

@@ -20,7 +20,7 @@ def library():
 def test_equals_the_library_and_decodes_exactly(spark, library):
     rng = random.Random(3)
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(1, 60))) for _ in range(300)
-             for alphabet in ("abthein ", "aé漢🙂 \n\t'st", "=- ", "0123 ,.")]
+             for alphabet in ("abthein ", "aé漢🙂 \n\t'st", "=- ", "0123 ,.", "a \u00a0\u2003\n¡", " \x1c\x85ab")]
     texts += ["", None, "<|endoftext|>", "a" * 30_000, " " * 5000 + "x", "=" * 4097, "don't  stop", "\x00\x1c "]
     bpe = ByteBpe(spark, RANKS)
     rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
