@@ -85,7 +85,7 @@ class Codec:
             self.tokens[rank] = token
         # A space before a sign that is none always starts a match of the split
         # pattern, so the text between two such places can be encoded on its own.
-        self.encode = Lookup(lambda pieces: list(map(self.encode_piece, pieces)), PIECES)
+        self.encode = Lookup(lambda pieces: list(map(self.encode_piece, pieces)), PIECES, 700_000)
 
     def encode_piece(self, text: str) -> list[int]:
         ids = []

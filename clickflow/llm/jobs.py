@@ -12,6 +12,7 @@ from clickflow.llm.byte_bpe import ByteBpe
 from clickflow.llm.decontamination import Benchmark
 from clickflow.llm.html_text import extracted
 from clickflow.llm.samples import in_fold
+from clickflow.llm.tables import with_small_batches
 from clickflow.session import read_table, scratch_path
 
 SHARDS = 40
@@ -21,10 +22,14 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(with_small_batches(spark), data_dir, "documents")
+
+
 def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, exactly or with few edits: (doc_id, item_id, edits)."""
     benchmark = Benchmark(read_table(spark, data_dir, "benchmark"))
-    return (read_table(spark, data_dir, "documents")
+    return (_documents(spark, data_dir)
             .select("doc_id", F.explode(benchmark.found_in("text")).alias("hit"))
             .select("doc_id", F.col("hit.item").alias("item_id"), "hit.edits"))
 
@@ -36,14 +41,14 @@ def _predictions(docs: DataFrame, score, held_out) -> DataFrame:
 
 def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, from labels outside the held-out third."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 3, 1)
+    docs, held_out = _documents(spark, data_dir), in_fold(F.col("doc_id"), 3, 1)
     machine = quality.train(docs, read_table(spark, data_dir, "labels"), ~held_out)
     return _predictions(docs, quality.quality(machine, "text"), held_out)
 
 
 def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, from labels outside the held-out fifth."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 5, 0)
+    docs, held_out = _documents(spark, data_dir), in_fold(F.col("doc_id"), 5, 0)
     model = toxicity.train(docs, read_table(spark, data_dir, "labels"), ~held_out)
     return _predictions(docs, toxicity.toxicity(model, "text"), held_out)
 
@@ -51,7 +56,7 @@ def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count per document with checksums of its token ids and of the bytes decoded from them."""
     bpe = ByteBpe(spark, _vocabulary("byte_bpe_50k.tiktoken"))
-    tokens = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
+    tokens = _documents(spark, data_dir).select("doc_id", bpe.encode("text").alias("ids"))
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -60,13 +65,13 @@ def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
-    return (read_table(spark, data_dir, "pages").select("page_id", "url", extracted("html").alias("text"))
+    return (read_table(with_small_batches(spark), data_dir, "pages").select("page_id", "url", extracted("html").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
 def document_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and place in it of every document, and its shard once there is one more."""
-    placed = sharding.place_documents(read_table(spark, data_dir, "documents"),
+    placed = sharding.place_documents(_documents(spark, data_dir),
                                       sharding.layout(SHARDS), sharding.layout(SHARDS + 1))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
@@ -79,14 +84,14 @@ def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token files and describe each document as read back."""
     path = scratch_path(spark, "token-files")
-    token_files.write_token_files(read_table(spark, data_dir, "documents"), path, _vocabulary("word_bpe_49k.json"))
+    token_files.write_token_files(_documents(spark, data_dir), path, _vocabulary("word_bpe_49k.json"))
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and checksum of plain forms, and all spans."""
-    found = read_table(spark, data_dir, "documents").select("doc_id", personal_data.personal_data("text").alias("found"))
+    found = _documents(spark, data_dir).select("doc_id", personal_data.personal_data("text").alias("found"))
     plain = F.filter("found", lambda s: s["plain"])
 
     def listed(spans):
@@ -99,4 +104,4 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near-duplicates of every document."""
-    return shingle_join.near_duplicates(read_table(spark, data_dir, "documents"))
+    return shingle_join.near_duplicates(_documents(spark, data_dir))

@@ -123,7 +123,8 @@ def word_encoder(definition: str) -> Lookup:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return Lookup(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], WORDS)
+    return Lookup(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)],
+                  WORDS, 2_000_000)
 
 
 def _segments(batches, definition, end_id) -> Iterator[pa.RecordBatch]:

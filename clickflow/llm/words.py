@@ -22,8 +22,6 @@ import pyarrow as pa
 U64 = np.uint64
 #: Bytes of text hashed at a time; longer texts are cut between words.
 CHUNK = 1 << 20
-#: Words whose ids a ``Lookup`` remembers (about 40 bytes each).
-REMEMBERED = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
 _SPACES = [9, 10, 11, 12, 13, 32]
 
@@ -63,7 +61,7 @@ def _breaks(data: np.ndarray, kind: str) -> np.ndarray:
     return marks
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` powers of the base and of its inverse modulo 2^64."""
     tables = []
@@ -79,7 +77,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _hash_bytes(data: np.ndarray, row_starts: np.ndarray, kind: str) -> tuple[np.ndarray, ...]:
     """Word hashes of ``data``, their starts and ends, and for each row start the index of its first word."""
-    size = CHUNK * 2
+    size = CHUNK + (1 << 16)
     while size < len(data):
         size *= 2
     up, down = _powers(size)
@@ -156,11 +154,12 @@ def hashed_words(texts: pa.Array, plain: bool = False) -> Iterator[tuple[int, np
 class Lookup:
     """Token ids of texts whose words or pieces can be encoded on their own, each different one once.
 
-    Words are found again by hash; all their ids lie in one flat array.
+    Words are found again by hash; all their ids lie in one flat array.  At most
+    ``remembered`` words are kept, at about 100 bytes each with working space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], kind: str):
-        self.encode, self.kind = encode, kind
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], kind: str, remembered: int):
+        self.encode, self.kind, self.remembered = encode, kind, remembered
         self.forget()
 
     def forget(self) -> None:
@@ -185,7 +184,7 @@ class Lookup:
         """The ids of each text."""
         for _, hashes, bounds, data, starts, ends in located_words(texts, self.kind):
             kinds, first, index = np.unique(hashes, return_index=True, return_inverse=True)
-            if len(self.hashes) + len(kinds) > REMEMBERED:
+            if len(self.hashes) + len(kinds) > self.remembered:
                 self.forget()
             place = np.searchsorted(self.hashes, kinds)
             new = place == len(self.hashes)

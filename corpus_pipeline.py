@@ -17,12 +17,13 @@ from clickflow.llm.decontamination import Benchmark
 from clickflow.llm.personal_data import masked, personal_data
 from clickflow.llm.samples import in_fold
 from clickflow.llm.shingle_join import near_duplicates
-from clickflow.llm.tables import if_small, stored
+from clickflow.llm.tables import if_small, stored, with_small_batches
 from clickflow.session import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier gives one half or more."""
+    with_small_batches(spark)
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"), ~in_fold(F.col("doc_id"), 5, 0))
     return docs.where(toxicity.toxicity(model, "text") < 0.5)
 
@@ -32,6 +33,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Of rows that share that id one stays.  Documents without an id stay.
     """
+    with_small_batches(spark)
     groups = stored(near_duplicates(docs), "groups")
     others = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct(), "others")
     kept = docs.join(if_small(others), docs.doc_id == F.col("other_id"), "left_anti")
@@ -45,17 +47,20 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also with a few edits."""
+    with_small_batches(spark)
     return docs.where(F.size(Benchmark(read_table(spark, sf_dir, "benchmark")).found_in("text")) == 0)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
+    with_small_batches(spark)
     text = masked("text", personal_data("text"))
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, for training."""
+    with_small_batches(spark)
     bpe = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return docs.select("doc_id", bpe.encode("text").alias("ids")).withColumn("n_tokens", F.size("ids"))
 
