@@ -12,6 +12,7 @@ hash with a chance of about 2^-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -116,6 +117,14 @@ def _long_text(data: np.ndarray, kind: str) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*parts)))
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system; Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def located_words(texts: pa.Array, kind: str = WORDS) -> Iterator[tuple]:
     """Yield (first row, word hashes, bounds, bytes, starts, ends) for runs of rows of a text column.
 
@@ -143,6 +152,7 @@ def located_words(texts: pa.Array, kind: str = WORDS) -> Iterator[tuple]:
             starts = ends = bounds[:0]
         yield row, hashes, bounds, piece, starts, ends
         row = last
+    _give_back_memory()
 
 
 def hashed_words(texts: pa.Array, plain: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
