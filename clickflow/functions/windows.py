@@ -53,8 +53,9 @@ def window_starts(t_ms, size_ms: int, slide_ms: int | None = None) -> Column:
 
 
 def millis_to_ts(c) -> Column:
-    """Epoch milliseconds to a ``timestamp``."""
-    return F.timestamp_millis(col_of(c))
+    """Epoch milliseconds to a ``timestamp``; null outside the years 1 to 9999."""
+    millis = col_of(c)
+    return F.timestamp_millis(F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), millis))
 
 
 def ts_to_millis(c) -> Column:

@@ -17,18 +17,16 @@ def sum_keep_last(df: DataFrame, key, value: str, seq: str, keep, out: str | Non
     """Sum ``value`` per key; the ``keep`` columns come from the latest row."""
     keys = [key] if isinstance(key, str) else list(key)
     keep = [keep] if isinstance(keep, str) else list(keep)
-    latest = F.max_by(F.struct(*[F.col(c) for c in keep]), F.col(seq)).alias("__kept")
-    agg = df.groupBy(*keys).agg(F.sum(value).alias(out or value), latest)
-    return agg.select(*keys, *[F.col(f"__kept.{c}").alias(c) for c in keep], out or value)
+    kept = [F.max_by(c, seq).alias(c) for c in keep]
+    return df.groupBy(*keys).agg(*kept, F.sum(value).alias(out or value))
 
 
 def sum_keep_first(df: DataFrame, key, value: str, seq: str, keep, out: str | None = None) -> DataFrame:
     """Sum ``value`` per key; the ``keep`` columns come from the first-arriving row."""
     keys = [key] if isinstance(key, str) else list(key)
     keep = [keep] if isinstance(keep, str) else list(keep)
-    first = F.min_by(F.struct(*[F.col(c) for c in keep]), F.col(seq)).alias("__kept")
-    agg = df.groupBy(*keys).agg(F.sum(value).alias(out or value), first)
-    return agg.select(*keys, *[F.col(f"__kept.{c}").alias(c) for c in keep], out or value)
+    kept = [F.min_by(c, seq).alias(c) for c in keep]
+    return df.groupBy(*keys).agg(*kept, F.sum(value).alias(out or value))
 
 
 def latest_per_key(df: DataFrame, key, seq: str, columns=None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Lookups against a side table, broadcast only behind a size check."""
+"""Lookups against a side table."""
 
 from __future__ import annotations
 
@@ -6,19 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def flag_membership(df: DataFrame, key: str, side: DataFrame, flag_col: str = "known",
-                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def flag_membership(df: DataFrame, key: str, side: DataFrame, flag_col: str = "known") -> DataFrame:
     """Add ``flag_col``: whether ``df[key]`` equals some ``side[key]`` exactly.
 
-    The side is reduced to its distinct keys.  If that set is proven small
-    (counted, at most ``max_broadcast_rows``) it is shipped to every task and
-    the big side is not shuffled; otherwise both sides are shuffled on the key
-    (a sort-merge join), which works at any size.
+    Spark ships the side's distinct keys to every task if they turn out small
+    when the query runs, and shuffles both sides otherwise.
     """
-    keys = side.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct() \
-               .withColumn("__hit", F.lit(True))
-    small = keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    right = F.broadcast(keys) if small else keys
-    joined = df.join(right, df[key] == right["__k"], "left")
-    return joined.select(*[df[c] for c in df.columns],
-                         F.coalesce(F.col("__hit"), F.lit(False)).alias(flag_col))
+    keys = (side.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+            .withColumn("__hit", F.lit(True)))
+    joined = df.join(keys, df[key] == keys["__k"], "left")
+    return joined.select(*[df[c] for c in df.columns], F.coalesce(F.col("__hit"), F.lit(False)).alias(flag_col))

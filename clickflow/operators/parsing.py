@@ -91,15 +91,18 @@ def parse_app_events(raw: DataFrame, line_col: str = "line") -> DataFrame:
     ``product`` (its name).  Unknown fields are ignored.
     """
     j = F.from_json(F.col(line_col), APP_EVENT_JSON_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
+    # The parser stops at the end of the first object; as a list, the line must hold that alone.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(line_col), F.lit("]"))) == 1
     # Parsed once per line (see evaluate_once): measured 5x faster than letting
     # the optimizer copy the parse into every later filter.
-    with_json = evaluate_once(raw, __j=j)
+    with_json = evaluate_once(raw, __j=j, __alone=alone)
     nu_raw, nu2_raw = F.col("__j.nu"), F.col("__j.nu2")
     nu_i, nu2_i = whole_number(nu_raw, 32), whole_number(nu2_raw, 32)
     reason = _first_reason(
         (F.col(line_col).isNull() | (F.col(line_col) == ""), "empty line"),
-        (F.col("__j").isNull() | F.col(f"__j.{_CORRUPT}").isNotNull(), "not one JSON object"),
+        (F.col("__j").isNull() | F.col(f"__j.{_CORRUPT}").isNotNull()
+         | ~F.coalesce(F.col("__alone"), F.lit(False)), "not one JSON object"),
         (nu_raw.isNotNull() & nu_i.isNull(), "nu is not a whole number"),
         (nu2_raw.isNotNull() & nu2_i.isNull(), "nu2 is not a whole number"),
     )

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.udfs import register_random_suffix
+from clickflow.operators.parsing import accepted, parse_traffic
 from clickflow.operators.enrich import line_stats
 from clickflow.plans.traffic import SQL_SUM_BY_DOMAIN
 from clickflow.plans.words import store_counts
 from clickflow.session import read_table, scratch_path
-from clickflow.sinks.files import write_counting_rows, write_csv_snapshot, write_text_files
+from clickflow.sinks.files import newest_version, write_counting_rows, write_csv_snapshot, write_text_files
 from clickflow.sinks.keyvalue import folder_client_factory, read_folder_store, write_kv
 from clickflow.sinks.tables import register_external_table, replace_external_table
 from clickflow.sources.files import register_csv_table
@@ -42,10 +43,10 @@ def external_table_scan_job(spark, data_dir):
 # --------------------------------------------------------------------------- text files
 
 def parallel_text_sink(lines: DataFrame, folder: str, num_files: int = 2) -> DataFrame:
-    """Write lines as ``num_files`` parallel files into a new folder and read them back."""
+    """Write lines as ``num_files`` parallel files and read them back; a later run replaces them."""
     write_text_files(lines, folder, num_files)
     spark = lines.sparkSession
-    return spark.read.text(folder).select(F.col("value").alias("line"))
+    return spark.read.text(newest_version(spark, folder)).select(F.col("value").alias("line"))
 
 
 def parallel_text_sink_job(spark, data_dir):
@@ -66,19 +67,19 @@ def count_rows_in_flight_job(spark, data_dir):
 
 # --------------------------------------------------------------------------- CSV table report
 
-TRAFFIC_CSV_SCHEMA = "timestamp BIGINT, domain STRING, traffic DOUBLE"
-
-
 def traffic_csv_table_report(spark, csv_path: str, out_path: str) -> DataFrame:
-    """Declare the CSV files as table ``traffic`` with a fixed schema, total per
-    domain in SQL and write the result as a CSV snapshot; return it read back."""
-    register_csv_table(spark, "traffic_csv", csv_path, TRAFFIC_CSV_SCHEMA, sep=",",
-                       extra_options={"ignoreLeadingWhiteSpace": "true",
-                                      "ignoreTrailingWhiteSpace": "true"})
-    report = spark.sql(SQL_SUM_BY_DOMAIN.format(view="traffic_csv"))
-    write_csv_snapshot(report, out_path)
-    back = register_csv_table(spark, "traffic_report_csv", out_path, "domain STRING, traffics DOUBLE")
-    return back
+    """Declare the CSV files as table ``traffic_csv``, total traffic per domain in SQL
+    and write the result as a CSV snapshot; return it read back.
+
+    Lines are parsed like those of the traffic log: quotes are ordinary signs and
+    lines that do not parse are left out.
+    """
+    lines = spark.read.text(csv_path).withColumnRenamed("value", "line")
+    (accepted(parse_traffic(lines)).select(F.col("time").alias("timestamp"), "domain", "traffic")
+     .createOrReplaceTempView("traffic_csv"))
+    write_csv_snapshot(spark.sql(SQL_SUM_BY_DOMAIN.format(view="traffic_csv")), out_path)
+    return register_csv_table(spark, "traffic_report_csv", newest_version(spark, out_path), "domain STRING, traffics DOUBLE",
+                              extra_options={"nullValue": "\\N", "emptyValue": ""})
 
 
 # --------------------------------------------------------------------------- UDF and per-partition

@@ -63,7 +63,7 @@ def traffic_sql_sum_stream(stream, root: str, view: str = "traffic_stream"):
     sums = spark.sql(SQL_SUM_BY_DOMAIN.format(view=view))
     store = KeyedSnapshotStore(f"{root}/store", ["domain"])
     writer = sums.writeStream.outputMode("update").foreachBatch(jobs.persisted_batch(store.upsert))
-    jobs.run_until_caught_up(writer, f"{root}/checkpoint")
+    jobs.run_stream(writer, f"{root}/checkpoint")
     out = store.read(spark)
     return out.select("domain", "traffics") if out is not None else \
         spark.createDataFrame([], "domain string, traffics double")
@@ -93,7 +93,7 @@ def word_count_topic(stream, root: str, topic_options: dict, topic: str = OUTPUT
         publish(batch.select(paren_message().alias("value")), topic, topic_options)
 
     writer = counts_stream.writeStream.outputMode("update").foreachBatch(jobs.persisted_batch(each_batch))
-    jobs.run_until_caught_up(writer, f"{root}/checkpoint")
+    jobs.run_stream(writer, f"{root}/checkpoint")
     out = store.read(stream.sparkSession)
     return out.select("word", "cnt", paren_message().alias("message"))
 
@@ -126,7 +126,7 @@ def word_count_fanout(stream, root: str, kv_root: str):
         write_kv(batch, "word", "cnt", factory, batch_id=epoch_id)
 
     writer = counts_stream.writeStream.outputMode("update").foreachBatch(jobs.persisted_batch(each_batch))
-    jobs.run_until_caught_up(writer, f"{root}/checkpoint")
+    jobs.run_stream(writer, f"{root}/checkpoint")
     return table
 
 
@@ -183,7 +183,7 @@ def labelled_console_output_job(spark, data_dir, label=None):
 def _run_to_table(out, root: str):
     spark = out.sparkSession
     writer = out.writeStream.format("parquet").option("path", f"{root}/table")
-    jobs.run_until_caught_up(writer, f"{root}/checkpoint")
+    jobs.run_stream(writer, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
 
 
@@ -193,7 +193,7 @@ def running_avg_per_key_stream(readings, root: str):
     rows = readings.where(F.col("value").isNotNull()) \
         .select("reading_seq", "key", F.col("value").cast("decimal(38,0)").alias("v"))
     proc = RunningTotals(root, ["key"], ["reading_seq"], {"s": ("sum", "v"), "n": ("count", "v")})
-    jobs.run_until_caught_up(rows.writeStream.foreachBatch(jobs.persisted_batch(proc.process)),
+    jobs.run_stream(rows.writeStream.foreachBatch(jobs.persisted_batch(proc.process)),
                              f"{root}/checkpoint")
     out = proc.result(rows.sparkSession)
     return out.select("reading_seq", "key",
@@ -206,20 +206,11 @@ def running_word_counts_stream(lines, root: str):
     from clickflow.streaming.running_state import RunningTotals
     tokens = explode_tokens(lines, keep=["line_id"], pos_col="pos", token_col="word", **KEYED_RULES)
     proc = RunningTotals(root, ["word"], ["line_id", "pos"], {"running_cnt": ("count", F.lit(1))})
-    jobs.run_until_caught_up(tokens.writeStream.foreachBatch(jobs.persisted_batch(proc.process)),
+    jobs.run_stream(tokens.writeStream.foreachBatch(jobs.persisted_batch(proc.process)),
                              f"{root}/checkpoint")
     return proc.result(lines.sparkSession).select("line_id", "pos", "word", "running_cnt")
 
 
-def running_per_row_with_state_processor(readings, root: str):
-    """The running mean through a Python keyed state processor (per-key round trips)."""
-    from clickflow.streaming.keyed_state import running_per_key
-    rows = readings.where(F.col("value").isNotNull()).select("reading_seq", "key", "value")
-    out = running_per_key(rows, ["key"], ["reading_seq"], ["reading_seq", "key"], "value",
-                          "reading_seq long, key long, running_cnt long, avg double")
-    return _run_to_table(out, root).select("reading_seq", "key", "avg")
-
-
 def running_avg_per_key_stream_job(spark, data_dir):
     root = scratch_path(spark, "running_avg_stream")
     return running_avg_per_key_stream(table_stream(spark, data_dir, "keyed_readings"), root)

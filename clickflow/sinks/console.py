@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import sys
+from functools import partial
 
 
-def print_labelled(label: str | None, num_rows: int = 20, to_stderr: bool = False):
-    """A per-batch callback printing at most ``num_rows`` rows prefixed by ``label``.
+def print_rows(label: str | None, to_stderr: bool, rows) -> None:
+    """Print every row as a tuple on one line."""
+    for row in rows:
+        print(*([label] if label else []), tuple(row), file=sys.stderr if to_stderr else sys.stdout)
 
-    Only those rows reach the driver (``limit`` runs on the executors), so
-    printing never pulls a whole batch.
-    """
-    def show(rows, epoch_id):
-        stream = sys.stderr if to_stderr else sys.stdout
-        for r in rows.limit(num_rows).collect():
-            prefix = f"{label} " if label else ""
-            print(f"{prefix}{tuple(r)}", file=stream)
-    return show
+
+def print_labelled(label: str | None, to_stderr: bool = False):
+    """A per-batch callback that prints all rows, each from the task that has it."""
+    return lambda rows, epoch_id: rows.foreachPartition(partial(print_rows, label, to_stderr))

@@ -3,30 +3,42 @@ and writes that report row counters collected while writing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import re
+import time
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow import fsutil
 from clickflow.functions.text import is_blank
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n[1:]) for n in fsutil.list_children(spark, path)
+                  if re.fullmatch(r"v\d+", n) and fsutil.exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder that the last finished write to ``path`` made; it replaces all earlier ones for readers."""
+    return f"{path}/v{_versions(spark, path)[-1]}"
+
+
+def _next_version(path: str) -> str:
+    """A new folder; earlier versions stay on disk."""
+    return f"{path}/v{time.time_ns()}"
+
+
 def write_text_files(lines: DataFrame, path: str, num_files: int = 2, line_col: str = "line") -> None:
-    """Write lines as ``num_files`` text files written in parallel into a new folder.
+    """Write lines as ``num_files`` text files in parallel, as the newest version below ``path``.
 
-    Each run writes a fresh folder (an existing one is an error), so the
-    folder holds exactly this run's files and nothing is ever deleted; readers
-    take the newest folder.  The round-robin repartition gives files of equal
-    size.
+    The round-robin repartition gives files of equal size.
     """
-    lines.select(F.col(line_col)).repartition(num_files).write.mode("errorifexists").text(path)
+    lines.select(F.col(line_col)).repartition(num_files).write.text(_next_version(path))
 
 
 def write_csv_snapshot(df: DataFrame, path: str, header: bool = False) -> None:
-    """Write the current result as one CSV snapshot in a new folder.
-
-    An updating result is written whole, as a new snapshot, each time instead
-    of being appended to; the newest snapshot is the table's contents.
-    """
-    df.write.mode("errorifexists").option("header", header).csv(path)
+    """Write the current result as one CSV snapshot, the newest version below ``path``."""
+    df.write.option("header", header).csv(_next_version(path))
 
 
 def write_counting_rows(lines: DataFrame, path: str, line_col: str = "line") -> dict:

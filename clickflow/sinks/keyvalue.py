@@ -13,11 +13,13 @@ server may run here; ``read_folder_store`` resolves the last value per key.
 
 from __future__ import annotations
 
+import io
 import json
 import os
 import uuid
 from typing import Protocol
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,16 +65,17 @@ def _flush(client, hash_name, buf):
 class FolderKeyValueClient:
     """Stand-in store client: appends each task's writes to its own JSON-lines file.
 
-    The folder must be on storage every executor can write (a shared mount).
+    The folder is a path or a URI of storage that every executor can write.
     """
 
     def __init__(self, root: str, batch_id: int, partition_id: int):
-        os.makedirs(root, exist_ok=True)
+        self._fs, root = FileSystem.from_uri(root) if ":/" in root else (LocalFileSystem(), root)
+        self._fs.create_dir(root)
         name = f"batch-{batch_id:012d}-part-{partition_id:05d}-{uuid.uuid4().hex[:8]}.jsonl"
         self._tmp = os.path.join(root, "." + name)
         self._final = os.path.join(root, name)
         self._batch = batch_id
-        self._fh = open(self._tmp, "w", encoding="utf-8")
+        self._fh = io.TextIOWrapper(self._fs.open_output_stream(self._tmp), encoding="utf-8")
 
     def set_many(self, pairs):
         for k, v in pairs:
@@ -84,7 +87,7 @@ class FolderKeyValueClient:
 
     def close(self):
         self._fh.close()
-        os.replace(self._tmp, self._final)
+        self._fs.move(self._tmp, self._final)
 
 
 def folder_client_factory(root: str):

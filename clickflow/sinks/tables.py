@@ -26,6 +26,7 @@ def replace_external_table(df: DataFrame, name: str, location: str, fmt: str = "
 
 
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Expose existing data files as catalog table ``name`` (metadata only)."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} OPTIONS (path '{path}')")
+    """Expose existing data files as catalog table ``name``, in place of an earlier entry of that name."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} OPTIONS (path '{path}')")
     return spark.table(name)

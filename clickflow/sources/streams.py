@@ -15,8 +15,12 @@ from pyspark.sql import types as T
 from clickflow import fsutil
 
 
+#: Files of a table that a batch takes.
+FILES_PER_BATCH = 8
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream of its rows.
 
     Works for both layouts: a folder ``<name>.parquet/`` of part files, or a
@@ -24,9 +28,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     """
     path = os.path.join(data_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if fsutil.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

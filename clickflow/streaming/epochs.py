@@ -20,8 +20,6 @@ from pyspark.sql import SparkSession
 
 from clickflow import fsutil
 
-FINAL = "final"
-
 
 class EpochLog:
     def __init__(self, root: str):
@@ -39,21 +37,21 @@ class EpochLog:
     def commit(self, spark: SparkSession, epoch, payload: dict) -> bool:
         return fsutil.write_text_once(spark, self.path(epoch), json.dumps(payload))
 
-    def committed(self, spark: SparkSession) -> dict:
-        out = {}
-        for name in fsutil.list_children(spark, f"{self.root}/commits"):
-            text = fsutil.read_text(spark, self.path(name))
-            if text:
-                out[name] = json.loads(text)
-        return out
+    def _epochs(self, spark: SparkSession) -> list[int]:
+        return sorted(int(n) for n in fsutil.list_children(spark, f"{self.root}/commits") if n.isdigit())
+
+    def committed(self, spark: SparkSession) -> list[dict]:
+        """Payloads of all epochs, for readers of the result."""
+        return [self._payload(spark, e) for e in self._epochs(spark)]
+
+    def _payload(self, spark: SparkSession, epoch: int) -> dict:
+        return json.loads(fsutil.read_text(spark, self.path(epoch)))
 
     def previous(self, spark: SparkSession, epoch: int) -> dict | None:
-        """Payload of the latest numbered epoch before ``epoch`` (None if none)."""
-        commits = self.committed(spark)
-        numbered = [int(e) for e in commits if e != FINAL and int(e) < epoch]
-        return commits[str(max(numbered))] if numbered else None
+        """Payload of the latest epoch before ``epoch`` (None if none)."""
+        earlier = [e for e in self._epochs(spark) if e < epoch]
+        return self._payload(spark, earlier[-1]) if earlier else None
 
     def last(self, spark: SparkSession) -> dict | None:
-        commits = self.committed(spark)
-        numbered = [int(e) for e in commits if e != FINAL]
-        return commits[str(max(numbered))] if numbered else None
+        epochs = self._epochs(spark)
+        return self._payload(spark, epochs[-1]) if epochs else None

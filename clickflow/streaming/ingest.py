@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.windows import millis_to_ts
 from clickflow.operators.parsing import APP_EVENT_COLUMNS, REASON, parse_app_events
-from clickflow.streaming.jobs import run_until_caught_up
+from clickflow.streaming.jobs import run_stream
 
 EVENT, QUARANTINE = "event", "quarantine"
 
@@ -39,7 +39,7 @@ def ingest_stream(stream: DataFrame, root: str) -> str:
     table = f"{root}/table"
     writer = (ingest_rows(stream).writeStream.format("parquet")
               .partitionBy("kind", "event_date").option("path", table))
-    run_until_caught_up(writer, f"{root}/checkpoint")
+    run_stream(writer, f"{root}/checkpoint")
     return table
 
 

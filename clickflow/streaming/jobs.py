@@ -1,18 +1,23 @@
 """The streaming jobs: each reads its source as a stream, checkpoints its
 progress under a shared folder, and can be stopped and restarted.
 
-``run_until_caught_up`` drives a query with ``availableNow`` (process what is
-there, then stop), which is how finite inputs and tests run them; in
-production the same builders run with a processing-time trigger.
+``run_stream`` takes what input there is and stops, or keeps a query running at a
+given pace.
 """
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.query import StreamingQuery
 
-from clickflow.operators.parsing import accepted, app_events, parse_ticks, parse_word_events
+from clickflow.operators.parsing import (REASON, accepted, app_events, parse_ticks, parse_traffic,
+                                         parse_word_events, positive)
 from clickflow.functions.windows import millis_to_ts, ts_to_millis
 from clickflow.plans.app_events import not_startup
 from clickflow.plans.words import BATCH_RULES, STREAM_RULES
@@ -20,32 +25,27 @@ from clickflow.operators.text import count_tokens, explode_tokens
 from clickflow.streaming.snapshot_store import KeyedSnapshotStore
 from clickflow.streaming.windowed_topn import WindowTopN
 
-CHECK_TIMEOUT_S = 3600
-
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: int = CHECK_TIMEOUT_S,
-                        restarts: int = 0, restart_delay_s: float = 5.0):
-    """Start ``writer`` with an ``availableNow`` trigger and wait for it to finish.
+def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None,
+               restarts: int = 0, restart_delay_s: float = 5.0) -> StreamingQuery:
+    """Start ``writer`` and wait until it ends.
 
-    A failed query is started again from its checkpoint up to ``restarts``
-    times, ``restart_delay_s`` apart (a fixed-delay restart policy); the
-    checkpoint is kept, so each restart resumes after the last committed
-    batch.  The last failure is raised when the attempts are used up.
+    Without ``interval`` the query takes all input there is, in batches, and
+    ends.  With one, such as ``5 seconds``, it starts a batch at that pace and
+    runs until it is stopped.  A failed query is started again from its
+    checkpoint up to ``restarts`` times, ``restart_delay_s`` apart; then its
+    last failure is raised.
     """
-    import time
-
+    pace = {"processingTime": interval} if interval else {"availableNow": True}
     for attempt in range(restarts + 1):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            query.stop()
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
-        if query.exception() is None:
+        query = writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
+        try:
+            query.awaitTermination()
             return query
-        if attempt == restarts:
-            raise RuntimeError(str(query.exception()))
-        time.sleep(restart_delay_s)
-    return query
+        except StreamingQueryException:
+            if attempt == restarts:
+                raise
+            time.sleep(restart_delay_s)
 
 
 def persisted_batch(fn):
@@ -75,10 +75,8 @@ def top_products_stream(stream: DataFrame, root: str, size="5 minutes", slide="1
         (not_startup() & F.col("product").isNotNull()).alias("__counted"))
     proc = WindowTopN(root, ["event", "category"], "product", "time", "log_seq", size, slide, n,
                       delay_ms=delay_ms, close_early_ms=1, counted_col="__counted")
-    run_until_caught_up(events.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
-    if finish:
-        proc.finish(spark)
-    out = proc.result(spark)
+    run_stream(events.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
+    out = proc.result(spark, with_open=finish)
     if out is None:
         return spark.createDataFrame([], "event string, category string, product string, cnt bigint, "
                                          "win_start bigint, win_end bigint, rnk int")
@@ -91,10 +89,8 @@ def trending_keys_stream(stream: DataFrame, root: str, size="10 seconds", slide=
     spark = stream.sparkSession
     ticks = accepted(parse_ticks(stream)).select("tick_seq", "key", ts_to_millis("ts").alias("t_ms"))
     proc = WindowTopN(root, [], "key", "t_ms", "tick_seq", size, slide, n, delay_ms=delay_ms)
-    run_until_caught_up(ticks.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
-    if finish:
-        proc.finish(spark)
-    out = proc.result(spark)
+    run_stream(ticks.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
+    out = proc.result(spark, with_open=finish)
     if out is None:
         return spark.createDataFrame([], "win_start timestamp, win_end timestamp, key string, cnt bigint, rnk int")
     return out.select(millis_to_ts("win_start").alias("win_start"), millis_to_ts("win_end").alias("win_end"),
@@ -113,8 +109,7 @@ def late_word_counts_stream(stream: DataFrame, root: str, size=5_000, on_late=No
     proc = WindowTopN(root, [], "word", "time", "arrival_seq", size, None, None, delay_ms=0,
                       close_early_ms=1, keep_late=True, late_cols=["arrival_seq", "word", "time"],
                       on_late=on_late)
-    run_until_caught_up(rows.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
-    proc.finish(spark)
+    run_stream(rows.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
     counts = proc.result(spark)
     late = proc.late_rows(spark)
     counts = (counts.select("word", "win_start", "win_end", "cnt") if counts is not None else
@@ -130,8 +125,7 @@ def allowed_lateness_firings_stream(stream: DataFrame, root: str, size=10_000, l
     spark = stream.sparkSession
     rows = accepted(parse_word_events(stream)).select("arrival_seq", "time")
     proc = AllowedLatenessFirings(root, "time", "arrival_seq", size, lateness_ms)
-    run_until_caught_up(rows.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
-    proc.finish(spark)
+    run_stream(rows.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
     return proc.result(spark)
 
 
@@ -153,59 +147,31 @@ def windowed_counts_native(stream: DataFrame, root: str, time_col: str, keys, si
               .select(F.col("w.start").alias("win_start"), F.col("w.end").alias("win_end"), *keys, "cnt"))
     store = KeyedSnapshotStore(f"{root}/store", ["win_start", *keys])
     writer = counts.writeStream.outputMode("update").foreachBatch(persisted_batch(store.upsert))
-    run_until_caught_up(writer, f"{root}/checkpoint")
+    run_stream(writer, f"{root}/checkpoint")
     return store
 
 
 def traffic_by_domain_stream(logs, root: str):
-    """Union the log streams into one, quarantine unparsable lines, and keep
-    per domain the total positive traffic and the latest row's time.
+    """Union the log streams, set unparsable lines aside, and keep per domain the
+    total positive traffic and the latest row's time.
 
-    Each micro-batch writes its rejected lines to ``quarantine/`` and merges
-    its per-domain partial totals (sum, and the time of its greatest
-    ``log_seq``) into the carried totals; the epoch commit makes both
-    exactly-once.  Returns ``(totals, quarantine)``.
+    Spark's state store holds the totals; each batch upserts the domains it
+    changed.  Rejected lines are a stream of their own, appended to
+    ``quarantine/``.  Returns ``(totals, quarantine)``.
     """
-    from functools import reduce
-
-    from clickflow.operators.parsing import REASON, parse_traffic, positive
-    from clickflow.streaming.epochs import EpochLog
-
-    stream = reduce(lambda a, b: a.unionByName(b), logs)
-    spark = stream.sparkSession
+    parsed = parse_traffic(reduce(lambda a, b: a.unionByName(b), logs))
+    spark = parsed.sparkSession
+    rejected = (parsed.where(F.col(REASON).isNotNull())
+                .select("log_seq", "file_name", "line", F.col(REASON).alias("reason")))
+    run_stream(rejected.writeStream.format("parquet").option("path", f"{root}/quarantine"), f"{root}/rejected")
+    sums = (parsed.where(F.col(REASON).isNull() & positive(F.col("traffic"))).groupBy("domain")
+            .agg(F.max_by("time", "log_seq").alias("time"), F.sum("traffic").alias("traffic")))
     totals = KeyedSnapshotStore(f"{root}/totals", ["domain"])
-    log = EpochLog(root)
-
-    def each_batch(batch, epoch_id):
-        if log.is_committed(spark, epoch_id):
-            return
-        parsed = parse_traffic(batch)
-        bad_path = f"{root}/quarantine/{epoch_id}-{log.new_attempt()}"
-        (parsed.where(F.col(REASON).isNotNull())
-         .select("log_seq", "file_name", "line", F.col(REASON).alias("reason")).write.parquet(bad_path))
-        kept = parsed.where(F.col(REASON).isNull() & positive(F.col("traffic")))
-        part = kept.groupBy("domain").agg(F.sum("traffic").alias("traffic"),
-                                          F.max_by("time", "log_seq").alias("time"),
-                                          F.max("log_seq").alias("last_seq"))
-        carried = totals.read_as_of(spark, epoch_id)
-        if carried is not None:
-            b, c = part.alias("b"), carried.alias("c")
-            newer = F.col("b.last_seq") > F.coalesce(F.col("c.last_seq"), F.lit(-1))
-            part = b.join(c, "domain", "left").select(
-                "domain",
-                (F.col("b.traffic") + F.coalesce(F.col("c.traffic"), F.lit(0.0))).alias("traffic"),
-                F.when(newer, F.col("b.time")).otherwise(F.col("c.time")).alias("time"),
-                F.greatest(F.col("b.last_seq"), F.col("c.last_seq")).alias("last_seq"))
-        totals.upsert(part, epoch_id)
-        log.commit(spark, epoch_id, {"quarantine": bad_path})
-
-    run_until_caught_up(stream.writeStream.foreachBatch(persisted_batch(each_batch)), f"{root}/checkpoint")
+    run_stream(sums.writeStream.outputMode("update").foreachBatch(persisted_batch(totals.upsert)), f"{root}/checkpoint")
     out = totals.read(spark)
-    out = (out.select("domain", "time", "traffic") if out is not None else
-           spark.createDataFrame([], "domain string, time bigint, traffic double"))
-    paths = [c["quarantine"] for c in log.committed(spark).values()]
-    bad = spark.read.parquet(*paths) if paths else None
-    return out, bad
+    if out is None:
+        out = spark.createDataFrame([], "domain string, time bigint, traffic double")
+    return out.select("domain", "time", "traffic"), spark.read.schema(rejected.schema).parquet(f"{root}/quarantine")
 
 
 # --------------------------------------------------------------------------- running word counts
@@ -229,7 +195,7 @@ def running_word_count_stream(lines: DataFrame, root: str, line_col: str = "line
     counts = count_tokens(explode_tokens(source, line_col, **rules))
     store = KeyedSnapshotStore(f"{root}/store", ["word"])
     writer = counts.writeStream.outputMode("update").foreachBatch(persisted_batch(store.upsert))
-    run_until_caught_up(writer, f"{root}/checkpoint", restarts=restarts, restart_delay_s=restart_delay_s)
+    run_stream(writer, f"{root}/checkpoint", restarts=restarts, restart_delay_s=restart_delay_s)
     return store
 
 
@@ -252,7 +218,7 @@ def checkpointed_word_count(lines: DataFrame, root: str, mark: str = "A", restar
     return store.read(lines.sparkSession)
 
 
-__all__ = ["run_until_caught_up", "persisted_batch", "top_products_stream", "trending_keys_stream",
+__all__ = ["run_stream", "persisted_batch", "top_products_stream", "trending_keys_stream",
            "late_word_counts_stream", "allowed_lateness_firings_stream", "windowed_counts_native",
            "traffic_by_domain_stream",
            "running_word_count_stream", "word_count_stream", "checkpointed_word_count"]

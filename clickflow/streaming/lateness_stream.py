@@ -21,6 +21,8 @@ its first allowed row, so an allowed row's firing is ``1 + allowed so far``
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ from clickflow.functions.windows import duration_ms
 from clickflow.operators.lateness import ALLOWED, ON_TIME, lateness_status
 from clickflow.operators.prefix import previous_max, running
 from clickflow.operators.windows import assign_windows
-from clickflow.streaming.epochs import FINAL, EpochLog
+from clickflow.streaming.windowed_topn import check_order
+from clickflow.streaming.epochs import EpochLog
 
 _STATE_SCHEMA = "win_start bigint, n_on bigint, n_allowed bigint, closed boolean"
 
@@ -55,6 +58,7 @@ class AllowedLatenessFirings:
         prev = self.log.previous(spark, epoch_id)
         prev_m = prev["m"] if prev else None
 
+        seen = check_order(batch, self.seq_col, prev)
         rows = batch.select(self.seq_col, self.time_col).where(F.col(self.time_col).isNotNull())
         with_m = previous_max(rows, self.seq_col, self.time_col, "__m")
         if prev_m is not None:
@@ -103,23 +107,15 @@ class AllowedLatenessFirings:
         state_path = f"{self.root}/state/{epoch_id}-{attempt}"
         (merged.withColumn("closed", F.col("closed") | closes).where(~gone)
          .select("win_start", "n_on", "n_allowed", "closed").write.parquet(state_path))
-        self.log.commit(spark, epoch_id, {"m": new_m, "state": state_path, "out": out_path})
-
-    def finish(self, spark: SparkSession) -> None:
-        """End of input: every window with on-time rows that has not closed fires now."""
-        if self.log.is_committed(spark, FINAL):
-            return
-        last = self.log.last(spark)
-        out = None
-        if last and last.get("state"):
-            out = f"{self.root}/out/{FINAL}-{self.log.new_attempt()}"
-            (spark.read.parquet(last["state"]).where(~F.col("closed") & (F.col("n_on") > 0))
-             .select("win_start", F.lit(1).cast("int").alias("firing"), F.col("n_on").cast("bigint").alias("n_rows"))
-             .write.parquet(out))
-        self.log.commit(spark, FINAL, {"out": out})
+        self.log.commit(spark, epoch_id, {"m": new_m, "seq": seen, "state": state_path, "out": out_path})
 
     def result(self, spark: SparkSession) -> DataFrame:
-        paths = [c["out"] for c in self.log.committed(spark).values() if c.get("out")]
-        if not paths:
+        """All firings; windows that have not closed fire with what they hold."""
+        firings = [spark.read.parquet(c["out"]).select("win_start", "firing", "n_rows")
+                   for c in self.log.committed(spark)]
+        last = self.log.last(spark)
+        if not last:
             return spark.createDataFrame([], "win_start bigint, firing int, n_rows bigint")
-        return spark.read.parquet(*paths).select("win_start", "firing", "n_rows")
+        waiting = (spark.read.parquet(last["state"]).where(~F.col("closed") & (F.col("n_on") > 0))
+                   .select("win_start", F.lit(1).cast("int").alias("firing"), F.col("n_on").cast("bigint").alias("n_rows")))
+        return reduce(DataFrame.unionByName, [*firings, waiting])

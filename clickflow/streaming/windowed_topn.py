@@ -23,13 +23,15 @@ State between batches lives on shared storage under ``root``:
   batch delivery.  Nothing is ever deleted.
 
 Each window is emitted once, in the batch whose watermark passes its end; its
-state is dropped then.  ``finish`` emits the windows still open at the end of
-a finite input.
+state is dropped then.  ``result`` adds the windows still open, so a stream that
+ended can go on later.  Rows must come in the order of their sequence numbers: a
+batch that starts below the last number seen is an error.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,16 @@ from clickflow.operators.lateness import window_closed
 from clickflow.operators.prefix import DEFAULT_BLOCK_WIDTH, previous_max
 from clickflow.operators.ranking import top_n
 from clickflow.operators.windows import assign_windows
-from clickflow.streaming.epochs import FINAL, EpochLog
+from clickflow.streaming.epochs import EpochLog
+
+
+def check_order(batch: DataFrame, seq_col: str, before: dict | None) -> int | None:
+    """The greatest sequence number so far; an error if the batch starts below an earlier one."""
+    low, high = batch.agg(F.min(seq_col), F.max(seq_col)).first()
+    last = before.get("seq") if before else None
+    if None not in (low, last) and low < last:
+        raise ValueError(f"rows out of order: {seq_col} {low} came after {last}")
+    return last if high is None else high
 
 
 @dataclass
@@ -89,6 +100,7 @@ class WindowTopN:
         extra = [c for c in (self.late_cols or []) if c not in cols]
         timed = batch.select(*cols, *extra).where(F.col(self.time_col).isNotNull())
 
+        seen = check_order(batch, self.seq_col, prev)
         with_m = previous_max(timed, self.seq_col, self.time_col, "__m",
                               block_width=self.block_width)
         m = F.col("__m") if prev_m is None else F.greatest(F.col("__m"), F.lit(prev_m))
@@ -129,7 +141,7 @@ class WindowTopN:
             self._rank(spark.read.parquet(closed_path)).write.parquet(out_path)
             emitted = out_path
         log.commit(spark, epoch_id, {
-            "attempt": attempt, "m": new_m,
+            "attempt": attempt, "m": new_m, "seq": seen,
             "state": state_path if fsutil.exists(spark, state_path) else None,
             "out": emitted, "late": late_path})
 
@@ -143,28 +155,17 @@ class WindowTopN:
                              (F.col("win_start") + F.lit(self._size_ms)).alias("win_end"),
                              F.col("rnk").cast("int").alias("rnk"))
 
-    def finish(self, spark: SparkSession) -> None:
-        """End of a finite input: emit every window still open."""
-        log = self.log
-        if log.is_committed(spark, FINAL):
-            return
-        last = log.last(spark)
-        out = None
-        if last and last.get("state"):
-            out = f"{self.root}/out/{FINAL}-{log.new_attempt()}"
-            self._rank(spark.read.parquet(last["state"])).write.parquet(out)
-        log.commit(spark, FINAL, {"out": out})
-
-    def result(self, spark: SparkSession) -> DataFrame | None:
-        """Union of every committed emission."""
-        paths = [c["out"] for c in self.log.committed(spark).values() if c.get("out")]
-        if not paths:
-            return None
-        return spark.read.parquet(*paths)
+    def result(self, spark: SparkSession, with_open: bool = True) -> DataFrame | None:
+        """Every committed emission and, unless told otherwise, the windows still open."""
+        outs = [spark.read.parquet(c["out"]) for c in self.log.committed(spark) if c.get("out")]
+        last = self.log.last(spark)
+        if with_open and last and last.get("state"):
+            outs.append(self._rank(spark.read.parquet(last["state"])))
+        return reduce(DataFrame.unionByName, outs) if outs else None
 
     def late_rows(self, spark: SparkSession) -> DataFrame | None:
         """Union of every committed late side output (one row per late row and window)."""
-        paths = [c["late"] for c in self.log.committed(spark).values() if c.get("late")]
+        paths = [c["late"] for c in self.log.committed(spark) if c.get("late")]
         if not paths:
             return None
         return spark.read.parquet(*paths)

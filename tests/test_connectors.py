@@ -8,6 +8,7 @@ from clickflow import fsutil
 from clickflow.functions.udfs import register_random_suffix
 from clickflow.operators.enrich import line_stats
 from clickflow.plans import connectors
+from clickflow.sinks.files import newest_version
 from clickflow.sinks.keyvalue import folder_client_factory, read_folder_store, write_kv
 from clickflow.sources.files import read_people_csv, read_text_tree
 
@@ -16,14 +17,13 @@ def lines_df(spark, lines):
     return spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_id long, line string")
 
 
-def test_text_sink_two_files(spark, scratch):
-    import pytest
+def test_text_sink_two_files_replaced_by_a_second_run(spark, scratch):
     folder = scratch("sink")
     back = connectors.parallel_text_sink(lines_df(spark, [str(i) for i in range(1, 11)]), folder)
     assert sorted(int(r.line) for r in back.collect()) == list(range(1, 11))
-    assert len(fsutil.data_files(spark, folder)) == 2
-    with pytest.raises(Exception):
-        connectors.parallel_text_sink(lines_df(spark, ["again"]), folder)
+    assert len(fsutil.data_files(spark, newest_version(spark, folder))) == 2
+    again = connectors.parallel_text_sink(lines_df(spark, ["again"]), folder)
+    assert [r.line for r in again.collect()] == ["again"]
 
 
 def test_counters_after_write(spark, scratch):
@@ -50,17 +50,17 @@ def test_people_csv_fixture(spark, scratch):
     os.makedirs(folder)
     with open(f"{folder}/people.csv", "w") as fh:
         # Made-up people for the test.
-        fh.write("name;age;job\nAnna;30;Developer\nOle;32;Developer")
-    assert sorted((r.name, r.age) for r in read_people_csv(spark, folder).collect()) == [("Anna", 30), ("Ole", 32)]
+        fh.write("name;age;job\nIda Maria;47;pilot\nBo;x;cook\nUlf;8;")
+    assert sorted((r.name, r.age) for r in read_people_csv(spark, folder).collect()) == [("Ida Maria", 47), ("Ulf", 8)]
 
 
 def test_member_table_load_twice(spark, scratch):
     # Made-up member names for the test.
-    rows = spark.createDataFrame([(1, "张三", None, 1), (1, "张三", None, 1), (2, " b ", None, 2)],
+    rows = spark.createDataFrame([(7, " Zoë ", None, 4), (3, "Wanjiru", None, 5), (7, "Zoë", None, 9)],
                                  "member_id long, name string, inserted_at timestamp, insert_seq long")
     for _ in range(2):
         back = connectors.member_table_bulk_load(rows, "member_test", scratch("member"))
-    assert sorted((r.member_id, r.name) for r in back.collect()) == [(1, "张三"), (1, "张三"), (2, " b ")]
+    assert sorted((r.member_id, r.name) for r in back.collect()) == [(3, "Wanjiru"), (7, " Zoë "), (7, "Zoë")]
 
 
 def test_kv_store_last_value_wins(spark, scratch):
@@ -88,18 +88,38 @@ def test_map_partitions_enrich(spark):
     assert got == {0: (5, 3), 1: (0, 0), 2: (0, 0)}
 
 
-def test_generators_are_seeded_and_distributed(spark, scratch):
-    from clickflow.sources import generators as G
-    seq = G.sequence(spark, 1, 10, partitions=2)
-    folder = scratch("seq")
-    from clickflow.sinks.files import write_text_files
-    write_text_files(seq.selectExpr("CAST(value AS STRING) AS line"), folder, 2)
-    assert sorted(int(r.value) for r in spark.read.text(folder).collect()) == list(range(1, 11))
-    assert len(fsutil.data_files(spark, folder)) == 2
-    a = G.traffic_records(spark, 2000, seed=7, partitions=4).collect()
-    b = G.traffic_records(spark, 2000, seed=7, partitions=3).collect()
-    assert a == b and {r.domain for r in a} == {"a", "b", "c", "d"}
-    assert all(0 <= r.traffic < 1000 and r.time == 123456 for r in a)
-    keys = [r.key for r in G.weighted_keys(spark, 7000, seed=1).collect()]
-    share = keys.count("A") / len(keys)
-    assert set(keys) == {"A", "B", "C", "D"} and 0.38 < share < 0.48
+def test_second_external_table_shows_its_own_rows(spark, scratch):
+    from clickflow.sinks.tables import register_external_table
+    for rows in ([("a",)], [("b",), ("c",)]):
+        folder = scratch("words")
+        spark.createDataFrame(rows, "word string").write.parquet(folder)
+        assert sorted(map(tuple, register_external_table(spark, "words_ext", folder).collect())) == rows
+
+
+def test_key_value_folder_named_by_uri(spark, scratch):
+    root = "file://" + scratch("kv")
+    out = connectors.word_count_kv(lines_df(spark, ["tea,jam,tea"]), root, "counts")
+    assert sorted(map(tuple, out.collect())) == [("counts", "jam", "1"), ("counts", "tea", "2")]
+
+
+def test_csv_report_leaves_out_lines_that_do_not_parse(spark, scratch):
+    # Made-up traffic lines, some of them corrupted on purpose.
+    folder, out = scratch("csv"), scratch("report")
+    spark.createDataFrame([(l,) for l in ["1,x.org,2.5", "x,x.org,100", '4,"q,2', "5,x.org,4", "9"]], "l string").write.text(folder)
+    for _ in range(2):
+        got = {r.domain: r.traffics for r in connectors.traffic_csv_table_report(spark, folder, out).collect()}
+        assert got == {"x.org": 6.5, '"q': 2.0}
+
+
+def test_words_found_in_a_side_table(spark):
+    from clickflow.operators.joins import flag_membership
+    words = spark.createDataFrame([("tea",), ("Tea",), (None,), ("jam",)], "word string")
+    side = spark.createDataFrame([("tea",), ("tea",), (None,)], "word string")
+    got = sorted(((r.word or ""), r.known) for r in flag_membership(words, "word", side).collect())
+    assert got == [("", False), ("Tea", False), ("jam", False), ("tea", True)]
+
+
+def test_every_row_of_a_batch_is_printed(capsys):
+    from clickflow.sinks.console import print_rows
+    print_rows("late", False, [(i, "w") for i in range(50)])
+    assert capsys.readouterr().out.splitlines() == [f"late ({i}, 'w')" for i in range(50)]

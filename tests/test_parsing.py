@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickflow.operators import parsing
 from clickflow.operators.parsing import accepted, parse_app_events, rejected
 from clickflow.plans import events, traffic
 
@@ -56,23 +57,20 @@ def test_strict_parse_fails(spark):
 
 
 def test_traffic_keep_last_and_first(spark):
-    # The two sample traffic files in file order, plus a case with unequal totals.
-    lines = ["10001,a,2000", "10002,b,6000", "10003,c,5000", "10004,a,4000", "10005,c,1000",
-             "2001,e,2000", "20002,f,6000", "20003,g,5000", "20004,e,4000", "20005,g,1000", "30000,h,1", "30001,h,2"]
+    lines = ["50,x.org,1.5", "40,y.net,10", "60,x.org,2", "30,x.org,0.5", "70,z.io,9"]
     df = traffic_raw(spark, lines)
     last = {r.domain: (r.time, r.traffic) for r in traffic.traffic_by_domain(df).collect()}
-    assert last["a"] == (10004, 6000) and last["e"] == (20004, 6000) and last["h"] == (30001, 3)
+    assert last == {"x.org": (30, 4.0), "y.net": (40, 10.0), "z.io": (70, 9.0)}
     first = {r.domain: r.time for r in traffic.traffic_sum_keep_first(df).collect()}
-    assert first["a"] == 10001 and first["e"] == 2001 and first["g"] == 20003
+    assert first == {"x.org": 50, "y.net": 40, "z.io": 70}
 
 
 def test_changelog_fixture(spark):
-    lines = ["10001,a,2000", "10002,b,6000", "10003,c,5000", "10004,a,4000", "10005,c,1000"]
+    lines = ["50,x.org,1.5", "40,y.net,10", "60,x.org,2", "30,x.org,0.5"]
     got = sorted((r.log_seq, r.step, r.is_add, r.domain, r.traffics)
                  for r in traffic.traffic_changelog(traffic_raw(spark, lines)).collect())
-    assert got == [(0, 1, True, "a", 2000), (1, 1, True, "b", 6000), (2, 1, True, "c", 5000),
-                   (3, 1, False, "a", 2000), (3, 2, True, "a", 6000),
-                   (4, 1, False, "c", 5000), (4, 2, True, "c", 6000)]
+    assert got == [(0, 1, True, "x.org", 1.5), (1, 1, True, "y.net", 10), (2, 1, False, "x.org", 1.5),
+                   (2, 2, True, "x.org", 3.5), (3, 1, False, "x.org", 3.5), (3, 2, True, "x.org", 4)]
 
 
 def test_partition_by_rule_places_rows(spark):
@@ -124,3 +122,14 @@ def test_quarantine_and_rows_cover_every_line(spark, scratch):
     pdf = spark.createDataFrame(people, "line_id long, file_name string, line_no int, line string")
     assert [r.name for r in records.people_rows(pdf).collect()] == ["Ana"]
     assert sorted(r.line_no for r in records.people_quarantine(pdf).collect()) == [3, 4]
+
+
+def test_event_lines_hold_one_object_and_any_time(spark):
+    # Made-up event lines, most of them corrupted on purpose.
+    lines = ['{"os":"a","time":9999999999999999}', '{"os":"a"} tail', '{"os":"a"} {"os":"b"}', "{'os':'a'}", ' {"os":"b"} ',
+             '{"os":"a"},{"os":"b"}']
+    raw = spark.createDataFrame(list(enumerate(lines)), "log_seq long, line string")
+    events = parsing.app_events(raw)
+    assert sorted((r.log_seq, r.os) for r in events.collect()) == [(0, "a"), (4, "b")]
+    from clickflow.functions.windows import millis_to_ts
+    assert [r[0] for r in events.orderBy("log_seq").select(millis_to_ts("time")).collect()] == [None, None]

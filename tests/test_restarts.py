@@ -1,0 +1,66 @@
+"""Streams that fail, end and go on."""
+
+import time
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from clickflow import fsutil
+from clickflow.plans import events
+from clickflow.sources.streams import parquet_stream
+from clickflow.streaming import jobs
+from clickflow.streaming.epochs import EpochLog
+
+SCHEMA = "arrival_seq long, arrived_at timestamp, line string"
+
+
+def add_file(spark, folder, times, first):
+    # Made-up word events.
+    rows = [(first + i, None, f"w{i % 2},1,{t}") for i, t in enumerate(times)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    time.sleep(0.02)
+    return rows
+
+
+def test_failed_query_starts_four_times_for_three_restarts(spark, scratch):
+    folder, starts = scratch("in"), []
+    add_file(spark, folder, [1000], 0)
+
+    def fail(batch, epoch_id):
+        starts.append(epoch_id)
+        raise ValueError("made to fail")
+
+    writer = parquet_stream(spark, folder, spark.read.parquet(folder).schema).writeStream.foreachBatch(fail)
+    with pytest.raises(StreamingQueryException):
+        jobs.run_stream(writer, scratch("ck"), restarts=3, restart_delay_s=0.1)
+    assert len(starts) == 4
+
+
+def test_finished_streams_go_on_with_new_files(spark, scratch):
+    folder, counts, firings = scratch("in"), scratch("counts"), scratch("firings")
+    rows = []
+    for first, times in enumerate([[1000, 4000, 12000], [9000, 14000, 13000, 31000], [25000, 33000]]):
+        rows += add_file(spark, folder, times, first * 10)
+        stream = lambda: parquet_stream(spark, folder, spark.read.parquet(folder).schema)
+        whole = spark.createDataFrame(rows, SCHEMA)
+        got, late = jobs.late_word_counts_stream(stream(), counts)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, events.late_word_counts(whole).collect()))
+        assert sorted(map(tuple, late.collect())) == sorted(map(tuple, events.late_word_rows(whole).collect()))
+        fired = jobs.allowed_lateness_firings_stream(stream(), firings)
+        assert sorted(map(tuple, fired.collect())) == sorted(map(tuple, events.allowed_lateness_firings(whole).collect()))
+
+
+def test_rows_out_of_order_are_an_error(spark, scratch):
+    folder, root = scratch("in"), scratch("counts")
+    add_file(spark, folder, [1000], 10)
+    add_file(spark, folder, [2000], 0)
+    stream = parquet_stream(spark, folder, spark.read.parquet(folder).schema, max_files_per_trigger=1)
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        jobs.late_word_counts_stream(stream, root)
+
+
+def test_commit_is_written_whole_and_once(spark, scratch):
+    log = EpochLog(scratch("log"))
+    assert log.commit(spark, 9, {"m": 1}) and not log.commit(spark, 9, {"m": 2}) and log.commit(spark, 10, {"m": 3})
+    assert fsutil.read_text(spark, log.path(9)) == '{"m": 1}'
+    assert log.previous(spark, 10) == {"m": 1} and log.last(spark) == {"m": 3} and log.previous(spark, 9) is None

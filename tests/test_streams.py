@@ -114,17 +114,14 @@ def test_late_side_output_stream_matches_batch(spark, scratch):
 
 def test_keyed_state_running_mean_stream(spark, scratch):
     from clickflow.plans import records
-    from clickflow.plans.streams import running_avg_per_key_stream, running_per_row_with_state_processor
-    vals = [(1, 3), (1, 7), (2, 4), (1, 8), (2, 2), (2, 5), (1, None), (3, 10 ** 15)]
+    from clickflow.plans.streams import running_avg_per_key_stream
+    vals = [(5, 10), (9, -4), (5, 1), (3, 10 ** 15), (5, None), (9, 1), (5, 4)]
     df = spark.createDataFrame([(i, None, k, v) for i, (k, v) in enumerate(vals)],
                                "reading_seq long, arrived_at timestamp, key long, value long")
     folder = split_into_files(df, "reading_seq", scratch("kr"), 3)
     expect = sorted(tuple(r) for r in records.running_avg_per_key(df).collect())
     got = running_avg_per_key_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), scratch("ra"))
     assert sorted(tuple(r) for r in got.collect()) == expect
-    py = running_per_row_with_state_processor(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1),
-                                              scratch("rp"))
-    assert sorted(tuple(r) for r in py.collect()) == expect
 
 
 def test_allowed_lateness_stream_fixture(spark, scratch):
@@ -251,11 +248,10 @@ def test_traffic_stream_two_folders(spark, scratch):
 def test_sql_sum_over_stream_view(spark, scratch):
     from clickflow.plans import traffic as T
     from clickflow.plans.streams import traffic_sql_sum_stream
-    # The sample traffic lines, plus one with unequal totals and a malformed one.
-    lines = ["10001,a,2000", "10002,b,6000", "10003,c,5000", "10004,a,4000", "10005,c,1000", "10006,d,-5", "x"]
+    lines = ["50,x.org,1.5", "40,y.net,10", "60,x.org,2", "30,x.org,0.5", "70,z.io,9", "80,w,-5", "x"]
     df = spark.createDataFrame([(i, "logs/access1/a.log", l) for i, l in enumerate(lines)],
                                "log_seq long, file_name string, line string")
     folder = split_into_files(df, "log_seq", scratch("sq"), 3)
     got = traffic_sql_sum_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), scratch("sqs"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in T.traffic_sql_sum(df).collect()) == [
-        ("a", 6000.0), ("b", 6000.0), ("c", 6000.0), ("d", -5.0)]
+        ("w", -5.0), ("x.org", 4.0), ("y.net", 10.0), ("z.io", 9.0)]

@@ -23,7 +23,7 @@ def lines_df(spark, lines):
 
 
 def test_split_cases(spark):
-    df = lines_df(spark, ["", ",,", ",a,,b", "Oak, Pine, Pine", "World, Elm,,"])
+    df = lines_df(spark, ["", ",,", ",a,,b", "x", "Tea, Jam,,"])
     got = explode_tokens(df, delimiter=",", lower=False, trim=False, keep=["line_id"], pos_col="pos").collect()
     by_line = {}
     for r in got:
@@ -31,18 +31,18 @@ def test_split_cases(spark):
     assert [t for _, t in sorted(by_line[0])] == [""]
     assert 1 not in by_line
     assert [t for _, t in sorted(by_line[2])] == ["", "a", "", "b"]
-    assert [t for _, t in sorted(by_line[4])] == ["World", " Elm"]
+    assert [t for _, t in sorted(by_line[4])] == ["Tea", " Jam"]
 
 
 def test_batch_word_count_fixture(spark):
-    df = lines_df(spark, ["Oak, Pine, Pine", "Elm, Pine, Hello", "World, Elm,,"])
+    df = lines_df(spark, ["Lamp,lamp , LAMP,desk", "desk,chair,sofa,desk,lamp,,,", " Tea"])
     got = {r.word: r.cnt for r in words.word_count(df).collect()}
-    assert got == {"pine": 3, "elm": 2, "oak": 1, "hello": 1, "world": 1}
+    assert got == {"lamp": 4, "desk": 3, "chair": 1, "sofa": 1, "tea": 1}
 
 
 def test_distinct_words_fixture(spark):
-    df = lines_df(spark, ["ash,elm", "ash,oak", "oak,oak"])
-    assert sorted(r.word for r in words.distinct_words(df).collect()) == ["ash", "elm", "oak"]
+    df = lines_df(spark, ["b1,B1, b1,zz", "zz,c"])
+    assert sorted(r.word for r in words.distinct_words(df).collect()) == [" b1", "B1", "b1", "c", "zz"]
 
 
 def test_present_words_drops_blank_keeps_positions(spark):

@@ -10,21 +10,20 @@ def word_events_df(spark, times, words=None):
 
 
 def test_spend_per_user_fixture(spark):
-    lines = ["1000,user1,b,75", "2000,user1,b,65", "2000,user2,b,3", "3000,user1,b,65", "9999,user2,b,3", "19999,user1,b,45"]
+    lines = ["3000,lee,d,7", "12500,kim,a,10.5", "19999,kim,b,0.25", "20000,kim,c,4", "25000,ada,e,1"]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "log_seq long, line string")
     got = sorted((r.user_id, r.win_start.timestamp(), r.total) for r in events.spend_per_user_tumbling(df).collect())
-    assert got == [("user1", 0.0, 205.0), ("user1", 10.0, 45.0), ("user2", 0.0, 6.0)]
+    assert got == [("ada", 20.0, 1.0), ("kim", 10.0, 10.75), ("kim", 20.0, 4.0), ("lee", 0.0, 7.0)]
 
 
 def test_trending_keys_fixture(spark):
-    base = "2023-01-25 17:00:00"
-    keys = ["a"] * 6 + ["b"] * 3 + ["c"] * 2 + ["d"]
-    rows = [(i, f"{k},{base}") for i, k in enumerate(keys)] + [(100, "a,2023-01-25 17:00:05")]
+    ticks = ["q,2025-03-04 10:00:07"] * 4 + ["r,2025-03-04 10:00:07"] + ["z,2025-03-04 10:00:07"] * 3 + ["r,2025-03-04 10:00:12"] * 3
+    rows = list(enumerate(ticks))
     df = spark.createDataFrame(rows, "tick_seq long, line string")
     got = sorted((str(r.win_start), r.key, r.cnt) for r in events.trending_keys(df).collect())
-    assert got == [("2023-01-25 16:59:55", "a", 6), ("2023-01-25 16:59:55", "b", 3),
-                   ("2023-01-25 17:00:00", "a", 7), ("2023-01-25 17:00:00", "b", 3),
-                   ("2023-01-25 17:00:05", "a", 1)]
+    assert got == [("2025-03-04 10:00:00", "q", 4), ("2025-03-04 10:00:00", "z", 3),
+                   ("2025-03-04 10:00:05", "q", 4), ("2025-03-04 10:00:05", "r", 4),
+                   ("2025-03-04 10:00:10", "r", 3)]
 
 
 def test_late_side_output(spark):
@@ -54,12 +53,12 @@ def test_allowed_lateness_fixture(spark):
 
 
 def test_running_avg_fixture(spark):
-    rows = [(i, None, k, v) for i, (k, v) in enumerate([(1, 3), (1, 7), (2, 4), (1, 8), (2, 2), (2, 5)])]
+    rows = [(i, None, k, v) for i, (k, v) in enumerate([(5, 10), (9, -4), (5, 1), (9, 1), (5, 4), (5, 5)])]
     df = spark.createDataFrame(rows, "reading_seq long, arrived_at timestamp, key long, value long")
     got = [r.avg for r in sorted(records.running_avg_per_key(df).collect(), key=lambda r: r.reading_seq)]
-    assert got == [3.0, 5.0, 4.0, 6.0, 3.0, 3.6666666666666665]
+    assert got == [10.0, -4.0, 5.5, -1.5, 5.0, 5.0]
     final = {r.key: r.avg for r in records.final_avg_per_key(df).collect()}
-    assert final == {1: 6.0, 2: 3.6666666666666665}
+    assert final == {5: 5.0, 9: -1.5}
 
 
 def test_exact_sum_no_overflow(spark):
@@ -86,11 +85,11 @@ def test_top_products_fixture(spark):
 
 def test_first_two_per_group(spark):
     from clickflow.plans.words import first_two_per_file
-    rows = [("g1", 1, "ash"), ("g1", 2, "elm"), ("g1", 3, "oak"), ("g1", 4, "ash"),
-            ("g2", 1, "fir"), ("g2", 2, "yew"), ("g2", 3, "pine"), ("g3", 1, "birch")]
+    rows = [("n/a.txt", 1, "u"), ("k.txt", 2, "y"), ("n/a.txt", 3, "v"), ("k.txt", 1, "x"), ("n/a.txt", 2, ""),
+            ("m.txt", 1, "w"), ("k.txt", 3, "z")]
     df = spark.createDataFrame(rows, "path string, line_no int, line string")
     got = sorted((r.path, r.line) for r in first_two_per_file(df).collect())
-    assert got == [("g1", "ash"), ("g1", "elm"), ("g2", "fir"), ("g2", "yew"), ("g3", "birch")]
+    assert got == [("k.txt", "x"), ("k.txt", "y"), ("m.txt", "w"), ("n/a.txt", ""), ("n/a.txt", "u")]
 
 
 def test_processing_time_clock_defaults_to_now(spark):
