@@ -69,12 +69,10 @@ def first_two_per_file(lines: DataFrame, n: int = 2) -> DataFrame:
     return first_n_per_group(lines, ["path"], "line_no", n).select("path", "line_no", "line")
 
 
-def known_words(lines: DataFrame, side_words: DataFrame, side_col: str = "word",
-                max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def known_words(lines: DataFrame, side_words: DataFrame, side_col: str = "word") -> DataFrame:
     """Batch word counts flagged with membership in a small side list."""
     counts = word_count(lines)
-    return flag_membership(counts, "word", side_words.select(col_of(side_col).alias("word")),
-                           "known", max_broadcast_rows)
+    return flag_membership(counts, "word", side_words.select(col_of(side_col).alias("word")), "known")
 
 
 def paren_message(word="word", cnt="cnt"):

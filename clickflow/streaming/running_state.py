@@ -75,5 +75,5 @@ class RunningTotals:
         self.log.commit(spark, epoch_id, {"out": out_path})
 
     def result(self, spark: SparkSession) -> DataFrame | None:
-        paths = [c["out"] for c in self.log.committed(spark).values() if c.get("out")]
+        paths = [c["out"] for c in self.log.committed(spark) if c.get("out")]
         return spark.read.parquet(*paths) if paths else None

@@ -25,6 +25,12 @@ def test_word_count_partial_aggregation(spark, data_dir):
 def test_traffic_reads_only_needed_columns(spark, data_dir):
     text = formatted(traffic.traffic_sum_keep_first(read_table(spark, data_dir, "traffic_log")))
     assert "ReadSchema: struct<log_seq:bigint,line:string>" in text
+    assert "SortAggregate" not in text and "HashAggregate" in text
+
+
+def test_both_traffic_folders_take_one_scan(spark, data_dir):
+    for job in (traffic.traffic_by_domain_job, traffic.union_traffic_logs_job):
+        assert job(spark, data_dir)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
 
 
 def test_batch_jobs_stay_on_the_jvm(spark, data_dir):
