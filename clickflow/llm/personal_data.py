@@ -236,6 +236,18 @@ def default_field() -> Field:
 
 
 SPANS = "array<struct<start: int, end: int, kind: string, plain: boolean>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("plain", pa.bool_())]))
+
+
+def all_spans(column: pa.Array, field: Field) -> Iterable[tuple[str, list[tuple]]]:
+    """Yield each text, a null one as empty, with its spans (start, end, kind, plain) in order."""
+    for at in range(0, len(column), 500):
+        texts = [t or "" for t in column[at:at + 500].to_pylist()]
+        for text, more in zip(texts, field_spans(texts, field)):
+            plain = plain_spans(text)
+            spans = [(*s, True) for s in plain]
+            spans += [(*s, False) for s in more if not any(s[0] < b and a < s[1] for a, b, _ in plain)]
+            yield text, sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def personal_data(text: Column | str, field: Field | None = None) -> Column:
@@ -248,34 +260,27 @@ def personal_data(text: Column | str, field: Field | None = None) -> Column:
 
     @F.arrow_udf(SPANS)
     def find(column: pa.Array) -> pa.Array:
-        out = []
-        for at in range(0, len(column), 500):
-            texts = [t or "" for t in column[at:at + 500].to_pylist()]
-            for text, more in zip(texts, field_spans(texts, field)):
-                plain = plain_spans(text)
-                spans = [(*s, True) for s in plain]
-                spans += [(*s, False) for s in more if not any(s[0] < b and a < s[1] for a, b, _ in plain)]
-                spans.sort(key=lambda s: (s[0], KINDS.index(s[2])))
-                out.append([dict(zip(("start", "end", "kind", "plain"), s)) for s in spans])
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()),
-                                                 ("plain", pa.bool_())])))
+        return pa.array([[dict(zip(("start", "end", "kind", "plain"), s)) for s in spans]
+                         for _, spans in all_spans(column, field)], _SPANS)
     return find(text)
 
 
-def masked(text: Column | str, spans: Column | str) -> Column:
-    """The text with each span replaced by its kind in angle brackets; overlapping spans are merged."""
+def masked(text: Column | str, field: Field | None = None) -> Column:
+    """The text with its personal data replaced by the kind in angle brackets.
+
+    Of overlapping spans the first gives the kind for all.  A null text stays null.
+    """
+    field = field or default_field()
+
     @F.arrow_udf("string")
-    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
+    def mask(column: pa.Array) -> pa.Array:
         out = []
-        for text, own in zip(texts, found):
-            if not own.is_valid or not len(own) or not text.is_valid:
-                out.append(text.as_py())
-                continue
-            text, parts, done = text.as_py(), [], 0
-            for span in own.as_py():
-                if span["start"] >= done:
-                    parts += [text[done:span["start"]], f"<{span['kind']}>"]
-                done = max(done, span["end"])
+        for text, spans in all_spans(column, field):
+            parts, done = [], 0
+            for start, end, kind, _ in spans:
+                if start >= done:
+                    parts += [text[done:start], f"<{kind}>"]
+                done = max(done, end)
             out.append("".join([*parts, text[done:]]))
-        return pa.array(out, pa.string())
-    return mask(text, spans)
+        return pa.array(out, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
+    return mask(text)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickflow.llm import toxicity
 from clickflow.llm.byte_bpe import ByteBpe
 from clickflow.llm.decontamination import Benchmark
-from clickflow.llm.personal_data import masked, personal_data
+from clickflow.llm.personal_data import masked
 from clickflow.llm.samples import in_fold
 from clickflow.llm.shingle_join import near_duplicates
 from clickflow.llm.tables import if_small, stored, with_small_batches
@@ -54,8 +54,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     with_small_batches(spark)
-    text = masked("text", personal_data("text"))
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return (docs.withColumn("text", masked("text"))
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
