@@ -6,8 +6,9 @@ tags met in it and the elements that enclose it.  The ratio of text to tags,
 smoothed over neighbouring lines by a Gaussian, separates into two clusters; the
 lines of the upper one vote for the elements that enclose them.  The content
 region is the innermost container that holds nearly all of that text, and all of
-its lines are taken, short ones too.  Elements that never hold article text, such as
-menus, forms, adverts and comment lists, are left out by name.
+its lines are taken, short ones too.  Elements that seldom hold article text, such as
+menus, forms, adverts and comment lists, are left out by name, unless they enclose
+an article or, on a page that marks none, most of the text.
 """
 
 from __future__ import annotations
@@ -28,16 +29,20 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 SILENT = frozenset("noscript script style svg template".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold no article text.
-ASIDE = frozenset("aside button dialog footer form head iframe menu nav noscript object option script select style "
-                  "svg template textarea title".split())
-#: Words in class, id or role that say the same of any element.
+#: Elements that hold no text of the page itself.
+HIDDEN = SILENT | frozenset("iframe option select textarea title".split())
+#: Elements that hold no article text, unless they are wrapped around it.
+ASIDE = frozenset("aside button dialog footer form head header menu nav object".split())
+#: Whole names in class, id or role that say the same of any element.
 ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                         "cookies disqus footer header menu nav navbar navigation newsletter notice popup promo related "
                         "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget "
-                        "complementary contentinfo search".split())
+                        "complementary contentinfo search "
+                        "comment-body comment-list comment-respond comments-area cookie-banner cookie-notice "
+                        "main-navigation nav-menu related-posts share-buttons site-footer site-header skip-link "
+                        "social-links widget-area".split())
 #: The same for elements that are an article themselves.
-ASIDE_ARTICLES = frozenset("ad ads comment comments promo related replies sponsored".split())
+ASIDE_ARTICLES = frozenset("ad ads comment comment-body comments promo related replies sponsored".split())
 #: A start tag of the key ends an open element of these names, up to the elements that contain them.
 ENDS = {"p": ("p",), "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"),
         "td": ("td", "th", "p"), "th": ("td", "th", "p"), "option": ("option",)}
@@ -48,12 +53,21 @@ SIGMA, HELD = 1.5, 0.9
 
 
 class Lines(HTMLParser):
-    """Collects (text, tags, enclosing containers) for each line of a page."""
+    """Collects (text, tags, enclosing containers) for each line of a page.
 
-    def __init__(self):
+    Elements are numbered in page order; those in ``kept`` are not left out by name.
+    """
+
+    def __init__(self, kept: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.kept = kept
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.articles = set()
+        #: Number of the outermost hidden element that is open.
+        self.hidden = 0
+        #: Characters and articles met so far, and for elements left out by name those inside them.
+        self.met = np.zeros(2, np.int64)
+        self.asides: dict[int, np.ndarray] = {}
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.parts: list[str] = []
         self.tags = self.count = 0
@@ -69,20 +83,32 @@ class Lines(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def close_from(self, place: int) -> None:
+        """Close the open element at ``place`` and all inside it."""
+        for _, number, _ in self.open[place:]:
+            if number in self.asides:
+                self.asides[number] = self.met - self.asides[number]
+            if number == self.hidden:
+                self.hidden = 0
+        del self.open[place:]
+
+    def wrappers(self) -> frozenset[int]:
+        """Elements left out by name that hold an article or, where there is none, most of the text."""
+        self.close_from(1)
+        text, articles = self.met
+        return frozenset(n for n, (own, held) in self.asides.items() if held or not articles and 2 * own > text)
+
     def close_open(self, names: tuple[str, ...]) -> None:
         """Close the last open element of ``names``, but none that holds the nearest container."""
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place][0] in names:
-                del self.open[place:]
+                self.close_from(place)
                 return
             if self.open[place][0] in HOLDS:
                 return
 
     def is_aside(self, tag, attrs) -> bool:
-        if self.open[-1][2]:
-            return True
-        words = {w for name, value in attrs if name in ("class", "id", "role")
-                 for w in re.split(r"[^a-z]+", (value or "").lower())}
+        words = {w for name, value in attrs if name in ("class", "id", "role") for w in (value or "").lower().split()}
         if tag in ("html", "body", "main"):
             return False
         if tag == "article":
@@ -98,9 +124,18 @@ class Lines(HTMLParser):
         if tag not in INLINE and tag not in SILENT:
             self.close_open(ENDS.get(tag, ("p",)))
         self.count += 1
-        aside = self.is_aside(tag, attrs)
-        if tag in ("article", "main") and not aside:
-            self.articles.add(self.count)
+        aside = self.open[-1][2]
+        if self.hidden:
+            pass
+        elif tag in HIDDEN:
+            self.hidden, aside = self.count, True
+        elif self.is_aside(tag, attrs):
+            if self.count not in self.kept:
+                self.asides[self.count], aside = self.met.copy(), True
+        elif tag in ("article", "main"):
+            self.met[1] += 1
+            if not aside:
+                self.articles.add(self.count)
         self.open.append((tag, self.count, aside))
 
     def handle_startendtag(self, tag, attrs):
@@ -110,12 +145,14 @@ class Lines(HTMLParser):
         self.end_line(tag)
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place][0] == tag:
-                del self.open[place:]
+                self.close_from(place)
                 return
             if tag not in HOLDS and self.open[place][0] in HOLDS:
                 return
 
     def handle_data(self, data):
+        if not self.hidden:
+            self.met[0] += len(data.strip())
         if not self.open[-1][2]:
             self.parts.append(data)
 
@@ -138,12 +175,19 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return level >= limit
 
 
-def main_text(html: str | None) -> str:
-    """Blocks of the content region in page order, two line feeds between them."""
-    parser = Lines()
-    parser.feed(html or "")
+def page_lines(html: str, kept: frozenset[int] = frozenset()) -> Lines:
+    """The lines of a page; it is read again if an element left out by name encloses its text."""
+    parser = Lines(kept)
+    parser.feed(html)
     parser.close()
     parser.end_line("html")
+    wrappers = parser.wrappers()
+    return page_lines(html, kept | wrappers) if wrappers else parser
+
+
+def main_text(html: str | None) -> str:
+    """Blocks of the content region in page order, two line feeds between them."""
+    parser = page_lines(html or "")
     lines = parser.lines
     if not lines:
         return ""

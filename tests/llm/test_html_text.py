@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from clickflow.llm.html_text import content_lines, extracted, main_text
 
@@ -27,6 +28,25 @@ def test_headings_inline_marks_references_and_open_tags():
     assert main_text(html) == "\n\n".join(["Goats & hats", STORY[0], f"Two words! {STORY[1]}", STORY[3], "café"])
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout no-sidebar'", "div class='elementor-widget-container'",
+                                     "div class='widget'", "form id='page'", "div id='header'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_named_like_asides_keep_their_text(wrapper, inner):
+    html = page(f"<{wrapper}><{inner}>", *(f"<p>{text}</p>" for text in STORY), f"</{inner}><div class='share'>Tell a friend</div>",
+                f"</{wrapper.split()[0]}>")
+    assert main_text(html) == "\n\n".join(STORY)
+
+
+def test_long_advert_beside_a_short_article_and_articles_of_comments():
+    html = page(f"<div class='ad'>{STORY[0]}</div><article><p>{STORY[2]}</p></article>",
+                f"<ol class='comments'><li class='comment'><article class='comment-body'>{STORY[1]}</article></ol>")
+    assert main_text(html) == STORY[2]
+
+
+def test_head_without_end_tag():
+    assert main_text(f"<html><head><title>Ferry</title><body><p>{STORY[0]}</p></body></html>") == STORY[0]
+
+
 def test_clusters_of_the_smoothed_ratio():
     ratios = np.array([2.0] * 10 + [90.0] * 8 + [3.0] * 10)
     assert np.flatnonzero(content_lines(ratios)).tolist() == list(range(10, 18))
