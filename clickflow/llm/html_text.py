@@ -5,8 +5,10 @@ per block of running text, each with the characters of text and the number of
 tags met in it and the elements that enclose it.  The ratio of text to tags,
 smoothed over neighbouring lines by a Gaussian, separates into two clusters; the
 lines of the upper one vote for the elements that enclose them.  The content
-region is the innermost container that holds nearly all of that text, and all of
-its lines are taken, short ones too.  Elements that seldom hold article text, such as
+region is the innermost article that holds nearly all of that text, or else the
+innermost container that holds all of it, and all of its lines are taken, short ones
+too.  So are other articles, headings, lines of the upper cluster anywhere, and lines
+that stand directly beside the region, such as an introduction.  Elements that seldom hold article text, such as
 menus, forms, adverts and comment lists, are left out by name, unless they enclose
 an article or, on a page that marks none, most of the text.
 """
@@ -48,12 +50,15 @@ ENDS = {"p": ("p",), "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "d
         "td": ("td", "th", "p"), "th": ("td", "th", "p"), "option": ("option",)}
 HOLDS = frozenset("article aside blockquote body div dl footer form header html main nav ol section table ul".split())
 _SPACE = re.compile(r"\s+")
-#: Width of the smoothing, and the share of the chosen lines' text that the region must hold.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Width of the smoothing, and the share of the chosen lines' text that an article must hold to be the region.
 SIGMA, HELD = 1.5, 0.9
+#: Characters per tag of plain running text; more do not count, so that one long paragraph does not outweigh the others.
+FULL = 40
 
 
 class Lines(HTMLParser):
-    """Collects (text, tags, enclosing containers) for each line of a page.
+    """Collects (text, tags, enclosing containers, whether a heading) for each line of a page.
 
     Elements are numbered in page order; those in ``kept`` are not left out by name.
     """
@@ -62,13 +67,14 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.kept = kept
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
-        self.articles = set()
+        #: Elements article and main, and of these the articles.
+        self.articles, self.stories = set(), set()
         #: Number of the outermost hidden element that is open.
         self.hidden = 0
         #: Characters and articles met so far, and for elements left out by name those inside them.
         self.met = np.zeros(2, np.int64)
         self.asides: dict[int, np.ndarray] = {}
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.parts: list[str] = []
         self.tags = self.count = 0
 
@@ -79,7 +85,8 @@ class Lines(HTMLParser):
             return
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append((text, self.tags, tuple(n for name, n, _ in self.open if name in HOLDS or not n)))
+            self.lines.append((text, self.tags, tuple(n for name, n, _ in self.open if name in HOLDS or not n),
+                               any(name in HEADINGS for name, _, _ in self.open)))
             self.tags = 0
         self.parts = []
 
@@ -136,6 +143,8 @@ class Lines(HTMLParser):
             self.met[1] += 1
             if not aside:
                 self.articles.add(self.count)
+                if tag == "article":
+                    self.stories.add(self.count)
         self.open.append((tag, self.count, aside))
 
     def handle_startendtag(self, tag, attrs):
@@ -191,16 +200,19 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    chosen = content_lines(np.array([len(text) / tags for text, tags, _ in lines]))
+    chosen = content_lines(np.array([min(len(text) / tags, FULL) for text, tags, _, _ in lines]))
     size, count = defaultdict(int), defaultdict(int)
-    for (text, _, path), take in zip(lines, chosen):
+    for (text, _, path, _), take in zip(lines, chosen):
         for number in path:
             size[number] += len(text) * bool(take)
             count[number] += 1
     # Containers that hold most of the text enclose each other; the last one opened is the innermost.
     region = max([number for number in parser.articles if size[number] >= HELD * size[0]]
-                 or [number for number in size if size[number] >= HELD * size[0] and count[number] > 1] or [0])
-    return "\n\n".join(text for text, _, path in lines if region in path)
+                 or [number for number in size if size[number] == size[0] and count[number] > 1] or [0])
+    around = next(set(path[:path.index(region)]) for _, _, path, _ in lines if region in path)
+    return "\n\n".join(text for (text, _, path, heading), take in zip(lines, chosen)
+                       if take or heading or region in path or path[-1] in around
+                       or not parser.stories.isdisjoint(path))
 
 
 def extracted(html: Column | str) -> Column:

@@ -43,6 +43,18 @@ def test_long_advert_beside_a_short_article_and_articles_of_comments():
     assert main_text(html) == STORY[2]
 
 
+@pytest.mark.parametrize("blocks", [
+    ["<div><h1>", "The ferry", "</h1><div>", STORY[0], "</div></div>"],
+    ["<div><div><h1>", "The ferry", "</h1></div><div><p>", STORY[0], "<p>", STORY[1], "</div></div>"],
+    ["<div><p>", "How it began.", "</p><section><p>", STORY[0] * 9, "<p>", STORY[1] * 9, "</section><p>", "The end.", "</div>"],
+    ["<div><p>", STORY[0], "</p><section><p>", STORY[1] * 30, "<p>", STORY[3] * 30, "</section><p>", STORY[3], "</div>"],
+    ["<div><div><p>", STORY[0], "</div><section><p>", STORY[1] * 30, "<p>", STORY[3] * 30, "</section><div><p>", STORY[3], "</div></div>"],
+    ["<article><p>", STORY[0] * 20, "<p>", STORY[1] * 20, "</article><article><p>", STORY[2], "</article>"],
+    ["<h1>", "The ferry", "</h1><main><p>", STORY[0] * 20, "<p>", STORY[1], "</main><div><p>", STORY[3], "</div>"]])
+def test_text_around_the_longest_part_stays(blocks):
+    assert main_text(page(*blocks)) == "\n\n".join(blocks[1::2])
+
+
 def test_head_without_end_tag():
     assert main_text(f"<html><head><title>Ferry</title><body><p>{STORY[0]}</p></body></html>") == STORY[0]
 
