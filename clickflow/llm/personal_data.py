@@ -70,7 +70,8 @@ def plain_spans(text: str) -> list[Span]:
 # The random field tags words as outside, or as first or later word of an email or phone span.
 TAGS = ("", "email", "email+", "phone", "phone+")
 _WORD = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|[_\d]")
-_SIGNAL = re.compile(r"[0-9@]|[(\[-] ?(?:at|AT) ?[)\]-]|\b(?:dot|DOT)\b")
+# The last form is "at" before a dotted name, whose first part has at most 63 characters in any host name.
+_SIGNAL = re.compile(r"[0-9@]|[(\[-] ?at ?[)\]-]|\bdot\b|\bat\b\W*+[\w-]{1,63}+\.\w", re.I)
 #: Characters read on both sides of a signal.
 REACH = 60
 _CUES = frozenset("at dot call phone tel fax mobile telefon téléphone number mail ring text address contact com org "
@@ -200,11 +201,15 @@ def _windows(text: str) -> Iterable[tuple[int, int]]:
 
 _WRITTEN_OUT = re.compile(r"(?:@|\bat\b)\W*[\w-]+(?:\.\w|\W+dot\W+\w)", re.I)
 
+#: No mailbox: a word before "at" that leads to a web page, or after it a page's address or the end of a sentence.
+_NO_MAILBOX = re.compile(r"(?:.*\s)?(?:available|found|here|hosted|looked|looking|met|more|published|seen)\s+at\s|"
+                   r".*\bat\s+(?:https?:|www\.|(?-i:[a-z]+\.[A-Z][a-z]))", re.I)
+
 
 def _plausible(kind: str, text: str) -> bool:
     if kind == "phone":
         return 7 <= sum("0" <= c <= "9" for c in text) <= 15
-    return bool(_WRITTEN_OUT.search(text))
+    return bool(_WRITTEN_OUT.search(text)) and not _NO_MAILBOX.match(text)
 
 
 def field_spans(texts: list[str], field: Field) -> list[list[Span]]:

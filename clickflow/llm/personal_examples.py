@@ -11,6 +11,10 @@ contact [email r.lang [at] uni.example.net] about the seminar
 mail [email old_tom at example dot org] if the door is locked
 reach us: [email info (at) shop (dot) example (dot) com] or by letter
 send it to [email kim99 @ example.com] before noon
+[email nora at example.org]
+Write to [email Nora At Example.Org] today
+the keys are with [email Ben at Example.com] until noon
+[email ida [at] example.org]
 you can ask [email lea.b AT web DOT example DOT de] for a copy
 schreib an [email post at amt dot example dot de] oder komm vorbei
 escribe a [email luz (at) casa.example.es] mañana

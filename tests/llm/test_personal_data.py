@@ -65,6 +65,16 @@ def test_field_adds_written_out_forms_and_leaves_numbers_alone():
     assert [[s[2] for s in spans] for spans in found] == [["email"], ["phone"], ["email"], [], [], []]
 
 
+def test_addresses_with_a_plain_at_need_no_digit_nearby():
+    # People and addresses are made up for the test.
+    hits = {"write to jane at example.org": "jane at example.org", "Write to Jane At Example.Org today": "Jane At Example.Org",
+            "ask jane AT example.org": "jane AT example.org", "ask omar At example Dot com": "omar At example Dot com"}
+    clean = ["we met at example.org", "more at www.example.com", "he stayed at home.Then he left", "look at the river. Then go"]
+    found = field_spans([*hits, *clean], default_field())
+    assert [[text[a:b] for a, b, _ in spans] for text, spans in zip(hits, found)] == [[part] for part in hits.values()]
+    assert found[len(hits):] == [[], [], [], []]
+
+
 def test_columns_with_odd_rows(spark):
     # The addresses are made up for the test.
     texts = ["mail a.b@example.org or +1 (212) 555-0100", "", None, "x " * 300_000 + "c@example.org", "10.0.0.1 10.0.0.1"]
