@@ -31,18 +31,25 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows that share that id one stays.  Documents without an id stay.
+    Different texts that share an id are different documents.  Of rows that share
+    both id and text one stays.  Documents without an id stay.
     """
     with_small_batches(spark)
-    groups = stored(near_duplicates(docs), "groups")
-    others = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct(), "others")
-    kept = docs.join(if_small(others), docs.doc_id == F.col("other_id"), "left_anti")
-    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
-                      .select(F.col("doc_id").alias("other_id")), "repeated")
+    text_hash = F.xxhash64("text")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text_hash.alias("text_hash")))
+    groups = stored(near_duplicates(docs.select(row.alias("row"), "text"), "row"), "groups")
+
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        return stored(rows.select(F.col("row.doc_id").alias("other_id"), F.col("row.text_hash").alias("other_hash")), name)
+
+    own = (F.col("doc_id") == F.col("other_id")) & (text_hash == F.col("other_hash"))
+    others = listed(groups.where("row <> component_id").select("row").distinct(), "others")
+    kept = docs.join(if_small(others), own, "left_anti")
+    repeated = listed(groups.where("row = component_id").groupBy("row").count().where("count > 1"), "repeated")
     if repeated.isEmpty():
         return kept
-    once = kept.join(if_small(repeated), kept.doc_id == F.col("other_id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(if_small(repeated), kept.doc_id == F.col("other_id"), "left_anti").unionByName(once)
+    once = kept.join(if_small(repeated), own, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(if_small(repeated), own, "left_anti").unionByName(once)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

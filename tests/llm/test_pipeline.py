@@ -50,3 +50,13 @@ def test_each_stage_takes_effect(spark, scratch):
     assert set(kept) == clean | {504, 505, 506}
     assert all(kept[i] == texts[i] for i in clean)
     assert kept[504].endswith("write to <email> soon") and kept[505] == kept[506] == ""
+
+
+def test_different_texts_that_share_an_id_are_different_documents(spark):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(rng.choices(WORDS, k=60)) for _ in range(4))
+    rows = [(1, a), (2, b), (2, a + " word7"), (3, c), (3, d), (3, d), (4, b), (5, ""), (5, None), (None, a), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()]
+    expected = [(1, a), (2, b), (3, c), (3, d), (5, ""), (5, None), (None, a), (None, c)]
+    assert sorted(got, key=str) == sorted(expected, key=str)
