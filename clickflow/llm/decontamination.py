@@ -4,7 +4,9 @@ An item may differ from its place in a document by a share of its length, its
 error budget.  Cut into one piece more than that budget, at least one piece must
 stand there unchanged, whatever the edits.  An automaton finds all exact piece
 hits in one pass over a text, and Myers' bit-parallel edit distance decides
-around each hit.  Case and the kind and amount of white space do not count.
+around each hit.  Case and the kind and amount of white space do not count.  Short
+items are found too, where they begin and end with a word; as they also occur by
+chance, callers that act on a hit may want to leave them out of the table.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 #: Share of an item's characters that edits may touch.
 ERRORS = 0.08
-#: Shorter items occur by chance and are left out.
-LEAST = 20
+#: Items of fewer characters must begin and end at word boundaries.  Their budget is one edit at most.
+SHORT = 20
 #: Characters of items searched for in one pass; larger benchmarks take several.
 PASS_CHARS = 8_000_000
 
@@ -50,6 +52,26 @@ def distance_within(item: str, text: str, most: int) -> int:
     return best
 
 
+def _is_boundary(text: str, place: int) -> bool:
+    """Whether no word goes on at ``place``; scripts from U+2E80 on are written without spaces."""
+    return not all(c.isalnum() and c < "\u2e80" for c in (text[place - 1:place] or " ", text[place:place + 1] or " "))
+
+
+def short_distance(item: str, text: str, start: int, budget: int) -> int:
+    """Edits, 0 or 1, between ``item`` and whole words of ``text`` from about ``start``, or 2 if there are more."""
+    best = 2
+    for a in range(max(0, start - budget), start + budget + 1):
+        for b in range(a + len(item) - budget, min(a + len(item) + budget, len(text)) + 1):
+            if a < b and _is_boundary(text, a) and _is_boundary(text, b):
+                part = text[a:b]
+                same = next((i for i, (c, d) in enumerate(zip(item, part)) if c != d), min(len(item), len(part)))
+                if item == part:
+                    return 0
+                if budget and (item[same + 1:] in (part[same + 1:], part[same:]) or item[same:] == part[same + 1:]):
+                    best = 1
+    return best
+
+
 class Items:
     """Items with their error budgets, and an automaton of their pieces."""
 
@@ -73,6 +95,11 @@ class Items:
             for number, end in places:
                 key, item, budget = self.items[number]
                 start = last + 1 - end
+                if len(item) < SHORT:
+                    edits = 2 if best.get(key) == 0 else short_distance(item, text, start, budget)
+                    if edits <= budget:
+                        best[key] = min(edits, best.get(key, edits))
+                    continue
                 # The last comparison also covers places up to the budget further on.
                 if best.get(key) == 0 or number in checked and 0 <= start - checked[number] <= budget:
                     continue
@@ -96,7 +123,7 @@ class Benchmark:
         self._parts = []
         for number in range(passes):
             part = rows.where(F.pmod(F.xxhash64("key", "text"), F.lit(passes)) == number).collect()
-            kept = sorted(((r.key, plain(r.text)) for r in part if r.key is not None and len(plain(r.text)) >= LEAST), key=str)
+            kept = sorted(((r.key, plain(r.text)) for r in part if r.key is not None and plain(r.text)), key=str)
             self._parts.append(items.sparkSession.sparkContext.broadcast(kept))
 
     def found_in(self, text: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm import toxicity
 from clickflow.llm.byte_bpe import ByteBpe
-from clickflow.llm.decontamination import Benchmark
+from clickflow.llm.decontamination import SHORT, Benchmark
 from clickflow.llm.personal_data import masked
 from clickflow.llm.samples import in_fold
 from clickflow.llm.shingle_join import near_duplicates
@@ -53,9 +53,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also with a few edits."""
+    """Drop documents that hold a benchmark item, also with a few edits.
+
+    Items of fewer than four words and ``SHORT`` characters, such as the answer
+    "yes", stand in clean documents too and do not count.
+    """
     with_small_batches(spark)
-    return docs.where(F.size(Benchmark(read_table(spark, sf_dir, "benchmark")).found_in("text")) == 0)
+    text = F.trim("text")
+    items = read_table(spark, sf_dir, "benchmark").where((F.length(text) >= SHORT) | (F.size(F.split(text, r"\s+")) >= 4))
+    return docs.where(F.size(Benchmark(items).found_in("text")) == 0)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

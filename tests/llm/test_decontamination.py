@@ -59,6 +59,16 @@ def test_equals_comparison_with_every_item(spark):
     assert got[len(texts) - 1, 5] == 0
 
 
+def test_short_items_stand_at_word_boundaries(spark):
+    items = spark.createDataFrame([("a", "What is 7 times 8?"), ("b", "art"), ("c", "光合作用"), ("d", "x")], "item_id string, text string")
+    texts = {"He asked: what is  7 times 8? Nobody knew.": {"a": 0}, "(What is 7 times 8)": {"a": 1}, "what is 17 times 8?": {"a": 1},
+             "somewhat is 7 times 8?": {}, "the party starts": {}, "Modern art, then": {"b": 0}, "植物的光合作用很重要": {"c": 0}, "": {}}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: {h["item"]: h["edits"] for h in r.hits}
+           for r in docs.select("text", Benchmark(items).found_in("text").alias("hits")).collect()}
+    assert got == texts
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
