@@ -12,13 +12,15 @@ chance, callers that act on a hit may want to leave them out of the table.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.tables import stored
+
 #: Share of an item's characters that edits may touch.
 ERRORS = 0.08
 #: Items of fewer characters must begin and end at word boundaries.  Their budget is one edit at most.
@@ -111,24 +113,43 @@ class Items:
         return best
 
 
+def in_parts(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list[DataFrame]:
+    """Cut a benchmark table into parts of about ``PASS_CHARS`` characters, one for each pass over the documents."""
+    passes = (items.agg(F.sum(F.length(F.col(text_col).cast("string")))).first()[0] or 0) // PASS_CHARS + 1
+    return [items.where(F.pmod(F.xxhash64(id_col), F.lit(passes)) == number) for number in range(passes)]
+
+
+def each_pass(items: DataFrame, search: Callable[[Benchmark], DataFrame]) -> Iterator[DataFrame]:
+    """Yield what ``search`` returns for each part of a benchmark table of any size.
+
+    Only one part at a time is in memory: a result is written before the next part
+    is collected.  The last one, often the only one, is left for Spark to compute.
+    """
+    *before, last = in_parts(items)
+    for part in before:
+        benchmark = Benchmark(part)
+        yield stored(search(benchmark), "benchmark-pass")
+        benchmark.close()
+    yield search(Benchmark(last))
+
+
 class Benchmark:
-    """Finds the items of a benchmark table; its size is bounded per pass over the documents."""
+    """Finds the items of a benchmark table that fits in memory; ``each_pass`` takes larger ones."""
 
     def __init__(self, items: DataFrame, id_col: str = "item_id", text_col: str = "text", errors: float = ERRORS):
         rows = items.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
-        size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-        passes = size // PASS_CHARS + 1
         self._key = rows.schema["key"].dataType.simpleString()
         self._errors = errors
-        self._parts = []
-        for number in range(passes):
-            part = rows.where(F.pmod(F.xxhash64("key", "text"), F.lit(passes)) == number).collect()
-            kept = sorted(((r.key, plain(r.text)) for r in part if r.key is not None and plain(r.text)), key=str)
-            self._parts.append(items.sparkSession.sparkContext.broadcast(kept))
+        kept = sorted(((r.key, plain(r.text)) for r in rows.collect() if r.key is not None and plain(r.text)), key=str)
+        self._items = items.sparkSession.sparkContext.broadcast(kept)
 
     def found_in(self, text: Column | str) -> Column:
         """Array of (item, edits) for a text, empty for a null or empty one."""
-        return F.concat(*(_finder(part, self._errors, self._key)(text) for part in self._parts))
+        return _finder(self._items, self._errors, self._key)(text)
+
+    def close(self) -> None:
+        """Free the items; columns made by ``found_in`` can no longer be computed."""
+        self._items.destroy()
 
 
 def _finder(part, errors, key_type):

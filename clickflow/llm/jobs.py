@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import neighbours, personal_data, quality, sharding, shingle_join, token_files, toxicity
 from clickflow.llm.byte_bpe import ByteBpe
-from clickflow.llm.decontamination import Benchmark
+from clickflow.llm.decontamination import Benchmark, each_pass
 from clickflow.llm.html_text import extracted
 from clickflow.llm.samples import in_fold
 from clickflow.llm.tables import with_small_batches
@@ -28,10 +29,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, exactly or with few edits: (doc_id, item_id, edits)."""
-    benchmark = Benchmark(read_table(spark, data_dir, "benchmark"))
-    return (_documents(spark, data_dir)
-            .select("doc_id", F.explode(benchmark.found_in("text")).alias("hit"))
-            .select("doc_id", F.col("hit.item").alias("item_id"), "hit.edits"))
+    docs = _documents(spark, data_dir)
+
+    def leaks(benchmark: Benchmark) -> DataFrame:
+        return (docs.select("doc_id", F.explode(benchmark.found_in("text")).alias("hit"))
+                .select("doc_id", F.col("hit.item").alias("item_id"), "hit.edits"))
+    return reduce(DataFrame.unionByName, each_pass(read_table(spark, data_dir, "benchmark"), leaks))
 
 
 def _predictions(docs: DataFrame, score, held_out) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm import toxicity
 from clickflow.llm.byte_bpe import ByteBpe
-from clickflow.llm.decontamination import SHORT, Benchmark
+from clickflow.llm.decontamination import SHORT, Benchmark, each_pass
 from clickflow.llm.personal_data import masked
 from clickflow.llm.samples import in_fold
 from clickflow.llm.shingle_join import near_duplicates
@@ -61,7 +61,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     with_small_batches(spark)
     text = F.trim("text")
     items = read_table(spark, sf_dir, "benchmark").where((F.length(text) >= SHORT) | (F.size(F.split(text, r"\s+")) >= 4))
-    return docs.where(F.size(Benchmark(items).found_in("text")) == 0)
+
+    def clean(benchmark: Benchmark) -> DataFrame:
+        return docs.where(F.size(benchmark.found_in("text")) == 0)
+    # Each pass reads what the one before it kept.
+    for docs in each_pass(items, clean):
+        pass
+    return docs
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from clickflow.llm.decontamination import ERRORS, Benchmark, distance_within, plain
+from clickflow.llm import decontamination
+from clickflow.llm.decontamination import ERRORS, Benchmark, distance_within, each_pass, plain
 
 
 def edits_by_table(item, text):
@@ -69,6 +70,21 @@ def test_short_items_stand_at_word_boundaries(spark):
     assert got == texts
 
 
+def test_a_large_benchmark_is_searched_part_by_part(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASS_CHARS", 100)
+    rows = [(f"k{i}", f"question number {i} about the old harbour") for i in range(12)]
+    items = spark.createDataFrame(rows, "item_id string, text string")
+    docs = spark.createDataFrame([(f"so {text} it was",) for _, text in rows[:5]], "text string")
+    held, most = set(), []
+    made, closed = Benchmark.__init__, Benchmark.close
+    monkeypatch.setattr(Benchmark, "__init__", lambda self, part: (held.add(self), most.append(len(held)), made(self, part))[-1])
+    monkeypatch.setattr(Benchmark, "close", lambda self: (held.discard(self), closed(self))[-1])
+    found = [r.hit["item"] for hits in each_pass(items, lambda b: docs.select(F.explode(b.found_in("text")).alias("hit")))
+             for r in hits.where("hit.edits = 0").collect()]
+    assert sorted(found) == ["k0", "k1", "k2", "k3", "k4"]
+    assert len(most) > 3 and max(most) == 1
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
