@@ -78,6 +78,13 @@ def stable_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared root and continue from its files."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
