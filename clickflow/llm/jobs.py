@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import neighbours, personal_data, quality, sharding, shingle_join, token_files, toxicity
+from clickflow.llm import (neighbours, ngram_model, personal_data, quality, sharding, shingle_join, token_files,
+                           toxicity, vector_codes)
 from clickflow.llm.byte_bpe import ByteBpe
 from clickflow.llm.decontamination import Benchmark, each_pass
 from clickflow.llm.html_text import extracted
@@ -108,3 +109,20 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near-duplicates of every document."""
     return shingle_join.near_duplicates(_documents(spark, data_dir))
+
+
+def text_log_probabilities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from those outside the held-out fifth."""
+    held_out = in_fold(F.col("doc_id"), 5, 1)
+    scores = ngram_model.log_probabilities(_documents(spark, data_dir), ~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def vector_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every vector, with the error of all vectors that share its label."""
+    coded, codebooks = vector_codes.vector_codes(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.checksum(codebooks)).alias("codebooks_sha256"))
