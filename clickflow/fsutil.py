@@ -6,8 +6,6 @@ Going through the JVM keeps these correct for any storage Spark can read
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -45,33 +43,3 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files in a Spark output folder (no markers or checksums)."""
     return [n for n in list_children(spark, path)
             if not n.startswith(("_", ".")) and not n.endswith(".crc")]
-
-
-def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text``; False (and no change) if it already exists.
-
-    The text is written under another name first, so a crash leaves no empty file.
-    """
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        return False
-    fs.mkdirs(p.getParent())
-    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
-    out = fs.create(draft, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    return bool(fs.rename(draft, p))
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()

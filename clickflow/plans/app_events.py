@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.windows import floor_to, millis_to_ts
+from clickflow.operators.lateness import window_closed, with_watermark_before
 from clickflow.operators.parsing import APP_EVENT_COLUMNS, REASON, accepted, parse_app_events, rejected
 from clickflow.operators.prefix import running
 from clickflow.operators.ranking import top_n
-from clickflow.operators.windows import windowed_count
+from clickflow.operators.windows import assign_windows, windowed_count
 
 STARTUP = "startup"
 
@@ -65,6 +66,21 @@ def top_products(raw: DataFrame, size="5 minutes", slide="1 minute", n: int = 3)
     return rank_products(windowed_product_counts(raw, size, slide), n)
 
 
+def top_products_watermarked(log: DataFrame, size="5 minutes", slide="1 minute", n: int = 3,
+                             delay_ms: int = 20_000) -> DataFrame:
+    """Top products where a row counts only in windows still open when it arrived.
+
+    Rows arrive in ``log_seq`` order, and every event with a time moves the watermark
+    on.  Windows close 1 ms early.
+    """
+    timed = (app_events(log).where(F.col("time").isNotNull())
+             .select("log_seq", "event", "category", "product", "time"))
+    arrived = with_watermark_before(timed, "log_seq", "time").where(not_startup() & F.col("product").isNotNull())
+    rows = assign_windows(arrived, "time", size, slide).where(~window_closed(F.col("win_end") - 1, F.col("m"), delay_ms))
+    return rank_products(rows.groupBy("event", "category", "product", "win_start", "win_end")
+                         .agg(F.count(F.lit(1)).alias("cnt")), n)
+
+
 def format_product_counts(counts: DataFrame) -> DataFrame:
     """Tab-separated text lines of windowed product counts; null written as ``null``."""
     cols = ["event", "category", "product", "cnt", "win_start", "win_end"]

@@ -12,12 +12,11 @@ from clickflow.operators.parsing import accepted, parse_traffic
 from clickflow.operators.enrich import line_stats
 from clickflow.plans.traffic import SQL_SUM_BY_DOMAIN
 from clickflow.plans.words import store_counts
-from clickflow.session import read_table, scratch_path
+from clickflow.session import read_table, scratch_path, written
 from clickflow.sinks.files import newest_version, write_counting_rows, write_csv_snapshot, write_text_files
-from clickflow.sinks.keyvalue import folder_client_factory, read_folder_store, write_kv
+from clickflow.sinks.keyvalue import as_pairs, write_kv
 from clickflow.sinks.tables import register_external_table, replace_external_table
 from clickflow.sources.files import register_csv_table
-from clickflow.streaming.snapshot_store import KeyedSnapshotStore
 
 # --------------------------------------------------------------------------- tables
 
@@ -101,39 +100,38 @@ def map_partitions_enrich_job(spark, data_dir):
 
 # --------------------------------------------------------------------------- keyed stores
 
-def word_count_upsert(lines: DataFrame, store_rows: DataFrame, store_root: str, batch_id: int = 0) -> DataFrame:
-    """Merge fresh absolute counts into the keyed store; return the store after the merge."""
-    store = KeyedSnapshotStore(store_root, ["word"])
-    store.initialise(store_rows.select("word", F.col("count").cast("bigint").alias("count")))
-    counts = store_counts(lines).select("word", F.col("cnt").alias("count"))
-    staged = f"{store_root}/staged/{batch_id}"
-    counts.write.mode("errorifexists").parquet(staged)
-    store.upsert(lines.sparkSession.read.parquet(staged), batch_id)
-    return store.read(lines.sparkSession)
+def word_count_upsert(lines: DataFrame, store: DataFrame, location: str) -> DataFrame:
+    """Write the store as it is after fresh counts replaced those of the same words, and return it.
+
+    The counts are whole values, so merging them again changes nothing.  ``location``
+    must be new: readers see the old store or the whole new one.
+    """
+    counts = written(store_counts(lines).select("word", F.col("cnt").alias("count")), "fresh-counts")
+    others = store.select("word", F.col("count").cast("bigint").alias("count")).join(counts, "word", "left_anti")
+    others.unionByName(counts).write.parquet(location)
+    return lines.sparkSession.read.schema(counts.schema).parquet(location)
 
 
 def word_count_upsert_job(spark, data_dir):
-    return word_count_upsert(read_table(spark, data_dir, "word_lines"),
-                             read_table(spark, data_dir, "word_count_store"),
+    return word_count_upsert(read_table(spark, data_dir, "word_lines"), read_table(spark, data_dir, "word_count_store"),
                              scratch_path(spark, "word_store"))
 
 
-def word_count_kv(lines: DataFrame, kv_root: str, hash_name: str | None = None,
-                  batch_id: int = 0) -> DataFrame:
-    """Write counts as SET key value (or HSET hash field value); return the store."""
-    counts = store_counts(lines)
-    write_kv(counts, "word", "cnt", folder_client_factory(kv_root), batch_id=batch_id, hash_name=hash_name)
-    return read_folder_store(lines.sparkSession, kv_root)
+HASH_NAME = "word_counts"
 
 
-def word_count_kv_set_job(spark, data_dir):
-    out = word_count_kv(read_table(spark, data_dir, "word_lines"), scratch_path(spark, "kv_set"))
-    return out.select("key", "value")
+def word_count_pairs(lines: DataFrame, client_factory=None, hash_name: str | None = None) -> DataFrame:
+    """Word counts as a key-value store holds them; with ``client_factory`` they are also written to a server."""
+    pairs = written(as_pairs(store_counts(lines), "word", "cnt"), "word-count-pairs")
+    if client_factory:
+        write_kv(pairs, client_factory, hash_name)
+    return pairs
 
 
-HASH_NAME = "word_counts"
+def word_count_kv_set_job(spark, data_dir):
+    return word_count_pairs(read_table(spark, data_dir, "word_lines"))
 
 
 def word_count_kv_hash_job(spark, data_dir):
-    out = word_count_kv(read_table(spark, data_dir, "word_lines"), scratch_path(spark, "kv_hash"), HASH_NAME)
-    return out.select("hash_name", F.col("key").alias("field"), "value")
+    pairs = word_count_pairs(read_table(spark, data_dir, "word_lines"), hash_name=HASH_NAME)
+    return pairs.select(F.lit(HASH_NAME).alias("hash_name"), F.col("key").alias("field"), "value")

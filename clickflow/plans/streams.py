@@ -1,221 +1,222 @@
-"""Streaming jobs over the raw tables, each run until it has caught up with its
-input, with checkpoints and state in a fresh folder under the shared root."""
+"""The streaming jobs over the raw tables.
+
+Each ``<name>_stream`` function takes a stream and a folder for its results and
+checkpoint; ``interval`` keeps it running at that pace until it is stopped.  The
+jobs at the end run one over a table until it has caught up.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.operators.parsing import REASON, accepted, parse_ticks, parse_traffic, positive
 from clickflow.operators.text import count_tokens, explode_tokens
-from clickflow.plans.words import STORE_RULES, STREAM_RULES, paren_message
+from clickflow.plans import app_events, events, records, words
+from clickflow.plans.traffic import SQL_SUM_BY_DOMAIN, folder_of, register_traffic_view
+from clickflow.plans.words import BATCH_RULES, STORE_RULES, STREAM_RULES, paren_message
 from clickflow.session import scratch_path
 from clickflow.sinks.console import print_labelled
-from clickflow.sinks.keyvalue import folder_client_factory, write_kv
+from clickflow.sinks.keyvalue import as_pairs, write_kv
 from clickflow.sinks.topic import publish, read_topic
-from clickflow.sources.streams import table_stream
-from clickflow.streaming import ingest, jobs
-from clickflow.streaming.snapshot_store import KeyedSnapshotStore
+from clickflow.sources.streams import parquet_stream, table_stream
+from clickflow.streaming import ingest
+from clickflow.streaming.jobs import landed, latest_per_key, newest, run_stream, to_table
+from clickflow.streaming.unpaid_orders import order_changes, unpaid
 
+# --------------------------------------------------------------------------- results that depend on the rows' order
 
-def top_products_stream_job(spark, data_dir):
-    root = scratch_path(spark, "top_products_stream")
-    return jobs.top_products_stream(table_stream(spark, data_dir, "app_event_log"), root)
 
+def top_products_stream(log: DataFrame, root: str, **pace) -> DataFrame:
+    """Top products per window, without the rows that came after their window had closed."""
+    columns = ["log_seq", "event", "category", "product", "time"]
+    return landed(app_events.app_events(log).select(*columns), root, app_events.top_products_watermarked, **pace)
 
-def trending_keys_stream_job(spark, data_dir):
-    root = scratch_path(spark, "trending_keys_stream")
-    return jobs.trending_keys_stream(table_stream(spark, data_dir, "tick_lines"), root)
 
+def late_rows_printed(stream: DataFrame, root: str, label: str | None = None, **pace) -> DataFrame:
+    """Late word events, printed batch by batch to the error stream with a label."""
+    late = landed(stream, root, events.late_word_rows, **pace)
+    late.write.mode("append").parquet(f"{root}/late")
+    run_stream(parquet_stream(late.sparkSession, f"{root}/late", late.schema).writeStream
+               .foreachBatch(print_labelled(label, to_stderr=True)), f"{root}/late-checkpoint")
+    return late.select(F.lit(label).cast("string").alias("label"), *late.columns)
 
-def word_count_stream_job(spark, data_dir):
-    root = scratch_path(spark, "word_count_stream")
-    out = jobs.word_count_stream(table_stream(spark, data_dir, "word_lines"), root)
-    return out.select("word", "cnt")
 
+# --------------------------------------------------------------------------- one aggregate per key
 
-def checkpointed_word_count_job(spark, data_dir):
-    root = scratch_path(spark, "checkpointed_word_count")
-    out = jobs.checkpointed_word_count(table_stream(spark, data_dir, "word_lines"), root,
-                                       restarts=3, restart_delay_s=5.0)
-    return out.select("word", "cnt")
+def user_profiles_stream(log: DataFrame, root: str, **pace) -> DataFrame:
+    """A profile per user, upserted by uid: first and last event, counts, and the newest event's details."""
+    details = ["os", "version", "province", "city"]
+    profiles = (app_events.app_events(log).where(F.col("uid").isNotNull() & F.col("time").isNotNull()).groupBy("uid")
+                .agg(F.min("time").alias("first_seen"), F.max("time").alias("last_seen"), F.count(F.lit(1)).alias("events"),
+                     F.count_if(app_events.is_startup()).alias("launches"),
+                     F.max_by(F.struct(*details), F.struct("time", "log_seq")).alias("newest"))
+                .select("uid", "first_seen", "last_seen", "events", "launches", *[F.col(f"newest.{c}").alias(c) for c in details]))
+    return latest_per_key(profiles, root, ["uid"], **pace)
 
 
-def app_events_ingest_job(spark, data_dir):
-    root = scratch_path(spark, "app_events_ingest")
-    table = ingest.ingest_stream(table_stream(spark, data_dir, "app_event_log"), root)
-    return ingest.ingested_events(spark, table)
+def word_count_stream(lines: DataFrame, root: str, line_col: str = "line", rules: dict = STREAM_RULES, also=None,
+                      **pace) -> DataFrame:
+    """Running word counts, upserted by word."""
+    return latest_per_key(count_tokens(explode_tokens(lines, line_col, **rules)), root, ["word"], also, **pace)
 
 
-def traffic_by_domain_stream_job(spark, data_dir):
-    """The two traffic log folders read as one stream; totals per domain."""
-    from clickflow.plans.traffic import folder_of
-    log = table_stream(spark, data_dir, "traffic_log")
-    folders = [log.where(folder_of("file_name") == name) for name in ("access1", "access2")]
-    totals, _ = jobs.traffic_by_domain_stream(folders, scratch_path(spark, "traffic_by_domain_stream"))
-    return totals
+def checkpointed_word_count(lines: DataFrame, root: str, mark: str = "A", restarts: int = 3,
+                            restart_delay_s: float = 5.0, interval: str | None = None) -> DataFrame:
+    """Word count that fails on a line containing ``mark``, after ``restarts`` further tries from its checkpoint.
+
+    With ``interval``, such as ``5 seconds``, it runs and writes a checkpoint at
+    that pace until it is stopped; the checkpoint stays.
+    """
+    line = F.col("line")
+    forbidden = F.raise_error(F.concat(F.lit(f"forbidden line containing '{mark}': "), line))
+    guarded = lines.select(F.when(F.instr(line, mark) > 0, forbidden).otherwise(line).alias("line"))
+    return word_count_stream(guarded, root, rules=BATCH_RULES, restarts=restarts, restart_delay_s=restart_delay_s,
+                             interval=interval)
 
 
-def traffic_sql_sum_stream(stream, root: str, view: str = "traffic_stream"):
-    """The grouped-sum SQL run continuously over the traffic stream registered
-    as a view; each micro-batch upserts the changed domains' totals."""
-    from clickflow.plans.traffic import SQL_SUM_BY_DOMAIN, register_traffic_view
-    spark = stream.sparkSession
-    register_traffic_view(stream, view)
-    sums = spark.sql(SQL_SUM_BY_DOMAIN.format(view=view))
-    store = KeyedSnapshotStore(f"{root}/store", ["domain"])
-    writer = sums.writeStream.outputMode("update").foreachBatch(jobs.persisted_batch(store.upsert))
-    jobs.run_stream(writer, f"{root}/checkpoint")
-    out = store.read(spark)
-    return out.select("domain", "traffics") if out is not None else \
-        spark.createDataFrame([], "domain string, traffics double")
+def sliding_key_counts_stream(ticks: DataFrame, root: str, size="10 seconds", slide="5 seconds", delay="7 days",
+                              **pace) -> DataFrame:
+    """Count per key in sliding windows; a window's state is cleared ``delay`` after its end."""
+    counts = (accepted(parse_ticks(ticks)).withWatermark("ts", delay)
+              .groupBy(F.window("ts", size, slide).alias("w"), "key").agg(F.count(F.lit(1)).alias("cnt"))
+              .select(F.col("w.start").alias("win_start"), F.col("w.end").alias("win_end"), "key", "cnt"))
+    return latest_per_key(counts, root, ["win_start", "win_end", "key"], **pace)
 
 
-def traffic_sql_sum_stream_job(spark, data_dir):
-    return traffic_sql_sum_stream(table_stream(spark, data_dir, "traffic_log"),
-                                  scratch_path(spark, "traffic_sql_sum"))
+def traffic_by_domain_stream(logs: list[DataFrame], root: str, **pace) -> tuple[DataFrame, DataFrame]:
+    """Positive traffic and the latest row's time per domain over several logs, and the lines that do not parse."""
+    parsed = parse_traffic(reduce(DataFrame.unionByName, logs))
+    bad = parsed.where(F.col(REASON).isNotNull()).select("log_seq", "file_name", "line", F.col(REASON).alias("reason"))
+    quarantine = to_table(bad, root, "quarantine", **pace)
+    sums = (accepted(parsed).where(positive(F.col("traffic"))).groupBy("domain")
+            .agg(F.max_by("time", "log_seq").alias("time"), F.sum("traffic").alias("traffic")))
+    return latest_per_key(sums, root, ["domain"], **pace), quarantine
 
 
-# --------------------------------------------------------------------------- topic jobs
+def traffic_sql_sum_stream(log: DataFrame, root: str, view: str = "traffic_stream", **pace) -> DataFrame:
+    """The grouped sum in SQL, run over the traffic stream registered as a view."""
+    register_traffic_view(log, view)
+    return latest_per_key(log.sparkSession.sql(SQL_SUM_BY_DOMAIN.format(view=view)), root, ["domain"], **pace)
+
 
 OUTPUT_TOPIC = "word-counts"
 
 
-def word_count_topic(stream, root: str, topic_options: dict, topic: str = OUTPUT_TOPIC):
-    """Word counts of a topic's values, published back as ``(word cnt)`` messages.
+def word_count_topic(records: DataFrame, root: str, topic_options: dict, topic: str = OUTPUT_TOPIC, **pace) -> DataFrame:
+    """Word counts of a topic's values; every batch publishes its changed words as ``(word cnt)``."""
+    counts = word_count_stream(records, root, "value", also=lambda batch, _: publish(
+        batch.select(paren_message().alias("value")), topic, topic_options), **pace)
+    return counts.withColumn("message", paren_message())
+
 
-    Each micro-batch upserts the changed words' absolute counts into a keyed
-    store and publishes them; the final store holds the counts.
+def word_count_fanout(lines: DataFrame, root: str, client_factory=None, **pace) -> tuple[DataFrame, DataFrame]:
+    """One running count kept as a table by word and as text pairs; both are returned.
+
+    With ``client_factory`` the pairs also go to a key-value server, see ``write_kv``.
     """
-    counts_stream = count_tokens(explode_tokens(stream, "value", **STREAM_RULES))
-    store = KeyedSnapshotStore(f"{root}/store", ["word"])
+    def pairs(batch: DataFrame, batch_id: int) -> None:
+        rows = as_pairs(batch, "word", "cnt")
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/pairs")
+        if client_factory:
+            write_kv(rows, client_factory)
 
-    def each_batch(batch, epoch_id):
-        store.upsert(batch, epoch_id)
-        publish(batch.select(paren_message().alias("value")), topic, topic_options)
+    counts = word_count_stream(lines, root, rules=STORE_RULES, also=pairs, **pace)
+    written = lines.sparkSession.read.schema("key string, value string, batch_id long").parquet(f"{root}/pairs")
+    return counts, newest(written, ["key"])
 
-    writer = counts_stream.writeStream.outputMode("update").foreachBatch(jobs.persisted_batch(each_batch))
-    jobs.run_stream(writer, f"{root}/checkpoint")
-    out = store.read(stream.sparkSession)
-    return out.select("word", "cnt", paren_message().alias("message"))
 
+# --------------------------------------------------------------------------- jobs over a table folder
 
-def word_count_topic_job(spark, data_dir):
-    root = scratch_path(spark, "word_count_topic")
-    source = table_stream(spark, data_dir, "word_topic")
-    return word_count_topic(source, root, {"path": f"{root}/topics"})
+def top_products_stream_job(spark, data_dir):
+    return top_products_stream(table_stream(spark, data_dir, "app_event_log"), scratch_path(spark, "top_products_stream"))
 
 
-def topic_publish_job(spark, data_dir):
-    root = scratch_path(spark, "topic_publish")
-    counts = word_count_topic(table_stream(spark, data_dir, "word_topic"), f"{root}/counts",
-                              {"path": f"{root}/scratch_topics"})
-    options = {"path": f"{root}/topics"}
-    publish(counts.select(F.col("message").alias("value")), OUTPUT_TOPIC, options)
-    return read_topic(spark, options, OUTPUT_TOPIC).select("value")
+def trending_keys_stream_job(spark, data_dir):
+    return landed(table_stream(spark, data_dir, "tick_lines"), scratch_path(spark, "trending_keys_stream"),
+                  events.trending_keys_watermarked)
 
 
-# --------------------------------------------------------------------------- keyed stores
+def late_word_counts_stream_job(spark, data_dir):
+    return landed(table_stream(spark, data_dir, "word_events"), scratch_path(spark, "late_word_counts_stream"),
+                  events.late_word_counts)
 
-def word_count_fanout(stream, root: str, kv_root: str):
-    """One running count persisted to a relational-style keyed store and a KV store."""
-    counts_stream = count_tokens(explode_tokens(stream, "line", **STORE_RULES))
-    table = KeyedSnapshotStore(f"{root}/table", ["word"])
-    factory = folder_client_factory(kv_root)
 
-    def each_batch(batch, epoch_id):
-        table.upsert(batch, epoch_id)
-        write_kv(batch, "word", "cnt", factory, batch_id=epoch_id)
+def late_word_rows_stream_job(spark, data_dir):
+    return landed(table_stream(spark, data_dir, "word_events"), scratch_path(spark, "late_word_rows_stream"),
+                  events.late_word_rows)
 
-    writer = counts_stream.writeStream.outputMode("update").foreachBatch(jobs.persisted_batch(each_batch))
-    jobs.run_stream(writer, f"{root}/checkpoint")
-    return table
 
+def allowed_lateness_firings_stream_job(spark, data_dir):
+    return landed(table_stream(spark, data_dir, "word_events"), scratch_path(spark, "allowed_lateness_stream"),
+                  events.allowed_lateness_firings)
 
-def word_count_fanout_job(spark, data_dir):
-    root = scratch_path(spark, "word_count_fanout")
-    table = word_count_fanout(table_stream(spark, data_dir, "word_lines"), root, f"{root}/kv")
-    return table.read(spark).select("word", "cnt")
 
+def labelled_console_output_job(spark, data_dir, label=None):
+    return late_rows_printed(table_stream(spark, data_dir, "word_events"), scratch_path(spark, "labelled_console_output"), label)
 
-# --------------------------------------------------------------------------- console
 
-def late_word_counts_stream_job(spark, data_dir):
-    counts, _ = jobs.late_word_counts_stream(table_stream(spark, data_dir, "word_events"),
-                                             scratch_path(spark, "late_word_counts_stream"))
-    return counts
+def running_avg_per_key_stream_job(spark, data_dir):
+    return landed(table_stream(spark, data_dir, "keyed_readings"), scratch_path(spark, "running_avg_stream"),
+                  records.running_avg_per_key)
 
 
-def late_word_rows_stream_job(spark, data_dir):
-    _, late = jobs.late_word_counts_stream(table_stream(spark, data_dir, "word_events"),
-                                           scratch_path(spark, "late_word_rows_stream"))
-    return late
+def running_word_counts_stream_job(spark, data_dir):
+    return landed(table_stream(spark, data_dir, "word_lines"), scratch_path(spark, "running_word_counts_stream"),
+                  words.running_word_counts)
 
 
-def sliding_key_counts_stream(stream, root: str, size="10 seconds", slide="5 seconds"):
-    """Per-key counts in sliding windows over a stream of tick lines, with
-    Spark's native watermark (zero delay) and state store."""
-    from clickflow.operators.parsing import accepted, parse_ticks
-    ticks = accepted(parse_ticks(stream)).select("key", "ts")
-    store = jobs.windowed_counts_native(ticks, root, "ts", ["key"], size, slide, "0 seconds")
-    return store.read(stream.sparkSession).select("win_start", "win_end", "key", "cnt")
+def user_profiles_stream_job(spark, data_dir):
+    return user_profiles_stream(table_stream(spark, data_dir, "app_event_log"), scratch_path(spark, "user_profiles_stream"))
 
 
-def sliding_key_counts_stream_job(spark, data_dir):
-    return sliding_key_counts_stream(table_stream(spark, data_dir, "tick_lines"),
-                                     scratch_path(spark, "sliding_key_counts_stream"))
+def unpaid_orders_stream_job(spark, data_dir):
+    return unpaid(to_table(order_changes(table_stream(spark, data_dir, "app_event_log")), scratch_path(spark, "unpaid_orders")))
 
 
-def allowed_lateness_firings_stream_job(spark, data_dir):
-    return jobs.allowed_lateness_firings_stream(table_stream(spark, data_dir, "word_events"),
-                                                scratch_path(spark, "allowed_lateness_stream"))
+def word_count_stream_job(spark, data_dir):
+    return word_count_stream(table_stream(spark, data_dir, "word_lines"), scratch_path(spark, "word_count_stream"))
 
 
-def labelled_console_output_job(spark, data_dir, label=None):
-    """Late rows of the word-window stream, printed per micro-batch with a label."""
-    _, late = jobs.late_word_counts_stream(table_stream(spark, data_dir, "word_events"),
-                                           scratch_path(spark, "labelled_console_output"),
-                                           on_late=print_labelled(label, to_stderr=True))
-    return late.select(F.lit(label).cast("string").alias("label"), "arrival_seq", "word", "time")
+def checkpointed_word_count_job(spark, data_dir):
+    return checkpointed_word_count(table_stream(spark, data_dir, "word_lines"), scratch_path(spark, "checkpointed_word_count"))
+
+
+def app_events_ingest_job(spark, data_dir):
+    root = scratch_path(spark, "app_events_ingest")
+    table = ingest.ingest_stream(table_stream(spark, data_dir, "app_event_log"), root)
+    return ingest.ingested_events(spark, table)
 
 
+def sliding_key_counts_stream_job(spark, data_dir):
+    return sliding_key_counts_stream(table_stream(spark, data_dir, "tick_lines"), scratch_path(spark, "sliding_key_counts_stream"))
 
-# --------------------------------------------------------------------------- keyed state per row
 
-def _run_to_table(out, root: str):
-    spark = out.sparkSession
-    writer = out.writeStream.format("parquet").option("path", f"{root}/table")
-    jobs.run_stream(writer, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table")
+def traffic_by_domain_stream_job(spark, data_dir):
+    """The two traffic log folders read as one stream; totals per domain."""
+    log = table_stream(spark, data_dir, "traffic_log")
+    folders = [log.where(folder_of("file_name") == name) for name in ("access1", "access2")]
+    return traffic_by_domain_stream(folders, scratch_path(spark, "traffic_by_domain_stream"))[0]
 
 
-def running_avg_per_key_stream(readings, root: str):
-    """Running mean per key over a stream, one row per non-null reading (exact sums)."""
-    from clickflow.streaming.running_state import RunningTotals
-    rows = readings.where(F.col("value").isNotNull()) \
-        .select("reading_seq", "key", F.col("value").cast("decimal(38,0)").alias("v"))
-    proc = RunningTotals(root, ["key"], ["reading_seq"], {"s": ("sum", "v"), "n": ("count", "v")})
-    jobs.run_stream(rows.writeStream.foreachBatch(jobs.persisted_batch(proc.process)),
-                             f"{root}/checkpoint")
-    out = proc.result(rows.sparkSession)
-    return out.select("reading_seq", "key",
-                      (F.col("s").cast("double") / F.col("n").cast("double")).alias("avg"))
+def traffic_sql_sum_stream_job(spark, data_dir):
+    return traffic_sql_sum_stream(table_stream(spark, data_dir, "traffic_log"), scratch_path(spark, "traffic_sql_sum"))
 
 
-def running_word_counts_stream(lines, root: str):
-    """Running count per word (space, case kept, trimmed) over a stream of lines."""
-    from clickflow.plans.words import KEYED_RULES
-    from clickflow.streaming.running_state import RunningTotals
-    tokens = explode_tokens(lines, keep=["line_id"], pos_col="pos", token_col="word", **KEYED_RULES)
-    proc = RunningTotals(root, ["word"], ["line_id", "pos"], {"running_cnt": ("count", F.lit(1))})
-    jobs.run_stream(tokens.writeStream.foreachBatch(jobs.persisted_batch(proc.process)),
-                             f"{root}/checkpoint")
-    return proc.result(lines.sparkSession).select("line_id", "pos", "word", "running_cnt")
+def word_count_topic_job(spark, data_dir):
+    root = scratch_path(spark, "word_count_topic")
+    return word_count_topic(table_stream(spark, data_dir, "word_topic"), root, {"path": f"{root}/topics"})
 
 
-def running_avg_per_key_stream_job(spark, data_dir):
-    root = scratch_path(spark, "running_avg_stream")
-    return running_avg_per_key_stream(table_stream(spark, data_dir, "keyed_readings"), root)
+def topic_publish_job(spark, data_dir):
+    root = scratch_path(spark, "topic_publish")
+    counts = word_count_topic(table_stream(spark, data_dir, "word_topic"), f"{root}/counts", {"path": f"{root}/scratch_topics"})
+    options = {"path": f"{root}/topics"}
+    publish(counts.select(F.col("message").alias("value")), OUTPUT_TOPIC, options)
+    return read_topic(spark, options, OUTPUT_TOPIC).select("value")
 
 
-def running_word_counts_stream_job(spark, data_dir):
-    root = scratch_path(spark, "running_word_counts_stream")
-    return running_word_counts_stream(table_stream(spark, data_dir, "word_lines"), root)
+def word_count_fanout_job(spark, data_dir):
+    return word_count_fanout(table_stream(spark, data_dir, "word_lines"), scratch_path(spark, "word_count_fanout"))[0]

@@ -108,3 +108,20 @@ SELECT source_file, COUNT(*) AS lines, COUNT(*) FILTER (event_seq IS NULL) AS ba
        MAX(delay) AS max_ms, COUNT(*) FILTER (delay > 20000) AS over_20s
 FROM places GROUP BY source_file
 """
+
+USER_PROFILES = _APP_EVENTS + r"""
+SELECT uid, MIN(time) AS first_seen, MAX(time) AS last_seen, COUNT(*) AS events,
+       COUNT(*) FILTER (event = 'startup') AS launches, ANY_VALUE(os) FILTER (age = 1) AS os,
+       ANY_VALUE(version) FILTER (age = 1) AS version, ANY_VALUE(province) FILTER (age = 1) AS province,
+       ANY_VALUE(city) FILTER (age = 1) AS city
+FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY time DESC, log_seq DESC) AS age
+      FROM ev WHERE uid IS NOT NULL AND time IS NOT NULL)
+GROUP BY uid
+"""
+
+UNPAID_ORDERS = _APP_EVENTS + r"""
+SELECT DISTINCT uid, product, time AS order_time FROM ev o
+WHERE event = 'order' AND uid IS NOT NULL AND product IS NOT NULL AND time IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM ev p WHERE p.event = 'pay' AND p.uid = o.uid AND p.product = o.product
+                       AND p.time BETWEEN o.time AND o.time + 900000)
+"""

@@ -1,28 +1,20 @@
-"""Key-value store sink: ``SET key value`` or ``HSET name field value`` per row.
+"""Key-value server sink: ``SET key value`` or ``HSET name field value`` per row.
 
 Rows are written from the executors, one client per partition (opened once,
 closed in ``finally``), in pipelined batches.  Values are absolute, one row
 per key per batch, so a replayed batch writes the same values again.
 
-``client_factory`` builds the client inside the task (it must be picklable);
-it is called as ``client_factory(batch_id, partition_id)``.  A Redis client
-fits the ``KeyValueClient`` shape.  ``FolderKeyValueClient`` keeps the store's
-writes as files on shared storage and is what the tests use, since no store
-server may run here; ``read_folder_store`` resolves the last value per key.
+``client_factory`` builds the client inside the task (it must be picklable).  A
+Redis client fits the ``KeyValueClient`` shape.
 """
 
 from __future__ import annotations
 
-import io
-import json
-import os
-import uuid
+from itertools import islice
 from typing import Protocol
 
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 class KeyValueClient(Protocol):
@@ -31,79 +23,22 @@ class KeyValueClient(Protocol):
     def close(self) -> None: ...
 
 
-def write_kv(df: DataFrame, key_col: str, value_col: str, client_factory, batch_id: int = 0,
-             hash_name: str | None = None, pipeline_size: int = 1000) -> None:
-    """Write each row as one SET (or HSET into ``hash_name``) from the executors."""
-    rows = df.select(F.col(key_col).cast("string").alias("k"), F.col(value_col).cast("string").alias("v"))
+def as_pairs(df: DataFrame, key_col: str, value_col: str) -> DataFrame:
+    """The rows as a key-value store holds them: two texts, ``key`` and ``value``."""
+    return df.select(F.col(key_col).cast("string").alias("key"), F.col(value_col).cast("string").alias("value"))
 
-    def write_partition(it):
-        from pyspark import TaskContext
-        ctx = TaskContext.get()
-        client = client_factory(batch_id, ctx.partitionId() if ctx else 0)
+
+def write_kv(pairs: DataFrame, client_factory, hash_name: str | None = None, pipeline_size: int = 1000) -> None:
+    """Write each row of ``as_pairs`` as one SET (or HSET into ``hash_name``) from the executors."""
+    def write_partition(rows):
+        client = client_factory()
         try:
-            buf = []
-            for row in it:
-                buf.append((row["k"], row["v"]))
-                if len(buf) >= pipeline_size:
-                    _flush(client, hash_name, buf)
-                    buf = []
-            if buf:
-                _flush(client, hash_name, buf)
+            while batch := [(row["key"], row["value"]) for row in islice(rows, pipeline_size)]:
+                if hash_name is None:
+                    client.set_many(batch)
+                else:
+                    client.hset_many(hash_name, batch)
         finally:
             client.close()
 
-    rows.foreachPartition(write_partition)
-
-
-def _flush(client, hash_name, buf):
-    if hash_name is None:
-        client.set_many(buf)
-    else:
-        client.hset_many(hash_name, buf)
-
-
-class FolderKeyValueClient:
-    """Stand-in store client: appends each task's writes to its own JSON-lines file.
-
-    The folder is a path or a URI of storage that every executor can write.
-    """
-
-    def __init__(self, root: str, batch_id: int, partition_id: int):
-        self._fs, root = FileSystem.from_uri(root) if ":/" in root else (LocalFileSystem(), root)
-        self._fs.create_dir(root)
-        name = f"batch-{batch_id:012d}-part-{partition_id:05d}-{uuid.uuid4().hex[:8]}.jsonl"
-        self._tmp = os.path.join(root, "." + name)
-        self._final = os.path.join(root, name)
-        self._batch = batch_id
-        self._fh = io.TextIOWrapper(self._fs.open_output_stream(self._tmp), encoding="utf-8")
-
-    def set_many(self, pairs):
-        for k, v in pairs:
-            self._fh.write(json.dumps({"batch": self._batch, "hash": None, "key": k, "value": v}) + "\n")
-
-    def hset_many(self, name, pairs):
-        for k, v in pairs:
-            self._fh.write(json.dumps({"batch": self._batch, "hash": name, "key": k, "value": v}) + "\n")
-
-    def close(self):
-        self._fh.close()
-        self._fs.move(self._tmp, self._final)
-
-
-def folder_client_factory(root: str):
-    def factory(batch_id, partition_id):
-        return FolderKeyValueClient(root, batch_id, partition_id)
-    return factory
-
-
-STORE_SCHEMA = T.StructType([
-    T.StructField("batch", T.LongType()), T.StructField("hash", T.StringType()),
-    T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
-])
-
-
-def read_folder_store(spark: SparkSession, root: str) -> DataFrame:
-    """Current store contents: the value of the latest batch per (hash, key)."""
-    writes = spark.read.schema(STORE_SCHEMA).json(root)
-    latest = writes.groupBy("hash", "key").agg(F.max_by("value", "batch").alias("value"))
-    return latest.select(F.col("hash").alias("hash_name"), "key", "value")
+    pairs.foreachPartition(write_partition)

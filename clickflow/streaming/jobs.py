@@ -1,40 +1,34 @@
-"""The streaming jobs: each reads its source as a stream, checkpoints its
-progress under a shared folder, and can be stopped and restarted.
-
-``run_stream`` takes what input there is and stops, or keeps a query running at a
-given pace.
+"""Running streams: from a checkpoint, once or at a pace, with three ways to keep results.
+
+* ``landed``: rows are appended to a table as they come, and a batch rule reads it.
+  For results that depend on the rows' own order, whatever order files arrive in.
+* ``latest_per_key``: Spark's state store holds one aggregate per key, and every
+  batch appends the keys it changed, with their new values, to a table.  For
+  results that do not depend on order.
+* ``to_table``: the rows that a stream puts out are appended to a table.
 """
 
 from __future__ import annotations
 
 import time
-from functools import reduce
+from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.query import StreamingQuery
 
-from clickflow.operators.parsing import (REASON, accepted, app_events, parse_ticks, parse_traffic,
-                                         parse_word_events, positive)
-from clickflow.functions.windows import millis_to_ts, ts_to_millis
-from clickflow.plans.app_events import not_startup
-from clickflow.plans.words import BATCH_RULES, STREAM_RULES
-from clickflow.operators.text import count_tokens, explode_tokens
-from clickflow.streaming.snapshot_store import KeyedSnapshotStore
-from clickflow.streaming.windowed_topn import WindowTopN
-
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None,
                restarts: int = 0, restart_delay_s: float = 5.0) -> StreamingQuery:
     """Start ``writer`` and wait until it ends.
 
     Without ``interval`` the query takes all input there is, in batches, and
-    ends.  With one, such as ``5 seconds``, it starts a batch at that pace and
-    runs until it is stopped.  A failed query is started again from its
-    checkpoint up to ``restarts`` times, ``restart_delay_s`` apart; then its
-    last failure is raised.
+    ends.  With one, such as ``5 seconds``, it starts a batch and writes a
+    checkpoint at that pace until it is stopped.  A failed query is started again
+    from its checkpoint up to ``restarts`` times, ``restart_delay_s`` apart; then
+    its last failure is raised.
     """
     pace = {"processingTime": interval} if interval else {"availableNow": True}
     for attempt in range(restarts + 1):
@@ -48,177 +42,53 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None =
             time.sleep(restart_delay_s)
 
 
-def persisted_batch(fn):
+def to_table(rows: DataFrame, root: str, name: str = "rows", **pace) -> DataFrame:
+    """Append the rows of a stream to a table below ``root``, each once, and return the table."""
+    run_stream(rows.writeStream.format("parquet").option("path", f"{root}/{name}"), f"{root}/{name}-checkpoint", **pace)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+
+def landed(stream: DataFrame, root: str, rule: Callable[[DataFrame], DataFrame], **pace) -> DataFrame:
+    """Land a stream's rows and return what ``rule`` makes of all that have arrived so far.
+
+    The rule puts rows in order by their own sequence numbers, so the result does
+    not depend on the order of files, on batches or on restarts.
+    """
+    return rule(to_table(stream, root, **pace))
+
+
+def persisted_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a ``foreachBatch`` body so the batch is computed once and reused."""
-    def body(batch: DataFrame, epoch_id: int):
+    def body(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            fn(batch, epoch_id)
+            fn(batch, batch_id)
         finally:
             batch.unpersist()
     return body
 
 
-# --------------------------------------------------------------------------- windowed top-N
+def newest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The last written row of each key."""
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    return (changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+            .select(*keys, *[F.col(f"row.{c}").alias(c) for c in values]))
 
-def top_products_stream(stream: DataFrame, root: str, size="5 minutes", slide="1 minute", n: int = 3,
-                        delay_ms: int = 20_000, finish: bool = True) -> DataFrame:
-    """Top products per (event, category, window) over a stream of log lines.
 
-    Rows arrive in ``log_seq`` order; every event with a time advances the
-    watermark (startup events too), only non-startup events naming a product
-    are counted.  Windows close 1 ms early (``win_end - 1 <= m - delay``).
-    """
-    spark = stream.sparkSession
-    events = app_events(stream).select(
-        "log_seq", "event", "category", "product", "time",
-        (not_startup() & F.col("product").isNotNull()).alias("__counted"))
-    proc = WindowTopN(root, ["event", "category"], "product", "time", "log_seq", size, slide, n,
-                      delay_ms=delay_ms, close_early_ms=1, counted_col="__counted")
-    run_stream(events.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
-    out = proc.result(spark, with_open=finish)
-    if out is None:
-        return spark.createDataFrame([], "event string, category string, product string, cnt bigint, "
-                                         "win_start bigint, win_end bigint, rnk int")
-    return out.select("event", "category", "product", "cnt", "win_start", "win_end", "rnk")
-
-
-def trending_keys_stream(stream: DataFrame, root: str, size="10 seconds", slide="5 seconds", n: int = 2,
-                         delay_ms: int = 0, finish: bool = True) -> DataFrame:
-    """Top keys per sliding window over a stream of tick lines, zero delay."""
-    spark = stream.sparkSession
-    ticks = accepted(parse_ticks(stream)).select("tick_seq", "key", ts_to_millis("ts").alias("t_ms"))
-    proc = WindowTopN(root, [], "key", "t_ms", "tick_seq", size, slide, n, delay_ms=delay_ms)
-    run_stream(ticks.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
-    out = proc.result(spark, with_open=finish)
-    if out is None:
-        return spark.createDataFrame([], "win_start timestamp, win_end timestamp, key string, cnt bigint, rnk int")
-    return out.select(millis_to_ts("win_start").alias("win_start"), millis_to_ts("win_end").alias("win_end"),
-                      "key", "cnt", "rnk")
-
-
-def late_word_counts_stream(stream: DataFrame, root: str, size=5_000, on_late=None):
-    """Per-word counts in tumbling windows over a stream of ``word,n,epoch_ms`` lines.
-
-    Windows close 1 ms early with zero delay; rows whose window had closed go
-    to the late side output.  Returns ``(counts, late_rows)``; ``on_late`` is
-    called with each micro-batch's late rows (for example to print them).
-    """
-    spark = stream.sparkSession
-    rows = accepted(parse_word_events(stream)).select("arrival_seq", "word", "time")
-    proc = WindowTopN(root, [], "word", "time", "arrival_seq", size, None, None, delay_ms=0,
-                      close_early_ms=1, keep_late=True, late_cols=["arrival_seq", "word", "time"],
-                      on_late=on_late)
-    run_stream(rows.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
-    counts = proc.result(spark)
-    late = proc.late_rows(spark)
-    counts = (counts.select("word", "win_start", "win_end", "cnt") if counts is not None else
-              spark.createDataFrame([], "word string, win_start bigint, win_end bigint, cnt bigint"))
-    late = (late.select("arrival_seq", "word", "time") if late is not None else
-            spark.createDataFrame([], "arrival_seq bigint, word string, time bigint"))
-    return counts, late
-
-
-def allowed_lateness_firings_stream(stream: DataFrame, root: str, size=10_000, lateness_ms: int = 4_000):
-    """Firings of global windows kept open for late rows, over a word-event stream."""
-    from clickflow.streaming.lateness_stream import AllowedLatenessFirings
-    spark = stream.sparkSession
-    rows = accepted(parse_word_events(stream)).select("arrival_seq", "time")
-    proc = AllowedLatenessFirings(root, "time", "arrival_seq", size, lateness_ms)
-    run_stream(rows.writeStream.foreachBatch(persisted_batch(proc.process)), f"{root}/checkpoint")
-    return proc.result(spark)
-
-
-def windowed_counts_native(stream: DataFrame, root: str, time_col: str, keys, size: str,
-                           slide: str | None = None, delay: str = "0 seconds") -> KeyedSnapshotStore:
-    """Windowed counts with Spark's own event-time watermark and state store.
-
-    ``withWatermark`` lets Spark drop rows whose window closed in an earlier
-    micro-batch and evict finished windows from its state; update mode emits
-    the windows each batch changed, upserted by (keys, window) into a keyed
-    store.  Lateness is decided per micro-batch (rows of the batch in which
-    the watermark passes a window still count), which is Spark's model; the
-    per-row processors above decide it per row.
-    """
-    keys = list(keys)
-    win = F.window(F.col(time_col), size, slide) if slide else F.window(F.col(time_col), size)
-    counts = (stream.withWatermark(time_col, delay)
-              .groupBy(win.alias("w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
-              .select(F.col("w.start").alias("win_start"), F.col("w.end").alias("win_end"), *keys, "cnt"))
-    store = KeyedSnapshotStore(f"{root}/store", ["win_start", *keys])
-    writer = counts.writeStream.outputMode("update").foreachBatch(persisted_batch(store.upsert))
-    run_stream(writer, f"{root}/checkpoint")
-    return store
-
-
-def traffic_by_domain_stream(logs, root: str):
-    """Union the log streams, set unparsable lines aside, and keep per domain the
-    total positive traffic and the latest row's time.
-
-    Spark's state store holds the totals; each batch upserts the domains it
-    changed.  Rejected lines are a stream of their own, appended to
-    ``quarantine/``.  Returns ``(totals, quarantine)``.
-    """
-    parsed = parse_traffic(reduce(lambda a, b: a.unionByName(b), logs))
-    spark = parsed.sparkSession
-    rejected = (parsed.where(F.col(REASON).isNotNull())
-                .select("log_seq", "file_name", "line", F.col(REASON).alias("reason")))
-    run_stream(rejected.writeStream.format("parquet").option("path", f"{root}/quarantine"), f"{root}/rejected")
-    sums = (parsed.where(F.col(REASON).isNull() & positive(F.col("traffic"))).groupBy("domain")
-            .agg(F.max_by("time", "log_seq").alias("time"), F.sum("traffic").alias("traffic")))
-    totals = KeyedSnapshotStore(f"{root}/totals", ["domain"])
-    run_stream(sums.writeStream.outputMode("update").foreachBatch(persisted_batch(totals.upsert)), f"{root}/checkpoint")
-    out = totals.read(spark)
-    if out is None:
-        out = spark.createDataFrame([], "domain string, time bigint, traffic double")
-    return out.select("domain", "time", "traffic"), spark.read.schema(rejected.schema).parquet(f"{root}/quarantine")
-
-
-# --------------------------------------------------------------------------- running word counts
-
-def running_word_count_stream(lines: DataFrame, root: str, line_col: str = "line", rules=None,
-                              guard_mark: str | None = None, restarts: int = 0,
-                              restart_delay_s: float = 5.0) -> KeyedSnapshotStore:
-    """Running word counts in update mode, upserted by word into a snapshot store.
-
-    Spark's state store keeps the running count per word; every micro-batch
-    emits the words it changed with their absolute counts, which replace the
-    stored ones.  With ``guard_mark`` a line containing it fails the query.
-    """
-    rules = rules or STREAM_RULES
-    source = lines
-    if guard_mark is not None:
-        line = F.col(line_col)
-        source = lines.select(F.when(F.instr(line, guard_mark) > 0,
-                                     F.raise_error(F.concat(F.lit(f"forbidden line containing '{guard_mark}': "), line)))
-                              .otherwise(line).alias(line_col))
-    counts = count_tokens(explode_tokens(source, line_col, **rules))
-    store = KeyedSnapshotStore(f"{root}/store", ["word"])
-    writer = counts.writeStream.outputMode("update").foreachBatch(persisted_batch(store.upsert))
-    run_stream(writer, f"{root}/checkpoint", restarts=restarts, restart_delay_s=restart_delay_s)
-    return store
-
-
-def word_count_stream(lines: DataFrame, root: str) -> DataFrame:
-    """Final running counts over a stream of lines (space, lower-case, empty dropped)."""
-    store = running_word_count_stream(lines, root, rules=STREAM_RULES)
-    return store.read(lines.sparkSession)
-
-
-def checkpointed_word_count(lines: DataFrame, root: str, mark: str = "A", restarts: int = 3,
-                            restart_delay_s: float = 5.0) -> DataFrame:
-    """Restartable word count (batch rules) that fails on a line containing ``mark``.
-
-    Progress is checkpointed every batch (exactly once through the keyed
-    store's commits); a failure restarts the query from its checkpoint up to
-    ``restarts`` times, ``restart_delay_s`` apart, before the job fails.
-    """
-    store = running_word_count_stream(lines, root, rules=BATCH_RULES, guard_mark=mark,
-                                      restarts=restarts, restart_delay_s=restart_delay_s)
-    return store.read(lines.sparkSession)
+def latest_per_key(totals: DataFrame, root: str, keys: list[str], also: Callable[[DataFrame, int], None] | None = None,
+                   **pace) -> DataFrame:
+    """Keep a streaming aggregation's newest row per key and return all of them.
 
-
-__all__ = ["run_stream", "persisted_batch", "top_products_stream", "trending_keys_stream",
-           "late_word_counts_stream", "allowed_lateness_firings_stream", "windowed_counts_native",
-           "traffic_by_domain_stream",
-           "running_word_count_stream", "word_count_stream", "checkpointed_word_count"]
+    Every batch appends its changed keys with whole values, never increments, so a
+    batch that is written again after a failure changes nothing.  ``also`` gets
+    each batch too, for further outputs.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/changes")
+        if also:
+            also(batch, batch_id)
+
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(persisted_batch(append)), f"{root}/checkpoint", **pace)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in totals.schema.fields)
+    return newest(totals.sparkSession.read.schema(f"{schema}, batch_id long").parquet(f"{root}/changes"), keys) \
+        .select(*totals.columns)

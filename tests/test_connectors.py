@@ -9,7 +9,7 @@ from clickflow.functions.udfs import register_random_suffix
 from clickflow.operators.enrich import line_stats
 from clickflow.plans import connectors
 from clickflow.sinks.files import newest_version
-from clickflow.sinks.keyvalue import folder_client_factory, read_folder_store, write_kv
+from clickflow.sinks.keyvalue import as_pairs, write_kv
 from clickflow.sources.files import read_people_csv, read_text_tree
 
 
@@ -63,14 +63,36 @@ def test_member_table_load_twice(spark, scratch):
     assert sorted((r.member_id, r.name) for r in back.collect()) == [(3, "Wanjiru"), (7, " Zoë "), (7, "Zoë")]
 
 
-def test_kv_store_last_value_wins(spark, scratch):
-    root = scratch("kv")
-    factory = folder_client_factory(root)
-    write_kv(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"), "k", "v", factory, batch_id=0)
-    write_kv(spark.createDataFrame([("a", 5)], "k string, v long"), "k", "v", factory, batch_id=1)
-    write_kv(spark.createDataFrame([("a", 5)], "k string, v long"), "k", "v", factory, batch_id=1)
-    got = {r.key: r.value for r in read_folder_store(spark, root).collect()}
-    assert got == {"a": "5", "b": "2"}
+class WritesToFiles:
+    """Stands in for a key-value client in this test: one file per client, one line per call."""
+
+    def __init__(self, folder):
+        import uuid
+        self.file = open(f"{folder}/{uuid.uuid4().hex}", "w")
+
+    def set_many(self, pairs):
+        self.file.write(f"{pairs}\n")
+
+    def hset_many(self, name, pairs):
+        self.file.write(f"{name} {pairs}\n")
+
+    def close(self):
+        self.file.close()
+
+
+def test_pairs_reach_the_client_in_batches(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", None)], "k string, v long").coalesce(1)
+    folder = str(tmp_path)
+    write_kv(as_pairs(rows, "k", "v"), lambda: WritesToFiles(folder), "counts", pipeline_size=2)
+    text = "".join(open(f"{folder}/{name}").read() for name in os.listdir(folder))
+    assert text.splitlines() == ["counts [('a', '1'), ('b', '2')]", "counts [('c', None)]"]
+
+
+def test_fresh_counts_replace_those_of_the_same_words(spark, scratch):
+    store = spark.createDataFrame([("tea", 9), ("Tea", 4), ("jam", 1)], "word string, count int")
+    for _ in range(2):
+        store = connectors.word_count_upsert(lines_df(spark, ["tea,pie, tea"]), store, scratch("store"))
+        assert sorted(map(tuple, store.collect())) == [("Tea", 4), ("jam", 1), ("pie", 1), ("tea", 2)]
 
 
 def test_random_suffix_function(spark):
@@ -96,12 +118,6 @@ def test_second_external_table_shows_its_own_rows(spark, scratch):
         assert sorted(map(tuple, register_external_table(spark, "words_ext", folder).collect())) == rows
 
 
-def test_key_value_folder_named_by_uri(spark, scratch):
-    root = "file://" + scratch("kv")
-    out = connectors.word_count_kv(lines_df(spark, ["tea,jam,tea"]), root, "counts")
-    assert sorted(map(tuple, out.collect())) == [("counts", "jam", "1"), ("counts", "tea", "2")]
-
-
 def test_csv_report_leaves_out_lines_that_do_not_parse(spark, scratch):
     # Made-up traffic lines, some of them corrupted on purpose.
     folder, out = scratch("csv"), scratch("report")

@@ -1,257 +1,223 @@
-"""Streaming jobs: results independent of micro-batch cuts, restarts, idempotent sinks."""
+"""Streams give the results of their batch rules, whatever the files, their order, stops and restarts."""
 
+import os
+import random
+import threading
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from clickflow.plans import app_events, events
-from clickflow.sources.streams import parquet_stream
-from clickflow.streaming import jobs
-from clickflow.streaming.snapshot_store import KeyedSnapshotStore
+from clickflow.plans import app_events, events, records, traffic, words
+from clickflow.plans import streams as S
+from clickflow.sources.streams import parquet_stream, text_stream
+from clickflow.streaming import ingest, jobs
+from clickflow.streaming.unpaid_orders import order_changes, unpaid
 
 
-def split_into_files(df, seq, folder, parts):
-    """Write ``df`` as ``parts`` files holding consecutive ``seq`` ranges, oldest first."""
-    rows = df.orderBy(seq).collect()
-    step = -(-len(rows) // parts)
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def add_files(df, folder, parts, seed=1):
+    """Write ``df`` in ``parts`` files whose rows and order have nothing to do with its own."""
+    pieces = df.collect()
+    random.Random(seed).shuffle(pieces)
     for i in range(parts):
-        chunk = rows[i * step:(i + 1) * step]
-        if chunk:
-            df.sparkSession.createDataFrame(chunk, df.schema).coalesce(1).write.mode("append").parquet(folder)
-            time.sleep(0.02)
+        df.sparkSession.createDataFrame(pieces[i::parts], df.schema).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.02)
     return folder
 
 
-def tick_rows(spark):
-    keys = "ABACADABBCAD"
-    rows = []
-    for i in range(60):
-        sec = (i * 7) % 50 + (30 if i % 11 == 0 else 0) - (25 if i % 13 == 0 else 0)
-        rows.append((i * 10, f"{keys[i % len(keys)]},2025-03-03 00:00:{max(sec, 0) % 60:02d}"))
-    rows.append((999, "junk line"))  # made-up malformed line
-    return spark.createDataFrame(rows, "tick_seq long, line string")
-
-
-def test_trending_stream_equals_batch_rule(spark, scratch):
-    df = tick_rows(spark)
-    expect = sorted(tuple(r) for r in events.trending_keys_watermarked(df).collect())
-    for parts in (1, 5):
-        folder = split_into_files(df, "tick_seq", scratch("ticks"), parts)
-        stream = parquet_stream(spark, folder, df.schema, max_files_per_trigger=1)
-        got = sorted(tuple(r) for r in jobs.trending_keys_stream(stream, scratch("tk")).collect())
-        assert got == expect
-
-
-def test_top_products_stream_restart(spark, scratch):
-    base = 1_740_960_000_000
-    lines = []
-    for i in range(80):
-        t = base + ((i * 13) % 40) * 15_000 - (600_000 if i % 17 == 0 else 0)
-        event = "startup" if i % 9 == 0 else "browse"
-        lines.append((i, "f", '{"event":"%s","product":{"category":"c%d","name":"p%d"},"time":%d}'
-                      % (event, i % 2, i % 5, t)))
-    df = spark.createDataFrame(lines, "log_seq long, source_file string, line string")
-    folder, root = scratch("app"), scratch("tps")
-    # The first run sees the first two files; the restart picks up two more from the checkpoint.
-    split_into_files(df.where(F.col("log_seq") < 40), "log_seq", folder, 2)
-    jobs.top_products_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), root, finish=False)
-    split_into_files(df.where(F.col("log_seq") >= 40), "log_seq", folder, 2)
-    out = jobs.top_products_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), root)
-    single = jobs.top_products_stream(parquet_stream(spark, folder, df.schema), scratch("tps1"))
-    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in single.collect())
-    assert single.count() <= app_events.top_products(df).count()
-
-
-def test_word_count_stream_restart_no_double_count(spark, scratch):
-    lines = spark.createDataFrame([(i, f"a b{i % 3} a") for i in range(30)], "line_id long, line string")
-    folder = split_into_files(lines.select("line"), "line", scratch("lines"), 3)
-    schema = lines.select("line").schema
-    root = scratch("wc")
-    jobs.word_count_stream(parquet_stream(spark, folder, schema, max_files_per_trigger=1), root)
-    out = jobs.word_count_stream(parquet_stream(spark, folder, schema, max_files_per_trigger=1), root)
-    assert {r.word: r.cnt for r in out.collect()} == {"a": 60, "b0": 10, "b1": 10, "b2": 10}
-
-
-def test_snapshot_store_upsert_fixture(spark, scratch):
-    store = KeyedSnapshotStore(scratch("store"), ["word"])
-    store.initialise(spark.createDataFrame([("a", 1), ("b", 1)], "word string, count long"))
-    batch = spark.createDataFrame([("a", 5), ("c", 2)], "word string, count long")
-    store.upsert(batch, 0)
-    store.upsert(batch, 0)
-    store.upsert(batch, 1)
-    assert sorted(tuple(r) for r in store.read(spark).collect()) == [("a", 5), ("b", 1), ("c", 2)]
+def streamed(df, folder):
+    return parquet_stream(df.sparkSession, folder, df.schema, max_files_per_trigger=2)
+
+
+CASES = [
+    ("tick_lines", "tick_seq", events.trending_keys_watermarked),
+    ("word_events", "arrival_seq", events.late_word_counts),
+    ("word_events", "arrival_seq", events.late_word_rows),
+    ("word_events", "arrival_seq", events.allowed_lateness_firings),
+    ("keyed_readings", "reading_seq", records.running_avg_per_key),
+    ("word_lines", "line_id", words.running_word_counts),
+]
+
+
+@pytest.mark.parametrize("table, seq, rule", CASES, ids=[c[2].__name__ for c in CASES])
+def test_landed_streams_equal_the_batch_rule_over_shuffled_files(spark, scratch, data_dir, table, seq, rule):
+    whole = spark.read.parquet(f"{data_dir}/{table}.parquet").orderBy(seq).limit(600)
+    folder, root = scratch("in"), scratch("out")
+    add_files(whole.where(F.col(seq) % 2 == 0), folder, 6)
+    jobs.landed(streamed(whole, folder), root, rule)
+    add_files(whole.where(F.col(seq) % 2 == 1), folder, 6)  # arrives after a stop
+    assert rows_of(jobs.landed(streamed(whole, folder), root, rule)) == rows_of(rule(whole))
+
+
+@pytest.fixture(scope="module")
+def log(spark, data_dir):
+    return spark.read.parquet(f"{data_dir}/app_event_log.parquet").orderBy("log_seq").limit(800).cache()
+
+
+def test_event_streams_equal_batch_over_shuffled_files(spark, scratch, log):
+    folder, roots = scratch("in"), [scratch("out") for _ in range(3)]
+    for part in (0, 1):
+        add_files(log.where(F.col("log_seq") % 2 == part), folder, 6)
+        top = S.top_products_stream(streamed(log, folder), roots[0])
+        profiles = S.user_profiles_stream(streamed(log, folder), roots[1])
+        orders = unpaid(jobs.to_table(order_changes(streamed(log, folder)), roots[2]))
+    assert rows_of(top) == rows_of(app_events.top_products_watermarked(log))
+    used = app_events.app_events(log).where("uid IS NOT NULL AND time IS NOT NULL")
+    users = {}
+    for e in sorted(used.collect(), key=lambda e: (e.time, e.log_seq)):
+        first, _, n, launches = users.get(e.uid, (e.time, 0, 0, 0))[:4]
+        users[e.uid] = (first, e.time, n + 1, launches + (e.event == "startup"), e.os, e.version, e.province, e.city)
+    assert {r.uid: tuple(r)[1:] for r in profiles.collect()} == users
+    sold = [(e.event, e.uid, e["product"], e.time) for e in used.collect() if e["product"]]
+    paid = {}
+    for event, uid, product, at in sold:
+        if event == "pay":
+            paid.setdefault((uid, product), []).append(at)
+    assert set(map(tuple, orders.collect())) == {
+        (uid, product, at) for event, uid, product, at in sold
+        if event == "order" and not any(at <= p <= at + 900_000 for p in paid.get((uid, product), []))}
+
+
+# Made-up orders and payments.
+def order_lines(spark, rows):
+    lines = [(i, '{"event":"%s","uid":"%s","product":{"name":"lamp"},"time":%d}' % r) for i, r in enumerate(rows)]
+    return spark.createDataFrame(lines, "log_seq long, line string")
+
+
+def test_orders_alert_by_timer_and_late_payments_withdraw(spark, scratch):
+    folder, root, minute = scratch("in"), scratch("out"), 60_000
+
+    def run(rows):
+        lines = order_lines(spark, rows)
+        add_files(lines, folder, 1)
+        changes = jobs.to_table(order_changes(streamed(lines, folder)), root)
+        return sorted((r.uid, r.state) for r in changes.collect()), sorted(r.uid for r in unpaid(changes).collect())
+
+    assert run([("order", "a", 10 * minute), ("order", "b", 12 * minute)]) == ([("a", 0), ("b", 0)], ["a", "b"])
+    # Someone else's event moves time on, past the end of a's time to pay but not b's.
+    assert run([("order", "c", 26 * minute)]) == ([("a", 0), ("a", 1), ("b", 0), ("c", 0)], ["a", "b", "c"])
+    # Both payments were made in time; a's comes after the alert.
+    assert run([("pay", "a", 25 * minute), ("pay", "b", 12 * minute), ("pay", "c", 42 * minute)])[1] == ["c"]
+    assert run([("order", "a", 10 * minute)])[1] == ["c"]
+
+
+def test_order_state_is_cleared_by_a_timer(spark, scratch):
+    folder, root = scratch("in"), scratch("out")
+    for at in (1_000_000, 9_000_000, 20_000_000):
+        lines = order_lines(spark, [("order", f"u{at}", at)])
+        add_files(lines, folder, 1)
+        jobs.to_table(order_changes(streamed(lines, folder), keep_ms=2_000_000), root)
+    held = (spark.read.format("statestore").option("stateVarName", "known").load(f"{root}/rows-checkpoint").collect())
+    assert len(held) == 1
+
+
+def test_a_stream_runs_at_its_pace_until_stopped(spark, scratch):
+    lines = spark.createDataFrame([("x, y",), ("y",)], "line string")
+    folder, root = add_files(lines, scratch("in"), 1), scratch("out")
+    thread = threading.Thread(target=S.checkpointed_word_count, args=(streamed(lines, folder), root),
+                              kwargs={"interval": "1 second"})
+    thread.start()
+
+    def checkpoints():
+        path = f"{root}/checkpoint/commits"
+        return len([n for n in os.listdir(path) if n.isdigit()]) if os.path.isdir(path) else 0
+
+    for wanted in (1, 2):
+        end = time.time() + 60
+        while checkpoints() < wanted and time.time() < end:
+            time.sleep(0.2)
+        assert checkpoints() == wanted and thread.is_alive()
+        add_files(lines, folder, 1)
+    for query in spark.streams.active:
+        query.stop()
+    thread.join(60)
+    # The checkpoint is still there, and a later run goes on from it.
+    assert {r.word: r.cnt for r in S.checkpointed_word_count(streamed(lines, folder), root).collect()} == {"x": 3, "y": 6}
+
+
+def test_forbidden_line_fails_the_word_count(spark, scratch):
+    # Made-up lines; the second one holds the forbidden capital letter.
+    lines = spark.createDataFrame([("x, y",), ("An entry",)], "line string")
+    with pytest.raises(StreamingQueryException):
+        S.checkpointed_word_count(streamed(lines, add_files(lines, scratch("in"), 1)), scratch("out"), restarts=1, restart_delay_s=0.1)
+
+
+def test_failed_query_starts_four_times_for_three_restarts(spark, scratch):
+    lines, starts = spark.createDataFrame([("x",)], "line string"), []
+
+    def fail(batch, batch_id):
+        starts.append(batch_id)
+        raise ValueError("made to fail")
+
+    writer = streamed(lines, add_files(lines, scratch("in"), 1)).writeStream.foreachBatch(fail)
+    with pytest.raises(StreamingQueryException):
+        jobs.run_stream(writer, scratch("ck"), restarts=3, restart_delay_s=0.1)
+    assert len(starts) == 4
+
+
+def test_a_batch_written_twice_changes_nothing(spark):
+    changes = spark.createDataFrame([("a", 1, 0), ("a", 5, 1), ("a", 5, 1), (None, 2, 1), ("b", None, 2), ("b", 7, 0)],
+                                    "k string, v int, batch_id long")
+    assert rows_of(jobs.newest(changes, ["k"])) == [("a", 5), ("b", None), (None, 2)]
 
 
 def test_ingest_stream_splits_every_line_once(spark, scratch):
-    from clickflow.streaming import ingest
     # Made-up event lines, some deliberately malformed.
     lines = ['{"event":"a","time":1740960000000}', "{bad", "", '{"nu":"yes"}', '{"event":"b"}']
     df = spark.createDataFrame([(i, "f", l) for i, l in enumerate(lines)], "log_seq long, source_file string, line string")
-    folder = split_into_files(df, "log_seq", scratch("ingest_in"), 2)
-    root = scratch("ingest")
-    stream = parquet_stream(spark, folder, df.schema, max_files_per_trigger=1)
-    table = ingest.ingest_stream(stream, root)
-    ingest.ingest_stream(parquet_stream(spark, folder, df.schema), root)
-    ev = sorted(r.log_seq for r in ingest.ingested_events(spark, table).collect())
-    bad = sorted(r.log_seq for r in ingest.ingested_quarantine(spark, table).collect())
-    assert ev == [0, 4] and bad == [1, 2, 3]
-
-
-def test_late_side_output_stream_matches_batch(spark, scratch):
-    from clickflow.plans import events as E
-    times = [1000, 5000, 3000, 7000, 4000, 12000, 9000, 6000, 15000, 2000]
-    # Made-up word events, plus one malformed line.
-    rows = [(i, None, f"w{i % 2},1,{t}") for i, t in enumerate(times)] + [(99, None, "bad")]
-    df = spark.createDataFrame(rows, "arrival_seq long, arrived_at timestamp, line string")
-    folder = split_into_files(df, "arrival_seq", scratch("we"), 4)
-    printed = []
-    counts, late = jobs.late_word_counts_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1),
-                                                scratch("lwc"), on_late=lambda d, e: printed.append(d.count()))
-    assert sorted(tuple(r) for r in counts.collect()) == sorted(tuple(r) for r in E.late_word_counts(df).collect())
-    assert sorted(tuple(r) for r in late.collect()) == sorted(tuple(r) for r in E.late_word_rows(df).collect())
-    assert sum(printed) == late.count()
-
-
-def test_keyed_state_running_mean_stream(spark, scratch):
-    from clickflow.plans import records
-    from clickflow.plans.streams import running_avg_per_key_stream
-    vals = [(5, 10), (9, -4), (5, 1), (3, 10 ** 15), (5, None), (9, 1), (5, 4)]
-    df = spark.createDataFrame([(i, None, k, v) for i, (k, v) in enumerate(vals)],
-                               "reading_seq long, arrived_at timestamp, key long, value long")
-    folder = split_into_files(df, "reading_seq", scratch("kr"), 3)
-    expect = sorted(tuple(r) for r in records.running_avg_per_key(df).collect())
-    got = running_avg_per_key_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), scratch("ra"))
-    assert sorted(tuple(r) for r in got.collect()) == expect
-
-
-def test_allowed_lateness_stream_fixture(spark, scratch):
-    from clickflow.plans import events as E
-    # Seconds 1, 10, 2, 14, 3 with 10 s windows and 4 s lateness, then more rows.
-    times = [1000, 10000, 2000, 14000, 3000, 21000, 12000, 25000, 19000, 30000]
-    rows = [(i, None, f"w,1,{t}") for i, t in enumerate(times)]
-    df = spark.createDataFrame(rows, "arrival_seq long, arrived_at timestamp, line string")
-    expect = sorted(tuple(r) for r in E.allowed_lateness_firings(df).collect())
-    for parts in (1, 4):
-        folder = split_into_files(df, "arrival_seq", scratch("al"), parts)
-        got = jobs.allowed_lateness_firings_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1),
-                                                   scratch("als"))
-        assert sorted(tuple(r) for r in got.collect()) == expect
-
-
-def test_snapshot_store_compaction_and_as_of(spark, scratch):
-    store = KeyedSnapshotStore(scratch("store2"), ["k"], compact_every=3)
-    for b in range(7):
-        rows = [(f"k{i}", b * 10 + i) for i in range(b % 3 + 1)] + ([(None, b)] if b % 2 else [])
-        store.upsert(spark.createDataFrame(rows, "k string, v long"), b)
-    final = {r.k: r.v for r in store.read(spark).collect()}
-    assert final == {"k0": 60, "k1": 51, "k2": 52, None: 5}
-    as_of_3 = {r.k: r.v for r in store.read_as_of(spark, 3).collect()}
-    assert as_of_3 == {"k0": 20, "k1": 21, "k2": 22, None: 1}
-
-
-def test_checkpointed_word_count_restarts_then_fails(spark, scratch):
-    import pytest
-    # Made-up lines; the second one holds the forbidden capital letter.
-    lines = spark.createDataFrame([("x, y",), ("An entry",)], "line string")
-    folder = scratch("guard")
-    lines.coalesce(1).write.parquet(folder)
-    with pytest.raises(Exception):
-        jobs.checkpointed_word_count(parquet_stream(spark, folder, lines.schema), scratch("cw"),
-                                     restarts=2, restart_delay_s=0.1)
-    ok = scratch("ok")
-    lines.where("line NOT LIKE '%A%'").coalesce(1).write.parquet(ok)
-    got = jobs.checkpointed_word_count(parquet_stream(spark, ok, lines.schema), scratch("cw2"))
-    assert sorted((r.word, r.cnt) for r in got.collect()) == [("x", 1), ("y", 1)]
-
-
-def test_native_watermark_counts_and_text_stream(spark, scratch):
-    from clickflow.sources.streams import text_stream
+    folder, root = add_files(df, scratch("in"), 2), scratch("ingest")
+    for _ in range(2):
+        table = ingest.ingest_stream(streamed(df, folder), root)
+    assert sorted(r.log_seq for r in ingest.ingested_events(spark, table).collect()) == [0, 4]
+    assert sorted(r.log_seq for r in ingest.ingested_quarantine(spark, table).collect()) == [1, 2, 3]
+
+
+def test_sliding_counts_and_text_files_as_streams(spark, scratch):
     folder = scratch("txt")
-    import os
     os.makedirs(f"{folder}/a")
-    with open(f"{folder}/a/one.txt", "w") as fh:
-        fh.write("b a\nA  c\n")
-    with open(f"{folder}/two.txt", "w") as fh:
-        fh.write("a\n")
-    counts = jobs.word_count_stream(text_stream(spark, folder, max_files_per_trigger=1), scratch("tw"))
+    for name, text in (("a/one.txt", "b a\nA  c\n"), ("two.txt", "a\n")):
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(text)
+    counts = S.word_count_stream(text_stream(spark, folder, max_files_per_trigger=1), scratch("out"))
     assert {r.word: r.cnt for r in counts.collect()} == {"a": 3, "b": 1, "c": 1}
-    from clickflow.plans.streams import sliding_key_counts_stream
-    rows = [(0, "A,2025-03-03 00:00:01"), (1, "B,2025-03-03 00:00:07"), (2, "A,2025-03-03 00:00:08")]
-    df = spark.createDataFrame(rows, "tick_seq long, line string")
-    tf = split_into_files(df, "tick_seq", scratch("tk"), 1)
-    got = sorted((str(r.win_start), r.key, r.cnt) for r in
-                 sliding_key_counts_stream(parquet_stream(spark, tf, df.schema), scratch("nk")).collect())
-    assert got == [("2025-03-02 23:59:55", "A", 1), ("2025-03-03 00:00:00", "A", 2), ("2025-03-03 00:00:00", "B", 1),
-                   ("2025-03-03 00:00:05", "A", 1), ("2025-03-03 00:00:05", "B", 1)]
+    ticks = spark.createDataFrame([(i, f"{k},2025-03-03 00:{m:02d}:07") for i, (k, m) in enumerate(
+        [("A", 5), ("B", 1), ("A", 9), ("A", 1), ("A", 5)])], "tick_seq long, line string")
+    got = S.sliding_key_counts_stream(streamed(ticks, add_files(ticks, scratch("in"), 5)), scratch("out"))
+    assert rows_of(got) == rows_of(events.sliding_key_counts(ticks).select(got.columns))
 
 
 def test_topic_round_trip(spark, scratch):
-    from clickflow.plans.streams import word_count_topic
     from clickflow.sinks.topic import publish, read_topic
     from clickflow.sources.streams import topic_stream
-    src = {"path": scratch("topic_in")}
-    # Made-up messages.
-    publish(spark.createDataFrame([("x y",), ("y",), (None,)], "value string"), "lines", src)
-    out_opts = {"path": scratch("topic_out")}
-    got = word_count_topic(topic_stream(spark, "lines", src), scratch("wct"), out_opts)
-    assert sorted((r.word, r.cnt, r.message) for r in got.collect()) == [("x", 1, "(x 1)"), ("y", 2, "(y 2)")]
-    assert sorted(r.value for r in read_topic(spark, out_opts, "word-counts").collect()) == ["(x 1)", "(y 2)"]
-
-
-def test_fanout_stores_agree_and_replay_safe(spark, scratch):
-    from clickflow.plans.streams import word_count_fanout
-    from clickflow.sinks.keyvalue import read_folder_store
-    # Made-up lines.
+    source, target = {"path": scratch("topic_in")}, {"path": scratch("topic_out")}
+    publish(spark.createDataFrame([("x y",), ("y",), (None,)], "value string"), "lines", source)  # made-up messages
+    got = S.word_count_topic(topic_stream(spark, "lines", source), scratch("out"), target)
+    assert rows_of(got) == [("x", 1, "(x 1)"), ("y", 2, "(y 2)")]
+    assert sorted(r.value for r in read_topic(spark, target, "word-counts").collect()) == ["(x 1)", "(y 2)"]
+
+
+def test_both_stores_hold_the_same_counts_after_a_restart(spark, scratch):
     lines = spark.createDataFrame([("a, B,,",), ("b,  ,c",), ("",), ("a",)], "line string")
-    folder = split_into_files(lines, "line", scratch("fan"), 2)
-    root, kv = scratch("fanout"), scratch("kvstore")
-    table = word_count_fanout(parquet_stream(spark, folder, lines.schema, max_files_per_trigger=1), root, kv)
-    word_count_fanout(parquet_stream(spark, folder, lines.schema, max_files_per_trigger=1), root, kv)
-    expect = {"a": 2, "b": 2, "c": 1}
-    assert {r.word: r.cnt for r in table.read(spark).collect()} == expect
-    assert {r.key: int(r.value) for r in read_folder_store(spark, kv).collect()} == expect
-
-
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
-
-
-@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(cuts=st.lists(st.integers(min_value=1, max_value=59), min_size=1, max_size=4, unique=True))
-def test_trending_stream_independent_of_batch_cuts(spark, scratch, cuts):
-    df = tick_rows(spark)
-    expect = sorted(tuple(r) for r in events.trending_keys_watermarked(df).collect())
-    folder = scratch("cuts")
-    edges = [-1] + sorted(c * 10 for c in cuts) + [10 ** 9]
-    for lo, hi in zip(edges, edges[1:]):
-        part = df.where((F.col("tick_seq") > lo) & (F.col("tick_seq") <= hi))
-        part.coalesce(1).write.mode("append").parquet(folder)
-        time.sleep(0.02)
-    got = jobs.trending_keys_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), scratch("tkc"))
-    assert sorted(tuple(r) for r in got.collect()) == expect
+    folder, root = scratch("in"), scratch("out")
+    for n in (1, 2):
+        add_files(lines, folder, 2)
+        counts, pairs = S.word_count_fanout(streamed(lines, folder), root)
+        assert rows_of(counts) == [("a", 2 * n), ("b", 2 * n), ("c", n)]
+        assert rows_of(pairs) == [("a", str(2 * n)), ("b", str(2 * n)), ("c", str(n))]
 
 
-def test_traffic_stream_two_folders(spark, scratch):
-    from clickflow.plans import traffic as T
+def test_traffic_streams_over_two_folders(spark, scratch):
     # Made-up traffic lines in two folders, two of them malformed.
     rows = [(i, f"logs/access{1 + i % 2}/x.log", l) for i, l in enumerate(
         ["1,a,5", "2,b,3", "bad", "4,a,-1", "5,a,2", "", "7,b,NaN", "8,b,4"])]
     df = spark.createDataFrame(rows, "log_seq long, file_name string, line string")
-    f1 = split_into_files(df.where("file_name LIKE '%access1%'"), "log_seq", scratch("a1"), 2)
-    f2 = split_into_files(df.where("file_name LIKE '%access2%'"), "log_seq", scratch("a2"), 2)
-    streams = [parquet_stream(spark, f, df.schema, max_files_per_trigger=1) for f in (f1, f2)]
-    totals, bad = jobs.traffic_by_domain_stream(streams, scratch("tbd"))
-    assert sorted(tuple(r) for r in totals.collect()) == sorted(tuple(r) for r in T.traffic_by_domain(df).collect())
-    assert sorted(r.log_seq for r in bad.collect()) == [2, 5]
-
-
-def test_sql_sum_over_stream_view(spark, scratch):
-    from clickflow.plans import traffic as T
-    from clickflow.plans.streams import traffic_sql_sum_stream
-    lines = ["50,x.org,1.5", "40,y.net,10", "60,x.org,2", "30,x.org,0.5", "70,z.io,9", "80,w,-5", "x"]
-    df = spark.createDataFrame([(i, "logs/access1/a.log", l) for i, l in enumerate(lines)],
-                               "log_seq long, file_name string, line string")
-    folder = split_into_files(df, "log_seq", scratch("sq"), 3)
-    got = traffic_sql_sum_stream(parquet_stream(spark, folder, df.schema, max_files_per_trigger=1), scratch("sqs"))
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in T.traffic_sql_sum(df).collect()) == [
-        ("w", -5.0), ("x.org", 4.0), ("y.net", 10.0), ("z.io", 9.0)]
+    folders = [add_files(df.where(F.col("file_name").contains(name)), scratch(name), 2) for name in ("access1", "access2")]
+    totals, bad = S.traffic_by_domain_stream([streamed(df, f) for f in folders], scratch("out"))
+    assert rows_of(totals) == rows_of(traffic.traffic_by_domain(df)) and sorted(r.log_seq for r in bad.collect()) == [2, 5]
+    sums = S.traffic_sql_sum_stream(streamed(df, folders[0]), scratch("out"))
+    assert rows_of(sums)[0] == ("a", 7.0)
