@@ -2,12 +2,13 @@
 
 Many simple voters look at a text: one per lexicon word, and patterns such as two
 lexicon words close together or shouting.  The lexicon is drawn from a bounded
-sample of labelled documents: words far more frequent in toxic ones.  A
+sample of labelled documents: words more frequent in toxic ones than chance
+allows, given how many words there are.  A
 generative model with a hidden true label then estimates, from the votes alone
 and the share of toxic documents, how often each voter fires on toxic and on
 clean texts, and which voters fire together beyond that; such voters share their
-weight.  The model's posterior labels train a logistic regression on words, which
-scores all documents.
+weight.  The model's posterior labels train a logistic regression on the lexicon's
+words, which scores all documents.
 """
 
 from __future__ import annotations
@@ -23,13 +24,11 @@ from clickflow.llm.samples import byte_shares, distinct_words, labelled_sample
 from clickflow.llm.words import hashed_words
 
 #: Labelled documents to learn from, at most.
-SAMPLE = 8_000
-#: Lexicon voters, and how many toxic documents must have a word before it joins the lexicon.
-LEXICON, SUPPORT = 60, 4
-#: A lexicon word is this many times likelier in a toxic document.
-LIFT = 8.0
-#: Documents of the sample that must have a word before the classifier weighs it.
-COMMON = 5
+SAMPLE = 16_000
+#: Lexicon voters at most, and how many toxic documents must have a word before it joins the lexicon.
+LEXICON, SUPPORT = 400, 3
+#: Voters share their weight if they correlate by more than this; less is chance, but would add up over many voters.
+TOGETHER = 0.1
 NEAR = 40
 
 
@@ -42,15 +41,20 @@ class Classifier:
 
 
 def lexicon(docs: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Hashes of the words most typical of toxic documents, the most telling first."""
+    """Hashes of the words typical of toxic documents, the most telling first.
+
+    Most documents with such a word are toxic, and so many more than on average that
+    less than one of all words would get there by chance.
+    """
     words, index = np.unique(np.concatenate([np.zeros(0, np.uint64), *docs]), return_inverse=True)
     toxic = np.repeat(labels, [len(d) for d in docs])
-    inside = np.bincount(index[toxic == 1], minlength=len(words))
-    outside = np.bincount(index[toxic == 0], minlength=len(words))
-    lift = (inside + 0.5) / (labels.sum() + 1) / ((outside + 0.5) / ((labels == 0).sum() + 1))
-    found = np.flatnonzero((inside >= SUPPORT) & (lift >= LIFT))
-    gain = inside[found] * np.log(lift[found])
-    return words[found[np.lexsort((words[found], -gain))][:LEXICON]]
+    inside, outside = (np.bincount(index[toxic == label], minlength=len(words)) for label in (1, 0))
+    tried, prior = inside + outside >= SUPPORT, labels.mean()
+    share = inside / (inside + outside)
+    # Chernoff's bound on the chance of such a share, as a negative logarithm.
+    surprise = inside * np.log(share.clip(1e-9) / prior) + outside * np.log((1 - share).clip(1e-9) / (1 - prior))
+    found = np.flatnonzero((inside >= SUPPORT) & (share > max(0.5, prior)) & (surprise > np.log(max(tried.sum(), 1))))
+    return words[found[np.lexsort((words[found], -surprise[found]))][:LEXICON]]
 
 
 def pattern_votes(texts: pa.Array, insults: np.ndarray) -> np.ndarray:
@@ -79,21 +83,17 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray
         rest = votes - np.outer(belief, on) - np.outer(1 - belief, off)
         spread = np.sqrt((rest ** 2).sum(axis=0)) + 1e-9
         together = np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1)
-        share = 1 / together.sum(axis=1).clip(1)
+        share = 1 / np.where(together > TOGETHER, together, 0).sum(axis=1).clip(1)
         odds = np.log(prior / (1 - prior)) + votes @ (share * np.log(on / off)) \
             + (1 - votes) @ (share * np.log((1 - on) / (1 - off)))
         belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
 
 
-def fit_words(docs: list[np.ndarray], target: np.ndarray, steps: int = 300, shrink: float = 2e-4) -> Classifier:
+def fit_words(docs: list[np.ndarray], target: np.ndarray, steps: int = 300, shrink: float = 1e-5) -> Classifier:
     """Logistic regression on the presence of words, with Adam over the whole sample."""
-    words, index, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *docs]),
-                                     return_inverse=True, return_counts=True)
-    place = np.cumsum(counts >= COMMON) - 1
+    words, column = np.unique(np.concatenate([np.zeros(0, np.uint64), *docs]), return_inverse=True)
     row = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    kept = counts[index] >= COMMON
-    row, column, words = row[kept], place[index[kept]], words[counts >= COMMON]
     weights, base = np.zeros(len(words)), float(np.log((target.mean() + 1e-3) / (1 - target.mean() + 1e-3)))
     mean, square = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for step in range(1, steps + 1):
@@ -103,8 +103,7 @@ def fit_words(docs: list[np.ndarray], target: np.ndarray, steps: int = 300, shri
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         move = 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         weights, base = weights - move[:-1], base - move[-1]
-    used = np.abs(weights) > 0.15
-    return Classifier(words[used], weights[used], base)
+    return Classifier(words, weights, base)
 
 
 def _sampled(batches):
@@ -141,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, use: Column, rows: int = SAMPLE,
         lambda batches: _votes(batches, insults), f"id {id_type}, votes binary").collect()}
     votes = np.column_stack([np.array([np.isin(insults, w) for w in words]).reshape(len(words), -1),
                              np.array([patterns[r.id] for r in found])])
-    return fit_words(words, label_model(votes, truth.mean()))
+    return fit_words([np.intersect1d(w, insults) for w in words], label_model(votes, truth.mean()))
 
 
 def toxicity(model: Classifier, text: Column | str) -> Column:

@@ -90,3 +90,32 @@ def test_pairs_by_squares_equal_the_sum_over_pairs():
         machine.vectors[r[i]] @ machine.vectors[r[j]] * x[i] * x[j] for i in range(len(r)) for j in range(i))
         for r, x in zip(rows, values)]
     assert np.allclose(machine.odds(rows, values), expected)
+
+
+def test_rare_insults_of_a_second_language_are_learned(spark):
+    """One text in nine is in the second language, whose insults differ and stand in few texts each."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(3000):
+        second, toxic = rng.random() < 0.11, rng.random() < 0.3
+        text = [f"{'mot' if second else 'word'}{min(int(rng.expovariate(0.01)), 900)}" for _ in range(rng.randrange(20, 120))]
+        for _ in range(rng.randrange(2, 6) if toxic else 0):
+            # Made-up insults.
+            text.insert(rng.randrange(len(text)), rng.choice([f"{'brelque' if second else 'grubble'}{c}" for c in "abcdefghij"]))
+        rows.append((i, " ".join(text), int(toxic), second))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, second boolean")
+    held = in_fold(F.col("doc_id"), 5, 0)
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"), ~held)
+    scored = docs.where(held).select("toxic", "second", (toxicity.toxicity(model, "text") >= 0.5).alias("found")).collect()
+    found = [r.found for r in scored if r.toxic and r.second]
+    assert len(found) > 10 and np.mean(found) > 0.9
+    assert np.mean([r.found for r in scored if not r.toxic]) < 0.01
+
+
+def test_many_voters_do_not_silence_each_other():
+    rng = np.random.default_rng(3)
+    truth = rng.random(4000) < 0.1
+    votes = rng.random((4000, 150)) < np.where(truth[:, None], 0.03, 0.0002)
+    belief = toxicity.label_model(votes, 0.1)
+    some = votes.sum(axis=1) > 1
+    assert (belief[truth & some] > 0.5).mean() > 0.95 and (belief[~truth] > 0.5).mean() < 0.05
