@@ -5,7 +5,8 @@ segment tree over the piece's byte positions holds, at each position that still
 starts a token, the rank of merging that token with its right neighbour; the
 root is the leftmost of the lowest ranks.  A merge changes the pairs of the live
 neighbours only, so it costs a few point updates of logarithmic length, also in
-pieces of many thousand bytes.
+pieces of many thousand bytes.  Short pieces are merged many at a time, one merge
+in each, with their trees side by side in one array.
 """
 
 from __future__ import annotations
@@ -25,6 +26,73 @@ from clickflow.llm.words import PIECES, Lookup
 #: Split pattern of the rank files: contractions, then runs of letters, digits, signs and spaces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NEVER = 1 << 62
+#: Bytes of a piece that is merged together with others, and how many are at a time.
+TOGETHER, ROWS = 64, 1 << 13
+
+
+class Pairs:
+    """For every two tokens that make up a third, the third's rank."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        found = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    found[left << 32 | right] = rank
+        self.keys = np.array([-1, *sorted(found)], np.int64)
+        self.ranks = np.array([_NEVER, *(found[k] for k in self.keys[1:].tolist())], np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of merging each two tokens, or ``_NEVER``."""
+        keys = left << 32 | right
+        place = np.searchsorted(self.keys, keys, side="right") - 1
+        return np.where(self.keys[place] == keys, self.ranks[place], _NEVER)
+
+
+def merged_together(pieces: list[bytes], width: int, singles: np.ndarray, pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of pieces of 2 to ``width`` bytes, a power of two, one after another, and how many each has.
+
+    ``singles`` has the rank of each byte.  All trees take one merge per turn.
+    """
+    count, shift = len(pieces), width.bit_length() - 1
+    lengths = np.fromiter(map(len, pieces), np.int64, count)
+    live = np.arange(width) < lengths[:, None]
+    tokens = np.zeros((count, width + 1), np.int64)
+    tokens[:, :width][live] = singles[np.frombuffer(b"".join(pieces), np.uint8)]
+
+    def leaf(at, rank):
+        return np.where(rank == _NEVER, _NEVER, rank << shift | at)
+
+    tree = np.full((count, 2 * width), _NEVER)
+    row, at = np.nonzero(live[:, 1:])
+    tree[row, width + at] = leaf(at, pairs(tokens[row, at], tokens[row, at + 1]))
+    level = width
+    while level > 1:
+        np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2], out=tree[:, level // 2:level])
+        level //= 2
+    after = np.tile(np.arange(1, width + 2), (count, 1))
+    before = np.tile(np.arange(-1, width), (count, 1))
+    row = np.flatnonzero(tree[:, 1] < _NEVER)
+    while len(row):
+        best = tree[row, 1]
+        at = best & (width - 1)
+        gone = after[row, at]
+        end = after[row, gone]
+        tokens[row, at], live[row, gone], after[row, at], before[row, end] = best >> shift, False, end, at
+        left = before[row, at]
+        first, last = left < 0, end >= lengths[row]
+        right_rank = np.where(last, _NEVER, pairs(tokens[row, at], tokens[row, end]))
+        left_rank = pairs(tokens[row, left], tokens[row, at])
+        # The first token has no left neighbour; its own place is set once more instead.
+        left_leaf = np.where(first, leaf(at, right_rank), leaf(left, left_rank))
+        places = width + np.stack([gone, at, np.where(first, at, left)])
+        tree[row, places] = np.stack([np.full(len(row), _NEVER), leaf(at, right_rank), left_leaf])
+        for _ in range(shift):
+            places >>= 1
+            tree[row, places] = np.minimum(tree[row, 2 * places], tree[row, 2 * places + 1])
+        row = row[tree[row, 1] < _NEVER]
+    return tokens[:, :width][live], live.sum(axis=1)
 
 
 def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -85,15 +153,29 @@ class Codec:
             self.tokens[rank] = token
         # A space before a sign that is none always starts a match of the split
         # pattern, so the text between two such places can be encoded on its own.
-        self.encode = Lookup(lambda pieces: list(map(self.encode_piece, pieces)), PIECES, 700_000)
-
-    def encode_piece(self, text: str) -> list[int]:
-        ids = []
-        for match in self.split(text):
-            data = match.encode()
-            whole = self.ranks.get(data)
-            ids += merged(data, self.ranks) if whole is None else [whole]
-        return ids
+        self.encode = Lookup(self.encode_pieces, PIECES, 700_000)
+        self.singles = np.array([self.ranks[bytes([byte])] for byte in range(256)])
+        self.pairs = Pairs(self.ranks)
+
+    def encode_pieces(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each text, whose matches of the split pattern are merged together by length."""
+        matches = [[match.encode() for match in self.split(text)] for text in texts]
+        known = {match: self.ranks.get(match) for row in matches for match in row}
+        by_width = {}
+        for match, rank in known.items():
+            if rank is not None:
+                known[match] = [rank]
+            elif len(match) > TOGETHER:
+                known[match] = merged(match, self.ranks)
+            else:
+                by_width.setdefault(1 << (len(match) - 1).bit_length(), []).append(match)
+        for width, alike in by_width.items():
+            for start in range(0, len(alike), ROWS):
+                part = alike[start:start + ROWS]
+                ids, counts = merged_together(part, width, self.singles, self.pairs)
+                ids, ends = ids.tolist(), np.cumsum(counts).tolist()
+                known.update((match, ids[a:b]) for match, a, b in zip(part, [0, *ends], ends))
+        return [known[row[0]] if len(row) == 1 else [i for match in row for i in known[match]] for row in matches]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

@@ -34,3 +34,22 @@ def test_equals_the_library_and_decodes_exactly(spark, library):
 def test_empty_table(spark):
     bpe = ByteBpe(spark, RANKS)
     assert spark.createDataFrame([], "text string").select(bpe.encode("text")).collect() == []
+
+
+def test_pieces_merged_together_equal_those_merged_alone():
+    import random
+
+    import numpy as np
+
+    from clickflow.llm.byte_bpe import Pairs, merged, merged_together
+    # A made-up vocabulary over few letters, so that most merges compete.
+    rng, ranks = random.Random(2), {bytes([b]): b for b in range(256)}
+    while len(ranks) < 400:
+        token = b"".join(rng.sample(sorted(t for t in ranks if t <= b"d" * 9 and t >= b"a"), 2))
+        ranks.setdefault(token, len(ranks))
+    pieces = [bytes(rng.choices(b"abcd\xff", weights=[9, 9, 9, 9, 1], k=rng.randint(2, 16))) for _ in range(2000)]
+    for width in (2, 4, 8, 16):
+        own = [p for p in pieces if width // 2 < len(p) <= width]
+        ids, counts = merged_together(own, width, np.arange(256), Pairs(ranks))
+        ends = np.cumsum(counts)
+        assert [ids[e - n:e].tolist() for e, n in zip(ends, counts)] == [merged(p, ranks) for p in own]
