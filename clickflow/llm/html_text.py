@@ -6,11 +6,12 @@ tags met in it and the elements that enclose it.  The ratio of text to tags,
 smoothed over neighbouring lines by a Gaussian, separates into two clusters; the
 lines of the upper one vote for the elements that enclose them.  The content
 region is the innermost article that holds nearly all of that text, or else the
-innermost container that holds all of it, and all of its lines are taken, short ones
-too.  So are other articles, headings, lines of the upper cluster anywhere, and lines
-that stand directly beside the region, such as an introduction.  Elements that seldom hold article text, such as
-menus, forms, adverts and comment lists, are left out by name, unless they enclose
-an article or, on a page that marks none, most of the text.
+innermost container that holds all of it.  Short lines are taken with the lines
+around them: those of the region, of other articles, headings, and lines directly
+beside the region, such as an introduction; but not those of a container of
+little text per tag without any line of the upper cluster, such as a menu, a notice
+or an advert, whatever it is called.  Elements that seldom hold article text are left out by name too, unless
+they enclose an article or, on a page that marks none, most of the text.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements that stand inside a line of text.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
+INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that show nothing and do not end the line around them.
 SILENT = frozenset("noscript script style svg template".split())
@@ -49,7 +50,11 @@ ASIDE_ARTICLES = frozenset("ad ads comment comment-body comments promo related r
 ENDS = {"p": ("p",), "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"),
         "td": ("td", "th", "p"), "th": ("td", "th", "p"), "option": ("option",)}
 HOLDS = frozenset("article aside blockquote body div dl footer form header html main nav ol section table ul".split())
+#: Containers whose short lines belong to the text around them, unless all of them are links.
+LISTS = frozenset("blockquote dl ol table ul".split())
 _SPACE = re.compile(r"\s+")
+#: How a copyright notice begins; it is never taken for running text.
+_RIGHTS = re.compile(r"(?:©|\(c\) |copyright\b)", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Width of the smoothing, and the share of the chosen lines' text that an article must hold to be the region.
 SIGMA, HELD = 1.5, 0.9
@@ -60,6 +65,8 @@ FULL = 40
 class Lines(HTMLParser):
     """Collects (text, tags, enclosing containers, whether a heading) for each line of a page.
 
+    ``lists`` has the containers named in ``LISTS``, ``linked`` the characters of links in each line.
+
     Elements are numbered in page order; those in ``kept`` are not left out by name.
     """
 
@@ -75,20 +82,25 @@ class Lines(HTMLParser):
         self.met = np.zeros(2, np.int64)
         self.asides: dict[int, np.ndarray] = {}
         self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.lists: set[int] = set()
+        self.linked: list[int] = []
         self.parts: list[str] = []
-        self.tags = self.count = 0
+        self.tags = self.count = self.links = 0
 
     def end_line(self, tag: str) -> None:
         """A start or end tag of a block ends the text before it."""
-        self.tags += 1
+        self.tags = 0 if tag in ("html", "head", "body") else self.tags + (not self.open[-1][2])
+        if tag == "br":
+            self.parts.append(" ")
         if tag in INLINE or tag in SILENT:
             return
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
             self.lines.append((text, self.tags, tuple(n for name, n, _ in self.open if name in HOLDS or not n),
                                any(name in HEADINGS for name, _, _ in self.open)))
+            self.linked.append(self.links)
             self.tags = 0
-        self.parts = []
+        self.parts, self.links = [], 0
 
     def close_from(self, place: int) -> None:
         """Close the open element at ``place`` and all inside it."""
@@ -145,6 +157,8 @@ class Lines(HTMLParser):
                 self.articles.add(self.count)
                 if tag == "article":
                     self.stories.add(self.count)
+        if tag in LISTS:
+            self.lists.add(self.count)
         self.open.append((tag, self.count, aside))
 
     def handle_startendtag(self, tag, attrs):
@@ -164,6 +178,8 @@ class Lines(HTMLParser):
             self.met[0] += len(data.strip())
         if not self.open[-1][2]:
             self.parts.append(data)
+            if any(name == "a" for name, _, _ in self.open):
+                self.links += len(data.strip())
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -200,19 +216,27 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    chosen = content_lines(np.array([min(len(text) / tags, FULL) for text, tags, _, _ in lines]))
-    size, count = defaultdict(int), defaultdict(int)
-    for (text, _, path, _), take in zip(lines, chosen):
+    chosen = content_lines(np.array([min(len(text) / max(tags, 1), FULL) for text, tags, _, _ in lines]))
+    notices = [bool(_RIGHTS.match(text)) for text, _, _, _ in lines]
+    chosen &= ~np.array(notices)
+    size, count, plain, spare, titled = defaultdict(int), defaultdict(int), defaultdict(int), defaultdict(int), set()
+    for (text, tags, path, heading), take, linked, notice in zip(lines, chosen, parser.linked, notices):
         for number in path:
             size[number] += len(text) * bool(take)
             count[number] += 1
+            spare[number] += (not notice) * len(text) - FULL / 2 * tags
+            plain[number] += 2 * linked < len(text)
+            if heading:
+                titled.add(number)
     # Containers that hold most of the text enclose each other; the last one opened is the innermost.
     region = max([number for number in parser.articles if size[number] >= HELD * size[0]]
                  or [number for number in size if size[number] == size[0] and count[number] > 1] or [0])
     around = next(set(path[:path.index(region)]) for _, _, path, _ in lines if region in path)
+    poor = {number for number in count if not size[number] and spare[number] < 0 and number not in titled
+            and number not in parser.stories and not (number in parser.lists and plain[number])}
     return "\n\n".join(text for (text, _, path, heading), take in zip(lines, chosen)
-                       if take or heading or region in path or path[-1] in around
-                       or not parser.stories.isdisjoint(path))
+                       if take or heading or poor.isdisjoint(path) and (
+                           region in path or path[-1] in around or not parser.stories.isdisjoint(path)))
 
 
 def extracted(html: Column | str) -> Column:

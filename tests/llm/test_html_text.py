@@ -37,6 +37,31 @@ def test_wrappers_named_like_asides_keep_their_text(wrapper, inner):
     assert main_text(html) == "\n\n".join(STORY)
 
 
+def unnamed_page():
+    menu = "".join(f"<li><a href='/{i}'>Part {i}</a></li>" for i in range(6))
+    return (f"<html><body><div><ul>{menu}</ul></div><div>Buy a hat now</div><div><h1>The ferry</h1>"
+            f"{''.join(f'<p>{text}</p>' for text in STORY)}<ul><li>goats</li><li>hats</li></ul></div>"
+            "<div><a href='/more'>More</a> <a href='/top'>Top</a></div><div>© ferry.example.org, all rights reserved</div></body></html>")
+
+
+def test_surroundings_without_telling_names_are_left_out():
+    assert main_text(unnamed_page()) == "\n\n".join(["The ferry", *STORY, "goats", "hats"])
+
+
+def test_the_clusters_decide(monkeypatch):
+    from clickflow.llm import html_text
+    html = unnamed_page().replace("h1>", "p>")
+    right = main_text(html)
+    assert right == "\n\n".join(["The ferry", *STORY, "goats", "hats"])
+    for pick in (np.ones_like, np.zeros_like):
+        monkeypatch.setattr(html_text, "content_lines", lambda ratios: pick(ratios, dtype=bool))
+        assert main_text(html) != right
+
+
+def test_line_breaks_inside_a_block_are_spaces():
+    assert main_text(page(f"<article><p>{STORY[0]}<br>And<br/>so on.</p></article>")) == f"{STORY[0]} And so on."
+
+
 def test_long_advert_beside_a_short_article_and_articles_of_comments():
     html = page(f"<div class='ad'>{STORY[0]}</div><article><p>{STORY[2]}</p></article>",
                 f"<ol class='comments'><li class='comment'><article class='comment-body'>{STORY[1]}</article></ol>")
