@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.samples import byte_shares, distinct_words, labelled_sample
-from clickflow.llm.words import hashed_words
+from clickflow.llm.words import hashed_words, mix
 
 #: Labelled documents to learn from, at most.
-SAMPLE = 16_000
+SAMPLE = 12_000
 #: Lexicon voters at most, and how many toxic documents must have a word before it joins the lexicon.
 LEXICON, SUPPORT = 400, 3
 #: Voters share their weight if they correlate by more than this; less is chance, but would add up over many voters.
@@ -40,6 +40,30 @@ class Classifier:
     base: float
 
 
+def different(docs: list[np.ndarray], bands: int = 8, alike: float = 0.5) -> list[int]:
+    """Numbers of the documents that are no copy or near copy of an earlier one, by their sets of words.
+
+    Copies share the smallest of their words' hashes in one of a few ``bands`` of
+    four orders, mostly; documents that do are compared.  Without this every word of
+    a text with many copies would look typical of its label.
+    """
+    filled = [i for i, words in enumerate(docs) if len(words)]
+    if not filled:
+        return list(range(len(docs)))
+    words, starts = np.concatenate([docs[i] for i in filled]), np.cumsum([0, *(len(docs[i]) for i in filled[:-1])])
+    least = np.stack([np.minimum.reduceat(mix(words ^ np.uint64(0x9E3779B97F4A7C15 * n % 2 ** 64)), starts)
+                      for n in range(1, 4 * bands + 1)])
+    copies, met = set(), {}
+    for place, i in enumerate(filled):
+        for band in range(bands):
+            first = met.setdefault((band, least[4 * band:4 * band + 4, place].tobytes()), i)
+            if first != i and i not in copies:
+                shared = len(np.intersect1d(docs[first], docs[i], assume_unique=True))
+                if shared >= alike * (len(docs[first]) + len(docs[i]) - shared):
+                    copies.add(i)
+    return [i for i in range(len(docs)) if i not in copies]
+
+
 def lexicon(docs: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Hashes of the words typical of toxic documents, the most telling first.
 
@@ -135,6 +159,10 @@ def train(docs: DataFrame, labels: DataFrame, use: Column, rows: int = SAMPLE,
     if not 0 < truth.sum() < len(truth):
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), -5.0)
     words = [np.frombuffer(r.words, np.uint64) for r in found]
+    kept = different(words)
+    found, words, truth = [found[i] for i in kept], [words[i] for i in kept], truth[kept]
+    if not 0 < truth.sum() < len(truth):
+        return Classifier(np.zeros(0, np.uint64), np.zeros(0), -5.0)
     insults = lexicon(words, truth)
     patterns = {r.id: np.frombuffer(r.votes, bool) for r in sample.mapInArrow(
         lambda batches: _votes(batches, insults), f"id {id_type}, votes binary").collect()}

@@ -112,6 +112,21 @@ def test_rare_insults_of_a_second_language_are_learned(spark):
     assert np.mean([r.found for r in scored if not r.toxic]) < 0.01
 
 
+def test_copies_of_one_toxic_text_do_not_hide_the_others(spark):
+    rng = random.Random(9)
+    rows = [toxic_or_not(rng) for _ in range(1200)]
+    # One long toxic text with many near copies, and one clean text with as many.
+    for label in (1, 0):
+        long = [f"{'rare' if n % 3 else 'word'}{n}" for n in rng.sample(range(400), 300)] + INSULTS[:3] * label
+        rows += [(" ".join(rng.choice(WORDS) if rng.random() < 0.03 else w for w in long), label) for _ in range(800)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    held = in_fold(F.col("doc_id"), 5, 0)
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"), ~held)
+    scored = docs.where(held).select("doc_id", "toxic", (toxicity.toxicity(model, "text") >= 0.5).alias("found")).collect()
+    for own in ([r for r in scored if r.doc_id < 1200], [r for r in scored if r.doc_id >= 1200]):
+        assert np.mean([r.found == bool(r.toxic) for r in own]) > 0.95
+
+
 def test_many_voters_do_not_silence_each_other():
     rng = np.random.default_rng(3)
     truth = rng.random(4000) < 0.1
