@@ -40,9 +40,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     groups = stored(near_duplicates(docs.select(row.alias("row"), "text"), "row"), "groups")
 
     def listed(rows: DataFrame, name: str) -> DataFrame:
-        return stored(rows.select(F.col("row.doc_id").alias("other_id"), F.col("row.text_hash").alias("other_hash")), name)
+        return stored(rows.select(F.col("row.doc_id").alias("__other_id"), F.col("row.text_hash").alias("__other_hash")), name)
 
-    own = (F.col("doc_id") == F.col("other_id")) & (text_hash == F.col("other_hash"))
+    own = (F.col("doc_id") == F.col("__other_id")) & (text_hash == F.col("__other_hash"))
     others = listed(groups.where("row <> component_id").select("row").distinct(), "others")
     kept = docs.join(if_small(others), own, "left_anti")
     repeated = listed(groups.where("row = component_id").groupBy("row").count().where("count > 1"), "repeated")
@@ -73,8 +73,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     with_small_batches(spark)
-    return (docs.withColumn("text", masked("text"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
+    clean = docs.withColumn("text", masked("text"))
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
