@@ -60,3 +60,16 @@ def test_different_texts_that_share_an_id_are_different_documents(spark):
     got = [tuple(r) for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()]
     expected = [(1, a), (2, b), (3, c), (3, d), (5, ""), (5, None), (None, a), (None, c)]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_extra_columns_and_empty_tables(spark, scratch):
+    docs = spark.createDataFrame([(1, "some words stand here", "a", "b"), (2, "others stand there", "a", "b"), (2, "others stand there", "a", "b")],
+                                 "doc_id long, text string, other_id string, label string")
+    folder = scratch("tables")
+    written(spark, folder, "labels", [], "doc_id long, toxic int")
+    written(spark, folder, "benchmark", [], "item_id long, text string")
+    for rows, left in ((docs, 2), (docs.limit(0), 0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            rows = stage(spark, rows, folder)
+            assert rows.columns == docs.columns, name
+        assert corpus_pipeline.as_tokens(spark, rows, folder).count() == left
