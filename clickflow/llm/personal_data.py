@@ -1,18 +1,17 @@
 """Personal data in texts: fixed patterns, and a conditional random field for the rest.
 
 Email and IP addresses, card numbers and phone numbers in their plain forms are
-found by pattern and check.  A linear-chain conditional random field reads the
-words around digits and address signs by their shapes and neighbours and adds
-what is written differently, such as ``name (at) example dot com`` or a phone
-number without country code.  It is trained from a small labelled table; all word
-windows of a batch are decoded together by Viterbi's algorithm.
+found by pattern and check.  A linear-chain conditional random field reads every
+word of a text by its shape and its neighbours and adds what is written
+differently, such as ``name (at) example dot com`` or a phone number without
+country code.  It is trained from a small labelled table; the texts of a batch
+are decoded together by Viterbi's algorithm.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -69,11 +68,8 @@ def plain_spans(text: str) -> list[Span]:
 
 # The random field tags words as outside, or as first or later word of an email or phone span.
 TAGS = ("", "email", "email+", "phone", "phone+")
-_WORD = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|[_\d]")
-# The last form is "at" before a dotted name, whose first part has at most 63 characters in any host name.
-_SIGNAL = re.compile(r"[0-9@]|[(\[-] ?at ?[)\]-]|\bdot\b|\bat\b\W*+[\w-]{1,63}+\.\w", re.I)
-#: Characters read on both sides of a signal.
-REACH = 60
+# A sign takes the white space after it along, which tells the end of a sentence from a dotted name.
+_WORD = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]\s?|[_\d]")
 _CUES = frozenset("at dot call phone tel fax mobile telefon téléphone number mail ring text address contact com org "
                   "net page order version id".split())
 
@@ -82,29 +78,73 @@ def _shape(word: str) -> str:
     if word[0] in "0123456789":
         return f"9{min(len(word), 9)}"
     if not word[0].isalpha():
-        return word
+        return word[0] + " " * (len(word) > 1)
     return word.lower() if word.lower() in _CUES else "Xx" if word[0].isupper() else "x"
 
 
-def word_features(words: list[str]) -> list[tuple[str, ...]]:
-    """Shapes of each word and of its neighbours up to two places away, alone and in pairs."""
-    s = ["<", "<", *map(_shape, words), ">", ">"]
-    return [(f"0{s[i]}", f"-{s[i - 1]}", f"+{s[i + 1]}", f"-0{s[i - 1]} {s[i]}", f"0+{s[i]} {s[i + 1]}",
-             f"--{s[i - 2]} {s[i - 1]}", f"++{s[i + 1]} {s[i + 2]}", f"-+{s[i - 1]} {s[i]} {s[i + 1]}")
-            for i in range(2, len(s) - 2)]
+#: Places around a word, itself at 0, whose shapes are one feature together.
+LOOKS = ((0,), (-1,), (1,), (-1, 0), (0, 1), (-2, -1), (1, 2), (-1, 0, 1))
+#: Shapes that stand before and after the words of a text.
+BEFORE, AFTER = "<<", ">>"
+
+
+def word_features(words: list[str]) -> list[tuple[tuple, ...]]:
+    """For each word the places looked at with the shapes found there."""
+    s = [BEFORE, BEFORE, *map(_shape, words), AFTER, AFTER]
+    return [tuple((look, *(s[i + k] for k in look)) for look in LOOKS) for i in range(2, len(s) - 2)]
+
+
+class _Numbers(dict):
+    """Numbers of words' shapes; each different word is looked at once."""
+
+    def __init__(self, shapes: dict[str, int]):
+        super().__init__()
+        self.shapes = shapes
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = self.shapes.get(_shape(word), len(self.shapes))
+        return number
 
 
-@dataclass(frozen=True)
 class Field:
-    """Feature rows (the last for unknown ones), their weights by tag, and tag transitions."""
-    rows: dict[str, int]
-    weights: np.ndarray
-    moves: np.ndarray
+    """A trained random field: scores of tags by the shapes around a word, and of tag transitions.
 
-    def emissions(self, words: list[str]) -> np.ndarray:
-        unknown = len(self.weights) - 1
-        index = [[self.rows.get(f, unknown) for f in fs] for fs in word_features(words)]
-        return self.weights[np.array(index)].sum(axis=1)
+    ``shapes`` numbers the shapes of the training table; one more number stands for all others.
+    """
+
+    def __init__(self, weights: dict[tuple, np.ndarray], moves: np.ndarray):
+        self.moves = moves
+        self.shapes = {s: i for i, s in enumerate(sorted({s for _, *shapes in weights for s in shapes} | {BEFORE, AFTER}))}
+        size = len(self.shapes) + 1
+        self.centre = np.zeros((size, size, size, len(TAGS)))
+        self.left, self.right = np.zeros((2, size, size, len(TAGS)))
+        for (look, *shapes), weight in weights.items():
+            at = dict(zip(look, (self.shapes[s] for s in shapes)))
+            if -2 in at:
+                self.left[at[-2], at[-1]] += weight
+            elif 2 in at:
+                self.right[at[1], at[2]] += weight
+            else:
+                self.centre[tuple(at.get(k, slice(None)) for k in (-1, 0, 1))] += weight
+
+    def tags(self, texts: list[str]) -> list[np.ndarray]:
+        """The best tags for the words of each text."""
+        numbers = _Numbers(self.shapes)
+        before, after = [self.shapes[BEFORE]] * 2, [self.shapes[AFTER]] * 2
+        parts = []
+        for text in texts:
+            parts += [before, np.fromiter((numbers[m[0]] for m in _WORD.finditer(text)), np.int64), after]
+        if not parts:
+            return []
+        s = np.concatenate(parts)
+        scores = np.zeros((len(s), len(TAGS)))
+        scores[2:-2] = self.centre[s[1:-3], s[2:-2], s[3:-1]]
+        scores[2:-2] += self.left[s[:-4], s[1:-3]]
+        scores[2:-2] += self.right[s[3:-1], s[4:]]
+        lengths = np.array([len(part) for part in parts[1::3]])
+        starts = np.cumsum(lengths + 4) - lengths - 2
+        best = viterbi(scores, starts, starts + lengths, self.moves)
+        return [best[a:a + n] for a, n in zip(starts.tolist(), lengths.tolist())]
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -129,7 +169,7 @@ def train(examples: Iterable[str] = EXAMPLES, steps: int = 150, shrink: float =
     features = [word_features(words) for words, _ in parsed]
     rows = {f: i for i, f in enumerate(sorted({f for line in features for fs in line for f in fs}))}
     index = [np.array([[rows[f] for f in fs] for fs in line]) for line in features]
-    weights, moves = np.zeros((len(rows) + 1, len(TAGS))), np.zeros((len(TAGS), len(TAGS)))
+    weights, moves = np.zeros((len(rows), len(TAGS))), np.zeros((len(TAGS), len(TAGS)))
     seen, seen_moves = np.full_like(weights, 1e-3), np.full_like(moves, 1e-3)
     for _ in range(steps):
         slope, slope_moves = shrink * weights, shrink * moves
@@ -152,51 +192,62 @@ def train(examples: Iterable[str] = EXAMPLES, steps: int = 150, shrink: float =
         seen_moves += slope_moves ** 2
         weights -= 0.3 * slope / np.sqrt(seen)
         moves -= 0.3 * slope_moves / np.sqrt(seen_moves)
-    weights[-1] = 0
-    return Field(rows, weights, moves)
-
-
-def viterbi(emissions: list[np.ndarray], moves: np.ndarray) -> list[np.ndarray]:
-    """The best tags of each sequence; all sequences take each step together."""
-    order = sorted(range(len(emissions)), key=lambda i: -len(emissions[i]))
-    lengths = np.array([len(emissions[i]) for i in order])
-    best = np.stack([emissions[i][0] for i in order])
-    came = []
-    for step in range(1, lengths[0]):
-        live = int((lengths > step).sum())
-        ways = best[:live, :, None] + moves
-        came.append(ways.argmax(axis=1))
-        best[:live] = ways.max(axis=1) + np.stack([emissions[i][step] for i in order[:live]])
-    tags = [np.empty(n, np.int64) for n in lengths]
-    now = best.argmax(axis=1)
-    for step in range(lengths[0] - 1, -1, -1):
-        for k in range(int((lengths > step).sum())):
-            tags[k][step] = now[k]
-        if step:
-            live = int((lengths > step).sum())
-            now[:live] = came[step - 1][np.arange(live), now[:live]]
-    out = [None] * len(order)
-    for place, own in zip(order, tags):
-        out[place] = own
-    return out
-
-
-def _windows(text: str) -> Iterable[tuple[int, int]]:
-    """Pieces of text within reach of a digit or an address sign, cut between words."""
-    start = end = -1
-    for signal in _SIGNAL.finditer(text):
-        if signal.start() > end:
-            if end >= 0:
-                yield start, end
-            start = max(signal.start() - REACH, end, 0)
-            while 0 < start < signal.start() and not text[start - 1].isspace():
-                start += 1
-        if signal.end() + REACH > end:
-            end = min(signal.end() + REACH, len(text))
-            while end > signal.end() and end < len(text) and not text[end].isspace():
-                end -= 1
-    if end >= 0:
-        yield start, end
+    return Field({f: weights[i] for f, i in rows.items()}, moves)
+
+
+def viterbi(scores: np.ndarray, starts: np.ndarray, ends: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The best tags of the sequences in rows ``starts`` to ``ends`` of ``scores``; 0 in the rows between.
+
+    At least one row stands before and after each sequence.  Their tag is fixed, so
+    that all sequences make one chain.  It is cut into pieces that take each step
+    together: first for every tag that may come before a piece, and again once the
+    tags at the cuts are known.
+    """
+    size = len(moves)
+    width = int(len(scores) ** 0.5) + 1
+    count = -(-len(scores) // width)
+    chain = np.full((count * width, size), -np.inf)
+    chain[:, 0] = 0
+    inside = np.zeros(len(scores) + 1, np.int64)
+    np.add.at(inside, starts, 1)
+    np.add.at(inside, ends, -1)
+    inside = np.flatnonzero(np.cumsum(inside[:-1]))
+    chain[inside] = scores[inside]
+    # Steps from and to the fixed rows must not count.
+    some = ends > starts
+    chain[starts[some]] -= moves[0]
+    chain[ends[some] - 1] -= moves[:, 0]
+    # Steps first, so that each one reads neighbouring memory.
+    chain = np.ascontiguousarray(chain.reshape(count, width, size).swapaxes(0, 1))
+
+    through = moves[:, None, :] + chain[0]
+    for step in chain[1:]:
+        ways = through[:, :, 0, None] + moves[0]
+        for tag in range(1, size):
+            np.maximum(ways, through[:, :, tag, None] + moves[tag], out=ways)
+        through = ways + step
+    through = through.swapaxes(0, 1)
+    best, came = np.full(size, -np.inf), np.empty((count, size), np.int64)
+    best[0] = 0
+    for piece in range(count):
+        ways = best[:, None] + through[piece]
+        came[piece], best = ways.argmax(axis=0), ways.max(axis=0)
+    cuts = np.empty(count + 1, np.int64)
+    cuts[-1] = best.argmax()
+    for piece in range(count - 1, -1, -1):
+        cuts[piece] = came[piece, cuts[piece + 1]]
+
+    back = np.empty((width, count, size), np.int8)
+    level = moves[cuts[:-1]] + chain[0]
+    for step in range(1, width):
+        ways = level[:, :, None] + moves
+        back[step] = ways.argmax(axis=1)
+        level = ways.max(axis=1) + chain[step]
+    tags, pieces = np.empty((width, count), np.int8), np.arange(count)
+    tags[-1] = cuts[1:]
+    for step in range(width - 1, 0, -1):
+        tags[step - 1] = back[step, pieces, tags[step]]
+    return tags.T.ravel()[:len(scores)]
 
 
 _WRITTEN_OUT = re.compile(r"(?:@|\bat\b)\W*[\w-]+(?:\.\w|\W+dot\W+\w)", re.I)
@@ -214,23 +265,18 @@ def _plausible(kind: str, text: str) -> bool:
 
 def field_spans(texts: list[str], field: Field) -> list[list[Span]]:
     """Spans that the random field finds in each text."""
-    owners, words, emissions = [], [], []
-    for row, text in enumerate(texts):
-        for start, end in _windows(text):
-            own = [m.span() for m in _WORD.finditer(text, start, end)]
-            if own:
-                owners.append(row)
-                words.append(own)
-                emissions.append(field.emissions([text[a:b] for a, b in own]))
     found: list[list[Span]] = [[] for _ in texts]
-    for row, own, tags in zip(owners, words, viterbi(emissions, field.moves) if emissions else []):
-        for first in np.flatnonzero((tags == 1) | (tags == 3)).tolist():
+    for text, tags, spans in zip(texts, field.tags(texts), found):
+        firsts = np.flatnonzero((tags == 1) | (tags == 3)).tolist()
+        words = [m.span() for m in _WORD.finditer(text)] if firsts else []
+        for first in firsts:
             last = first
             while last + 1 < len(tags) and tags[last + 1] == tags[first] + 1:
                 last += 1
-            span = own[first][0], own[last][1], TAGS[tags[first]]
-            if _plausible(span[2], texts[row][span[0]:span[1]]):
-                found[row].append(span)
+            start, kind = words[first][0], TAGS[tags[first]]
+            end = start + len(text[start:words[last][1]].rstrip())
+            if _plausible(kind, text[start:end]):
+                spans.append((start, end, kind))
     return found
 
 

@@ -1,7 +1,8 @@
 """Small labelled table for the personal-data tagger; all people and numbers are made up.
 
 ``[kind text]`` marks a span.  Lines without a mark show numbers and words that
-look alike but are harmless.
+look alike but are harmless, running text, and text with stray signs.  Plain addresses
+are not marked, since patterns find them.
 """
 
 EXAMPLES = """
@@ -57,4 +58,19 @@ look @ this or @ that
 he is the @home type and she is not
 1. first 2. second 3. third
 the 555 series and the 867 line stay in stock
+The rain had stopped. We went out, and the street was empty. At noon it rained again.
+He came late. Nobody minded. "Sit down," she said. The soup was cold; the bread was not.
+Das Haus steht leer. Im Garten wächst Gras, und der Zaun ist alt. Niemand kommt.
+Der Zug hält hier nicht. Er fährt weiter.
+Il pleut. La rue est vide, et le marché est fermé. On rentre.
+La casa es vieja. El perro duerme, y la puerta está abierta. Nadie llama.
+Yes. No. Perhaps. Ask again. It is late. So what? Go on! Why not?
+name | place | date | Anna | Bonn | May | Paul | Rome | June |
+the house%%% was&&& old.*** We### left$$$ it&&& at*** night,%%% and### never&&& came.$$$ Then&&& it*** fell
+Old*[** houses&&& have%%% thin### walls.*** Winter$$$ came]### early%%%
+call [phone (415) 555-0132]*** after&&& six%%% or### come$$$ by&&& later
+the number%%% is### [phone (212) 555-0178]%%% and&&& the*** door.$$$ Is### open
+ring&&& [phone (303) 555-0119]&&& on*** Monday.%%% Thanks$$$
+mail jane.roe12@post.example.com today. She answers at once. Then wait.
+the host 10.20.30.40 is down. Another one, 10.20.30.41, is up!
 """.strip().splitlines()

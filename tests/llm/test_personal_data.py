@@ -4,8 +4,9 @@ import re
 import numpy as np
 import pytest
 
-from clickflow.llm.personal_data import (KINDS, TAGS, default_field, field_spans, masked, personal_data, plain_spans,
-                                         viterbi)
+from clickflow.llm.personal_data import (KINDS, TAGS, Field, default_field, field_spans, masked, parse_example,
+                                         personal_data, plain_spans, viterbi, word_features)
+from clickflow.llm.personal_examples import EXAMPLES
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -49,11 +50,29 @@ def test_plain_spans_equal_the_patterns(alphabet):
 def test_viterbi_equals_the_best_of_all_ways():
     rng = np.random.default_rng(2)
     moves = rng.normal(size=(len(TAGS), len(TAGS)))
-    emissions = [rng.normal(size=(n, len(TAGS))) for n in (1, 4, 2, 5, 4)]
-    for own, tags in zip(emissions, viterbi(emissions, moves)):
-        ways = np.array(np.meshgrid(*[range(len(TAGS))] * len(own), indexing="ij")).reshape(len(own), -1).T
-        scores = own[np.arange(len(own)), ways].sum(axis=1) + moves[ways[:, :-1], ways[:, 1:]].sum(axis=1)
-        assert tags.tolist() == ways[scores.argmax()].tolist()
+    lengths = np.array([1, 4, 0, 2, 5, 4, 6])
+    starts = np.cumsum(lengths + 2) - lengths
+    scores = rng.normal(size=(starts[-1] + lengths[-1] + 1, len(TAGS)))
+    best = viterbi(scores, starts, starts + lengths, moves)
+    for start, length in zip(starts, lengths):
+        if length:
+            own = scores[start:start + length]
+            ways = np.array(np.meshgrid(*[range(len(TAGS))] * length, indexing="ij")).reshape(length, -1).T
+            totals = own[np.arange(length), ways].sum(axis=1) + moves[ways[:, :-1], ways[:, 1:]].sum(axis=1)
+            assert best[start:start + length].tolist() == ways[totals.argmax()].tolist()
+
+
+def test_every_word_is_scored_by_its_features():
+    # The text is made up for the test; its addresses stand far apart.
+    lines = EXAMPLES[:3]
+    rng = np.random.default_rng(5)
+    weights = {f: rng.normal(size=len(TAGS)) for line in lines for fs in word_features(parse_example(line)[0]) for f in fs}
+    texts = ["my keys are at 5 dot example ! write to jane", "", "at", "and so on " * 40 + "sam (at) post"]
+    field = Field(weights, np.zeros((len(TAGS), len(TAGS))))
+    for text, tags in zip(texts, field.tags(texts)):
+        words = re.findall(r"[^\W\d_]+|[0-9]+|[^\w\s]\s?|[_\d]", text)
+        totals = [sum((weights.get(f, np.zeros(len(TAGS))) for f in fs), np.zeros(len(TAGS))) for fs in word_features(words)]
+        assert tags.tolist() == [int(t.argmax()) for t in totals]
 
 
 def test_field_adds_written_out_forms_and_leaves_numbers_alone():
