@@ -289,8 +289,9 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     parts = stored(sets.select("set_id").join(connected(near.distinct()).toDF("set_id", "root"), "set_id", "left")
                    .select("set_id", F.coalesce("root", "set_id").alias("part")), "parts")
     members = stored(sets.join(parts, "set_id").join(rounds[0].select("set_id", "unit"), "set_id"), "members")
-    edges = connected(_links_between_parts(members, percent)).toDF("part", "root")
-    return parts.join(edges, "part", "left").select("set_id", F.coalesce("root", "part").alias("part"))
+    # Few components are linked with another one; beyond that, Spark can split a component of many sets in this join.
+    edges = stored(connected(_links_between_parts(members, percent)).where("node <> root").toDF("part", "root"), "joined")
+    return parts.join(if_small(edges), "part", "left").select("set_id", F.coalesce("root", "part").alias("part"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -310,8 +311,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = _components(_possible_sets(documents, texts, shingle, percent), percent)
     named = (documents.where("n > 0").groupBy("set_id").agg(F.min("id").alias("least"))
              .join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id")))
-    names = named.groupBy("part").agg(F.min("least").alias("component_id"))
-    by_set = stored(named.join(names, "part").select("set_id", "component_id"), "components")
+    named = stored(named.select("set_id", "part", "least"), "named")
+    # Only sets in company need to be told their component's name.
+    names = stored(named.groupBy("part").agg(F.min("least").alias("component_id"), F.count("*").alias("sets"))
+                   .where("sets > 1").select("part", "component_id"), "names")
+    by_set = stored(named.join(if_small(names), "part", "left")
+                    .select("set_id", F.coalesce("component_id", "least").alias("component_id")), "components")
     return (documents.join(by_set, "set_id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
