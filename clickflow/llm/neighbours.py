@@ -180,10 +180,11 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5,
         "graphs")
     asked = valid.where("asks")
     blocks = asked.count() // BLOCK + 1
-    queries = (asked.select("id", "vector", size).groupBy("size", F.pmod(F.hash("id"), F.lit(blocks)).alias("block"))
-               .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    found = (graphs.join(queries, ["size", "shard"]).select("vectors", "ids", "layers", "links", "queries")
+    queries = stored(asked.select("id", "vector", size).groupBy("size", F.pmod(F.hash("id"), F.lit(blocks)).alias("block"))
+                     .agg(F.collect_list(F.struct("id", "vector")).alias("queries")), "queries")
+    # Every block meets every graph.  The hint lets tasks read the stored blocks, else Spark may broadcast them or
+    # the graphs, through the driver's memory.
+    found = (graphs.join(queries.hint("shuffle_replicate_nl"), "size").select("vectors", "ids", "layers", "links", "queries")
              .mapInArrow(lambda b: _searched(b, count + 1), f"query_id {id_type}, ids array<{id_type}>, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.select("query_id", F.explode("ids").alias("id"), "score").where("id <> query_id")

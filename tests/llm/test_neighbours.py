@@ -45,3 +45,11 @@ def test_odd_vectors(spark):
     got = nearest(table, F.col("vec_id") % 50 == 0).orderBy("rank").collect()
     assert [(r.query_id, r.rank, r.vec_id, round(r.score, 6)) for r in got] == [(0, 1, 2, 1.0), (0, 2, 1, 0.707107)]
     assert nearest(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_queries_are_not_broadcast_to_the_graphs(spark):
+    points = np.random.default_rng(4).normal(size=(200, 4))
+    found = nearest(spark.createDataFrame([(i, p.tolist(), "") for i, p in enumerate(points)], SCHEMA), F.col("vec_id") % 50 == 0)
+    assert len(found.collect()) == 20
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
