@@ -11,28 +11,45 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.query import StreamingQuery
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their state in RocksDB, which timers need."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None,
-               restarts: int = 0, restart_delay_s: float = 5.0) -> StreamingQuery:
+               restarts: int = 0, restart_delay_s: float = 5.0, state_in: SparkSession | None = None) -> StreamingQuery:
     """Start ``writer`` and wait until it ends.
 
     Without ``interval`` the query takes all input there is, in batches, and
     ends.  With one, such as ``5 seconds``, it starts a batch and writes a
     checkpoint at that pace until it is stopped.  A failed query is started again
     from its checkpoint up to ``restarts`` times, ``restart_delay_s`` apart; then
-    its last failure is raised.
+    its last failure is raised.  ``state_in`` is the session of a query that may
+    hold keyed state, see ``keyed_state``.
     """
     pace = {"processingTime": interval} if interval else {"availableNow": True}
     for attempt in range(restarts + 1):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
+        with keyed_state(state_in) if state_in else nullcontext():
+            query = writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
         try:
             query.awaitTermination()
             return query
@@ -44,7 +61,8 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None =
 
 def to_table(rows: DataFrame, root: str, name: str = "rows", **pace) -> DataFrame:
     """Append the rows of a stream to a table below ``root``, each once, and return the table."""
-    run_stream(rows.writeStream.format("parquet").option("path", f"{root}/{name}"), f"{root}/{name}-checkpoint", **pace)
+    run_stream(rows.writeStream.format("parquet").option("path", f"{root}/{name}"), f"{root}/{name}-checkpoint",
+               state_in=rows.sparkSession, **pace)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")
 
 
@@ -88,7 +106,8 @@ def latest_per_key(totals: DataFrame, root: str, keys: list[str], also: Callable
         if also:
             also(batch, batch_id)
 
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(persisted_batch(append)), f"{root}/checkpoint", **pace)
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(persisted_batch(append)), f"{root}/checkpoint",
+               state_in=totals.sparkSession, **pace)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in totals.schema.fields)
     return newest(totals.sparkSession.read.schema(f"{schema}, batch_id long").parquet(f"{root}/changes"), keys) \
         .select(*totals.columns)

@@ -106,6 +106,18 @@ def test_orders_alert_by_timer_and_late_payments_withdraw(spark, scratch):
     assert run([("order", "a", 10 * minute)])[1] == ["c"]
 
 
+def test_orders_need_no_settings_for_their_state(spark, scratch):
+    lines = order_lines(spark, [("order", "a", 1_000_000), ("order", "b", 1_000_000), ("pay", "b", 1_060_000)])
+    before = spark.conf.get(jobs.STATE_STORE)
+    own = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"  # Spark's default
+    spark.conf.set(jobs.STATE_STORE, own)
+    try:
+        changes = jobs.to_table(order_changes(streamed(lines, add_files(lines, scratch("in"), 1))), scratch("out"))
+        assert [r.uid for r in unpaid(changes).collect()] == ["a"] and spark.conf.get(jobs.STATE_STORE) == own
+    finally:
+        spark.conf.set(jobs.STATE_STORE, before)
+
+
 def test_order_state_is_cleared_by_a_timer(spark, scratch):
     folder, root = scratch("in"), scratch("out")
     for at in (1_000_000, 9_000_000, 20_000_000):
