@@ -21,18 +21,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.query import StreamingQuery
 
 
+#: Most parts of a stream's keyed state.  They stay for the life of its checkpoint, and every task of a
+#: batch reports on all of them to Spark's driver, which therefore gets their square.
+STATE_PARTS = 64
+PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 @contextmanager
 def keyed_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started meanwhile keep their state in RocksDB, which timers need."""
-    before = spark.conf.get(STATE_STORE)
+    """Streams started meanwhile keep their state in RocksDB, which timers need, in at most ``STATE_PARTS`` parts."""
+    before = {name: spark.conf.get(name) for name in (PARTITIONS, STATE_STORE)}
+    spark.conf.set(PARTITIONS, min(int(before[PARTITIONS]), STATE_PARTS))
     spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None,

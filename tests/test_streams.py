@@ -223,6 +223,16 @@ def test_both_stores_hold_the_same_counts_after_a_restart(spark, scratch):
         assert rows_of(pairs) == [("a", str(2 * n)), ("b", str(2 * n)), ("c", str(n))]
 
 
+@pytest.mark.parametrize("count", [S.word_count_stream])
+def test_parts_of_keyed_state_do_not_follow_the_shuffle(spark, scratch, monkeypatch, count):
+    monkeypatch.setattr(jobs, "STATE_PARTS", 2)
+    lines, root = spark.createDataFrame([("a b c d e f g",)], "value string"), scratch("out")
+    before = spark.conf.get(jobs.PARTITIONS)
+    count(streamed(lines, add_files(lines, scratch("in"), 1)).withColumn("line", F.col("value")), root)
+    parts = [n for n in os.listdir(f"{root}/checkpoint/state/0") if n.isdigit()]
+    assert len(parts) == 2 < int(before) and spark.conf.get(jobs.PARTITIONS) == before
+
+
 def test_traffic_streams_over_two_folders(spark, scratch):
     # Made-up traffic lines in two folders, two of them malformed.
     rows = [(i, f"logs/access{1 + i % 2}/x.log", l) for i, l in enumerate(
