@@ -223,7 +223,9 @@ def test_both_stores_hold_the_same_counts_after_a_restart(spark, scratch):
         assert rows_of(pairs) == [("a", str(2 * n)), ("b", str(2 * n)), ("c", str(n))]
 
 
-@pytest.mark.parametrize("count", [S.word_count_stream, S.word_count_fanout])
+@pytest.mark.parametrize("count", [
+    S.word_count_stream, S.word_count_fanout, lambda rows, root: S.word_count_topic(rows, root, {"path": f"{root}/topics"})],
+    ids=["stream", "fanout", "topic"])
 def test_parts_of_keyed_state_do_not_follow_the_shuffle(spark, scratch, monkeypatch, count):
     monkeypatch.setattr(jobs, "STATE_PARTS", 2)
     lines, root = spark.createDataFrame([("a b c d e f g",)], "value string"), scratch("out")
