@@ -9,8 +9,10 @@ of the stretch is expected any more.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -23,6 +25,10 @@ WAITING, ALERTED, PAID = 0, 1, 2
 KEY = ["uid", "product", "stretch"]
 CHANGES = "uid string, product string, order_time long, state int"
 
+# Spark sets the state up in a Python process that does not get the session's Python files,
+# so the processor is sent whole and not as a name to import.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class UnpaidOrders(StatefulProcessor):
     """Puts out each change of an order: waiting, alerted, paid.  Orders paid when they arrive give no row."""

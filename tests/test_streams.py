@@ -2,10 +2,14 @@
 
 import os
 import random
+import subprocess
+import sys
 import threading
 import time
 
+import pyspark
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from clickflow.plans import app_events, events, records, traffic, words
 from clickflow.plans import streams as S
 from clickflow.sources.streams import parquet_stream, text_stream
 from clickflow.streaming import ingest, jobs
-from clickflow.streaming.unpaid_orders import order_changes, unpaid
+from clickflow.streaming.unpaid_orders import UnpaidOrders, order_changes, unpaid
 
 
 def rows_of(df):
@@ -118,6 +122,14 @@ def test_orders_need_no_settings_for_their_state(spark, scratch):
         spark.conf.set(jobs.STATE_STORE, before)
 
 
+def test_order_processor_loads_where_the_library_is_not_installed(tmp_path):
+    env = os.environ | {"PYTHONPATH": os.path.dirname(os.path.dirname(pyspark.__file__))}
+    load = "import pickle, sys; print(pickle.load(sys.stdin.buffer).within_ms)"
+    done = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(UnpaidOrders(7, 8)), cwd=tmp_path, env=env,
+                          capture_output=True, check=True)
+    assert done.stdout.split() == [b"7"]
+
+
 def test_order_state_is_cleared_by_a_timer(spark, scratch):
     folder, root = scratch("in"), scratch("out")
     for at in (1_000_000, 9_000_000, 20_000_000):
