@@ -1,7 +1,8 @@
 """Streaming sources: tables, text folders and message topics read as streams.
 
 File-backed streams replay in file order and are restartable from a
-checkpoint; ``max_files_per_trigger`` bounds each micro-batch.
+checkpoint; ``max_bytes_per_trigger`` or ``max_files_per_trigger`` bounds each
+micro-batch.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql import types as T
 from clickflow import fsutil
 
 
-#: Files of a table that a batch takes.
-FILES_PER_BATCH = 8
+#: Bytes of a table's files that a batch takes, or one file if that is larger.  Each batch has a fixed cost in
+#: time, small files and reports to Spark's driver, so their number follows the data, not how many files hold it.
+BYTES_PER_BATCH = 256 << 20
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+                 max_bytes_per_trigger: int = BYTES_PER_BATCH) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream of its rows.
 
     Works for both layouts: a folder ``<name>.parquet/`` of part files, or a
@@ -28,7 +30,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     """
     path = os.path.join(data_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if fsutil.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickflow.plans import app_events, events, records, traffic, words
 from clickflow.plans import streams as S
-from clickflow.sources.streams import parquet_stream, text_stream
+from clickflow.sources.streams import parquet_stream, table_stream, text_stream
 from clickflow.streaming import ingest, jobs
 from clickflow.streaming.unpaid_orders import UnpaidOrders, order_changes, unpaid
 
@@ -247,6 +247,20 @@ def test_parts_of_keyed_state_do_not_follow_the_shuffle(spark, scratch, monkeypa
     assert len(parts) == 2 < int(before) and spark.conf.get(jobs.PARTITIONS) == before
 
 
+def test_batches_of_a_table_follow_its_bytes_not_its_files(spark, scratch):
+    lines, folder = spark.createDataFrame([("a,b",)] * 20, "line string"), scratch("in")
+    add_files(lines, f"{folder}/lines.parquet", 20)
+
+    def batches(**bound):
+        root = scratch("out")
+        counts, _ = S.word_count_fanout(table_stream(spark, folder, "lines", **bound), root)
+        assert rows_of(counts) == [("a", 20), ("b", 20)]
+        return len([n for n in os.listdir(f"{root}/checkpoint/commits") if n.isdigit()])
+
+    one = max(os.path.getsize(f"{folder}/lines.parquet/{n}") for n in os.listdir(f"{folder}/lines.parquet"))
+    assert (batches(), batches(max_bytes_per_trigger=10 * one)) == (1, 2)
+
+
 def test_traffic_streams_over_two_folders(spark, scratch):
     # Made-up traffic lines in two folders, two of them malformed.
     rows = [(i, f"logs/access{1 + i % 2}/x.log", l) for i, l in enumerate(
