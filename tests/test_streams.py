@@ -261,6 +261,14 @@ def test_batches_of_a_table_follow_its_bytes_not_its_files(spark, scratch):
     assert (batches(), batches(max_bytes_per_trigger=10 * one)) == (1, 2)
 
 
+def test_published_batches_follow_the_bytes_of_a_topic(spark, scratch):
+    records, folder, root = spark.createDataFrame([("a b",)] * 12, "value string"), scratch("in"), scratch("out")
+    add_files(records, f"{folder}/records.parquet", 12)
+    counts = S.word_count_topic(table_stream(spark, folder, "records"), root, {"path": f"{root}/topics"})
+    assert rows_of(counts) == [("a", 12, "(a 12)"), ("b", 12, "(b 12)")]
+    assert len([n for n in os.listdir(f"{root}/topics") if n.startswith("publish-")]) == 1
+
+
 def test_traffic_streams_over_two_folders(spark, scratch):
     # Made-up traffic lines in two folders, two of them malformed.
     rows = [(i, f"logs/access{1 + i % 2}/x.log", l) for i, l in enumerate(
