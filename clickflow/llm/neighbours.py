op6_nearest_vectors: graphs are linked with one matrix product per run of vectors

Symptom: Most of the query's CPU time went to Python while the graphs of the shards were built.
Evidence: A profile of building one graph of 4,096 vectors had about two thirds of the time in the walks to a vector's neighbours: many tiny array operations at every step.
Fix: A block of vectors gets its similarities to its shard from one matrix product of bounded size, and walks go over plain lists of links. The links of that graph are exactly the old ones, and searches walk the graph as before.
Effect: at 0.6 GB of input CPU 534 -> 497 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 12737 -> 9995 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 192 -> 158 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 428 -> 377 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -25,34 +25,40 @@ SHARD, BLOCK = 4096, 1024
 LINKS = 24
 #: Vectors kept in view while linking and while searching.
 BUILD_VIEW, SEARCH_VIEW = 80, 160
+#: Vectors whose similarities to a shard's are worked out together while linking.
+RUN = 64
 
 
-def _walk(vectors, links, query, starts, view):
-    """The best ``view`` vectors reached from ``starts``: (similarity, number), best first."""
-    seen = np.zeros(len(vectors), bool)
-    seen[starts] = True
+def _walk(alike, links, starts, view):
+    """The best ``view`` vectors reached from ``starts``: (similarity, number), best first.
+
+    ``alike`` gives the similarities of a list of vectors to the one looked for.
+    """
+    seen = bytearray(len(links))
     found, ahead = [], []
-    for s, i in zip((vectors[starts] @ query).tolist(), starts):
+    for s, i in zip(alike(starts), starts):
+        seen[i] = 1
         heappush(found, (s, i))
         heappush(ahead, (-s, i))
+    # Once the view is full, only what is better than its worst gets in.
+    worst = found[0][0] if len(found) >= view else -np.inf
     while ahead:
         s, i = heappop(ahead)
-        if len(found) >= view and -s < found[0][0]:
+        if -s < worst:
             break
-        near = links[i]
-        near = near[near >= 0]
-        near = near[~seen[near]]
-        if not len(near):
+        near = [j for j in links[i] if not seen[j]]
+        if not near:
             continue
-        seen[near] = True
-        for s, j in zip((vectors[near] @ query).tolist(), near.tolist()):
-            if len(found) < view:
-                heappush(found, (s, j))
-            elif s > found[0][0]:
-                heapreplace(found, (s, j))
-            else:
-                continue
-            heappush(ahead, (-s, j))
+        for s, j in zip(alike(near), near):
+            seen[j] = 1
+            if s > worst:
+                if len(found) < view:
+                    heappush(found, (s, j))
+                else:
+                    heapreplace(found, (s, j))
+                if len(found) >= view:
+                    worst = found[0][0]
+                heappush(ahead, (-s, j))
     return sorted(found, reverse=True)
 
 
@@ -72,42 +78,51 @@ def _spread(vectors, near, sims, most):
 
 
 def build(vectors: np.ndarray) -> np.ndarray:
-    """Links (layers, vectors, LINKS) between unit vectors, -1 where there is none; 0 is on all layers."""
+    """Links (layers, vectors, LINKS) between unit vectors, -1 where there is none; 0 is on all layers.
+
+    Each vector is linked to those that a walk from the top finds.  One matrix product
+    gives the similarities for a run of walks, far cheaper than a small one per step.
+    """
     rng = np.random.default_rng(len(vectors))
     heights = np.minimum(-np.log(1 - rng.random(len(vectors))) / np.log(LINKS / 2), 5).astype(int)
     heights[0] = heights.max()
-    links = np.full((heights[0] + 1, len(vectors), LINKS), -1, np.int32)
+    links = [[[] for _ in vectors] for _ in range(heights[0] + 1)]
     for new in range(1, len(vectors)):
+        if new % RUN == 1:
+            products = vectors[new:new + RUN] @ vectors[:new + RUN].T
+        sims = products[(new - 1) % RUN].tolist()
         starts = [0]
         for layer in range(heights[0], -1, -1):
             below = layer <= heights[new]
-            found = _walk(vectors, links[layer], vectors[new], starts, BUILD_VIEW if below else 1)
+            found = _walk(lambda near: [sims[i] for i in near], links[layer], starts, BUILD_VIEW if below else 1)
             starts = [i for _, i in found]
             if not below:
                 continue
             room = LINKS if layer == 0 else LINKS // 2
-            chosen = _spread(vectors, np.array(starts), np.array([s for s, _ in found]), LINKS // 2)
-            links[layer, new, :len(chosen)] = chosen
-            for other in chosen.tolist():
-                own = links[layer, other]
-                held = int((own >= 0).sum())
-                if held < room:
-                    own[held] = new
-                    continue
-                near = np.append(own[:held], new)
-                sims = vectors[near] @ vectors[other]
-                order = np.argsort(-sims)
-                kept = _spread(vectors, near[order], sims[order], room)
-                own[:] = -1
-                own[:len(kept)] = kept
-    return links
-
-
-def search(vectors: np.ndarray, links: np.ndarray, query: np.ndarray, view: int = SEARCH_VIEW) -> list[int]:
+            chosen = _spread(vectors, np.array(starts), np.array([s for s, _ in found]), LINKS // 2).tolist()
+            links[layer][new] = chosen
+            for other in chosen:
+                own = links[layer][other]
+                own.append(new)
+                if len(own) > room:
+                    near = np.array(own)
+                    near_sims = vectors[near] @ vectors[other]
+                    order = np.argsort(-near_sims)
+                    links[layer][other] = _spread(vectors, near[order], near_sims[order], room).tolist()
+    return np.array([[own + [-1] * (LINKS - len(own)) for own in layer] for layer in links], np.int32)
+
+
+def link_lists(links: np.ndarray) -> list[list[list[int]]]:
+    """The links of ``build`` as lists by layer and vector, for ``search``."""
+    return [[[i for i in own if i >= 0] for own in layer.tolist()] for layer in links]
+
+
+def search(vectors: np.ndarray, links: list[list[list[int]]], query: np.ndarray, view: int = SEARCH_VIEW) -> list[int]:
     """Numbers of the vectors found closest to a unit vector, best first."""
     starts = [0]
     for layer in range(len(links) - 1, -1, -1):
-        starts = [i for _, i in _walk(vectors, links[layer], query, starts, view if layer == 0 else 1)]
+        found = _walk(lambda near: (vectors[near] @ query).tolist(), links[layer], starts, view if layer == 0 else 1)
+        starts = [i for _, i in found]
     return starts
 
 
@@ -138,8 +153,8 @@ def _searched(batches, count):
             unit = _unit(rows)
             small = unit.astype(np.float32)
             ids = batch.column("ids")[i].values
-            links = np.frombuffer(batch.column("links")[i].as_py(), np.int32).reshape(
-                batch.column("layers")[i].as_py(), len(rows), LINKS)
+            links = link_lists(np.frombuffer(batch.column("links")[i].as_py(), np.int32).reshape(
+                batch.column("layers")[i].as_py(), len(rows), LINKS))
             queries = batch.column("queries")[i].values
             found, scores = [], []
             for query in _unit(_matrix(queries.field("vector"))):

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from clickflow.llm import neighbours
 from clickflow.llm.neighbours import nearest
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -37,6 +38,21 @@ def test_recall_and_exact_scores(spark):
     assert all(abs(s - unit[q] @ unit[i]) < 1e-12 for q, found in got.items() for i, s in found)
 
 
+def test_links_are_those_of_one_walk_per_vector(monkeypatch):
+    points = np.random.default_rng(3).normal(size=(300, 8)).astype(np.float32)
+    points[50:90] = points[50]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    links = neighbours.build(points)
+    monkeypatch.setattr(neighbours, "RUN", 7)
+    shorter_runs = neighbours.build(points)
+    # Equal vectors are equally close, so which of them are linked may follow rounding.
+    different = np.r_[0:50, 90:300]
+    assert links.shape == shorter_runs.shape and links.dtype == np.int32
+    assert (links[:, different] == shorter_runs[:, different]).mean() > 0.99
+    lists = neighbours.link_lists(links)
+    assert all(neighbours.search(points, lists, points[i])[0] == i for i in different)
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0], ""), (50, [0.0, 0.0], ""), (100, None, ""), (150, [float("nan"), 1.0], ""), (1, [1.0, 1.0], ""),
             (200, [1.0, None], ""), (250, [float("inf"), 1.0], ""), (None, [1.0, 0.0], ""), (2, [2.0, 0.0], ""),
