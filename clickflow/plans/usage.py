related_products: far fewer tasks put out the same pair of products

Symptom: The query shuffled many times what it read, as nearly every task sent its own count of nearly every pair of products.
Evidence: On the profiler's larger input (0.05 GB) the tasks that pair products wrote 41.8 million counts (318 MB) for 4.5 million different pairs.
Fix: The products are cut into parts, and a task pairs one part for a group of users. The number of parts follows from the sizes of the users' lists and of the pairs, so lists are copied only where that saves more than it costs; large user bases with few products keep the old plan.
Effect: at 1 GB of input CPU 1131 -> 613 s, shuffle 4.96 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 336 -> 154 MB; at 6 GB of input CPU 3643 -> 2486 s, shuffle 11.07 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.58 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 537 -> 327 MB; with hot keys, at 1 GB of input CPU 1157 -> 625 s, shuffle 4.96 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 336 -> 154 MB.

@@ -101,28 +101,48 @@ def concurrent_visits(log: DataFrame) -> DataFrame:
 PAIRED = 512
 
 
+def _product_parts(tasks: int, uses: int, pairs: float, products: int) -> int:
+    """Parts that the products are cut into when ``tasks`` tasks pair them, each for one part and a group of users.
+
+    Every part needs a copy of the users' lists (``uses`` numbers), and every group of users puts
+    out a pair of products at most once, as three numbers.  The least sum of both wins, among
+    the cuts that leave at most a tenth of the tasks idle.
+    """
+    different = products * (products - 1) / 2
+    return min((parts for parts in range(1, tasks + 1) if tasks % parts <= tasks // 10),
+               key=lambda parts: parts * uses + 3 * min(pairs, tasks // parts * different))
+
+
 def related_products(log: DataFrame, n: int = 3) -> DataFrame:
     """For each product the ``n`` others that most of its users also used.
 
     Products are numbered in order of name, so pairs are short and ties are settled
     by number.  A user's products are cut into runs, and pairs of runs are the unit
     of work, so a user of very many products is shared out over tasks.  Pairs are
-    added up before they are shuffled.
+    added up before they are shuffled.  Where many users share the same pairs, a task
+    takes only a part of the products, so that few tasks put out the same pair.
     """
     used = written(app_events(log).where(F.col("uid").isNotNull() & F.col("product").isNotNull())
                    .select("uid", "product").distinct(), "used-products")
     names = written(used.groupBy("product").agg(F.count(F.lit(1)).alias("users")).orderBy("product")
                     .withColumn("number", F.monotonically_increasing_id()), "products")
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = used.groupBy("uid").agg(F.count(F.lit(1)).cast("double").alias("uses")).agg(
+        F.sum("uses").alias("uses"), F.sum(F.col("uses") * (F.col("uses") - 1) / 2).alias("pairs")).first()
+    parts = _product_parts(tasks, size.uses or 0, size.pairs or 0, names.count())
+    groups = tasks // parts
+
     place = F.row_number().over(Window.partitionBy("uid").orderBy("number"))
-    runs = (used.join(names, "product").select("uid", "number", F.floor((place - 1) / PAIRED).alias("run"))
-            .groupBy("uid", "run").agg(F.sort_array(F.collect_list("number")).alias("products")))
-    left, right = runs.alias("l"), runs.alias("r")
+    placed = used.join(names, "product").select("uid", "number", F.floor((place - 1) / PAIRED).alias("run"))
+    products = F.sort_array(F.collect_list("number")).alias("products")
+    left = placed.groupBy("uid", "run", F.pmod("number", F.lit(parts)).alias("part")).agg(products).alias("l")
+    right = placed.groupBy("uid", "run").agg(products).alias("r")
     # The few rows here become very many, so they are dealt out by number, not by size.
-    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.hash("l.uid", "l.run", "r.run"), F.lit(groups))
     shared = (left.join(right, (F.col("l.uid") == F.col("r.uid")) & (F.col("l.run") <= F.col("r.run")))
-              .select("l.uid", F.col("l.run").alias("run"), F.col("r.run").alias("other_run"),
+              .select((F.col("part") * groups + group).cast("int").alias("task"),
                       F.col("l.products").alias("products"), F.col("r.products").alias("others"))
-              .repartition(tasks, "uid", "run", "other_run")
+              .repartitionById(tasks, "task")
               .select(F.explode("products").alias("a"), "others")
               .select("a", F.explode("others").alias("b")).where("a < b")
               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))

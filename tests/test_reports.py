@@ -1,6 +1,7 @@
 """Reports on app usage, traffic, members, customers and files: against their SQL, and on edges."""
 
 import os
+from collections import Counter
 
 import duckdb
 import pytest
@@ -67,6 +68,32 @@ def test_products_of_a_busy_user_are_paired_across_runs(spark, monkeypatch):
     assert by_product["a", 1] == ("e", 2, 1.0) and by_product["a", 2] == ("b", 1, 0.5) and by_product["e", 2][0] == "b"
 
 
+def test_tasks_take_parts_of_the_products_where_users_share_pairs():
+    # 1,000 users of all 100 products: fewer than 200 tasks put out the same pair.
+    assert usage._product_parts(200, 100_000, 1000 * 4950.0, 100) > 1
+    # Few users share a pair, or lists outweigh all pairs: lists are not copied.
+    assert usage._product_parts(200, 10_000, 45_000.0, 1_000_000) == 1
+    assert usage._product_parts(200, 10 ** 12, 50.0 * 10 ** 12, 100) == 1
+    assert usage._product_parts(200, 0, 0, 0) == 1
+
+
+@pytest.mark.parametrize("parts", [1, 2, 4])
+def test_related_products_are_the_same_for_any_split_of_the_work(spark, monkeypatch, parts):
+    monkeypatch.setattr(usage, "PAIRED", 3)
+    monkeypatch.setattr(usage, "_product_parts", lambda *_: parts)
+    # Made-up users; "p0" is used by all of them, one uses everything, and rows repeat.
+    has = {f"u{i}": {"p0", f"p{i % 5}", f"p{i % 7}"} for i in range(20)} | {"all": {f"p{i}" for i in range(9)}, "": {"", "p1"}}
+    rows = [(u, p) for u, products in has.items() for p in sorted(products)] * 2 + [(None, "p1"), ("u1", None)]
+    want = {}
+    for product in set().union(*has.values()):
+        users = [products for products in has.values() if product in products]
+        counts = Counter(p for products in users for p in products if p != product)
+        for rank, (other, shared) in enumerate(sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:3], 1):
+            want[product, rank] = (other, shared, shared / len(users))
+    got = usage.related_products(typed(spark, rows, "uid string, product string")).collect()
+    assert {(r["product"], r.rnk): (r.related, r.shared, r.share) for r in got} == want and len(got) == len(want)
+
+
 def test_forecast_beats_repeating_the_last_day(spark, data_dir):
     from clickflow.session import read_table
     log = read_table(spark, data_dir, "traffic_log")
