@@ -10,6 +10,7 @@ of the stretch is expected any more.
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
@@ -21,7 +22,7 @@ from clickflow.functions.windows import floor_to, millis_to_ts
 from clickflow.plans.app_events import app_events
 
 #: States of an order, in the only order in which they can follow each other.
-WAITING, ALERTED, PAID = 0, 1, 2
+NEW, WAITING, ALERTED, PAID = -1, 0, 1, 2
 KEY = ["uid", "product", "stretch"]
 CHANGES = "uid string, product string, order_time long, state int"
 
@@ -40,38 +41,47 @@ class UnpaidOrders(StatefulProcessor):
         self.handle = handle
         self.known = handle.getValueState("known", "orders array<long>, states array<int>, payments array<long>")
 
-    def _changes(self, key, now: int, orders: dict[int, int], payments: set[int]) -> Iterator[Row]:
-        for order, state in sorted(orders.items()):
-            paid = any(order <= payment <= order + self.within_ms for payment in payments)
-            new = PAID if paid else ALERTED if order + self.within_ms < now else WAITING
-            if new > state:
-                orders[order] = new
-                if state >= 0 or not paid:
-                    yield Row(uid=key[0], product=key[1], order_time=order, state=new)
-        self.known.update((list(orders), list(orders.values()), sorted(payments)))
-
-    def _held(self) -> tuple[dict[int, int], set[int]]:
-        if not self.known.exists():
-            return {}, set()
-        orders, states, payments = self.known.get()
-        return dict(zip(orders, states)), set(payments)
-
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        orders, payments = self._held()
+        # Every call to the state or to a timer is a message to Spark and back, so only the needed ones are made.
+        if self.known.exists():
+            times, states, paid_at = self.known.get()
+        else:
+            times, states, paid_at = [], [], []
+            self.handle.registerTimer(key[2] + self.keep_ms)
+        orders, payments = dict(zip(times, states)), set(paid_at)
         for row in rows:
             if row.event == "pay":
                 payments.add(row.time)
-            elif row.time not in orders:
-                orders[row.time] = -1
-                self.handle.registerTimer(row.time + self.within_ms + 1)
-        self.handle.registerTimer(key[2] + self.keep_ms)
-        yield from self._changes(key, timerValues.getCurrentWatermarkInMs(), orders, payments)
+            else:
+                orders.setdefault(row.time, NEW)
+        if (len(orders), len(payments)) == (len(times), len(paid_at)):
+            return
+        paid_at = sorted(payments)
+        for order, state in sorted(orders.items()):
+            if state == PAID:
+                continue
+            due = order + self.within_ms
+            next_payment = bisect_left(paid_at, order)
+            if next_payment < len(paid_at) and paid_at[next_payment] <= due:
+                orders[order] = PAID
+            elif state == NEW:
+                late = due < timerValues.getCurrentWatermarkInMs()
+                orders[order] = ALERTED if late else WAITING
+                if not late:
+                    self.handle.registerTimer(due + 1)
+            if orders[order] != state and (state, orders[order]) != (NEW, PAID):
+                yield Row(uid=key[0], product=key[1], order_time=order, state=orders[order])
+        self.known.update((list(orders), list(orders.values()), paid_at))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        if expiredTimerInfo.getExpiryTimeInMs() >= key[2] + self.keep_ms:
+        expired = expiredTimerInfo.getExpiryTimeInMs()
+        if expired >= key[2] + self.keep_ms:
             self.known.clear()
-        elif self.known.exists():
-            yield from self._changes(key, timerValues.getCurrentWatermarkInMs(), *self._held())
+        elif held := self.known.get():
+            # The order stays waiting in the state: its only timer is used up, so there is no second alert.
+            order = expired - self.within_ms - 1
+            if dict(zip(held[0], held[1])).get(order) == WAITING:
+                yield Row(uid=key[0], product=key[1], order_time=order, state=ALERTED)
 
 
 def order_changes(log: DataFrame, within_ms: int = 900_000, keep_ms: int = 31_536_000_000) -> DataFrame:

@@ -6,11 +6,13 @@ import subprocess
 import sys
 import threading
 import time
+from unittest.mock import Mock
 
 import pyspark
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from clickflow.plans import app_events, events, records, traffic, words
@@ -110,6 +112,34 @@ def test_orders_alert_by_timer_and_late_payments_withdraw(spark, scratch):
     assert run([("order", "a", 10 * minute)])[1] == ["c"]
 
 
+def test_orders_write_state_and_timers_only_when_needed():
+    state, known = {}, Mock()
+    known.exists.side_effect = lambda: "known" in state
+    known.get.side_effect = lambda: state.get("known")
+    known.update.side_effect = lambda value: state.update(known=value)
+    processor = UnpaidOrders(within_ms=100, keep_ms=10_000)
+    processor.init(handle := Mock(getValueState=lambda *_: known))
+
+    def send(*rows, now=0):  # made-up orders and payments
+        rows = [Row(event=event, time=time) for event, time in rows]
+        return [(r.order_time, r.state) for r in processor.handleInputRows(
+            ("u", "lamp", 0), iter(rows), Mock(getCurrentWatermarkInMs=lambda: now))]
+
+    def fire(at):
+        return [(r.order_time, r.state) for r in processor.handleExpiredTimer(
+            ("u", "lamp", 0), Mock(getCurrentWatermarkInMs=lambda: at), Mock(getExpiryTimeInMs=lambda: at))]
+
+    timers = handle.registerTimer
+    # The order at 50 is paid when it arrives and needs no timer.
+    assert send(("order", 10), ("order", 50), ("order", 10), ("pay", 120)) == [(10, 0)]
+    assert sorted(c.args[0] for c in timers.call_args_list) == [111, 10_000] and known.update.call_count == 1
+    assert fire(111) == [(10, 1)]
+    assert send(("order", 10), ("pay", 120), now=200) == [] and known.update.call_count == 1
+    assert send(("order", 11), now=200) == [(11, 1)] and timers.call_count == 2  # too late for a timer
+    assert send(("pay", 110), now=200) == [(10, 2), (11, 2)]
+    assert fire(111) == [] and send(("order", 10), now=200) == []
+
+
 def test_orders_need_no_settings_for_their_state(spark, scratch):
     lines = order_lines(spark, [("order", "a", 1_000_000), ("order", "b", 1_000_000), ("pay", "b", 1_060_000)])
     before = spark.conf.get(jobs.STATE_STORE)
